@@ -1,0 +1,143 @@
+"""Velocity and country features as they stood when each transaction was ingested.
+
+A row counts another if that one lies in its time frame *and* was ingested no later. Two orders at
+once are beyond a window, and comparing all pairs is quadratic. Instead each row becomes steps on
+the time line, up where it starts to count and down where it stops. A customer's loads of one day
+are numbered, and the steps are filed in a binary indexed tree over those numbers: all loads up to
+any one are then a logarithmic number of nodes, each an ordinary running sum over time.
+
+Rows are merged per second first and days are separate, so a dense account fills no single task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysift.functions.times import DAY, HOUR
+from paysift.operators.updates import rows_matching
+from paysift.sources.scratch import checkpoint
+
+HISTORY_COLUMNS = ("transaction_id", "customer_id", "transaction_timestamp", "country", "ingested_at")
+ARRIVAL_FEATURES = (
+    "transaction_count_1h",
+    "transaction_count_24h",
+    "is_new_country",
+    "distinct_countries_24h",
+)
+
+_BEFORE_ALL_LOADS = -(2**62)
+_CELL = ["customer_id", "_place", "_second", "_load"]
+
+
+def arrival_features(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``arrived`` silver rows with their features, given the rows ``known`` before them all."""
+    keys = ["struct(country) AS _place", "unix_seconds(transaction_timestamp) AS _second"]
+    new = arrived.selectExpr(*HISTORY_COLUMNS, *keys, "unix_micros(ingested_at) AS _load")
+    old = rows_matching(known, arrived.select("customer_id").distinct(), "customer_id")
+    cells = checkpoint(
+        new.unionByName(old.selectExpr(*HISTORY_COLUMNS, *keys, f"{_BEFORE_ALL_LOADS} AS _load"))
+        .groupBy(*_CELL)
+        .agg(
+            F.expr("count(1) AS _rows"),
+            F.expr("min(struct(transaction_timestamp, transaction_id)) AS _first"),
+        )
+    )
+    return (
+        new.join(_sum_known_steps(_steps(cells)), _CELL)
+        .join(_new_countries(cells), "transaction_id", "left")
+        .fillna({"is_new_country": 0})
+        .select(*HISTORY_COLUMNS, *ARRIVAL_FEATURES)
+    )
+
+
+def _new_countries(cells: DataFrame) -> DataFrame:
+    """The rows that, when ingested, were the earliest in their country but not of all."""
+
+    def earliest_so_far(*group: str) -> DataFrame:
+        so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _load)"
+        return (
+            cells.groupBy(*group, "_load")
+            .agg(F.min("_first").alias("_first"))
+            .selectExpr("_first", f"min(_first) {so_far} AS _earliest")
+            .where("_first = _earliest")
+            .select("_first.transaction_id")
+        )
+
+    return (
+        earliest_so_far("customer_id", "_place")
+        .join(earliest_so_far("customer_id"), "transaction_id", "left_anti")
+        .withColumn("is_new_country", F.lit(1))
+    )
+
+
+def _steps(cells: DataFrame) -> DataFrame:
+    """Per customer and day, the steps of the three counts and a question for each new cell.
+
+    A day sees its own cells and those of the day before. A country counts from midnight while the
+    day before reaches (until ``_reach``) and again from its ``_onset`` that day. Each cell, in
+    order of loading, can only narrow the gap between the two, and steps over what it covers.
+    """
+    in_day = "PARTITION BY customer_id, _day"
+    earlier = (
+        f"OVER ({in_day}, _place ORDER BY _load, _second"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    reach, onset = f"if(_time < 0, _time + {DAY + 1}, 0)", f"if(_time < 0, {DAY}, _time)"
+    counted = "bigint(_place.country IS NOT NULL)"
+    spans = [
+        f"_time, _time + {HOUR + 1}, _rows, 0L, 0L, false",
+        f"_time, _time + {DAY + 1}, 0L, _rows, 0L, _time >= 0 AND _load > {_BEFORE_ALL_LOADS}",
+        f"_reach, least({reach}, _onset), 0L, 0L, {counted}, false",
+        f"greatest({onset}, _reach), _onset, 0L, 0L, {counted}, false",
+    ]
+    carried = [*_CELL, "_day", "_turn", "_turns"]
+    own_day = f"floor(_second / {DAY})"
+    return (
+        cells.selectExpr(*_CELL, "_rows", f"explode(array({own_day}, {own_day} + 1)) AS _day")
+        .repartition("customer_id", "_day")
+        .selectExpr(
+            "*",
+            f"_second - _day * {DAY} AS _time",
+            f"dense_rank() OVER ({in_day} ORDER BY _load) AS _turn",
+        )
+        .selectExpr("*", f"max(_turn) OVER ({in_day}) _turns", f"max(_load) OVER ({in_day}) _last")
+        .where(f"_last > {_BEFORE_ALL_LOADS}")
+        .selectExpr(
+            "*",
+            f"coalesce(max({reach}) {earlier}, 0) AS _reach",
+            f"coalesce(min({onset}) {earlier}, {DAY}) AS _onset",
+        )
+        .selectExpr(
+            *carried,
+            f"stack({len(spans)}, {', '.join(spans)}) AS (_from, _to, _1h, _24h, _places, _asks)",
+        )
+        .where("greatest(_from, 0) < _to")
+        .selectExpr("*", "stack(2, _from, 1, _to, -1) AS (_at, _sign)")
+        .where(f"_at < {DAY}")
+    )
+
+
+def _sum_known_steps(steps: DataFrame) -> DataFrame:
+    """Answer each question with the steps up to its second that were loaded by its turn."""
+    sums = {
+        "_1h": "transaction_count_1h",
+        "_24h": "transaction_count_24h",
+        "_places": "distinct_countries_24h",
+    }
+    in_node = "OVER (PARTITION BY customer_id, _day, _level, _node ORDER BY _at)"
+    node = "if(_reads, shiftright(_turn, _level), shiftright(_turn - 1, _level) + 1)"
+    return (
+        steps.selectExpr("*", "explode(if(_asks, array(false, true), array(false))) AS _reads")
+        .selectExpr("*", "explode(sequence(0, length(bin(_turns)) - 1)) AS _level")
+        .selectExpr("*", f"{node} AS _node")
+        .where("_node % 2 = 1 AND shiftleft(_node, _level) <= _turns")
+        .selectExpr(
+            *_CELL,
+            "_day",
+            "_reads",
+            *(f"sum(if(_reads, 0, _sign * {step})) {in_node} AS {step}" for step in sums),
+        )
+        .where("_reads")
+        .groupBy(*_CELL, "_day")
+        .agg(*(F.sum(step).alias(name) for step, name in sums.items()))
+        .withColumn("distinct_countries_24h", F.expr("int(distinct_countries_24h)"))
+    )
