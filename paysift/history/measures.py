@@ -4,14 +4,13 @@ Spark re-aggregates a sliding window frame for every row, which is quadratic in
 here is the difference of two growing frames instead, and takes linear time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.times import DAY
-from paysift.history.timeline import SECOND, TIME_ORDER, over
+from paysift.history.timeline import SECOND, TIME_ORDER, Measure, Slices, over
 from paysift.operators.ordering import SLICE, running_totals, slice_by_range
 from paysift.sources.scratch import checkpoint
 
@@ -23,26 +22,8 @@ def _until(seconds_ago: int) -> str:
     )
 
 
-def _levels(rows: DataFrame, steps: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each sliced row the sum of its customer's ``steps`` up to and including its second.
-
-    Steps are added up per second, so a day holds at most 86,400 of them however dense it is.
-    The sums return to the rows slice by slice, so a crowded second stays spread out.
-    """
-    asked = rows.select("customer_id", SECOND, SLICE).distinct()
-    ledger = checkpoint(
-        steps.unionByName(asked.drop(SLICE), allowMissingColumns=True)
-        .groupBy("customer_id", SECOND)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
-        .selectExpr("*", f"floor({SECOND} / {DAY}) AS {SLICE}")
-    )
-    levels = running_totals(ledger, {name: name for name in names}, [SECOND], ["customer_id"])
-    answers = asked.join(levels.drop(SLICE), ["customer_id", SECOND])
-    return rows.join(answers, ["customer_id", SECOND, SLICE]).select("transaction_id", *names)
-
-
 @dataclass(frozen=True)
-class Position:
+class Position(Measure):
     """The row's position, from 1, among its customer's rows that agree in ``within``.
 
     ``all_<name>`` is the number of those rows. ``order`` must end with ``transaction_id``.
@@ -60,17 +41,22 @@ class Position:
             f"count(1) {over(*self.within, order=self.order, frame=whole)} AS all_{self.name}",
         )
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
-        group = f"struct({', '.join(('customer_id', *self.within))}) AS _group"
-        keys = rows.selectExpr(group, *self.order, SLICE)
-        if self.within or self.order != TIME_ORDER:
-            keys = slice_by_range(keys, ["_group", *self.order], slices)
-        numbered = running_totals(keys, {self.name: "1"}, self.order, ["_group"], grand_totals=True)
-        return numbered.select("transaction_id", self.name, f"all_{self.name}")
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        def number(df: DataFrame) -> DataFrame:
+            grouped = df.withColumn("_group", F.struct("customer_id", *self.within))
+            counted = running_totals(grouped, {self.name: "1"}, self.order, ["_group"], True)
+            return counted.drop("_group")
+
+        if self.order == TIME_ORDER:
+            return number(rows)
+        keys = ["customer_id", *self.within, *self.order]
+        numbered = number(slice_by_range(slices.rows.select(*keys), keys, slices.count))
+        positions = numbered.select("transaction_id", self.name, f"all_{self.name}")
+        return rows.join(positions, "transaction_id")
 
 
 @dataclass(frozen=True)
-class TrailingCounts:
+class TrailingCounts(Measure):
     """For each named horizon, the customer's rows from so many whole seconds back until now.
 
     Both ends count, and so does every row of the same second.
@@ -87,23 +73,16 @@ class TrailingCounts:
             ),
         )
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
-        def step(delay: int, amounts: Mapping[str, str]) -> str:
-            fields = ", ".join(f"{amounts.get(name, '0L')} AS {name}" for name in self.horizons)
-            return f"struct({SECOND} + {delay} AS {SECOND}, {fields})"
-
-        enter = step(0, dict.fromkeys(self.horizons, "count"))
-        leave = [step(seconds + 1, {name: "-count"}) for name, seconds in self.horizons.items()]
-        steps = (
-            rows.groupBy("customer_id", SECOND)
-            .count()
-            .selectExpr("customer_id", f"inline(array({', '.join([enter, *leave])}))")
-        )
-        return _levels(rows, steps, list(self.horizons))
+    def spans(self, slices: Slices) -> list[DataFrame]:
+        per_second = slices.rows.groupBy("customer_id", F.col(SECOND).alias("_from")).count()
+        return [
+            per_second.selectExpr("customer_id", "_from", f"_from + {seconds + 1} _to", f"count {name}")
+            for name, seconds in self.horizons.items()
+        ]
 
 
 @dataclass(frozen=True)
-class CategoryVariety:
+class CategoryVariety(Measure):
     """Whether a row's category is new to the customer, and how many they used of late.
 
     ``is_new`` is 1 on the first row with a value (null is one), except on the first row ever.
@@ -118,10 +97,14 @@ class CategoryVariety:
     distinct: str
 
     def over_windows(self, rows: DataFrame) -> DataFrame:
+        def is_gap(earlier: str, later: str) -> str:
+            apart = f"coalesce({later} - {earlier} > {self.seconds}, true)"
+            return f"{self.category} IS NOT NULL AND {apart}"
+
         same_value = over(self.category)
-        begins, ends = self._is_gap("_previous", SECOND), self._is_gap(SECOND, "_next")
-        begun, ended = _until(0), _until(self.seconds + 1)
         values_met = f"count_if(_previous IS NULL) {over(frame='ROWS UNBOUNDED PRECEDING')}"
+        begun = f"count_if({is_gap('_previous', SECOND)}) {_until(0)}"
+        ended = f"count_if({is_gap(SECOND, '_next')}) {_until(self.seconds + 1)}"
         return (
             rows.selectExpr(
                 "*",
@@ -129,59 +112,37 @@ class CategoryVariety:
                 f"lead({SECOND}) {same_value} AS _next",
             )
             .selectExpr("*", f"int(_previous IS NULL AND {values_met} > 1) AS {self.is_new}")
-            .selectExpr(
-                "* EXCEPT (_previous, _next)",
-                f"int(count_if({begins}) {begun} - count_if({ends}) {ended}) AS {self.distinct}",
-            )
+            .selectExpr("* EXCEPT (_previous, _next)", f"int({begun} - {ended}) AS {self.distinct}")
         )
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
-        return (
-            _levels(rows, self._spell_steps(rows), [self.distinct])
-            .join(self._first_uses(rows), "transaction_id", "left")
-            .selectExpr(
-                "transaction_id",
-                f"coalesce({self.is_new}, 0) AS {self.is_new}",
-                f"int({self.distinct}) AS {self.distinct}",
-            )
-        )
-
-    def _is_gap(self, earlier: str, later: str) -> str:
-        apart = f"coalesce({later} - {earlier} > {self.seconds}, true)"
-        return f"{self.category} IS NOT NULL AND {apart}"
-
-    def _spell_steps(self, rows: DataFrame) -> DataFrame:
+    def spans(self, slices: Slices) -> list[DataFrame]:
         """No spell ends inside a period as long as the horizon, so its two outer rows suffice."""
-        same_value = over(self.category, order=["_period"])
-        period = F.expr(f"floor({SECOND} / {self.seconds + 1}) AS _period")
-        begins, ends = self._is_gap("_previous", "_first"), self._is_gap("_last", "_next")
-        return (
-            rows.groupBy("customer_id", self.category, period)
-            .agg(F.min(SECOND).alias("_first"), F.max(SECOND).alias("_last"))
-            .selectExpr(
-                "*", f"lag(_last) {same_value} AS _previous", f"lead(_first) {same_value} AS _next"
-            )
-            .selectExpr(
-                "customer_id",
-                f"stack(2, _first, int({begins}), _last + {self.seconds + 1}, -int({ends}))"
-                f" AS ({SECOND}, {self.distinct})",
-            )
+        reach = self.seconds + 1
+        covered_until = f"lag(_to) {over(self.category, order=['_period'])}"
+        periods = (
+            slices.rows.where(f"{self.category} IS NOT NULL")
+            .groupBy("customer_id", self.category, F.expr(f"floor({SECOND} / {reach}) AS _period"))
+            .agg(F.expr(f"min({SECOND}) AS _first"), F.expr(f"max({SECOND}) + {reach} AS _to"))
         )
+        start = f"greatest(_first, {covered_until}) AS _from"
+        return [periods.selectExpr("customer_id", start, "_to", f"1 AS {self.distinct}")]
 
-    def _first_uses(self, rows: DataFrame) -> DataFrame:
-        firsts = rows.groupBy("customer_id", self.category).agg(
-            F.expr("min(struct(transaction_timestamp, transaction_id)) AS _first")
-        )
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        first = F.expr("min(struct(transaction_timestamp, transaction_id)) AS _first")
+        firsts = slices.rows.groupBy("customer_id", self.category).agg(first)
         firsts_ever = firsts.groupBy("customer_id").agg(F.min("_first").alias("_first"))
+        novel = firsts.selectExpr("_first.transaction_id", f"1 AS {self.is_new}").join(
+            firsts_ever.select("_first.transaction_id"), "transaction_id", "left_anti"
+        )
         return (
-            firsts.select("_first.transaction_id")
-            .join(firsts_ever.select("_first.transaction_id"), "transaction_id", "left_anti")
-            .withColumn(self.is_new, F.lit(1))
+            rows.join(novel, "transaction_id", "left")
+            .fillna({self.is_new: 0})
+            .withColumn(self.distinct, F.expr(f"int({self.distinct})"))
         )
 
 
 @dataclass(frozen=True)
-class LatestKnownTime:
+class LatestKnownTime(Measure):
     """The customer's latest transaction time among rows ingested strictly before this one."""
 
     name: str
@@ -189,11 +150,11 @@ class LatestKnownTime:
     def over_windows(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self._latest_before()} AS {self.name}")
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
         latest = F.max("transaction_timestamp").alias("transaction_timestamp")
         load = ["customer_id", "ingested_at"]
-        parts = checkpoint(rows.groupBy(*load, SLICE).agg(latest))
-        loads = slice_by_range(parts.groupBy(*load).agg(latest), load, slices)
+        parts = checkpoint(slices.rows.groupBy(*load, SLICE).agg(latest))
+        loads = slice_by_range(parts.groupBy(*load).agg(latest), load, slices.count)
 
         earlier = over(order=[SLICE], frame="ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         carried = (
@@ -205,7 +166,7 @@ class LatestKnownTime:
             *load, f"greatest(_carried, {self._latest_before(SLICE)}) AS {self.name}"
         )
         answers = parts.select(*load, SLICE).join(known, load)
-        return rows.join(answers, [*load, SLICE]).select("transaction_id", self.name)
+        return rows.join(answers, [*load, SLICE])
 
     @staticmethod
     def _latest_before(*within: str) -> str:

@@ -10,16 +10,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysift.history.median_kernel import add_earlier_medians
-from paysift.history.timeline import TIME_ORDER, over
+from paysift.history.timeline import TIME_ORDER, Measure, Slices, over
 from paysift.operators.ordering import SLICE, slice_by_range
 from paysift.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
-class EarlierMedian:
+class EarlierMedian(Measure):
     """The number of the customer's earlier rows, and the lower median of their ``value``.
 
     The median is always one of the earlier values, and null on the first row.
@@ -30,56 +31,58 @@ class EarlierMedian:
     median: str
 
     def over_windows(self, rows: DataFrame) -> DataFrame:
-        return self._run_through(rows)
+        return self._run_through(rows, ["customer_id"])
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
-        own = rows.select("customer_id", SLICE, *TIME_ORDER, self.value)
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        by_amount = ["customer_id", self.value, "transaction_id"]
+        amounts = slices.rows.selectExpr(*by_amount, f"{SLICE} AS _origin")
+        amounts = slice_by_range(amounts, by_amount, slices.count).withColumnRenamed(SLICE, "_band")
+        bands = _middle_bands(amounts)
+
+        part = ["customer_id", SLICE]
         # Carried amounts have no time, so they sort before the slice's own rows.
-        together = own.unionByName(self._middle_amounts(own, slices), allowMissingColumns=True)
-        together = together.selectExpr(
-            "* EXCEPT (_outer)", f"coalesce(max(_outer) {over(SLICE)}, 0) AS _outer"
+        together = (
+            rows.join(bands.select(*part, "_outer").distinct(), part, "left")
+            .unionByName(self._middle_amounts(amounts, bands, slices.count), True)
+            .repartitionById(slices.count, SLICE)
         )
         return (
-            self._run_through(together, SLICE)
+            self._run_through(together, part)
             .where("transaction_id IS NOT NULL")
-            .selectExpr("transaction_id", f"{self.count} + 2 * _outer AS {self.count}", self.median)
+            .withColumn(self.count, F.expr(f"{self.count} + 2 * coalesce(_outer, 0)"))
+            .drop("_outer")
         )
 
-    def _run_through(self, rows: DataFrame, *within: str) -> DataFrame:
-        counted = rows.selectExpr("*", f"row_number() {over(*within)} - 1L AS {self.count}")
-        schema = StructType([*counted.schema, StructField(self.median, DoubleType())])
+    def _run_through(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        schema = StructType(list(rows.schema)).add(self.count, "long").add(self.median, "double")
         kernel = partial(
-            add_earlier_medians, value=self.value, earlier_rows=self.count, name=self.median
+            add_earlier_medians, keys=keys, value=self.value, count=self.count, median=self.median
         )
-        in_order = counted.sortWithinPartitions("customer_id", *within, *TIME_ORDER)
-        return in_order.mapInArrow(kernel, schema)
+        return rows.sortWithinPartitions(*keys, *TIME_ORDER).mapInArrow(kernel, schema)
 
-    def _middle_amounts(self, rows: DataFrame, slices: int) -> DataFrame:
-        """For each slice, the customer's earlier amounts less the ``_outer`` lowest and highest."""
-        by_amount = ["customer_id", self.value, "transaction_id"]
-        amounts = slice_by_range(
-            rows.selectExpr(*by_amount, f"{SLICE} AS _origin"), by_amount, slices
-        ).withColumnRenamed(SLICE, "_band")
-        # Most slices want the same central bands; salting spreads the copying of those.
-        wanted = _middle_bands(amounts).selectExpr(
-            "*", f"explode(sequence(0L, {slices - 1})) AS _salt"
-        )
+    def _middle_amounts(self, amounts: DataFrame, bands: DataFrame, salts: int) -> DataFrame:
+        """For each slice, the customer's earlier amounts less the ``_outer`` lowest and highest.
+
+        Most slices want the same central bands; salting spreads the copying of those.
+        """
         place = f"_below + row_number() {over(SLICE, '_band', order=[self.value])}"
         salted = ["customer_id", "_band", "_salt"]
         return (
-            amounts.selectExpr("*", f"pmod(xxhash64(transaction_id), {slices}) AS _salt")
-            .repartition(slices, *salted)
-            .join(wanted, salted)
+            amounts.selectExpr("*", f"pmod(xxhash64(transaction_id), {salts}) AS _salt")
+            .repartition(salts, *salted)
+            .join(bands.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt"), salted)
             .where(f"_origin < {SLICE}")
+            .repartition(salts, "customer_id", SLICE, "_band")
             .selectExpr("*", f"{place} AS _place")
             .where("_outer < _place AND _place <= _earlier - _outer")
-            .select("customer_id", SLICE, self.value, "_outer")
+            .select("customer_id", SLICE, self.value)
         )
 
 
 def _middle_bands(amounts: DataFrame) -> DataFrame:
     """For each slice, the bands that hold the middle of the customer's ``_earlier`` amounts.
 
+    A band is a run of amounts in order of size, and ``_origin`` the slice that an amount is from.
     ``_below`` counts the earlier amounts in lower bands. No window here has more rows than there
     are slices.
     """

@@ -1,10 +1,11 @@
 """The running median inside one task. Spark has no exact median over a window frame."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from paysift.workers import ship_with_tasks
 
@@ -27,24 +28,36 @@ def _middle(history: np.ndarray, new_rows: int) -> np.ndarray:
     return np.partition(history, [outer, len(history) - outer])[outer:-outer]
 
 
+def _history_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For each row, the index in the batch of the first row that has the same keys."""
+    begins = np.zeros(batch.num_rows, bool)
+    for key in keys:
+        begins[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.maximum.accumulate(np.where(begins, np.arange(batch.num_rows), 0))
+
+
 def add_earlier_medians(
-    batches: Iterator[pa.RecordBatch], value: str, earlier_rows: str, name: str
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], value: str, count: str, median: str
 ) -> Iterator[pa.RecordBatch]:
-    """Append the lower median of the ``earlier_rows`` values before each row.
+    """Append the count and lower median of the values before each row that have the same keys.
 
     Histories follow one another, each in order. Only the values of the unfinished history are
     held from one batch to the next.
     """
-    history = np.empty(0)
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        values, earlier = batch[value].to_numpy(), batch[earlier_rows].to_numpy()
-        carried = _middle(history, len(values)) if earlier[0] else history[:0]
+    history, owner = np.empty(0), None
+    for batch in filter(len, batches):
+        if owner != [batch[key][0].as_py() for key in keys]:
+            history = history[:0]
+        values, starts = batch[value].to_numpy(), _history_starts(batch, keys)
+        earlier = np.arange(len(values)) - starts + np.where(starts == 0, len(history), 0)
+
+        carried = _middle(history, len(values))
         reach = np.arange(len(carried) + len(values))
         reach[len(carried) :] = np.minimum(reach[len(carried) :], earlier)
-
-        frames = pd.Series(np.concatenate([carried, values])).rolling(_EarlierRows(earlier=reach), 1)
+        frames = pd.Series(np.append(carried, values)).rolling(_EarlierRows(earlier=reach), 1)
         medians = frames.quantile(0.5, interpolation="lower").to_numpy()[len(carried) :]
-        history = np.concatenate([history, values])[-(earlier[-1] + 1) :]
-        yield batch.append_column(name, pa.array(medians, mask=earlier == 0))
+
+        history = np.append(history, values)[-(earlier[-1] + 1) :]
+        owner = [batch[key][-1].as_py() for key in keys]
+        counted = batch.append_column(count, pa.array(earlier))
+        yield counted.append_column(median, pa.array(medians, mask=earlier == 0))

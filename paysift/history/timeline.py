@@ -1,15 +1,18 @@
 """Tell busy customers from ordinary ones, and measure each kind in its own way."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.times import DAY
 from paysift.operators.ordering import SLICE, slice_by_range
 from paysift.session import busy_customer_rows
+from paysift.sources.scratch import checkpoint
 
 SECOND = "_second"
 
@@ -20,14 +23,32 @@ _HASH_CLASSES = 65_536
 _CUSTOMER_HASH = "xxhash64(string(customer_id))"
 
 
-class Measure(Protocol):
+@dataclass(frozen=True)
+class Slices:
+    """The busy customers' rows, stored in ``count`` slices along customer and ``TIME_ORDER``."""
+
+    rows: DataFrame
+    count: int
+
+
+class Measure(ABC):
     """Columns computed from a customer's rows. The rows carry ``SECOND``, their epoch second."""
 
+    @abstractmethod
     def over_windows(self, rows: DataFrame) -> DataFrame:
-        """``rows``, which are partitioned by customer, with the columns added."""
+        """Add the columns to the rows of ordinary customers, which are partitioned by customer."""
+
+    def spans(self, slices: Slices) -> list[DataFrame]:
+        """For busy customers, the columns that are sums over time.
+
+        Each frame has ``customer_id``, the seconds ``_from`` and ``_to``, and one amount named
+        after its column. A row's value is the sum of the amounts whose span it lies in.
+        """
+        return []
 
-    def over_slices(self, rows: DataFrame, slices: int) -> DataFrame:
-        """``transaction_id`` and the columns, for rows sliced by customer and ``TIME_ORDER``."""
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        """Add the remaining columns to ``rows``: the sliced rows with what was added so far."""
+        return rows
 
 
 def over(*within: str, order: Sequence[str] = TIME_ORDER, frame: str = "") -> str:
@@ -80,14 +101,19 @@ def with_measures(
 ) -> DataFrame:
     """Add the columns of each measure to silver rows.
 
-    List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that went through Python.
+    Without ``busy`` the rows are read several times, as suits a table. With it they are computed
+    once. List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that pass Python.
     """
+    is_costly = busy is not None
     busy = busy or find_busy_customers(transactions)
     rows = transactions.selectExpr("*", f"unix_seconds(transaction_timestamp) AS {SECOND}")
     if not busy.hash_classes:
         return _measure_whole(rows, measures)
+    if is_costly:
+        rows = checkpoint(rows)
     ordinary = _measure_whole(rows.where(f"NOT {busy.condition}"), measures)
-    return ordinary.unionByName(_measure_sliced(rows.where(busy.condition), measures, busy.slices))
+    sliced = slice_by_range(rows.where(busy.condition), ["customer_id", *TIME_ORDER], busy.slices)
+    return ordinary.unionByName(_measure_sliced(Slices(sliced, busy.slices), measures))
 
 
 def _measure_whole(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -97,8 +123,40 @@ def _measure_whole(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return result.drop(SECOND)
 
 
-def _measure_sliced(rows: DataFrame, measures: Sequence[Measure], slices: int) -> DataFrame:
-    result = sliced = slice_by_range(rows, ["customer_id", *TIME_ORDER], slices)
+def _measure_sliced(slices: Slices, measures: Sequence[Measure]) -> DataFrame:
+    spans = [frame for measure in measures for frame in measure.spans(slices)]
+    result = _with_span_sums(slices.rows, spans) if spans else slices.rows
     for measure in measures:
-        result = result.join(measure.over_slices(sliced, slices), "transaction_id")
+        result = measure.over_slices(result, slices)
     return result.drop(SECOND, SLICE)
+
+
+def _with_span_sums(rows: DataFrame, spans: Sequence[DataFrame]) -> DataFrame:
+    """Sum the spans at each second that has rows, as a running total of steps up and down.
+
+    Spans are cut at midnight, so each day stands alone and has a few steps per second at most.
+    The sums return to the rows slice by slice, so even one crowded second stays spread out.
+    """
+    names = [frame.columns[-1] for frame in spans]
+    days = f"explode(sequence(floor(_from / {DAY}), floor((_to - 1) / {DAY}))) AS _day"
+    steps = [
+        frame.selectExpr("*", days).selectExpr(
+            "customer_id", "_day", f"stack(2, _from, {name}, _to, -{name}) AS ({SECOND}, {name})"
+        )
+        for frame, name in zip(spans, names)
+    ]
+    asked = (
+        rows.groupBy("customer_id", SECOND)
+        .agg(F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last"))
+        .selectExpr("*", f"floor({SECOND} / {DAY}) AS _day")
+    )
+    in_day = over("_day", order=[SECOND])
+    sums = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps, asked)
+        .where(f"{SECOND} < (_day + 1) * {DAY}")
+        .groupBy("customer_id", "_day", F.expr(f"greatest({SECOND}, _day * {DAY}) AS {SECOND}"))
+        .agg(*(F.sum(name).alias(name) for name in (*names, "_first", "_last")))
+        .withColumns({name: F.expr(f"coalesce(sum({name}) {in_day}, 0)") for name in names})
+        .selectExpr("customer_id", SECOND, *names, f"explode(sequence(_first, _last)) AS {SLICE}")
+    )
+    return rows.join(sums, ["customer_id", SECOND, SLICE])
