@@ -7,56 +7,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
 
 
-def parse_object(line: str, members: Sequence[str]) -> Column:
-    """A struct of the named members as text, or null unless the line is exactly one JSON object.
+def parse_object(line: Column | str, members: Sequence[str]) -> Column:
+    """The named members' values as an array of text; null unless the line is one JSON object.
 
     Strings are unescaped and other values keep their JSON text; the last of repeated members wins.
-    ``from_json`` stops at the end of the first value and would accept anything behind it. So the
-    line is parsed as the first element of an array whose second element holds the line's hash:
-    that seal is reached only if nothing follows the object.
+
+    ``from_json`` stops at the end of the first value and would accept anything behind it, such as
+    a second record glued on. So the line is parsed as the first element of an array whose second
+    element holds the line's hash. That seal is reached only if nothing follows the object.
     """
-    last = "z" * (1 + max(map(len, members), default=0))
-    element = StructType([StructField(name, StringType()) for name in (*members, last)])
-    seal = F.expr(f"string(xxhash64({line}))")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{last}":'), seal, F.lit("}]"))
-    parsed = F.array(F.from_json(sealed, ArrayType(element), _STRICT))
-    intact = F.filter(parsed, lambda items: (F.size(items) == 2) & (F.get(items, 1)[last] == seal))
-    return F.get(F.get(intact, 0), 0)
+    seal_name = "z" * (1 + max(map(len, members), default=0))
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{seal_name}":'), seal, F.lit("}]"))
 
+    # Fields are renamed by position, because JSON tells names apart by case and Spark does not.
+    positions = [f"member_{i}" for i in range(len(members))]
+    elements = F.from_json(sealed, _text_structs([*members, seal_name]), _STRICT).cast(
+        _text_structs([*positions, "seal"])
+    )
 
-def member_types(line: str) -> Column:
-    """The (name, type) of each top-level member of a JSON object; the type of a null is null.
+    def values_if_sealed(parsed: Column) -> Column:
+        record = F.get(parsed, 0)
+        is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+        return F.when(is_sealed & record.isNotNull(), F.array(*(record[name] for name in positions)))
+
+    # Passing the elements to a lambda parses the line once, however often they are used.
+    return F.get(F.transform(F.array(elements), values_if_sealed), 0)
 
-    Parsing to text forgets whether a value was quoted, so every string first gets an ``s`` put in
-    front. The first character of a value's text then tells its kind.
-    """
-    marked = F.regexp_replace(line, _STRING_TOKEN, '"s$1"')
-    members = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
-    return F.transform(
-        _last_of_each_key(members),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("name"),
-            _type_of_marked(member["value"]).alias("type"),
-        ),
-    )
 
+def _text_structs(names: Sequence[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in names]))
+
+
+def marked_members(line: Column | str) -> Column:
+    """A JSON object's top-level (key, value) pairs, for ``member_name`` and ``member_type``.
+
+    Parsing to text forgets whether a value was quoted, so every string, keys included, first gets
+    a mark in front. The first character of a value then tells its kind.
+    """
+    marked = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    return F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
 
-def _last_of_each_key(entries: Column) -> Column:
-    def firsts(items: Column) -> Column:
-        return F.filter(items, lambda item, i: F.array_position(items["key"], item["key"]) == i + 1)
 
-    return F.flatten(F.transform(F.array(F.reverse(entries)), firsts))
+def member_name(key: Column) -> Column:
+    """The name behind a key of ``marked_members``."""
+    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
 
 
-def _type_of_marked(text: Column) -> Column:
+def member_type(value: Column) -> Column:
+    """The narrowest Spark type for a value of ``marked_members``; null for a JSON null."""
     return (
-        F.when(text.startswith("s"), "string")
-        .when(text.startswith("{"), "struct")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(~text.contains(".") & text.try_cast("bigint").isNotNull(), "bigint")
-        .when(text.isNotNull(), "double")
+        F.when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(~value.contains(".") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
     )

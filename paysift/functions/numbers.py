@@ -1,26 +1,35 @@
 """Numeric expressions shared by the operators."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(column: str) -> Column:
-    """True unless the value is NaN or infinite; null for null. Spark sorts NaN above infinity."""
-    return F.expr(f"{column} > double('-inf') AND {column} < double('inf')")
+def is_finite(value: Column) -> Column:
+    """True unless the value is NaN or infinite; null for null.
+
+    Spark orders NaN above infinity, so two comparisons suffice, and they reach a Parquet scan.
+    """
+    return (value > -math.inf) & (value < math.inf)
+
+
+def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole``, and 0 where ``whole`` is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def share(part: str, whole: str) -> Column:
-    """``part / whole``, and 0 when there is no whole."""
-    return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")
+def sum_where(condition: Column, amount: Column) -> Column:
+    """The sum of ``amount`` over the rows that meet the condition; 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
-def pick(integers: Iterable[int], index: str) -> Column:
-    """The entry of a list at the zero-based position in column ``index``.
+def lookup(integers: Iterable[int], position: Column | str) -> Column:
+    """The entry of a list at a zero-based position.
 
-    The list travels as one string that Catalyst folds into an array constant, so long lists
-    cost neither a JVM call per entry nor generated code.
+    The list travels as one string that Catalyst folds into an array constant, so a long list
+    costs neither a JVM call per entry nor generated code.
     """
-    text = ",".join(map(str, integers))
-    return F.expr(f"get(CAST(split('{text}', ',') AS ARRAY<BIGINT>), {index})")
+    text = F.lit(",".join(map(str, integers)))
+    return F.get(F.split(text, ",").try_cast("array<bigint>"), position)

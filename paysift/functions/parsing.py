@@ -7,34 +7,36 @@ cast sits behind a pattern. No result depends on the session's time zone or ANSI
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paysift.functions.numbers import is_finite
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def _spells(column: str, pattern: str) -> str:
-    return rf"{column} RLIKE r'^ *{pattern} *\z'"
+def _spells(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^{pattern}\z")
 
 
-def parse_timestamp(column: str) -> Column:
-    """An ISO 8601 date or date and time as an instant; UTC unless the text gives an offset."""
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN {_spells(column, _DATE + _TIME + _ZONE)} THEN {column}
-            WHEN {_spells(column, _DATE + _TIME)} THEN trim({column}) || 'Z'
-            WHEN {_spells(column, _DATE)} THEN trim({column}) || 'T00:00:00Z'
-        END AS TIMESTAMP_LTZ)""")
+def parse_timestamp(column: Column | str) -> Column:
+    """An ISO 8601 date, or date and time, as an instant; UTC unless the text gives an offset."""
+    text = F.trim(column)
+    with_zone = (
+        F.when(_spells(text, _DATE + _TIME + _ZONE), text)
+        .when(_spells(text, _DATE + _TIME), F.concat(text, F.lit("Z")))
+        .when(_spells(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return with_zone.try_cast("timestamp_ltz")
 
 
-def parse_amount(column: str) -> Column:
+def parse_amount(column: Column | str) -> Column:
     """A finite number in decimal or exponent notation."""
-    number = f"try_cast({column} AS DOUBLE)"
-    return F.expr(
-        f"CASE WHEN {_spells(column, _NUMBER)} AND abs({number}) < double('inf') THEN {number} END"
-    )
+    text = F.trim(column)
+    number = text.try_cast("double")
+    return F.when(_spells(text, _NUMBER) & is_finite(number), number)
 
 
-def standardize_code(column: str) -> Column:
+def standardize_code(column: Column | str) -> Column:
     """A code in upper case, without surrounding spaces. Tabs and other blanks are kept."""
-    return F.expr(f"upper(trim({column}))")
+    return F.upper(F.trim(column))

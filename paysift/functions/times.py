@@ -9,11 +9,11 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 
-def utc_date(column: str) -> Column:
+def utc_date(instant: Column | str) -> Column:
     """The UTC date on which an instant falls."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({column}) / {DAY})))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
-def utc_month(column: str) -> Column:
+def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month in which an instant falls."""
-    return F.trunc(utc_date(column), "month")
+    return F.trunc(utc_date(instant), "month")

@@ -3,20 +3,25 @@
 Adding ``k`` values moves a median by at most ``k / 2`` places. A slice of ``k`` rows therefore
 needs only the middle ``k`` or so of all the amounts before it: equally many can be left out on
 either side without changing any of its medians. Those middle amounts are found by counting, sent
-to the slice, and treated there as its first rows.
+to the slice, and treated there as its first rows. The work stays linear in the history.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysift.history.median_kernel import add_earlier_medians
-from paysift.history.timeline import TIME_ORDER, Measure, Slices, over
+from paysift.history.timeline import TIME_ORDER, Measure, Slices
 from paysift.operators.ordering import SLICE, slice_by_range
-from paysift.sources.scratch import checkpoint
+from paysift.session import shuffle_partitions
+from paysift.sources.scratch import broadcast_if_small, checkpoint
+
+_BAND = "_band"
+_CUSTOMER_SLICE = ["customer_id", SLICE]
+_CUSTOMER_BAND = ["customer_id", _BAND]
 
 
 @dataclass(frozen=True)
@@ -30,27 +35,25 @@ class EarlierMedian(Measure):
     count: str
     median: str
 
-    def over_windows(self, rows: DataFrame) -> DataFrame:
+    def over_whole(self, rows: DataFrame) -> DataFrame:
         return self._run_through(rows, ["customer_id"])
 
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        by_amount = ["customer_id", self.value, "transaction_id"]
-        amounts = slices.rows.selectExpr(*by_amount, f"{SLICE} AS _origin")
-        amounts = slice_by_range(amounts, by_amount, slices.count).withColumnRenamed(SLICE, "_band")
-        bands = _middle_bands(amounts)
-
-        part = ["customer_id", SLICE]
-        # Carried amounts have no time, so they sort before the slice's own rows.
+        amounts = self._banded_amounts(slices)
+        wanted = checkpoint(_middle_bands(amounts))
+        left_out = checkpoint(wanted.select(*_CUSTOMER_SLICE, "_left_out").distinct())
+        # The middle amounts come without a time, so they sort before the slice's own rows.
         together = (
-            rows.join(bands.select(*part, "_outer").distinct(), part, "left")
-            .unionByName(self._middle_amounts(amounts, bands, slices.count), True)
+            rows.join(broadcast_if_small(left_out), _CUSTOMER_SLICE, "left")
+            .fillna({"_left_out": 0})
+            .unionByName(self._middle_amounts(amounts, wanted), allowMissingColumns=True)
             .repartitionById(slices.count, SLICE)
         )
         return (
-            self._run_through(together, part)
+            self._run_through(together, _CUSTOMER_SLICE)
             .where("transaction_id IS NOT NULL")
-            .withColumn(self.count, F.expr(f"{self.count} + 2 * coalesce(_outer, 0)"))
-            .drop("_outer")
+            .withColumn(self.count, F.col(self.count) + 2 * F.col("_left_out"))
+            .drop("_left_out")
         )
 
     def _run_through(self, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,61 +63,70 @@ class EarlierMedian(Measure):
         )
         return rows.sortWithinPartitions(*keys, *TIME_ORDER).mapInArrow(kernel, schema)
 
-    def _middle_amounts(self, amounts: DataFrame, bands: DataFrame, salts: int) -> DataFrame:
-        """For each slice, the customer's earlier amounts less the ``_outer`` lowest and highest.
+    def _banded_amounts(self, slices: Slices) -> DataFrame:
+        """The amounts cut into equal *bands* by size, each with the slice that is its origin."""
+        by_size = ["customer_id", self.value, "_tie_break"]
+        amounts = slices.rows.withColumn("_tie_break", F.xxhash64("transaction_id"))
+        amounts = amounts.select(*by_size, F.col(SLICE).alias("_origin"))
+        return slice_by_range(amounts, by_size, slices.count).withColumnRenamed(SLICE, _BAND)
 
-        Most slices want the same central bands; salting spreads the copying of those.
+    def _middle_amounts(self, amounts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """For each slice, its customer's earlier amounts less the lowest and highest ``_left_out``.
+
+        Most slices want the same few central bands, so the join that copies them is salted.
         """
-        place = f"_below + row_number() {over(SLICE, '_band', order=[self.value])}"
-        salted = ["customer_id", "_band", "_salt"]
+        salts = shuffle_partitions(amounts.sparkSession)
+        salted_band = [*_CUSTOMER_BAND, "_salt"]
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+        in_band = Window.partitionBy(*_CUSTOMER_SLICE, _BAND).orderBy(self.value)
         return (
-            amounts.selectExpr("*", f"pmod(xxhash64(transaction_id), {salts}) AS _salt")
-            .repartition(salts, *salted)
-            .join(bands.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS _salt"), salted)
-            .where(f"_origin < {SLICE}")
-            .repartition(salts, "customer_id", SLICE, "_band")
-            .selectExpr("*", f"{place} AS _place")
-            .where("_outer < _place AND _place <= _earlier - _outer")
-            .select("customer_id", SLICE, self.value)
+            amounts.withColumn("_salt", F.pmod("_tie_break", salts).cast("int"))
+            .repartition(salts, *salted_band)
+            .join(wanted.withColumn("_salt", every_salt), salted_band)
+            .where(F.col("_origin") < F.col(SLICE))
+            .withColumn("_place", F.col("_below") + F.row_number().over(in_band))
+            .where("_left_out < _place AND _place <= _earlier - _left_out")
+            .select(*_CUSTOMER_SLICE, self.value)
         )
 
 
 def _middle_bands(amounts: DataFrame) -> DataFrame:
-    """For each slice, the bands that hold the middle of the customer's ``_earlier`` amounts.
+    """For each slice, the bands that hold the middle of its customer's ``_earlier`` amounts.
 
-    A band is a run of amounts in order of size, and ``_origin`` the slice that an amount is from.
-    ``_below`` counts the earlier amounts in lower bands. No window here has more rows than there
-    are slices.
+    Of those earlier amounts, ``_held`` are in the band and ``_below`` in lower bands. No window
+    here has more rows than there are slices.
     """
-    cells = checkpoint(amounts.groupBy("customer_id", "_band", "_origin").count())
-    sizes = (
-        cells.groupBy("customer_id", "_origin")
-        .sum("count")
-        .toDF("customer_id", SLICE, "_own")
-        .selectExpr(
-            "*",
-            f"sum(_own) {over(order=[SLICE])} - _own AS _earlier",
-            f"max({SLICE}) OVER (PARTITION BY customer_id) AS _last",
+    count, held = F.col("count"), F.col("_held")
+    band_so_far = Window.partitionBy(*_CUSTOMER_BAND).orderBy(SLICE)
+    whole_slice = Window.partitionBy(*_CUSTOMER_SLICE)
+    earlier, own = F.sum(held).over(whole_slice), F.sum(count).over(whole_slice)
+    return (
+        _count_by_band_and_slice(amounts)
+        .withColumn("_held", F.sum(count).over(band_so_far) - count)
+        .withColumns(
+            {
+                "_below": F.sum(held).over(whole_slice.orderBy(_BAND)) - held,
+                "_earlier": earlier,
+                "_left_out": F.greatest(F.floor((earlier - own) / 2), F.lit(0)),
+            }
         )
-        .selectExpr("*", "greatest((_earlier - _own) DIV 2, 0) AS _outer")
+        .where("_held > 0 AND _left_out < _below + _held AND _below < _earlier - _left_out")
+        .select(*_CUSTOMER_SLICE, _BAND, "_below", "_earlier", "_left_out")
     )
-    in_band = over("_band", order=["_origin"])
-    lasts = sizes.selectExpr("customer_id", f"{SLICE} AS _origin", "_last")
-    held_before_slice = (
-        cells.join(lasts, ["customer_id", "_origin"])
-        .selectExpr(
-            "*",
-            f"sum(count) {in_band} AS _held",
-            f"coalesce(lead(_origin) {in_band}, _last) AS _until",
-        )
-        .where("_origin < _until")
-        .selectExpr(
-            "customer_id", "_band", "_held", f"explode(sequence(_origin + 1, _until)) AS {SLICE}"
-        )
+
+
+def _count_by_band_and_slice(amounts: DataFrame) -> DataFrame:
+    """How many amounts each of a customer's slices has in each of their bands, zeros included."""
+    counts = checkpoint(amounts.groupBy(*_CUSTOMER_BAND, F.col("_origin").alias(SLICE)).count())
+    extent = counts.groupBy("customer_id").agg(
+        F.min(SLICE).alias("first_slice"),
+        F.max(SLICE).alias("last_slice"),
+        F.sequence(F.min(_BAND), F.max(_BAND)).alias("bands"),
     )
-    return checkpoint(
-        held_before_slice.join(sizes, ["customer_id", SLICE])
-        .selectExpr("*", f"sum(_held) {over(SLICE, order=['_band'])} - _held AS _below")
-        .where("_below < _earlier - _outer AND _outer < _below + _held")
-        .select("customer_id", SLICE, "_band", "_below", "_earlier", "_outer")
+    return (
+        extent.select("customer_id", "first_slice", "last_slice", F.explode("bands").alias(_BAND))
+        .repartition(shuffle_partitions(amounts.sparkSession), *_CUSTOMER_BAND)
+        .select(*_CUSTOMER_BAND, F.explode(F.sequence("first_slice", "last_slice")).alias(SLICE))
+        .join(counts, [*_CUSTOMER_BAND, SLICE], "left")
+        .fillna({"count": 0})
     )

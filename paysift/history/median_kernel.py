@@ -12,20 +12,30 @@ from paysift.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-class _EarlierRows(pd.api.indexers.BaseIndexer):
-    """Frames of the ``earlier[i]`` rows directly before each row ``i``."""
+def add_earlier_medians(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], value: str, count: str, median: str
+) -> Iterator[pa.RecordBatch]:
+    """Append the count and lower median of the values before each row that have the same keys.
 
-    def get_window_bounds(self, num_values, min_periods, center, closed, step):
-        ends = np.arange(num_values, dtype=np.int64)
-        return ends - self.earlier, ends
+    Histories follow one another, each in order. Only the values of the unfinished history are
+    held from one batch to the next.
+    """
+    unfinished, owner = np.empty(0), None
+    for batch in filter(len, batches):
+        if owner != _keys_of_row(batch, keys, 0):
+            unfinished = np.empty(0)
+        values, starts = batch[value].to_numpy(), _history_starts(batch, keys)
+        earlier = np.arange(len(values)) - starts + np.where(starts == 0, len(unfinished), 0)
+        medians = _medians(_middle(unfinished, len(values)), values, earlier)
 
+        unfinished = np.append(unfinished, values)[-(earlier[-1] + 1) :]
+        owner = _keys_of_row(batch, keys, -1)
+        counted = batch.append_column(count, pa.array(earlier))
+        yield counted.append_column(median, pa.array(medians, mask=earlier == 0))
 
-def _middle(history: np.ndarray, new_rows: int) -> np.ndarray:
-    """Drop as many values from both ends as cannot become the median within ``new_rows``."""
-    outer = (len(history) - new_rows) // 2
-    if outer <= 0:
-        return history
-    return np.partition(history, [outer, len(history) - outer])[outer:-outer]
+
+def _keys_of_row(batch: pa.RecordBatch, keys: Sequence[str], row: int) -> list:
+    return [batch[key][row].as_py() for key in keys]
 
 
 def _history_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -36,28 +46,24 @@ def _history_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.maximum.accumulate(np.where(begins, np.arange(batch.num_rows), 0))
 
 
-def add_earlier_medians(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], value: str, count: str, median: str
-) -> Iterator[pa.RecordBatch]:
-    """Append the count and lower median of the values before each row that have the same keys.
+def _middle(history: np.ndarray, new_rows: int) -> np.ndarray:
+    """Drop as many values from both ends as cannot become the median within ``new_rows``."""
+    left_out = (len(history) - new_rows) // 2
+    if left_out <= 0:
+        return history
+    return np.partition(history, [left_out, len(history) - left_out])[left_out:-left_out]
 
-    Histories follow one another, each in order. Only the values of the unfinished history are
-    held from one batch to the next.
-    """
-    history, owner = np.empty(0), None
-    for batch in filter(len, batches):
-        if owner != [batch[key][0].as_py() for key in keys]:
-            history = history[:0]
-        values, starts = batch[value].to_numpy(), _history_starts(batch, keys)
-        earlier = np.arange(len(values)) - starts + np.where(starts == 0, len(history), 0)
 
-        carried = _middle(history, len(values))
-        reach = np.arange(len(carried) + len(values))
-        reach[len(carried) :] = np.minimum(reach[len(carried) :], earlier)
-        frames = pd.Series(np.append(carried, values)).rolling(_EarlierRows(earlier=reach), 1)
-        medians = frames.quantile(0.5, interpolation="lower").to_numpy()[len(carried) :]
+def _medians(carried: np.ndarray, values: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """For each value, the lower median of the ``earlier`` ones before it, ``carried`` included."""
+    frames = _RowsBefore(lengths=np.append(np.arange(len(carried)), earlier))
+    rolling = pd.Series(np.append(carried, values)).rolling(frames, min_periods=1)
+    return rolling.quantile(0.5, interpolation="lower").to_numpy()[len(carried) :]
 
-        history = np.append(history, values)[-(earlier[-1] + 1) :]
-        owner = [batch[key][-1].as_py() for key in keys]
-        counted = batch.append_column(count, pa.array(earlier))
-        yield counted.append_column(median, pa.array(medians, mask=earlier == 0))
+
+class _RowsBefore(pd.api.indexers.BaseIndexer):
+    """Frames of the ``lengths[i]`` rows directly before each row ``i``, or as many as there are."""
+
+    def get_window_bounds(self, num_values, min_periods, center, closed, step):
+        ends = np.arange(num_values, dtype=np.int64)
+        return np.maximum(ends - self.lengths, 0), ends

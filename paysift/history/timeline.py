@@ -1,17 +1,15 @@
-"""Tell busy customers from ordinary ones, and measure each kind in its own way."""
+"""Apply measures to whole histories, and to the slices of those that are too long."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.times import DAY
+from paysift.history.busy import BusyCustomers, find_busy_customers
 from paysift.operators.ordering import SLICE, slice_by_range
-from paysift.session import busy_customer_rows
 from paysift.sources.scratch import checkpoint
 
 SECOND = "_second"
@@ -19,81 +17,30 @@ SECOND = "_second"
 # Leading with the second lets windows over rows and windows over seconds share one sort.
 TIME_ORDER = (SECOND, "transaction_timestamp", "transaction_id")
 
-_HASH_CLASSES = 65_536
-_CUSTOMER_HASH = "xxhash64(string(customer_id))"
-
 
 @dataclass(frozen=True)
 class Slices:
-    """The busy customers' rows, stored in ``count`` slices along customer and ``TIME_ORDER``."""
+    """The busy customers' stored rows, with a ``SLICE`` from 0 to below ``count``."""
 
     rows: DataFrame
     count: int
 
 
 class Measure(ABC):
-    """Columns computed from a customer's rows. The rows carry ``SECOND``, their epoch second."""
-
-    @abstractmethod
-    def over_windows(self, rows: DataFrame) -> DataFrame:
-        """Add the columns to the rows of ordinary customers, which are partitioned by customer."""
-
-    def spans(self, slices: Slices) -> list[DataFrame]:
-        """For busy customers, the columns that are sums over time.
-
-        Each frame has ``customer_id``, the seconds ``_from`` and ``_to``, and one amount named
-        after its column. A row's value is the sum of the amounts whose span it lies in.
-        """
-        return []
-
-    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        """Add the remaining columns to ``rows``: the sliced rows with what was added so far."""
-        return rows
-
-
-def over(*within: str, order: Sequence[str] = TIME_ORDER, frame: str = "") -> str:
-    """The SQL window over a customer's rows that agree in the ``within`` columns."""
-    partition = ", ".join(("customer_id", *within))
-    return f"OVER (PARTITION BY {partition} ORDER BY {', '.join(order)} {frame})"
-
+    """Columns computed from a customer's rows, which carry their epoch ``SECOND``.
 
-@dataclass(frozen=True)
-class BusyCustomers:
-    """The customers to slice, named by hash class so that the list has a fixed upper size.
-
-    An ordinary customer who shares a class with a busy one is sliced too, which is harmless.
+    ``order`` is the total order along which the measure wants long histories sliced.
     """
 
-    hash_classes: tuple[int, ...] = ()
-    slices: int = 0
-
-    @property
-    def condition(self) -> str:
-        classes = ", ".join(map(str, self.hash_classes))
-        return f"pmod({_CUSTOMER_HASH}, {_HASH_CLASSES}) IN ({classes})"
+    order: tuple[str, ...] = TIME_ORDER
 
+    @abstractmethod
+    def over_whole(self, rows: DataFrame) -> DataFrame:
+        """Add the columns to the rows of ordinary customers, which are partitioned by customer."""
 
-def find_busy_customers(records: DataFrame) -> BusyCustomers:
-    """Count rows per customer in any table that has at least the rows to be measured.
-
-    Only ``customer_id`` is read, so a bronze table serves without being cleaned first.
-    """
-    limit, total = busy_customer_rows(records.sparkSession), records.count()
-    if total <= limit:
-        return BusyCustomers()
-    classes, rows = (
-        records.where("customer_id IS NOT NULL")
-        .groupBy(F.expr(f"{_CUSTOMER_HASH} AS customer"))
-        .count()
-        .where(f"count > {limit}")
-        .selectExpr(f"collect_set(pmod(customer, {_HASH_CLASSES}))", "coalesce(sum(count), 0)")
-        .first()
-    )
-    rows += (total - rows) * len(classes) // _HASH_CLASSES
-    # The median compares every slice with every band of amounts; slices of at least 4 * sqrt(rows)
-    # keep that grid to a sixteenth of the rows.
-    slice_rows = max(limit // 4, 4 * math.isqrt(rows), 1)
-    return BusyCustomers(tuple(sorted(classes)), math.ceil(rows / slice_rows))
+    @abstractmethod
+    def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
+        """Add the columns to ``rows``: the rows of ``slices`` with the measures added so far."""
 
 
 def with_measures(
@@ -101,62 +48,33 @@ def with_measures(
 ) -> DataFrame:
     """Add the columns of each measure to silver rows.
 
-    Without ``busy`` the rows are read several times, as suits a table. With it they are computed
-    once. List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that pass Python.
+    Leave ``busy`` out if the rows are a stored table, which is then scanned a few times. If they
+    are a costly plan, find ``busy`` in that plan's source, and they are computed only once.
+
+    List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that pass through Python.
     """
-    is_costly = busy is not None
-    busy = busy or find_busy_customers(transactions)
-    rows = transactions.selectExpr("*", f"unix_seconds(transaction_timestamp) AS {SECOND}")
-    if not busy.hash_classes:
-        return _measure_whole(rows, measures)
-    if is_costly:
+    rows = transactions.withColumn(SECOND, F.unix_seconds("transaction_timestamp"))
+    if busy is None:
+        busy = find_busy_customers(transactions)
+    elif busy:
         rows = checkpoint(rows)
-    ordinary = _measure_whole(rows.where(f"NOT {busy.condition}"), measures)
-    sliced = slice_by_range(rows.where(busy.condition), ["customer_id", *TIME_ORDER], busy.slices)
-    return ordinary.unionByName(_measure_sliced(Slices(sliced, busy.slices), measures))
+    if not busy:
+        return _measure_whole(rows, measures)
+    ordinary = _measure_whole(rows.where(~busy.own_row()), measures)
+    return ordinary.unionByName(_measure_sliced(rows.where(busy.own_row()), measures, busy.slices))
 
 
 def _measure_whole(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    result = rows.repartition("customer_id")
+    rows = rows.repartition("customer_id")
     for measure in measures:
-        result = measure.over_windows(result)
-    return result.drop(SECOND)
+        rows = measure.over_whole(rows)
+    return rows.drop(SECOND)
 
 
-def _measure_sliced(slices: Slices, measures: Sequence[Measure]) -> DataFrame:
-    spans = [frame for measure in measures for frame in measure.spans(slices)]
-    result = _with_span_sums(slices.rows, spans) if spans else slices.rows
-    for measure in measures:
-        result = measure.over_slices(result, slices)
-    return result.drop(SECOND, SLICE)
-
-
-def _with_span_sums(rows: DataFrame, spans: Sequence[DataFrame]) -> DataFrame:
-    """Sum the spans at each second that has rows, as a running total of steps up and down.
-
-    Spans are cut at midnight, so each day stands alone and has a few steps per second at most.
-    The sums return to the rows slice by slice, so even one crowded second stays spread out.
-    """
-    names = [frame.columns[-1] for frame in spans]
-    days = f"explode(sequence(floor(_from / {DAY}), floor((_to - 1) / {DAY}))) AS _day"
-    steps = [
-        frame.selectExpr("*", days).selectExpr(
-            "customer_id", "_day", f"stack(2, _from, {name}, _to, -{name}) AS ({SECOND}, {name})"
-        )
-        for frame, name in zip(spans, names)
-    ]
-    asked = (
-        rows.groupBy("customer_id", SECOND)
-        .agg(F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last"))
-        .selectExpr("*", f"floor({SECOND} / {DAY}) AS _day")
-    )
-    in_day = over("_day", order=[SECOND])
-    sums = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), steps, asked)
-        .where(f"{SECOND} < (_day + 1) * {DAY}")
-        .groupBy("customer_id", "_day", F.expr(f"greatest({SECOND}, _day * {DAY}) AS {SECOND}"))
-        .agg(*(F.sum(name).alias(name) for name in (*names, "_first", "_last")))
-        .withColumns({name: F.expr(f"coalesce(sum({name}) {in_day}, 0)") for name in names})
-        .selectExpr("customer_id", SECOND, *names, f"explode(sequence(_first, _last)) AS {SLICE}")
-    )
-    return rows.join(sums, ["customer_id", SECOND, SLICE])
+def _measure_sliced(rows: DataFrame, measures: Sequence[Measure], count: int) -> DataFrame:
+    for order, measures_in_order in groupby(measures, lambda measure: measure.order):
+        rows = slice_by_range(rows, ["customer_id", *order], count)
+        slices = Slices(rows, count)
+        for measure in measures_in_order:
+            rows = measure.over_slices(rows, slices)
+    return rows.drop(SECOND, SLICE)

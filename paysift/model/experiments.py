@@ -1,13 +1,12 @@
 """Questions about the model: what drives an alert, and how much the settings matter.
 
-``inputs`` are feature rows, which are read several times; give a table or a checkpoint. The forests
-of one experiment are fitted in one job and score the rows side by side in one pass.
+``inputs`` are feature rows. Where forests are fitted they are read several times, so give a table
+or a checkpoint. The forests of one experiment are fitted in one job and score the rows side by side.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 from itertools import accumulate, batched, product
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +16,18 @@ from paysift.functions.times import utc_month
 from paysift.model.fitting import Training, fit_forests
 from paysift.model.forest import Forest, ForestSettings
 from paysift.operators.distribution import exact_quantiles_by_group
-from paysift.operators.evaluation import detection_summary, flag_summary
+from paysift.operators.evaluation import by_contamination, detection_summary
 from paysift.operators.features import sanitize_features
+from paysift.operators.frames import union_all
 from paysift.operators.ordering import top_rows
 from paysift.operators.risk import AUTO_THRESHOLD, CONTAMINATION, inlier_share
-from paysift.schema import FEATURES, LABEL, OUTLIER_FLAG, RAW_SCORE
+from paysift.schema import FEATURES, LABEL, RAW_SCORE
 from paysift.sources.scratch import checkpoint
 
 # The features of an unremarkable first transaction.
 ORDINARY_VALUES = dict.fromkeys(FEATURES, 1.0) | {"is_new_country": 0.0}
 
+_SIZES = ("n_rows", "actual_anomalies", "alerts")
 _QUALITY = ("precision", "recall", "roc_auc")
 _MONTHS_PER_PASS = 12
 
@@ -39,19 +40,19 @@ def attribute_alerts(
 ) -> DataFrame:
     """For each alert and feature, the score it would have if that feature alone were ordinary."""
     features = forest.settings.features
-    alerts = forest.transform(sanitize_features(inputs.select("transaction_id", *features), features))
-    cases = ", ".join(f"'{name}', {name}, _without_{name}" for name in features)
-    return (
-        alerts.where(F.col(RAW_SCORE) > threshold)
-        .withColumns(
-            {
-                f"_without_{name}": forest.score(forest.path_length({name: ordinary[name]}))
-                for name in features
-            }
-        )
-        .selectExpr(
-            "*", f"stack({len(features)}, {cases}) AS (feature, feature_value, score_if_neutral)"
+    trials = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.col(name).alias("feature_value"),
+            forest.score(forest.path_length({name: ordinary[name]})).alias("score_if_neutral"),
         )
+        for name in features
+    ]
+    return (
+        forest.transform(sanitize_features(inputs.select("transaction_id", *features), features))
+        .where(F.col(RAW_SCORE) > threshold)
+        .withColumn("trials", F.array(*trials))
+        .select("transaction_id", RAW_SCORE, F.inline("trials"))
         .select("transaction_id", "feature", "feature_value", RAW_SCORE, "score_if_neutral")
     )
 
@@ -61,56 +62,57 @@ def tree_convergence(
 ) -> DataFrame:
     """How the scores move as trees are added, up to the first step that barely moves them.
 
-    Each tree is applied once: a step's path length is the weighted mean of those of its parts.
-    That one pass costs less than storing every row's partial sum between steps.
+    Each tree is applied once, and a step's paths are the sum of those of all parts so far. That one
+    pass costs less than storing every row's partial sum between steps in order to stop early.
     """
     parts = list(batched(forest.tree_ids, trees_per_step)) or [()]
     sizes = list(accumulate(map(len, parts)))
-    sums = {f"part_{k}": forest.only(ids).path_length() * len(ids) for k, ids in enumerate(parts)}
+    paths = {f"part_{k}": forest.only(ids).path_length() * len(ids) for k, ids in enumerate(parts)}
     scores = {
-        f"score_{k}": forest.score(F.expr(f"({' + '.join(list(sums)[: k + 1])}) / {size}"))
-        for k, size in enumerate(sizes)
+        f"score_{k}": forest.score(total / sizes[k])
+        for k, total in enumerate(accumulate(map(F.col, paths)))
     }
 
-    def step(k: int) -> str:
-        change = f"abs(score_{k} - score_{k - 1})" if k else "double(NULL)"
-        return f"""struct(
-            {k + 1} AS round_no, {sizes[k]} AS n_trees, avg(score_{k}) AS mean_score,
-            avg({change}) AS mean_change, max({change}) AS max_change,
-            coalesce(avg({change}) < {tolerance}D, false) AS converged)"""
+    def step(k: int) -> Column:
+        before = F.col(f"score_{k - 1}") if k else F.lit(None)
+        change = F.abs(F.col(f"score_{k}") - before)
+        return F.struct(
+            F.lit(k + 1).alias("round_no"),
+            F.lit(sizes[k]).alias("n_trees"),
+            F.avg(f"score_{k}").alias("mean_score"),
+            F.avg(change).alias("mean_change"),
+            F.max(change).alias("max_change"),
+            F.coalesce(F.avg(change) < tolerance, F.lit(False)).alias("converged"),
+        )
 
-    last = "coalesce(nullif(array_position(steps.converged, true), 0), size(steps))"
     return (
         forest.scorable(inputs)
-        .withColumns(sums)
+        .withColumns(paths)
         .withColumns(scores)
-        .selectExpr(f"array({', '.join(map(step, range(len(parts))))}) AS steps")
-        .selectExpr(f"inline(slice(steps, 1, int({last})))")
-        .where("mean_score IS NOT NULL")
+        .agg(F.array(*map(step, range(len(parts)))).alias("steps"))
+        .select(F.array_position("steps.converged", True).alias("settled_at"), F.inline("steps"))
+        .where("mean_score IS NOT NULL AND (settled_at = 0 OR round_no <= settled_at)")
+        .drop("settled_at")
     )
 
 
-def _score_variants(inputs: DataFrame, variants: Sequence[ForestSettings]) -> DataFrame:
-    """Id, label and the array ``scores``, with one entry for each variant of the settings."""
+def _score_variants(inputs: DataFrame, kept: str, variants: Sequence[ForestSettings]) -> DataFrame:
+    """The column ``kept`` and the array ``scores``, with an entry for each variant's forest."""
     n_rows = inputs.count()
     forests = fit_forests([Training(inputs, n_rows, settings) for settings in variants])
-    kept = [name for name in ("transaction_id", LABEL) if name in inputs.columns]
-    return inputs.select(*kept, F.array([forest.score() for forest in forests]).alias("scores"))
+    return inputs.select(kept, F.array(*(forest.score() for forest in forests)).alias("scores"))
 
 
 def _by_variant(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr("*", f"posexplode(scores) AS (variant, {RAW_SCORE})")
+    return scored.select("*", F.posexplode("scores").alias("variant", RAW_SCORE))
 
 
-def _flag_variants(
-    inputs: DataFrame, variants: Sequence[ForestSettings], contamination: float
-) -> DataFrame:
-    """``_score_variants`` with the array ``flags``, each by its own variant's threshold."""
-    scored = checkpoint(_score_variants(inputs, variants))
-    shares = [inlier_share(contamination)]
+def _with_flags(scored: DataFrame, contamination: float) -> DataFrame:
+    """Add the array ``flags``: whether each score is an outlier among those of its variant."""
+    scored, shares = checkpoint(scored), [inlier_share(contamination)]
     cuts = exact_quantiles_by_group(_by_variant(scored), RAW_SCORE, "variant", shares)
-    flags = ", ".join(f"scores[{i}] > {cut.lower!r}D" for i, (cut,) in sorted(cuts.items()))
-    return scored.selectExpr("*", f"CAST(array({flags}) AS ARRAY<INT>) AS flags")
+    flags = [F.col("scores")[variant] > cut.lower for variant, (cut,) in sorted(cuts.items())]
+    return scored.withColumn("flags", F.array(*flags).cast("array<boolean>"))
 
 
 def seed_stability(
@@ -121,13 +123,15 @@ def seed_stability(
 ) -> DataFrame:
     """The spread of each transaction's score over forests drawn with different seeds."""
     variants = [replace(settings, seed=seed) for seed in seeds]
-    mean = f"({' + '.join(f'scores[{i}]' for i in range(len(seeds)))}) / {len(seeds)}"
-    return _flag_variants(inputs, variants, contamination).selectExpr(
+    lowest, highest = F.array_min("scores"), F.array_max("scores")
+    mean = sum(F.col("scores")[i] for i in range(len(seeds))) / len(seeds)
+    return _with_flags(_score_variants(inputs, "transaction_id", variants), contamination).select(
         "transaction_id",
-        "array_min(scores) AS min_score",
-        f"least(greatest({mean}, array_min(scores)), array_max(scores)) AS mean_score",
-        "array_max(scores) AS max_score",
-        "size(array_remove(flags, 0)) AS times_flagged",
+        lowest.alias("min_score"),
+        # Rounding could put the mean of equal scores just beside them.
+        F.least(F.greatest(mean, lowest), highest).alias("mean_score"),
+        highest.alias("max_score"),
+        F.size(F.array_remove("flags", False)).alias("times_flagged"),
     )
 
 
@@ -137,21 +141,15 @@ def feature_ablation(
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Detection with all features and without each one, and the alerts that stay the same."""
-    names = ["none", *settings.features]
+    left_out = ["none", *settings.features]
     variants = [
         replace(settings, features=tuple(kept for kept in settings.features if kept != name))
-        for name in names
+        for name in left_out
     ]
-    flagged = _by_variant(_flag_variants(inputs, variants, contamination))
-    flagged = flagged.withColumn(OUTLIER_FLAG, F.expr("flags[variant]"))
-    shared = {"shared_alerts": f"{OUTLIER_FLAG} = 1 AND flags[0] = 1"}
-    return flag_summary(flagged, ["variant"], shared).select(
-        F.get(F.lit(names), "variant").alias("left_out"),
-        "n_rows",
-        "actual_anomalies",
-        "alerts",
-        *shared,
-        *_QUALITY,
+    flagged = _by_variant(_with_flags(_score_variants(inputs, LABEL, variants), contamination))
+    shared = {"shared_alerts": F.get("flags", 0) & F.get("flags", "variant")}
+    return detection_summary(flagged, by_contamination(contamination), ["variant"], shared).select(
+        F.get(F.lit(left_out), "variant").alias("left_out"), *_SIZES, *shared, *_QUALITY
     )
 
 
@@ -163,20 +161,20 @@ def parameter_search(
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Detection for each forest size and sample size. Of equally good ones the smallest is best."""
-    grid = list(product(tree_counts, sample_sizes))
-    variants = [replace(settings, n_trees=trees, max_samples=size) for trees, size in grid]
-    scored = _by_variant(_score_variants(inputs, variants))
-    summary = detection_summary(scored, [contamination], ["variant"]).select(
-        F.get(F.lit([trees for trees, _ in grid]), "variant").alias("n_trees"),
-        F.get(F.lit([size for _, size in grid]), "variant").alias("max_samples"),
-        "n_rows",
-        "actual_anomalies",
-        "alerts",
+    variants = [
+        replace(settings, n_trees=trees, max_samples=size)
+        for trees, size in product(tree_counts, sample_sizes)
+    ]
+    scored = _by_variant(_score_variants(inputs, LABEL, variants))
+    summary = detection_summary(scored, by_contamination(contamination), ["variant"]).select(
+        F.get(F.lit([variant.n_trees for variant in variants]), "variant").alias("n_trees"),
+        F.get(F.lit([variant.max_samples for variant in variants]), "variant").alias("max_samples"),
+        *_SIZES,
         *_QUALITY,
     )
-    best_first = ["-coalesce(roc_auc, -1)", "n_trees", "max_samples"]
-    ranked = top_rows(summary, len(grid), "place", best_first)
-    return ranked.selectExpr(*summary.columns, "place = 1 AS is_best")
+    best_first = [F.isnull("roc_auc"), -F.col("roc_auc"), F.col("n_trees"), F.col("max_samples")]
+    ranked = top_rows(summary, len(variants), "place", best_first)
+    return ranked.select(*summary.columns, (F.col("place") == 1).alias("is_best"))
 
 
 def monthly_backtest(
@@ -184,19 +182,22 @@ def monthly_backtest(
     settings: ForestSettings = ForestSettings(),
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
-    """For each month but the first, detection by a forest and threshold from the months before."""
+    """For each month but the first, detection by a forest and threshold from the months before.
+
+    Months are handled a year at a time, which bounds the number of forests in memory.
+    """
     dated = inputs.withColumn("month", utc_month("transaction_timestamp"))
-    sizes = dict(sorted(dated.groupBy("month").count().collect()))
-    train_rows = list(zip(list(sizes)[1:], accumulate(sizes.values())))
+    rows_by_month = dict(sorted(dated.groupBy("month").count().collect()))
+    train_rows = list(zip(list(rows_by_month)[1:], accumulate(rows_by_month.values())))
     # With fewer than two months, a month that no row belongs to gives the empty result its shape.
     passes = batched(train_rows or [(date.min, 0)], _MONTHS_PER_PASS)
-    tested = reduce(
-        DataFrame.union, (_test_months(dated, dict(p), settings, contamination) for p in passes)
-    )
-    return flag_summary(tested, ["test_month", "train_rows", "threshold"]).selectExpr(
+    tested = union_all(_test_months(dated, dict(part), settings, contamination) for part in passes)
+
+    alerting = {"own threshold": F.col(RAW_SCORE) > F.col("threshold")}
+    return detection_summary(tested, alerting, ["test_month", "train_rows", "threshold"]).select(
         "test_month",
         "train_rows",
-        "n_rows AS test_rows",
+        F.col("n_rows").alias("test_rows"),
         "actual_anomalies",
         "threshold",
         "alerts",
@@ -207,30 +208,27 @@ def monthly_backtest(
 def _test_months(
     dated: DataFrame, train_rows: Mapping[date, int], settings: ForestSettings, contamination: float
 ) -> DataFrame:
-    """The rows of each given month, flagged by the forest and threshold of all earlier rows."""
-
-    def day(month: date) -> str:
-        return f"DATE '{month.isoformat()}'"
-
-    def by_month(values: Mapping[date, float], kind: str) -> Column:
-        pairs = ", ".join(f"{day(month)}, '{values.get(month, 0)!r}'" for month in train_rows)
-        return F.expr(f"CAST(map({pairs}) AS MAP<DATE, {kind}>)[test_month]")
-
+    """The rows of each given month, with the score and threshold learnt from all earlier rows."""
+    month, test_month = F.col("month"), F.col("test_month")
     forests = fit_forests(
-        [Training(dated.where(f"month < {day(m)}"), n, settings) for m, n in train_rows.items()]
+        [Training(dated.where(month < start), rows, settings) for start, rows in train_rows.items()]
     )
     runs = (
-        forest.transform(dated.where(f"month <= {day(month)}")).selectExpr(
-            f"{day(month)} AS test_month", "month", LABEL, RAW_SCORE
-        )
-        for month, forest in zip(train_rows, forests)
+        forest.transform(dated.where(month <= start)).withColumn("test_month", F.lit(start))
+        for start, forest in zip(train_rows, forests)
     )
-    scored = checkpoint(reduce(DataFrame.union, runs))
-    training, shares = scored.where("month < test_month"), [inlier_share(contamination)]
-    cuts = exact_quantiles_by_group(training, RAW_SCORE, "test_month", shares)
-    return (
-        scored.where("month = test_month")
-        .withColumn("train_rows", by_month(train_rows, "BIGINT"))
-        .withColumn("threshold", by_month({m: cut.value for m, (cut,) in cuts.items()}, "DOUBLE"))
-        .withColumn(OUTLIER_FLAG, F.expr(f"int({RAW_SCORE} > threshold)"))
+    scored = checkpoint(union_all(runs).select("test_month", "month", LABEL, RAW_SCORE))
+    cuts = exact_quantiles_by_group(
+        scored.where(month < test_month), RAW_SCORE, "test_month", [inlier_share(contamination)]
+    )
+
+    def of_month(values: Mapping[date, float], kind: str) -> Column:
+        choices = (F.when(test_month == start, value) for start, value in values.items())
+        return F.coalesce(*choices, F.lit(None)).cast(kind)
+
+    return scored.where(month == test_month).withColumns(
+        {
+            "train_rows": of_month(train_rows, "bigint"),
+            "threshold": of_month({start: cut.value for start, (cut,) in cuts.items()}, "double"),
+        }
     )

@@ -7,7 +7,6 @@ forest in any order and partitioning, and so does a task that is run again.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from paysift.model.forest import Forest, ForestSettings
 from paysift.model.tree_kernel import NODE_SCHEMA, grow_tree
 from paysift.operators.features import model_value
+from paysift.operators.frames import union_all
 from paysift.operators.risk import CONTAMINATION, Contamination, outlier_threshold
 from paysift.schema import RAW_SCORE
 from paysift.sources.scratch import checkpoint
@@ -46,20 +46,27 @@ class Training:
         """
         trees, size = self.settings.n_trees, self.sample_size
         piles = max(1, self.n_rows // (size + 12 * math.isqrt(size) + 100))
-        draw = f"xxhash64({self.settings.seed}L, deal, transaction_id)"
+        deals = F.sequence(F.lit(0), F.lit(math.ceil(trees / piles) - 1))
+        seed = F.lit(self.settings.seed).cast("bigint")
         return (
             self.rows.select(
                 "transaction_id",
                 F.array(*map(model_value, self.settings.features)).alias("features"),
-                F.expr(f"explode(sequence(0L, {(trees - 1) // piles})) AS deal"),
+                F.explode(deals).alias("deal"),
             )
-            .selectExpr(f"deal * {piles} + pmod({draw}, {piles}) tree_id", f"{draw} draw", "features")
-            .where(f"tree_id < {trees}")
+            .withColumn("draw", F.xxhash64(seed, "deal", "transaction_id"))
+            .withColumn("tree_id", F.col("deal") * piles + F.pmod("draw", piles))
+            .where(F.col("tree_id") < trees)
+            .select("tree_id", "draw", "features")
         )
 
 
 def fit_forests(trainings: Sequence[Training]) -> list[Forest]:
-    """Fit several forests in one Spark job. Only their nodes are collected."""
+    """Fit several forests in one Spark job.
+
+    Each tree takes the rows of its pile with the lowest draws, a uniform sample without
+    replacement. Only the nodes are collected, and the settings bound their number.
+    """
     recipes = [(t.sample_size, t.settings.features, t.settings.seed) for t in trainings]
 
     def grow(key: tuple[pa.Scalar, ...], pile: pa.Table) -> pa.Table:
@@ -69,9 +76,9 @@ def fit_forests(trainings: Sequence[Training]) -> list[Forest]:
         nodes = grow_tree(tree_id, np.reshape(drawn, (size, len(features))), features, seed)
         return nodes.append_column("forest_no", pa.repeat(key[0], nodes.num_rows))
 
-    piles = reduce(
-        DataFrame.union,
-        (t.candidates().withColumn("forest_no", F.lit(i)) for i, t in enumerate(trainings)),
+    piles = union_all(
+        training.candidates().withColumn("forest_no", F.lit(forest_no))
+        for forest_no, training in enumerate(trainings)
     )
     trees = sum(training.settings.n_trees for training in trainings)
     tasks = min(trees, piles.sparkSession.sparkContext.defaultParallelism)

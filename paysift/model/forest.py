@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysift.model.tree_kernel import expected_path_length, index_leaves, mean_path_lengths
 from paysift.operators.features import model_value
-from paysift.schema import FEATURES, RAW_SCORE
+from paysift.schema import FEATURES, OUTLIER_FLAG, RAW_SCORE
 
 # Every executor holds the whole forest. Its size follows from the settings, never from the data.
 MAX_NODES = 2_000_000
@@ -57,8 +57,9 @@ class Forest:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per tree, with everything else repeated, so that one write saves the model."""
         settings = asdict(self.settings) | {"features": list(self.settings.features)}
-        nodes = "sort_array(collect_list(struct(node_no, feature, split_value, n_rows))) AS nodes"
-        trees = spark.createDataFrame(self.nodes).groupBy("tree_id").agg(F.expr(nodes))
+        node = F.struct("node_no", "feature", "split_value", "n_rows")
+        nodes_by_tree = spark.createDataFrame(self.nodes).groupBy("tree_id")
+        trees = nodes_by_tree.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         return trees.withColumns(
             {
                 "settings": F.struct(*(F.lit(v).alias(name) for name, v in settings.items())),
@@ -102,6 +103,14 @@ class Forest:
         """Add the raw score. Only the features travel to Python, and nothing is shuffled."""
         return self.scorable(df).withColumn(RAW_SCORE, self.score())
 
+    def flag(self, df: DataFrame) -> DataFrame:
+        """``transform``, and add the ``threshold`` and the flag of the rows strictly above it."""
+        threshold = F.lit(self.threshold).cast("double")
+        is_outlier = F.col(RAW_SCORE) > threshold
+        return self.transform(df).withColumns(
+            {"threshold": threshold, OUTLIER_FLAG: is_outlier.cast("bigint")}
+        )
+
     @cached_property
     def _path_length_udf(self):
         index = index_leaves(self.nodes, self.settings.features)

@@ -1,14 +1,15 @@
 """Audits of the deliveries: what was sent twice, lost, late or left without a score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.times import DAY, utc_date
-from paysift.history import BusyCustomers, LatestKnownTime, with_measures
+from paysift.history import BusyCustomers, OutOfOrder, with_measures
 from paysift.operators.cleaning import reject_reason, rejected_records, valid_records
-from paysift.schema import OUTLIER_FLAG, RECORD_FIELDS
+from paysift.operators.frames import aggregate_rows
+from paysift.schema import IDENTITY, LINEAGE, OUTLIER_FLAG, RECORD_FIELDS
 
-_CONTENT = RECORD_FIELDS[1:]
+CONTENT_FIELDS = tuple(name for name in RECORD_FIELDS if name != "transaction_id")
 
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
@@ -17,22 +18,23 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
     Ids are counted first, so only the few repeated records are parsed and compared. Equal copies
     are merged before they meet, which keeps an id sent very often from filling one task.
     """
-    repeated = bronze.groupBy("transaction_id").count().where("count > 1")
-    differing = ", ".join(
-        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(1)), '{name}', NULL)"
-        for name in _CONTENT
-    )
-    figures = [
-        "count(1) AS copies",
-        "count(DISTINCT source_file) AS files",
-        f"count(DISTINCT struct({', '.join(_CONTENT)})) AS versions",
-        f"concat_ws(',', {differing}) AS differing_fields",
-        "min(struct(ingested_at, source_file)).source_file AS kept_source_file",
-    ]
+
+    def name_if_differing(field: str) -> Column:
+        partly_null = (F.count(field) > 0) & (F.count(field) < F.count("*"))
+        return F.when((F.min(field) != F.max(field)) | partly_null, field)
+
+    records = bronze.where("transaction_id IS NOT NULL")
+    repeated = records.groupBy("transaction_id").count().where("count > 1")
     return (
-        valid_records(bronze.join(repeated, "transaction_id", "left_semi"))
+        valid_records(records.join(repeated, "transaction_id", "left_semi"))
         .groupBy("transaction_id")
-        .agg(*map(F.expr, figures))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct("source_file").alias("files"),
+            F.count_distinct(F.struct(*CONTENT_FIELDS)).alias("versions"),
+            F.concat_ws(",", *map(name_if_differing, CONTENT_FIELDS)).alias("differing_fields"),
+            F.min(F.struct(*LINEAGE))["source_file"].alias("kept_source_file"),
+        )
         .where("copies > 1")
     )
 
@@ -40,10 +42,10 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
 def reconcile_deliveries(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Account for each file's records as kept, rejected or duplicate."""
     delivered = bronze.groupBy("source_file").agg(
-        F.expr("count(1) AS delivered_rows"), F.count(reject_reason()).alias("rejected_rows")
+        F.count("*").alias("delivered_rows"), F.count(reject_reason()).alias("rejected_rows")
     )
     kept = silver.groupBy("source_file").agg(
-        F.expr("count(1) AS kept_rows"), F.expr("sum(amount_eur) AS kept_amount_eur")
+        F.count("*").alias("kept_rows"), F.sum("amount_eur").alias("kept_amount_eur")
     )
     return (
         delivered.join(kept, "source_file", "left")
@@ -63,36 +65,54 @@ def lateness_by_day(
     silver: DataFrame, busy: BusyCustomers | None = None, allowed_seconds: int = DAY
 ) -> DataFrame:
     """Per ingestion day: how late rows came, and how many reached back into known history."""
-    delay = "unix_seconds(ingested_at) - unix_seconds(transaction_timestamp)"
-    out_of_order = "latest_known > transaction_timestamp"
-    figures = [
-        "count(1) AS transactions",
-        f"count_if({delay} > {allowed_seconds}) AS late_rows",
-        f"count_if({delay} < 0) AS early_rows",
-        f"max({delay}) AS max_delay_seconds",
-        f"count_if({out_of_order}) AS out_of_order_rows",
-        f"count(DISTINCT if({out_of_order}, customer_id, NULL)) AS customers_affected",
-    ]
-    times = silver.select("transaction_id", "customer_id", "transaction_timestamp", "ingested_at")
+    delay = F.unix_seconds("ingested_at") - F.unix_seconds("transaction_timestamp")
+    out_of_order = F.col("is_out_of_order")
     return (
-        with_measures(times, [LatestKnownTime("latest_known")], busy)
+        with_measures(silver.select(*IDENTITY, "ingested_at"), [OutOfOrder("is_out_of_order")], busy)
         .groupBy(utc_date("ingested_at").alias("ingest_date"))
-        .agg(*map(F.expr, figures))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(delay > allowed_seconds).alias("late_rows"),
+            F.count_if(delay < 0).alias("early_rows"),
+            F.max(delay).alias("max_delay_seconds"),
+            F.count_if(out_of_order).alias("out_of_order_rows"),
+            F.count_distinct(F.when(out_of_order, F.col("customer_id"))).alias("customers_affected"),
+        )
     )
 
 
 def unpaired_ids(bronze: DataFrame, silver: DataFrame, flagged_scores: DataFrame) -> DataFrame:
     """Transactions without a score and scores without a transaction, each with the reason."""
-    rejected = rejected_records(bronze).selectExpr("transaction_id", "true AS _rejected").distinct()
+    rejected = rejected_records(bronze).select("transaction_id", F.lit(True).alias("_rejected"))
+    in_silver = F.col("customer_id").isNotNull()
+    problem = F.when(in_silver, "unscored").when(F.col("_rejected"), "rejected").otherwise("unknown")
     return (
         silver.join(flagged_scores, "transaction_id", "full")
-        .where(f"customer_id IS NULL OR {OUTLIER_FLAG} IS NULL")
-        .join(rejected, "transaction_id", "left")
-        .selectExpr(
-            "transaction_id",
-            """CASE WHEN customer_id IS NOT NULL THEN 'unscored' WHEN _rejected THEN 'rejected'
-                    ELSE 'unknown' END AS problem""",
-            "customer_id",
-            OUTLIER_FLAG,
-        )
+        .where(~in_silver | F.isnull(OUTLIER_FLAG))
+        .join(rejected.distinct(), "transaction_id", "left")
+        .select("transaction_id", problem.alias("problem"), "customer_id", OUTLIER_FLAG)
     )
+
+
+def layer_funnel(bronze: DataFrame, flagged_scores: DataFrame) -> DataFrame:
+    """The number of rows that reach each layer, from bronze to the queue.
+
+    Only ids are shuffled: it does not matter which copy of an id is kept, and computing the
+    features neither adds nor drops a row.
+    """
+    transactions = F.count("*")
+    sizes = {
+        "valid": F.coalesce(F.sum("count"), F.lit(0)),
+        "silver": transactions,
+        "features": transactions,
+        "scored": F.count(OUTLIER_FLAG),
+        "queue": F.count_if(F.col(OUTLIER_FLAG) == 1),
+    }
+
+    def layer(name: str, size: Column) -> list[Column]:
+        return [F.lit(name).alias("layer"), size.alias("row_count")]
+
+    copies = valid_records(bronze).groupBy("transaction_id").count()
+    ids = copies.join(flagged_scores, "transaction_id", "left")
+    later_layers = aggregate_rows(ids, [layer(name, size) for name, size in sizes.items()])
+    return bronze.agg(*layer("bronze", F.count("*"))).unionByName(later_layers)

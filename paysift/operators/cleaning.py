@@ -1,53 +1,79 @@
 """From bronze records, whose fields are delivered text, to one typed row per transaction."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.numbers import is_finite
 from paysift.functions.parsing import parse_amount, parse_timestamp, standardize_code
-from paysift.schema import CODE_FIELDS, LABEL, LINEAGE, RECORD_FIELDS
+from paysift.operators.frames import with_columns_once
+from paysift.schema import CODE_FIELDS, COLUMN_TYPES, IDENTITY, LINEAGE, RECORD_FIELDS
 
 # Of several valid copies of a transaction, the least in this order is kept.
-COPY_ORDER = (*LINEAGE, *RECORD_FIELDS[1:])
+COPY_ORDER = (*LINEAGE, "customer_id", "transaction_timestamp", "amount_eur", *CODE_FIELDS)
 
+_BRONZE_TYPES = dict.fromkeys(RECORD_FIELDS, "string") | {c: COLUMN_TYPES[c] for c in LINEAGE}
 
-def type_records(bronze: DataFrame) -> DataFrame:
-    """Parse times and amounts and standardise codes. Ids stay as delivered.
 
-    Unreadable values become null, and so does the label if the input has none.
-    """
-    if LABEL not in bronze.columns:
-        bronze = bronze.withColumn(LABEL, F.lit(None))
-    text = bronze.selectExpr(*(f"string({name}) AS {name}" for name in RECORD_FIELDS), *LINEAGE)
-    parsed = F.struct(
-        parse_timestamp("transaction_timestamp").alias("transaction_timestamp"),
-        parse_amount("amount_eur").alias("amount_eur"),
-    )
-    # Filters are not pushed through a generator, so each value is parsed once, not once per use.
-    return text.select(
-        "transaction_id",
-        "customer_id",
-        F.inline(F.array(parsed)),
-        *(standardize_code(name).alias(name) for name in CODE_FIELDS),
-        *LINEAGE,
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Select the named columns as the given types. Absent columns and unfit values are null."""
+    present = set(df.columns)
+    return df.selectExpr(
+        *(
+            f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in types.items()
+        )
     )
 
 
-def valid_records(bronze: DataFrame) -> DataFrame:
-    """The typed records that have both ids, a time and a positive amount; copies included."""
-    return type_records(bronze).where(
-        "transaction_id IS NOT NULL AND customer_id IS NOT NULL"
-        " AND transaction_timestamp IS NOT NULL AND amount_eur > 0"
-    )
+def standardize_text(df: DataFrame, columns: Sequence[str] = CODE_FIELDS) -> DataFrame:
+    """Trim and upper-case the given code columns."""
+    return df.withColumns({name: standardize_code(name) for name in columns})
+
+
+def require_not_null(df: DataFrame, columns: Sequence[str] = IDENTITY) -> DataFrame:
+    """Drop the rows that lack any of the columns."""
+    return df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
+def require_positive(df: DataFrame, column: str = "amount_eur") -> DataFrame:
+    """Keep the rows in which the column is a finite number above zero."""
+    value = F.col(column)
+    return df.where((value > 0) & is_finite(value))
 
 
-def deduplicate(records: DataFrame) -> DataFrame:
-    """Keep the first copy of each transaction in ``COPY_ORDER``.
+def deduplicate(
+    df: DataFrame, keys: Sequence[str] = ("transaction_id",), order: Sequence[str] = COPY_ORDER
+) -> DataFrame:
+    """Keep, of the rows that agree in ``keys``, the first in ``order``.
 
     Spark applies the limit before the shuffle too, so an id sent a billion times leaves each
     input partition once.
     """
-    copies = Window.partitionBy("transaction_id").orderBy(*COPY_ORDER)
-    return records.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    copy_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
+
+
+def type_records(bronze: DataFrame) -> DataFrame:
+    """Parse times and amounts and standardise codes; ids stay as delivered.
+
+    Unreadable values become null, and fields beyond the known ones stop here.
+    """
+    parsed = {
+        "transaction_timestamp": parse_timestamp("transaction_timestamp"),
+        "amount_eur": parse_amount("amount_eur"),
+    }
+    return (
+        bronze.transform(cast_columns, _BRONZE_TYPES)
+        .transform(with_columns_once, parsed)
+        .transform(standardize_text)
+    )
+
+
+def valid_records(bronze: DataFrame) -> DataFrame:
+    """The typed records that have both ids, a time and a positive amount; copies included."""
+    return bronze.transform(type_records).transform(require_not_null).transform(require_positive)
 
 
 def clean_transactions(bronze: DataFrame) -> DataFrame:

@@ -15,43 +15,38 @@ from paysift.sources.scratch import checkpoint
 
 AMOUNT_BANDS = (0, 10, 30, 100, 300, 1000, 3000, 10000, 30000)
 
-# Each filtered queue column with a selection's values for it, from most to least selective.
-_FILTERS = {
-    "customer_id": "customer_ids",
-    "country": "countries",
-    "transaction_type": "transaction_types",
-    "is_new_country": "array_compact(array(string(new_country_flag)))",
-}
+# The filtered queue columns, from most to least selective.
+FILTERS = ("customer_id", "country", "transaction_type", "is_new_country")
+
 _CUBE = ("country", "transaction_type", "is_new_country")
+_NO_FILTER = "none"
 _RANKS_PER_SLICE = 100_000
 
 
 def _headline_figures() -> list[Column]:
     return [
-        F.expr("count(1) AS flagged_transactions"),
-        F.expr(f"max({RISK_SCORE}) AS highest_risk_score"),
-        F.expr(f"avg({RISK_SCORE}) AS average_risk_score"),
+        F.count("*").alias("flagged_transactions"),
+        F.max(RISK_SCORE).alias("highest_risk_score"),
+        F.avg(RISK_SCORE).alias("average_risk_score"),
     ]
 
 
-def _filter_values() -> str:
-    return ", ".join(f"'{column}', string({column})" for column in _FILTERS)
+def _filter_values(*more_pairs: Column) -> Column:
+    """A map from each filter's name to the alert's value for it, as text."""
+    pairs = [part for name in FILTERS for part in (F.lit(name), F.col(name).cast("string"))]
+    return F.create_map(*pairs, *more_pairs)
 
 
-def risk_band() -> Column:
-    """The risk score rounded down, with 100 counted in band 99."""
-    return F.expr(f"int(least(floor({RISK_SCORE}), 99)) AS risk_band")
+def headline_figures(queue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of alerts with their highest and mean risk, overall or per value of ``by``."""
+    return queue.groupBy(*by).agg(*_headline_figures())
 
 
 def tiles(queue: DataFrame) -> DataFrame:
     """The headline figures of the whole queue and of each value of each filter."""
-    total = queue.agg(*_headline_figures())
-    by_value = (
-        queue.selectExpr(RISK_SCORE, f"stack({len(_FILTERS)}, {_filter_values()}) AS (tile, tile_value)")
-        .groupBy("tile", "tile_value")
-        .agg(*_headline_figures())
-    )
-    return total.selectExpr("'total' AS tile", "string(NULL) AS tile_value", "*").union(by_value)
+    total = headline_figures(queue).selectExpr("'total' AS tile", "string(NULL) AS tile_value", "*")
+    values = queue.select(RISK_SCORE, F.explode(_filter_values()).alias("tile", "tile_value"))
+    return total.unionByName(headline_figures(values, ["tile", "tile_value"]))
 
 
 def filter_queue(
@@ -63,7 +58,7 @@ def filter_queue(
 ) -> DataFrame:
     """The alerts under one selection. The filters reach the scan of a stored queue."""
     flags = () if new_country_flag is None else (new_country_flag,)
-    for column, values in zip(_FILTERS, (customer_ids, countries, transaction_types, flags)):
+    for column, values in zip(FILTERS, (customer_ids, countries, transaction_types, flags)):
         if values:
             queue = queue.where(F.col(column).isin(*values))
     return queue
@@ -73,64 +68,68 @@ def match_selections(queue: DataFrame, selections: DataFrame) -> DataFrame:
     """Each alert once for every selection that it passes, with that ``selection_id``.
 
     A selection is listed under the values of its most selective filter, and an alert looks up its
-    own four values and "no filter". That equi-join finds the candidates for the other filters.
+    own four values and "no filter". That equi-join finds the candidates for the other filters, so
+    alerts are never paired with all selections.
     """
-    anchors = " ".join(
-        f"WHEN size({values}) > 0 THEN struct('{column}' AS name, {values} AS choices)"
-        for column, values in _FILTERS.items()
-    )
-    listed = selections.selectExpr(
-        "*", f"CASE {anchors} ELSE struct('' AS name, array('') AS choices) END AS _anchor"
-    ).selectExpr(
-        *selections.columns,
-        "_anchor.name AS _filter",
-        "explode(array_distinct(_anchor.choices)) AS _value",
+    lookups = F.explode(_filter_values(F.lit(_NO_FILTER), F.lit(_NO_FILTER)))
+    matches = queue.select("*", lookups.alias("_filter", "_value")).join(
+        _list_selections(selections), ["_filter", "_value"]
     )
-    lookups = queue.selectExpr(
-        "*", f"stack({len(_FILTERS) + 1}, '', '', {_filter_values()}) AS (_filter, _value)"
-    )
-    passes = " AND ".join(
-        f"if(size({values}) > 0, array_contains({values}, string({column})), true)"
-        for column, values in _FILTERS.items()
-    )
-    matches = lookups.join(listed, ["_filter", "_value"]).where(passes)
+    for column in FILTERS[1:]:
+        chosen = F.col(f"_chosen_{column}")
+        passes = F.array_contains(chosen, F.col(column).cast("string"))
+        matches = matches.where(chosen.isNull() | passes)
     return matches.select("selection_id", *queue.columns)
 
 
+def _list_selections(selections: DataFrame) -> DataFrame:
+    """One row per selection and value of its first filter in use, with the other filters' values.
+
+    Customers always come first if chosen, so their list, which may be long, is never copied.
+    """
+    flags = F.array_compact(F.array(F.col("new_country_flag").cast("string")))
+    lists = [F.col("customer_ids"), F.col("countries"), F.col("transaction_types"), flags]
+    chosen = {name: F.when(F.size(values) > 0, values) for name, values in zip(FILTERS, lists)}
+    names_in_use = [F.when(values.isNotNull(), name) for name, values in chosen.items()]
+    return selections.select(
+        "selection_id",
+        F.coalesce(*names_in_use, F.lit(_NO_FILTER)).alias("_filter"),
+        F.explode(F.array_distinct(F.coalesce(*chosen.values(), F.lit([_NO_FILTER])))).alias("_value"),
+        *(chosen[name].alias(f"_chosen_{name}") for name in FILTERS[1:]),
+    )
+
+
 def selection_views(queue: DataFrame, selections: DataFrame) -> DataFrame:
     """Each selection's alerts, with a ``view_rank`` that numbers them in queue order."""
     matches = checkpoint(match_selections(queue, selections))
-    sliced = matches.selectExpr("*", f"{QUEUE_RANK} DIV {_RANKS_PER_SLICE} AS {SLICE}")
-    numbered = running_totals(sliced, {"view_rank": "1"}, [QUEUE_RANK], ["selection_id"])
-    return numbered.selectExpr("selection_id", "int(view_rank) AS view_rank", *queue.columns)
+    sliced = matches.withColumn(SLICE, F.floor(F.col(QUEUE_RANK) / _RANKS_PER_SLICE))
+    numbered = running_totals(sliced, {"view_rank": F.lit(1)}, [QUEUE_RANK], ["selection_id"])
+    return numbered.select("selection_id", F.col("view_rank").cast("int"), *queue.columns)
 
 
 def selection_figures(queue: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures of each selection, also of those that match nothing."""
-    figures = match_selections(queue, selections).groupBy("selection_id").agg(*_headline_figures())
+    figures = headline_figures(match_selections(queue, selections), ["selection_id"])
     everyone = selections.select("selection_id").join(figures, "selection_id", "left")
     return everyone.fillna({"flagged_transactions": 0})
 
 
 def selection_counts(queue: DataFrame, selections: DataFrame, column: str) -> DataFrame:
     """The number of alerts per value of ``column`` under each selection."""
-    matches = match_selections(queue, selections)
-    return matches.groupBy("selection_id", column).agg(F.expr("count(1) AS flagged_transactions"))
+    figures = headline_figures(match_selections(queue, selections), ["selection_id", column])
+    return figures.select("selection_id", column, "flagged_transactions")
 
 
 def figure_cube(queue: DataFrame) -> DataFrame:
-    """The headline figures for every combination of the country, type and novelty filters."""
+    """The headline figures for every combination of the country, type and novelty filters.
+
+    ``open_filters`` has a bit for each filter that is not set, which tells it from a null value.
+    """
     count, *risks = _headline_figures()
-    return (
-        queue.cube(*_CUBE)
-        .agg(
-            F.expr("int(grouping_id()) AS open_filters"),
-            count,
-            F.expr("count(DISTINCT customer_id) AS flagged_customers"),
-            *risks,
-        )
-        .selectExpr("open_filters", "* EXCEPT (open_filters)")
-    )
+    customers = F.count_distinct("customer_id").alias("flagged_customers")
+    open_filters = F.grouping_id().cast("int").alias("open_filters")
+    cube = queue.cube(*_CUBE).agg(count, customers, *risks, open_filters)
+    return cube.select("open_filters", *cube.columns[:-1])
 
 
 def amount_risk_points(queue: DataFrame) -> DataFrame:
@@ -138,10 +137,15 @@ def amount_risk_points(queue: DataFrame) -> DataFrame:
     return queue.select("transaction_id", "amount_eur", RISK_SCORE)
 
 
+def risk_band() -> Column:
+    """The risk score rounded down, with 100 counted in band 99."""
+    return F.least(F.floor(RISK_SCORE), F.lit(99)).cast("int").alias("risk_band")
+
+
 def amount_risk_cells(scored: DataFrame, bands: Sequence[int] = AMOUNT_BANDS) -> DataFrame:
     """The scatter plot of all scored transactions as counted cells."""
-    steps = " ".join(f"WHEN amount_eur >= {low} THEN {low}" for low in sorted(bands, reverse=True))
-    return scored.groupBy(F.expr(f"CASE {steps} END AS amount_from"), risk_band()).agg(
-        F.expr("count(1) AS transactions"),
-        F.expr(f"count_if({OUTLIER_FLAG} = 1) AS flagged_transactions"),
+    reached = [F.when(F.col("amount_eur") >= low, low) for low in sorted(bands, reverse=True)]
+    return scored.groupBy(F.coalesce(*reached).alias("amount_from"), risk_band()).agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col(OUTLIER_FLAG) == 1).alias("flagged_transactions"),
     )

@@ -18,10 +18,10 @@ from functools import cached_property
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.numbers import pick
+from paysift.functions.numbers import lookup
 from paysift.operators.ordering import SLICE, running_totals
 from paysift.session import shuffle_partitions
 from paysift.sources.scratch import checkpoint
@@ -31,7 +31,7 @@ BELOW = "_below"
 TIES = "_ties"
 
 _CUTS_PER_TASK = 4
-_MAX_CUTS = 32_768
+_MIN_CUTS, _MAX_CUTS = 64, 32_768
 _SAMPLES_PER_CUT = 16
 
 
@@ -51,10 +51,10 @@ class Buckets:
     @classmethod
     def balanced(cls, df: DataFrame, column: str) -> "Buckets":
         """Buckets of about equal size, cut at a sample whose size the shuffle width fixes."""
-        cuts = min(_CUTS_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_CUTS)
+        cuts = min(max(_CUTS_PER_TASK * shuffle_partitions(df.sparkSession), _MIN_CUTS), _MAX_CUTS)
         fraction = min(1.0, cuts * _SAMPLES_PER_CUT / max(df.count(), 1))
-        sample = sorted(value for value, in df.select(column).sample(fraction, seed=0).collect())
-        return cls.around(sample[::_SAMPLES_PER_CUT])
+        sample = df.select(column).sample(fraction, seed=0).collect()
+        return cls.around(sorted(row[column] for row in sample)[::_SAMPLES_PER_CUT])
 
     def __len__(self) -> int:
         return len(self.edges) - 1
@@ -66,11 +66,14 @@ class Buckets:
         """The lower edge of the bucket that holds ``value``."""
         return self.edges[bisect_right(self.edges, value) - 1]
 
-    def assign(self, df: DataFrame, column: str) -> DataFrame:
-        """Add ``BUCKET``. Adding zero first keeps -0.0 together with 0.0."""
-        bucketizer = Bucketizer(splits=list(self.edges), inputCol="_value", outputCol=BUCKET)
-        bucketed = bucketizer.transform(df.selectExpr("*", f"{column} + 0D AS _value"))
-        return bucketed.selectExpr(f"* EXCEPT (_value, {BUCKET})", f"int({BUCKET}) AS {BUCKET}")
+    def assign(self, df: DataFrame, column: str, name: str = BUCKET) -> DataFrame:
+        """Add the number of each row's bucket. Adding zero first keeps -0.0 together with 0.0."""
+        bucketizer = Bucketizer(splits=list(self.edges), inputCol="_value", outputCol="_number")
+        return (
+            bucketizer.transform(df.withColumn("_value", F.col(column) + 0.0))
+            .withColumn(name, F.col("_number").cast("int"))
+            .drop("_value", "_number")
+        )
 
 
 @dataclass(frozen=True)
@@ -83,24 +86,22 @@ class Histogram:
     @classmethod
     def of(cls, df: DataFrame, column: str, buckets: Buckets | None = None) -> "Histogram":
         buckets = buckets or Buckets.balanced(df, column)
-        empty = cls(buckets, (0,) * len(buckets))
-        return cls.by_group(df, column, "true", buckets).get(True, empty)
+        counts = dict(buckets.assign(df, column).groupBy(BUCKET).count().collect())
+        return cls(buckets, tuple(counts.get(bucket, 0) for bucket in range(len(buckets))))
 
     @classmethod
-    def by_group(
-        cls, df: DataFrame, column: str, group: str, buckets: Buckets
-    ) -> dict[Hashable, "Histogram"]:
-        """One histogram for each value of ``group``, which must have few values."""
+    def by_group(cls, df: DataFrame, column: str, group: str) -> dict[Hashable, "Histogram"]:
+        """One histogram, all over the same buckets, for each of the few values of ``group``."""
+        buckets = Buckets.balanced(df, column)
         counts = defaultdict(lambda: [0] * len(buckets))
-        tally = buckets.assign(df, column).groupBy(F.expr(group), BUCKET).count()
-        for key, bucket, rows in tally.collect():
+        for key, bucket, rows in buckets.assign(df, column).groupBy(group, BUCKET).count().collect():
             counts[key][bucket] = rows
         return {key: cls(buckets, tuple(rows)) for key, rows in counts.items()}
 
     @cached_property
     def starts(self) -> list[int]:
         """The number of rows below each bucket, followed by the number of all rows."""
-        return [0, *accumulate(self.counts)]
+        return list(accumulate(self.counts, initial=0))
 
     @property
     def total(self) -> int:
@@ -117,36 +118,38 @@ class Histogram:
     def with_bucket_ranks(self, df: DataFrame, column: str) -> DataFrame:
         """Add ``BELOW`` and ``TIES`` as if all values of a bucket were equal. No shuffle."""
         return self.buckets.assign(df, column).withColumns(
-            {BELOW: pick(self.starts, BUCKET), TIES: pick(self.counts, BUCKET)}
+            {BELOW: lookup(self.starts, BUCKET), TIES: lookup(self.counts, BUCKET)}
         )
 
     def with_ranks(self, df: DataFrame, column: str, row_key: str) -> DataFrame:
         """Add ``BELOW``, the number of smaller values, and ``TIES``, the number of equal ones.
 
-        ``df`` may leave out whole buckets. ``row_key`` spreads repeated values over tasks.
+        ``df`` may leave out whole buckets. The rows of a heavily repeated value are salted by
+        ``row_key``; the counts of their bucket already are their ranks.
         """
-        rows_per_task = max(1, self.total // len(self.buckets))
+        mean_rows = max(1, self.total // len(self.buckets))
         salts = [
-            1 + count // rows_per_task if self.buckets.holds_one_value(bucket) else 1
-            for bucket, count in enumerate(self.counts)
+            1 + rows // mean_rows if self.buckets.holds_one_value(bucket) else 1
+            for bucket, rows in enumerate(self.counts)
         ]
-        inside = f"OVER (PARTITION BY {BUCKET}, _salt ORDER BY {column})"
+        in_bucket = Window.partitionBy(BUCKET, "_salt").orderBy(column)
+        smaller = F.rank().over(in_bucket) - 1
+        equal = F.count("*").over(in_bucket) - smaller
         return (
             self.with_bucket_ranks(df, column)
-            .withColumn("_salts", pick(salts, BUCKET))
-            .selectExpr("*", f"pmod(xxhash64({row_key}), _salts) AS _salt")
-            .selectExpr("*", f"rank() {inside} - 1 AS _lower", f"count(1) {inside} AS _up_to")
-            .selectExpr(
+            .withColumn("_salts", lookup(salts, BUCKET))
+            .withColumn("_salt", F.pmod(F.xxhash64(row_key), "_salts"))
+            .select(
                 *df.columns,
-                f"{BELOW} + _lower AS {BELOW}",
-                f"if(_salts > 1, {TIES}, _up_to - _lower) AS {TIES}",
+                (F.col(BELOW) + smaller).alias(BELOW),
+                F.when(F.col("_salts") > 1, F.col(TIES)).otherwise(equal).alias(TIES),
             )
         )
 
 
 @dataclass(frozen=True)
 class Quantile:
-    """The interpolated ``value`` at position ``share * (rows - 1)``, and its ``lower`` neighbour."""
+    """The interpolated ``value`` at position ``share * (rows - 1)`` and its ``lower`` neighbour."""
 
     value: float
     lower: float
@@ -154,25 +157,26 @@ class Quantile:
 
 def exact_quantiles(df: DataFrame, column: str, shares: Sequence[Fraction]) -> list[Quantile]:
     """Linearly interpolated quantiles, one for each share; none for an empty input."""
-    return exact_quantiles_by_group(df, column, "true", shares).get(True, [])
+    as_one_group = df.select(column, F.lit("all").alias("_group"))
+    return exact_quantiles_by_group(as_one_group, column, "_group", shares).get("all", [])
 
 
 def exact_quantiles_by_group(
     df: DataFrame, column: str, group: str, shares: Sequence[Fraction]
 ) -> dict[Hashable, list[Quantile]]:
     """``exact_quantiles`` for each of the few values of ``group``, in the same passes."""
-    histograms = Histogram.by_group(df, column, group, Buckets.balanced(df, column))
-    wanted = {
+    histograms = Histogram.by_group(df, column, group)
+    neighbours = {
         (key, nearest(share * (histogram.total - 1)))
         for key, histogram in histograms.items()
         for share in shares
         for nearest in (math.floor, math.ceil)
     }
-    found = _order_statistics(df.selectExpr(f"{group} AS _key", column), column, histograms, wanted)
+    value_at = _order_statistics(df, column, group, histograms, neighbours)
 
     def quantile(key: Hashable, share: Fraction) -> Quantile:
         position = share * (histograms[key].total - 1)
-        low, high = found[key, math.floor(position)], found[key, math.ceil(position)]
+        low, high = value_at[key, math.floor(position)], value_at[key, math.ceil(position)]
         value = Fraction(low) + (position % 1) * (Fraction(high) - Fraction(low))
         return Quantile(float(value), low)
 
@@ -182,46 +186,43 @@ def exact_quantiles_by_group(
 def _order_statistics(
     df: DataFrame,
     column: str,
+    group: str,
     histograms: Mapping[Hashable, Histogram],
     wanted: Iterable[tuple[Hashable, int]],
 ) -> dict[tuple[Hashable, int], float]:
     """The value at each wanted (group, zero-based ascending position)."""
-    found, inside = {}, defaultdict(list)
+    found, places_by_bucket = {}, defaultdict(list)
     for key, position in wanted:
-        histogram = histograms[key]
-        bucket = histogram.bucket_at(position)
-        if histogram.buckets.holds_one_value(bucket):
-            found[key, position] = histogram.buckets.edges[bucket]
+        buckets, bucket = histograms[key].buckets, histograms[key].bucket_at(position)
+        if buckets.holds_one_value(bucket):
+            found[key, position] = buckets.edges[bucket]
         else:
-            inside[key, bucket].append(position - histogram.starts[bucket])
-    if not inside:
+            places_by_bucket[key, bucket].append(position - histograms[key].starts[bucket])
+    if not places_by_bucket:
         return found
 
-    buckets = next(iter(histograms.values())).buckets
-    offsets = F.coalesce(
+    wanted_places = F.coalesce(
         *(
-            F.when((F.col("_key") == key) & (F.col(BUCKET) == bucket), F.lit(places))
-            for (key, bucket), places in inside.items()
+            F.when((F.col(group) == key) & (F.col(BUCKET) == bucket), F.lit(places))
+            for (key, bucket), places in places_by_bucket.items()
         )
     )
-    in_bucket = f"PARTITION BY _key, {BUCKET} ORDER BY {column}"
     hits = (
         buckets.assign(df, column)
-        .where(F.col(BUCKET).isin([bucket for _, bucket in inside]))
-        .groupBy("_key", BUCKET, column)
+        .where(F.col(BUCKET).isin([bucket for _, bucket in places_by_bucket]))
+        .groupBy(group, BUCKET, column)
         .count()
-        .selectExpr("*", f"sum(count) OVER ({in_bucket}) AS up_to")
-        .withColumn("place", F.explode(offsets))
+        .withColumn("up_to", F.sum("count").over(Window.partitionBy(group, BUCKET).orderBy(column)))
+        .withColumn("place", F.explode(wanted_places))
         .where("up_to - count <= place AND place < up_to")
-        .select("_key", BUCKET, "place", column)
     )
-    for key, bucket, place, value in hits.collect():
+    for key, bucket, place, value in hits.select(group, BUCKET, "place", column).collect():
         found[key, histograms[key].starts[bucket] + place] = value
     return found
 
 
 def totals_from_the_top(
-    df: DataFrame, column: str, counts: Mapping[str, str], groups: Sequence[str] = ()
+    df: DataFrame, column: str, conditions: Mapping[str, Column], groups: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and distinct value: what a threshold at that value would let through.
 
@@ -229,9 +230,9 @@ def totals_from_the_top(
     ``<name>`` those at or above the value, and ``all_<name>`` those of the whole group.
     ``step`` numbers the values from the highest down.
     """
-    here = [F.expr(f"count_if({condition}) AS {name}_here") for name, condition in counts.items()]
+    here = [F.count_if(condition).alias(f"{name}_here") for name, condition in conditions.items()]
     tally = checkpoint(df.groupBy(*groups, column).agg(*here))
-    sliced = Buckets.balanced(tally, column).assign(tally, column).withColumn(SLICE, -F.col(BUCKET))
-    sums = {"step": "1"} | {name: f"{name}_here" for name in counts}
-    totals = running_totals(sliced, sums, [F.desc(column)], groups, grand_totals=True)
-    return totals.drop(SLICE, BUCKET)
+    buckets = Buckets.balanced(tally, column)
+    sliced = buckets.assign(tally, column).withColumn(SLICE, len(buckets) - F.col(BUCKET))
+    amounts = {"step": F.lit(1)} | {name: F.col(f"{name}_here") for name in conditions}
+    return running_totals(sliced, amounts, [F.desc(column)], groups).drop(SLICE, BUCKET)

@@ -1,66 +1,76 @@
-"""Scores and flags against the labels. This is the only place where the label is used."""
+"""Scores and flags against the labels. The label plays no part anywhere before this module."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.numbers import share
+from paysift.functions.numbers import ratio_or_zero, sum_where
 from paysift.operators.distribution import totals_from_the_top
+from paysift.operators.frames import aggregate_rows
 from paysift.operators.risk import AUTO, AUTO_THRESHOLD, CONTAMINATION, Contamination, inlier_share
 from paysift.schema import LABEL, NORMAL_LABEL, OUTLIER_FLAG, RAW_SCORE
 
-IS_ANOMALY = f"NOT ({LABEL} <=> '{NORMAL_LABEL}')"
-IS_FLAGGED = f"{OUTLIER_FLAG} = 1"
-
-# The two operating points that are compared by default, as conditions on a flagged row.
-SETTINGS = {str(CONTAMINATION): IS_FLAGGED, AUTO: f"{RAW_SCORE} > {AUTO_THRESHOLD}D"}
-
 CELLS = ("true_positive", "false_positive", "false_negative", "true_negative")
 
-# Pairs are counted in decimals: their number overflows a bigint, and a double would let the order
-# of summation show in the result.
-_ROC_AUC = """try_divide(
-    double(sum(CAST(anomalies_here AS DECIMAL(19)) * (2 * (all_normals - normals) + normals_here))),
-    2D * sum(anomalies_here) * sum(normals_here)) AS roc_auc"""
+# Named conditions under which a row is an alert.
+Settings = Mapping[str, Column]
 
 
-def _cells(alert: str, anomalies: str, normals: str) -> str:
-    """SQL aggregates for the four cells, given how many of each class a row stands for."""
-    parts = [(alert, anomalies), (alert, normals)]
-    parts += [(f"NOT ({alert})", rows) for _, rows in parts]
-    return ", ".join(
-        f"coalesce(sum(if({when}, {rows}, 0)), 0L) AS {cell}"
-        for cell, (when, rows) in zip(CELLS, parts)
-    )
+def is_anomaly() -> Column:
+    """Every label but NORMAL marks an anomaly, null included."""
+    return ~F.col(LABEL).eqNullSafe(NORMAL_LABEL)
 
 
-def _row_cells(alert: str) -> str:
-    return _cells(alert, f"int({IS_ANOMALY})", f"int(NOT {IS_ANOMALY})")
+def is_flagged() -> Column:
+    return F.col(OUTLIER_FLAG) == 1
 
 
-def _alerts() -> Column:
-    return F.expr("true_positive + false_positive AS alerts")
+def usual_settings(contamination: float = CONTAMINATION) -> Settings:
+    """The contamination that the rows were flagged with, and the automatic threshold."""
+    return {str(contamination): is_flagged(), AUTO: F.col(RAW_SCORE) > AUTO_THRESHOLD}
 
 
-def _ratios() -> list[Column]:
-    return [
-        share("true_positive", "true_positive + false_positive").alias("precision"),
-        share("true_positive", "true_positive + false_negative").alias("recall"),
+def _cells(is_alert: Column, anomalies: Column, normals: Column) -> list[Column]:
+    """The four confusion counts, given how many of each class a row stands for."""
+    counts = [
+        sum_where(is_alert, anomalies),
+        sum_where(is_alert, normals),
+        sum_where(~is_alert, anomalies),
+        sum_where(~is_alert, normals),
     ]
+    return [count.alias(name) for name, count in zip(CELLS, counts)]
+
+
+def _cells_of_rows(is_alert: Column) -> list[Column]:
+    anomaly = is_anomaly().cast("int")
+    return _cells(is_alert, anomaly, 1 - anomaly)
+
+
+def _with_ratios(cells: DataFrame) -> DataFrame:
+    found, false_alerts, missed, passed = map(F.col, CELLS)
+    return cells.withColumns(
+        {
+            "n_rows": found + false_alerts + missed + passed,
+            "actual_anomalies": found + missed,
+            "alerts": found + false_alerts,
+            "precision": ratio_or_zero(found, found + false_alerts),
+            "recall": ratio_or_zero(found, found + missed),
+        }
+    )
 
 
 def binarize_labels(flagged: DataFrame) -> DataFrame:
-    """Add truth and prediction as 0 or 1. Every label but NORMAL is an anomaly, null included."""
-    return flagged.selectExpr(
-        "*", f"int({IS_ANOMALY}) AS actual_anomaly", f"int({IS_FLAGGED}) AS predicted_anomaly"
+    """Add the truth and the prediction as 0 or 1."""
+    return flagged.withColumns(
+        {"actual_anomaly": is_anomaly().cast("int"), "predicted_anomaly": is_flagged().cast("int")}
     )
 
 
 def confusion(flagged: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The four confusion counts with precision and recall; a ratio of nothing is 0."""
-    counted = flagged.groupBy(*groups).agg(F.expr(f"struct({_row_cells(IS_FLAGGED)}) AS cells"))
-    return counted.select(*groups, "cells.*").select("*", *_ratios())
+    cells = flagged.groupBy(*groups).agg(*_cells_of_rows(is_flagged()))
+    return _with_ratios(cells).select(*groups, *CELLS, "precision", "recall")
 
 
 def confusion_by_segment(flagged: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -69,112 +79,118 @@ def confusion_by_segment(flagged: DataFrame, dimensions: Sequence[str]) -> DataF
     return confusion(segments, ["dimension", "segment"])
 
 
-def compare_settings(flagged: DataFrame, settings: Mapping[str, str] = SETTINGS) -> DataFrame:
-    """Workload and ``confusion`` under each named alert condition, in one pass."""
-    rows = ", ".join(
-        f"struct('{name}' AS setting, {_row_cells(alert)})" for name, alert in settings.items()
-    )
-    counted = flagged.selectExpr(f"array({rows}) AS settings").selectExpr("inline(settings)")
-    return counted.select("setting", _alerts(), *CELLS, *_ratios())
+def compare_settings(flagged: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """Workload and ``confusion`` under each setting, in one pass."""
+    rows = [
+        [F.lit(name).alias("setting"), *_cells_of_rows(is_alert)]
+        for name, is_alert in (settings or usual_settings()).items()
+    ]
+    cells = aggregate_rows(flagged, rows)
+    return _with_ratios(cells).select("setting", "alerts", *CELLS, "precision", "recall")
+
+
+def alerts_by_label(flagged: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """The share of each label's rows that each setting catches."""
+    rows = [
+        [
+            F.lit(name).alias("setting"),
+            F.count("*").alias("transactions"),
+            F.count_if(is_alert).alias("alerts"),
+        ]
+        for name, is_alert in (settings or usual_settings()).items()
+    ]
+    caught = aggregate_rows(flagged, rows, groups=[LABEL])
+    return caught.withColumn("alert_share", F.col("alerts") / F.col("transactions"))
 
 
-def alerts_by_label(flagged: DataFrame, settings: Mapping[str, str] = SETTINGS) -> DataFrame:
-    """The share of each label's rows that each named alert condition catches."""
-    counts = ", ".join(f"'{name}', count_if({alert})" for name, alert in settings.items())
-    return (
-        flagged.groupBy(LABEL)
-        .agg(F.expr("count(1) AS transactions"), F.expr(f"map({counts}) AS caught"))
-        .selectExpr("*", "explode(caught) AS (setting, alerts)")
-        .selectExpr(LABEL, "setting", "transactions", "alerts", "alerts / transactions alert_share")
-    )
+def _score_ladder(
+    scored: DataFrame, groups: Sequence[str] = (), more: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per distinct score, the anomalies and normal rows that have it, and that reach it."""
+    conditions = {"anomalies": is_anomaly(), "normals": ~is_anomaly(), **(more or {})}
+    return totals_from_the_top(scored, RAW_SCORE, conditions, groups)
 
 
-def _ladder(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    classes = {"anomalies": IS_ANOMALY, "normals": f"NOT {IS_ANOMALY}"}
-    return totals_from_the_top(scored, RAW_SCORE, classes, groups)
+def _roc_auc() -> Column:
+    """The share of (anomaly, normal) pairs that the anomaly wins, a tie counting one half.
+
+    Pairs are counted in decimals: their number overflows a bigint, and a double would let the
+    order of summation show in the result.
+    """
+    half_points = 2 * (F.col("all_normals") - F.col("normals")) + F.col("normals_here")
+    won = F.sum(F.col("anomalies_here").cast("decimal(19)") * half_points).cast("double")
+    pairs = F.sum("anomalies_here").cast("double") * F.sum("normals_here")
+    return F.try_divide(won, 2 * pairs).alias("roc_auc")
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:
     """Workload, precision, recall and false-positive rate with each score as the threshold."""
-    return _ladder(scored).select(
-        F.expr("step AS point_no"),
-        F.expr(f"{RAW_SCORE} AS threshold"),
-        F.expr("anomalies + normals AS alerts"),
-        F.expr("anomalies AS true_positive"),
-        F.expr("normals AS false_positive"),
-        share("anomalies", "anomalies + normals").alias("precision"),
-        share("anomalies", "all_anomalies").alias("recall"),
-        share("normals", "all_normals").alias("false_positive_rate"),
+    alerts = F.col("anomalies") + F.col("normals")
+    return _score_ladder(scored).select(
+        F.col("step").alias("point_no"),
+        F.col(RAW_SCORE).alias("threshold"),
+        alerts.alias("alerts"),
+        F.col("anomalies").alias("true_positive"),
+        F.col("normals").alias("false_positive"),
+        ratio_or_zero("anomalies", alerts).alias("precision"),
+        ratio_or_zero("anomalies", "all_anomalies").alias("recall"),
+        ratio_or_zero("normals", "all_normals").alias("false_positive_rate"),
     )
 
 
 def ranking_metrics(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve and the average precision; null where undefined."""
-    precisions = "sum(anomalies_here * (anomalies / (anomalies + normals)))"
-    metrics = [
-        "coalesce(sum(anomalies_here), 0) AS anomalies",
-        "coalesce(sum(normals_here), 0) AS normals",
-        _ROC_AUC,
-        f"try_divide({precisions}, sum(anomalies_here)) AS average_precision",
-    ]
-    return _ladder(scored, groups).groupBy(*groups).agg(*map(F.expr, metrics))
-
-
-def _is_outlier_step(contamination: Contamination) -> str:
-    if contamination == AUTO:
-        return SETTINGS[AUTO]
-    inliers, rows = inlier_share(contamination), "(all_anomalies + all_normals)"
-    last_inlier = f"CAST({rows} - 1 AS DECIMAL(19)) * {inliers.numerator} DIV {inliers.denominator}"
-    return f"{rows} - anomalies - normals > {last_inlier}"
-
-
-def _summary_columns() -> list[Column | str]:
-    return [
-        F.expr(f"{' + '.join(CELLS)} AS n_rows"),
-        F.expr("true_positive + false_negative AS actual_anomalies"),
-        _alerts(),
-        *CELLS,
-        *_ratios(),
-        "roc_auc",
-    ]
+    precision = F.col("anomalies") / (F.col("anomalies") + F.col("normals"))
+    anomalies = F.sum("anomalies_here")
+    mean_precision = F.try_divide(F.sum(F.col("anomalies_here") * precision), anomalies)
+    return (
+        _score_ladder(scored, groups)
+        .groupBy(*groups)
+        .agg(
+            F.coalesce(anomalies, F.lit(0)).alias("anomalies"),
+            F.coalesce(F.sum("normals_here"), F.lit(0)).alias("normals"),
+            _roc_auc(),
+            mean_precision.alias("average_precision"),
+        )
+    )
 
 
 def detection_summary(
     scored: DataFrame,
-    contaminations: Sequence[Contamination] = (CONTAMINATION,),
+    settings: Settings,
     groups: Sequence[str] = (),
+    more_counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Flag each group's raw scores by each contamination and evaluate the flags and the ranking.
+    """Per group and setting: the confusion counts, precision, recall and the ranking's ROC area.
 
-    ``scored`` is read once: everything follows from the number of rows of each class per score.
+    ``scored`` is read once, since all of that follows from each class's rows per distinct score.
+    A setting is ``by_contamination`` or a condition on the raw score and ``groups``. Each of
+    ``more_counts``, a condition on any columns, adds the number of rows that meet it.
     """
-    rows = ", ".join(
-        f"struct('{c}' AS setting, {_cells(_is_outlier_step(c), 'anomalies_here', 'normals_here')})"
-        for c in contaminations
-    )
-    return (
-        _ladder(scored, groups)
-        .groupBy(*groups)
-        .agg(F.expr(f"array({rows}) AS settings"), F.expr(_ROC_AUC))
-        .selectExpr(*groups, "inline(settings)", "roc_auc")
-        .select(*groups, "setting", *_summary_columns())
-    )
+    more_counts = more_counts or {}
+    rows = [
+        [
+            F.lit(name).alias("setting"),
+            *_cells(is_alert, F.col("anomalies_here"), F.col("normals_here")),
+            _roc_auc(),
+            *(F.sum(f"{count}_here").alias(count) for count in more_counts),
+        ]
+        for name, is_alert in settings.items()
+    ]
+    cells = aggregate_rows(_score_ladder(scored, groups, more_counts), rows, groups)
+    sizes, quality = ["n_rows", "actual_anomalies", "alerts"], ["precision", "recall", "roc_auc"]
+    return _with_ratios(cells).select(*groups, "setting", *sizes, *CELLS, *quality, *more_counts)
 
 
-def flag_summary(
-    flagged: DataFrame, groups: Sequence[str], more_counts: Mapping[str, str] | None = None
-) -> DataFrame:
-    """``detection_summary`` for flags that are given, with a count for each further condition.
+def by_contamination(*contaminations: Contamination) -> Settings:
+    """Settings for ``detection_summary`` that flag each group's scores as ``with_risk`` would."""
 
-    ``flagged`` is read twice, and ``groups`` must not be empty.
-    """
-    more_counts = more_counts or {}
-    counts = (f"count_if({condition}) AS {name}" for name, condition in more_counts.items())
-    cells = ", ".join([_row_cells(IS_FLAGGED), *counts])
-    return (
-        flagged.groupBy(*groups)
-        .agg(F.expr(f"struct({cells}) AS cells"))
-        .select(*groups, "cells.*")
-        .join(ranking_metrics(flagged, groups), list(groups))
-        .select(*groups, *_summary_columns(), *more_counts)
-    )
+    def is_outlier(contamination: Contamination) -> Column:
+        if contamination == AUTO:
+            return F.col(RAW_SCORE) > AUTO_THRESHOLD
+        inliers = inlier_share(contamination)
+        rows = (F.col("all_anomalies") + F.col("all_normals")).cast("decimal(19)")
+        lower_rows = rows - F.col("anomalies") - F.col("normals")
+        return lower_rows * inliers.denominator > (rows - 1) * inliers.numerator
+
+    return {str(contamination): is_outlier(contamination) for contamination in contaminations}

@@ -1,7 +1,6 @@
 """Behaviour features: how a transaction compares with its customer's history.
 
-Every function takes silver rows. ``busy`` saves a pass over them when the caller can count rows per
-customer more cheaply elsewhere.
+The functions take silver rows. See ``with_measures`` for when to pass ``busy``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,35 +12,39 @@ from paysift.functions.numbers import is_finite
 from paysift.functions.times import DAY, HOUR
 from paysift.history import (
     BusyCustomers,
-    CategoryVariety,
     EarlierMedian,
+    Novelty,
     Position,
-    TrailingCounts,
+    RecentActivity,
     with_measures,
 )
-from paysift.schema import FEATURE_COLUMNS, FEATURES, RECORD_FIELDS
+from paysift.schema import COUNT_FEATURES, FEATURE_COLUMNS, FEATURES, IDENTITY, RECORD_FIELDS
 
+# The amount ratio stays neutral until a customer has this many earlier transactions.
 MIN_HISTORY = 3
 NEUTRAL_RATIO = 1.0
 
-VELOCITY = TrailingCounts({"transaction_count_1h": HOUR, "transaction_count_24h": DAY})
-GEOGRAPHY = CategoryVariety("country", DAY, "is_new_country", "distinct_countries_24h")
+VELOCITY = {"transaction_count_1h": HOUR, "transaction_count_24h": DAY}
+DISPERSION = {"distinct_countries_24h": ("country", DAY)}
+NEW_COUNTRY = Novelty("is_new_country", "country")
 USUAL_AMOUNT = EarlierMedian(
-    "amount_eur", "historical_transaction_count", "historical_median_amount"
+    value="amount_eur", count="historical_transaction_count", median="historical_median_amount"
 )
 
 
 def _deviation_ratio(min_history: int) -> Column:
-    known = f"{USUAL_AMOUNT.count} >= {min_history} AND {USUAL_AMOUNT.median} > 0"
-    return F.expr(f"if({known}, amount_eur / {USUAL_AMOUNT.median}, {NEUTRAL_RATIO}D)")
+    ratio = F.try_divide("amount_eur", USUAL_AMOUNT.median)
+    has_history = F.col(USUAL_AMOUNT.count) >= min_history
+    return F.coalesce(F.when(has_history, ratio), F.lit(NEUTRAL_RATIO))
 
 
 def with_features(
     silver: DataFrame, busy: BusyCustomers | None = None, min_history: int = MIN_HISTORY
 ) -> DataFrame:
-    """Add the five model features. Ordinary customers cost one shuffle and two sorts."""
+    """Add the five model features and keep all columns. Ordinary customers cost one shuffle."""
+    measures = [NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT]
     return (
-        with_measures(silver, [GEOGRAPHY, VELOCITY, USUAL_AMOUNT], busy)
+        with_measures(silver, measures, busy)
         .withColumn("amount_deviation_ratio", _deviation_ratio(min_history))
         .drop(USUAL_AMOUNT.count, USUAL_AMOUNT.median)
     )
@@ -55,42 +58,48 @@ def behavior_features(silver: DataFrame, busy: BusyCustomers | None = None) -> D
 def amount_deviation(
     silver: DataFrame, busy: BusyCustomers | None = None, min_history: int = MIN_HISTORY
 ) -> DataFrame:
-    """Each amount with the count and median of the earlier ones, and its ratio to that median.
-
-    The ratio is neutral until the customer has ``min_history`` earlier transactions.
-    """
-    amounts = silver.select("transaction_id", "customer_id", "transaction_timestamp", "amount_eur")
-    measured = with_measures(amounts, [USUAL_AMOUNT], busy)
+    """Each amount with the count and median of the earlier ones, and its ratio to that median."""
+    measured = with_measures(silver.select(*IDENTITY, "amount_eur"), [USUAL_AMOUNT], busy)
     return measured.withColumn("amount_deviation_ratio", _deviation_ratio(min_history))
 
 
 def history_sequences(silver: DataFrame, busy: BusyCustomers | None = None) -> DataFrame:
     """Each transaction's position in its customer's history, overall and within its country."""
     positions = [Position("in_country", within=("country",)), Position("overall")]
-    return with_measures(silver, positions, busy).selectExpr(
+    return with_measures(silver.select(*IDENTITY, "country"), positions, busy).select(
         "transaction_id",
         "customer_id",
         "country",
-        "overall - 1 AS historical_transaction_count",
-        "int(overall) AS customer_transaction_sequence",
-        "int(in_country) AS customer_country_sequence",
+        (F.col("overall") - 1).alias("historical_transaction_count"),
+        F.col("overall").cast("int").alias("customer_transaction_sequence"),
+        F.col("in_country").cast("int").alias("customer_country_sequence"),
     )
 
 
 def velocity_counts(
-    silver: DataFrame, horizons: Mapping[str, int], busy: BusyCustomers | None = None
+    silver: DataFrame, horizons: Mapping[str, int] = VELOCITY, busy: BusyCustomers | None = None
 ) -> DataFrame:
     """One count of the customer's recent transactions for each named horizon in seconds."""
-    counted = with_measures(silver, [TrailingCounts(horizons)], busy)
+    counted = with_measures(silver.select(*IDENTITY), [RecentActivity(counts=horizons)], busy)
     return counted.select("transaction_id", "customer_id", *horizons)
 
 
 def category_variety(
-    silver: DataFrame, varieties: Sequence[CategoryVariety], busy: BusyCustomers | None = None
+    silver: DataFrame,
+    names: Mapping[str, tuple[str, str]],
+    seconds: int = DAY,
+    busy: BusyCustomers | None = None,
 ) -> DataFrame:
-    """The novelty flag and the distinct count of each of the given categories."""
-    names = [name for variety in varieties for name in (variety.is_new, variety.distinct)]
-    return with_measures(silver, varieties, busy).select("transaction_id", "customer_id", *names)
+    """Whether each category's value is new to the customer, and how many they used of late.
+
+    ``names`` gives, for each category column, the names of those two results.
+    """
+    novelties = [Novelty(is_new, category) for category, (is_new, _) in names.items()]
+    distinct = {count: (category, seconds) for category, (_, count) in names.items()}
+    measures = [*novelties, RecentActivity(distinct=distinct)]
+    return with_measures(silver.select(*IDENTITY, *names), measures, busy).select(
+        "transaction_id", "customer_id", *(name for pair in names.values() for name in pair)
+    )
 
 
 def customer_baselines(silver: DataFrame, busy: BusyCustomers | None = None) -> DataFrame:
@@ -100,22 +109,27 @@ def customer_baselines(silver: DataFrame, busy: BusyCustomers | None = None) ->
     amount whose position by size is half their number of rows.
     """
     measures = [
-        Position("in_country", within=("country",)),
-        VELOCITY,
         Position("by_amount", order=("amount_eur", "transaction_id")),
+        Position("in_country", within=("country",)),
+        RecentActivity(counts=VELOCITY),
     ]
-    known = "FILTER (WHERE country IS NOT NULL)"
-    summary = [
-        "count(1) AS transactions",
-        "min(transaction_timestamp) AS first_transaction_at",
-        "max(transaction_timestamp) AS last_transaction_at",
-        "max(amount_eur) FILTER (WHERE by_amount = (all_by_amount + 1) DIV 2) AS median_amount_eur",
-        f"int(count_if(in_country = 1) {known}) AS countries",
-        f"(min(struct(-in_country, country)) {known}).country AS usual_country",
-        "max(transaction_count_1h) AS peak_count_1h",
-        "max(transaction_count_24h) AS peak_count_24h",
-    ]
-    return with_measures(silver, measures, busy).groupBy("customer_id").agg(*map(F.expr, summary))
+    is_median = F.col("by_amount") == F.ceil(F.col("all_by_amount") / 2)
+    has_country, in_country = F.col("country").isNotNull(), F.col("in_country")
+    most_visited = F.min(F.when(has_country, F.struct(-in_country, "country")))
+    return (
+        with_measures(silver.select(*IDENTITY, "amount_eur", "country"), measures, busy)
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.min("transaction_timestamp").alias("first_transaction_at"),
+            F.max("transaction_timestamp").alias("last_transaction_at"),
+            F.max(F.when(is_median, F.col("amount_eur"))).alias("median_amount_eur"),
+            F.count_if(has_country & (in_country == 1)).cast("int").alias("countries"),
+            most_visited["country"].alias("usual_country"),
+            F.max("transaction_count_1h").alias("peak_count_1h"),
+            F.max("transaction_count_24h").alias("peak_count_24h"),
+        )
+    )
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -123,18 +137,16 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     A row is revised if a count or its novelty flag changed; the amount ratio does not decide.
     """
-    counts = f"struct({', '.join((*VELOCITY.horizons, GEOGRAPHY.is_new, GEOGRAPHY.distinct))})"
-    before = old.selectExpr("transaction_id", f"{counts} AS _before")
-    return new.join(before, "transaction_id", "left").selectExpr(
-        *new.columns,
-        f"""CASE WHEN _before IS NULL THEN 'inserted' WHEN _before != {counts} THEN 'revised'
-                 ELSE 'kept' END AS change_kind""",
-    )
+    counts, before = F.struct(*COUNT_FEATURES), F.col("_before")
+    kind = F.when(before.isNull(), "inserted").when(before != counts, "revised").otherwise("kept")
+    both = new.join(old.select("transaction_id", counts.alias("_before")), "transaction_id", "left")
+    return both.select(*new.columns, kind.alias("change_kind"))
 
 
 def model_value(feature: str, fill: float = 0.0) -> Column:
     """A feature as the model sees it: a double, with ``fill`` for null, NaN and infinity."""
-    return F.when(is_finite(feature), F.expr(f"double({feature})")).otherwise(fill)
+    value = F.col(feature).cast("double")
+    return F.when(is_finite(value), value).otherwise(fill)
 
 
 def sanitize_features(

@@ -1,11 +1,13 @@
 """Learn from analysts' past investigations where the threshold belongs and what a score means."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.functions.numbers import share
+from paysift.functions.numbers import ratio_or_zero
+from paysift.functions.parsing import standardize_code
 from paysift.operators.dashboard import risk_band
 from paysift.operators.distribution import BUCKET, Buckets, totals_from_the_top
 from paysift.operators.isotonic_kernel import pool_violators
@@ -13,17 +15,19 @@ from paysift.operators.risk import finite_scores, with_risk
 from paysift.schema import RAW_SCORE
 from paysift.sources.scratch import broadcast_if_small, checkpoint
 
-_MERGE_WIDTH = 256
+CONFIRMED, DISMISSED = "CONFIRMED", "DISMISSED"
+
+_PARTS_PER_MERGE = 256
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """For each transaction with a decision, whether its latest decision ``is_confirmed``."""
-    latest = "max(struct(reviewed_at, review_id, outcome)).outcome"
+    latest = F.max(F.struct("reviewed_at", "review_id", "outcome"))
     return (
-        reviews.withColumn("outcome", F.expr("upper(trim(outcome))"))
-        .where("outcome IN ('CONFIRMED', 'DISMISSED')")
+        reviews.withColumn("outcome", standardize_code("outcome"))
+        .where(F.col("outcome").isin(CONFIRMED, DISMISSED))
         .groupBy("transaction_id")
-        .agg(F.expr(f"{latest} = 'CONFIRMED' AS is_confirmed"))
+        .agg((latest["outcome"] == CONFIRMED).alias("is_confirmed"))
     )
 
 
@@ -34,11 +38,11 @@ def yield_by_risk_band(scores: DataFrame, reviews: DataFrame) -> DataFrame:
         .join(verdicts(reviews), "transaction_id", "left")
         .groupBy(risk_band())
         .agg(
-            F.expr("count(1) AS scored"),
-            F.expr("count(is_confirmed) AS decided"),
-            F.expr("count_if(is_confirmed) AS confirmed"),
+            F.count("*").alias("scored"),
+            F.count("is_confirmed").alias("decided"),
+            F.count_if("is_confirmed").alias("confirmed"),
         )
-        .selectExpr("*", "try_divide(confirmed, decided) AS confirmed_share")
+        .withColumn("confirmed_share", F.try_divide("confirmed", "decided"))
     )
 
 
@@ -47,20 +51,23 @@ def thresholds_for_recall(
 ) -> DataFrame:
     """For each recall target, the highest threshold that reaches it, and what that costs."""
     decided = finite_scores(scores).join(verdicts(reviews), "transaction_id", "left")
-    counts = {"alerts": "true", "confirmed": "is_confirmed", "dismissed": "NOT is_confirmed"}
-    needed = "target_recall_pct * all_confirmed"
+    is_confirmed = F.col("is_confirmed")
+    conditions = {"alerts": F.lit(True), "confirmed": is_confirmed, "dismissed": ~is_confirmed}
+
+    found, found_above = F.col("confirmed"), F.col("confirmed") - F.col("confirmed_here")
+    needed = F.col("target_recall_pct") * F.col("all_confirmed")
     return (
-        totals_from_the_top(decided, RAW_SCORE, counts)
+        totals_from_the_top(decided, RAW_SCORE, conditions)
         .where("confirmed_here > 0")
         .withColumn("target_recall_pct", F.explode(F.lit(list(percentages))))
-        .where(f"100 * (confirmed - confirmed_here) < {needed} AND {needed} <= 100 * confirmed")
+        .where((100 * found_above < needed) & (needed <= 100 * found))
         .select(
             "target_recall_pct",
-            F.expr(f"{RAW_SCORE} AS threshold"),
+            F.col(RAW_SCORE).alias("threshold"),
             "confirmed",
             "dismissed",
-            share("confirmed", "confirmed + dismissed").alias("precision"),
-            share("dismissed", "all_dismissed").alias("false_positive_rate"),
+            ratio_or_zero(found, found + F.col("dismissed")).alias("precision"),
+            ratio_or_zero("dismissed", "all_dismissed").alias("false_positive_rate"),
             "alerts",
         )
     )
@@ -75,19 +82,25 @@ def with_confirm_probability(scores: DataFrame, reviews: DataFrame) -> DataFrame
     scores = finite_scores(scores)
     cases = checkpoint(
         scores.join(verdicts(reviews), "transaction_id")
-        .groupBy(F.expr(f"{RAW_SCORE} AS score"))
-        .agg(F.expr("count(1) AS cases"), F.expr("count_if(is_confirmed) AS confirmed"))
+        .groupBy(F.col(RAW_SCORE).alias("score"))
+        .agg(F.count("*").alias("cases"), F.count_if("is_confirmed").alias("confirmed"))
     )
     buckets = Buckets.balanced(cases, "score")
-    steps = buckets.assign(_isotonic_steps(cases, buckets), "_from")
-    steps = buckets.assign(steps.withColumnRenamed(BUCKET, "_first"), "_to")
-    steps = checkpoint(steps.withColumn(BUCKET, F.expr(f"explode(sequence(_first, {BUCKET}))")))
-
-    on_step = f"row.{BUCKET} = step.{BUCKET} AND _from <= {RAW_SCORE} AND {RAW_SCORE} < _to"
+    steps = checkpoint(
+        _isotonic_steps(cases, buckets)
+        .transform(buckets.assign, "step_from", "first_bucket")
+        .transform(buckets.assign, "step_to", "last_bucket")
+        .withColumn("step_bucket", F.explode(F.sequence("first_bucket", "last_bucket")))
+    )
+    score = F.col(RAW_SCORE)
+    on_step = [
+        F.col(BUCKET) == F.col("step_bucket"),
+        F.col("step_from") <= score,
+        score < F.col("step_to"),
+    ]
     return (
         buckets.assign(scores, RAW_SCORE)
-        .alias("row")
-        .join(broadcast_if_small(steps).alias("step"), F.expr(on_step), "left")
+        .join(broadcast_if_small(steps), on_step, "left")
         .select(*scores.columns, "confirm_probability")
     )
 
@@ -98,17 +111,18 @@ def _isotonic_steps(cases: DataFrame, buckets: Buckets) -> DataFrame:
     Pooling in any order gives the same fit. Pooled blocks have distinct fractions as their shares,
     so ``n`` cases leave at most about ``n ** (2 / 3)`` of them, and usually a few hundred.
     """
-    blocks = buckets.assign(cases, "score").withColumnRenamed(BUCKET, "part")
+    blocks = buckets.assign(cases, "score", "part")
     schema, parts = blocks.schema.toNullable(), len(buckets)
     blocks = blocks.groupBy("part").applyInArrow(pool_violators, schema)
     while parts > 1:
-        wider = blocks.withColumn("part", F.expr(f"int(part DIV {_MERGE_WIDTH})"))
+        wider = blocks.withColumn("part", F.floor(F.col("part") / _PARTS_PER_MERGE).cast("int"))
         blocks = wider.groupBy("part").applyInArrow(pool_violators, schema)
-        parts = -(-parts // _MERGE_WIDTH)
-
-    rising = "OVER (PARTITION BY part ORDER BY score)"
-    return blocks.selectExpr(
-        f"if(lag(score) {rising} IS NULL, double('-inf'), score) AS _from",
-        f"coalesce(lead(score) {rising}, double('inf')) AS _to",
-        "confirmed / cases AS confirm_probability",
+        parts = math.ceil(parts / _PARTS_PER_MERGE)
+
+    rising = Window.partitionBy("part").orderBy("score")
+    is_lowest = F.row_number().over(rising) == 1
+    return blocks.select(
+        F.when(is_lowest, -math.inf).otherwise(F.col("score")).alias("step_from"),
+        F.lead("score", default=math.inf).over(rising).alias("step_to"),
+        (F.col("confirmed") / F.col("cases")).alias("confirm_probability"),
     )

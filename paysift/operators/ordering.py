@@ -1,95 +1,107 @@
 """Row numbers and running totals over orders that are too long for one task.
 
 A window function sends a whole partition to one task. Here the order is first cut into slices.
-Each slice gets its own window, and a summary with one row per slice supplies what came before it.
+Each slice is counted on its own, and a summary with one row per slice supplies what came before.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.sources.scratch import checkpoint, summary_frame
+from paysift.functions.numbers import lookup
+from paysift.sources.scratch import checkpoint
 
 SLICE = "_slice"
 
 Order = Sequence[str | Column]
 
 
-def slice_by_range(df: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
-    """Add ``SLICE``, which cuts ``order`` into consecutive runs of about equal size.
+def slice_by_range(df: DataFrame, order: Order, slices: int) -> DataFrame:
+    """Add ``SLICE``, which cuts ``order`` into consecutive runs of about equal size, from 0.
 
     Spark samples ``df`` for the cut points, so checkpoint a costly input first. The result is
     checkpointed, so that all its readers see the same cuts.
     """
-    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    ranged = df.repartitionByRange(slices, *order)
     return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_totals(
-    df: DataFrame,
-    counts: Mapping[str, str],
-    order: Order,
-    groups: Sequence[str] = (),
-    grand_totals: bool = False,
-) -> DataFrame:
-    """Add, for each named integer expression, its sum over the group up to and including the row.
+def number_rows(df: DataFrame, name: str, order: Order) -> DataFrame:
+    """A global ``row_number``, as a bigint, with one shuffle. ``order`` must have no ties.
 
-    Rows that tie in ``order`` count for each other. ``df`` needs a ``SLICE`` column that never
-    falls along the order, and no nulls in ``groups``. With ``grand_totals``, a column
-    ``all_<name>`` holds each sum over the whole group.
+    Each partition of the sorted rows numbers its own. The sort is total, so a task that is run
+    again gives the same numbers, and the checkpoint fixes the partitions before they are counted.
     """
-    keys = [*groups, SLICE]
-    sums = {name: F.expr(f"sum({expression})") for name, expression in counts.items()}
-    summary = df.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items()))
-    names = list(counts)
-    offsets = _group_offsets(summary, names, groups) if groups else _global_offsets(summary, names)
-
-    in_slice = Window.partitionBy(*keys).orderBy(*order)
-    result = (
-        df.withColumns({name: total.over(in_slice) for name, total in sums.items()})
-        .join(offsets, keys)
-        .withColumns({name: F.expr(f"{name} + _before_{name}") for name in names})
-        .drop(*(f"_before_{name}" for name in names))
-    )
-    return result if grand_totals else result.drop(*(f"all_{name}" for name in names))
+    serials = {SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ordered = checkpoint(df.orderBy(*order).withColumns(serials))
+    per_slice = _per_slice(ordered, {"rows": F.count("*"), "first": F.min("_serial")})
+    shifts = [
+        rows_before + 1 - first
+        for rows_before, first in zip(accumulate(per_slice["rows"], initial=0), per_slice["first"])
+    ]
+    return ordered.withColumn(name, F.col("_serial") + lookup(shifts, SLICE)).drop(*serials)
 
 
-def _group_offsets(summary: DataFrame, names: list[str], groups: Sequence[str]) -> DataFrame:
-    group = f"PARTITION BY {', '.join(groups)}"
-    return summary.selectExpr(
+def running_totals(
+    df: DataFrame, amounts: Mapping[str, Column], order: Order, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add, for each named whole amount, its sum over the group up to and including the row.
+
+    ``all_<name>`` is the sum over the whole group. Rows that tie in ``order`` count for each other.
+    ``df`` is read twice. It needs a ``SLICE`` column that never falls along the order, and no
+    nulls in ``groups``.
+    """
+    sums = {name: F.sum(amount) for name, amount in amounts.items()}
+    in_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
+    rows = df.withColumns({name: total.over(in_slice) for name, total in sums.items()})
+    if groups:
+        rows = rows.join(_offsets_by_group(df, sums, groups), [*groups, SLICE])
+    else:
+        rows = rows.withColumns(_global_offsets(df, sums))
+    totals = {name: F.col(name) + F.col(f"_before_{name}") for name in amounts}
+    return rows.withColumns(totals).drop(*(f"_before_{name}" for name in amounts))
+
+
+def _offsets_by_group(df: DataFrame, sums: Mapping[str, Column], groups: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*groups)
+    so_far = group.orderBy(SLICE)
+    summary = df.groupBy(*groups, SLICE).agg(*(total.alias(name) for name, total in sums.items()))
+    return summary.select(
         *groups,
         SLICE,
-        *(f"sum({n}) OVER ({group} ORDER BY {SLICE}) - {n} AS _before_{n}" for n in names),
-        *(f"sum({n}) OVER ({group}) AS all_{n}" for n in names),
+        *((F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in sums),
+        *(F.sum(name).over(group).alias(f"all_{name}") for name in sums),
     )
 
 
-def _global_offsets(summary: DataFrame, names: list[str]) -> DataFrame:
-    """Without groups there is one row per slice, a number set by the shuffle width."""
-    starts, reached = [], [0] * len(names)
-    for slice_no, *amounts in sorted(summary.collect()):
-        starts.append((slice_no, *reached))
-        reached = [before + amount for before, amount in zip(reached, amounts)]
-    totals = [f"{prefix}_{name} bigint" for prefix in ("_before", "all") for name in names]
-    schema = ", ".join([f"{SLICE} int", *totals])
-    return summary_frame(summary.sparkSession, [(*start, *reached) for start in starts], schema)
+def _global_offsets(df: DataFrame, sums: Mapping[str, Column]) -> dict[str, Column]:
+    offsets = {}
+    for name, per_slice in _per_slice(df, sums).items():
+        offsets[f"_before_{name}"] = lookup(accumulate(per_slice, initial=0), SLICE)
+        offsets[f"all_{name}"] = F.lit(sum(per_slice)).cast("bigint")
+    return offsets
 
 
-def number_rows(df: DataFrame, name: str, order: Order, groups: Sequence[str] = ()) -> DataFrame:
-    """``row_number`` for groups of any size, as a bigint. ``order`` must have no ties."""
-    sliced = slice_by_range(df, [*groups, *order])
-    return running_totals(sliced, {name: "1"}, order, groups).drop(SLICE)
+def _per_slice(df: DataFrame, aggregates: Mapping[str, Column]) -> dict[str, list[int]]:
+    """Each aggregate as a list by slice. The shuffle width, not the data, sets its length."""
+    summary = df.groupBy(SLICE).agg(*(value.alias(name) for name, value in aggregates.items()))
+    found = {row[SLICE]: row for row in summary.collect()}
+    slices = range(max(found, default=0) + 1)
+    return {name: [found[i][name] if i in found else 0 for i in slices] for name in aggregates}
 
 
-def top_rows(df: DataFrame, k: int, name: str, ascending_keys: Sequence[str]) -> DataFrame:
-    """The first ``k`` rows by the given SQL expressions, with their position in front."""
-    keys = ", ".join(f"{key} AS key_{i}" for i, key in enumerate(ascending_keys))
+def top_rows(df: DataFrame, k: int, name: str, ascending_keys: Sequence[Column]) -> DataFrame:
+    """The first ``k`` rows by the given keys, with their position from 1 in front.
+
+    Every task keeps its own first ``k``, and only the final ``k`` rows are gathered and numbered.
+    """
+    entry = F.struct(F.struct(*ascending_keys).alias("key"), F.struct("*").alias("content"))
     return (
-        df.orderBy(*map(F.expr, ascending_keys))
+        df.orderBy(*ascending_keys)
         .limit(k)
-        .selectExpr(f"struct({keys}) AS sort_key", "struct(*) AS content")
-        .selectExpr("sort_array(collect_list(struct(sort_key, content))) AS leaders")
-        .selectExpr("posexplode(leaders.content) AS (position, content)")
-        .selectExpr(f"position + 1 AS {name}", "content.*")
+        .agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+        .select(F.posexplode("leaders.content").alias("position", "content"))
+        .select((F.col("position") + 1).alias(name), "content.*")
     )

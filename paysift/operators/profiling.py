@@ -2,31 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.distribution import exact_quantiles_by_group
+from paysift.operators.features import model_value
+from paysift.operators.frames import aggregate_rows, union_all
 from paysift.schema import FEATURES, LABEL
 
 _QUARTILES = (25, 50, 75)
 _SKETCH_ACCURACY = 2000
 
 
-def _one_row_each(df: DataFrame, rows: Sequence[Sequence[str]]) -> DataFrame:
-    """Compute several rows of named aggregates in one pass; they appear even without input."""
-    structs = ", ".join(f"struct({', '.join(fields)})" for fields in rows)
-    return df.selectExpr(f"array({structs}) AS summary").selectExpr("inline(summary)")
-
-
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named layer."""
-    counts = (df.selectExpr(f"'{name}' layer", "count(1) row_count") for name, df in layers.items())
-    return reduce(DataFrame.union, counts)
+    return union_all(
+        df.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count"))
+        for name, df in layers.items()
+    )
 
 
-def preview(df: DataFrame, rows: int) -> DataFrame:
+def preview(df: DataFrame, rows: int = 20) -> DataFrame:
     """The rows with the least ids, so always the same ones, and the size of the whole table."""
     size = F.lit(df.count()).cast("bigint")
     return df.orderBy("transaction_id").limit(rows).withColumn("table_rows", size)
@@ -34,74 +31,101 @@ def preview(df: DataFrame, rows: int) -> DataFrame:
 
 def label_distribution(df: DataFrame) -> DataFrame:
     """The number of transactions per label, in label order."""
-    return df.groupBy(LABEL).agg(F.expr("count(1) AS transactions")).orderBy(LABEL)
+    return df.groupBy(LABEL).agg(F.count("*").alias("transactions")).orderBy(LABEL)
 
 
 def missing_counts(df: DataFrame, layer: str, columns: Sequence[str]) -> DataFrame:
     """For each column, the number of values that are null or NaN."""
+    return aggregate_rows(df, _missing_in_columns(df, layer, columns))
+
+
+def missing_feature_counts(features: DataFrame) -> DataFrame:
+    """``missing_counts`` of a feature table and of what the model sees of it, in one pass."""
+    stored = _missing_in_columns(features, "features", features.columns)
+    seen = [_missing("model_input", name, model_value(name), may_be_nan=True) for name in FEATURES]
+    return aggregate_rows(features, stored + seen)
+
+
+def _missing_in_columns(df: DataFrame, layer: str, columns: Sequence[str]) -> list[list[Column]]:
     floats = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    return [_missing(layer, name, F.col(name), name in floats) for name in columns]
 
-    def describe(name: str) -> list[str]:
-        missing = f"{name} IS NULL OR isnan({name})" if name in floats else f"{name} IS NULL"
-        return [
-            f"'{layer}' AS layer",
-            f"'{name}' AS column_name",
-            "count(1) AS total_rows",
-            f"count_if({missing}) AS missing_rows",
-        ]
 
-    return _one_row_each(df, [describe(name) for name in columns])
+def _missing(layer: str, name: str, value: Column, may_be_nan: bool) -> list[Column]:
+    is_missing = value.isNull() | F.isnan(value) if may_be_nan else value.isNull()
+    return [
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("total_rows"),
+        F.count_if(is_missing).alias("missing_rows"),
+    ]
 
 
-def describe_features(inputs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of finite features.
+def describe_features(
+    inputs: DataFrame, features: Sequence[str] = FEATURES, exact: bool = True
+) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of finite features.
 
-    ``inputs`` is read a few times, so give it a table or a checkpoint.
+    Exact quartiles are interpolated and take a few passes, so give a table or a checkpoint.
+    Otherwise they are those of ``sketch_features``, and one pass does.
     """
-    values = inputs.unpivot([], list(features), "feature", "value")
-    shares = [Fraction(percent, 100) for percent in _QUARTILES]
-    found = exact_quantiles_by_group(values, "value", "feature", shares)
-
-    def describe(name: str) -> list[str]:
-        texts = [f"'{q.value!r}'" for q in found[name]] if found else ["NULL"] * len(shares)
-        return [
-            f"'{name}' AS feature",
-            "count(1) AS n_rows",
-            f"avg({name}) AS mean_value",
-            f"stddev_samp({name}) AS std_value",
-            f"min({name}) AS min_value",
-            *(f"double({text}) AS p{percent}" for percent, text in zip(_QUARTILES, texts)),
-            f"max({name}) AS max_value",
+    quartiles = _exact_quartiles(inputs, features) if exact else _sketches(features, _QUARTILES)
+    rows = [
+        [
+            F.lit(name).alias("feature"),
+            F.count("*").alias("n_rows"),
+            F.avg(name).alias("mean_value"),
+            F.stddev_samp(name).alias("std_value"),
+            F.min(name).alias("min_value"),
+            *_percentile_columns(quartiles[name], _QUARTILES),
+            F.max(name).alias("max_value"),
         ]
-
-    return _one_row_each(inputs, [describe(name) for name in features])
+        for name in features
+    ]
+    return aggregate_rows(inputs, rows)
 
 
 def sketch_features(
     inputs: DataFrame, percents: Sequence[int], features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Percentiles of each feature from one pass, off by at most 0.05% of the rows."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = [
+    rows = [
         [
-            f"'{name}' AS feature",
-            "count(1) AS n_rows",
-            f"percentile_approx({name}, array({shares}), {_SKETCH_ACCURACY}) AS estimates",
+            F.lit(name).alias("feature"),
+            F.count("*").alias("n_rows"),
+            *_percentile_columns(sketch, percents),
         ]
-        for name in features
+        for name, sketch in _sketches(features, percents).items()
     ]
-    estimates = (f"estimates[{i}] AS p{percent}" for i, percent in enumerate(percents))
-    return _one_row_each(inputs, sketches).selectExpr("feature", "n_rows", *estimates)
+    return aggregate_rows(inputs, rows)
+
+
+def _exact_quartiles(inputs: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    values = inputs.unpivot([], list(features), "feature", "value")
+    shares = [Fraction(percent, 100) for percent in _QUARTILES]
+    found = exact_quantiles_by_group(values, "value", "feature", shares)
+    return {
+        name: F.lit([quantile.value for quantile in found.get(name, [])]).cast("array<double>")
+        for name in features
+    }
+
+
+def _sketches(features: Sequence[str], percents: Sequence[int]) -> dict[str, Column]:
+    shares = [percent / 100 for percent in percents]
+    return {name: F.percentile_approx(name, shares, _SKETCH_ACCURACY) for name in features}
+
+
+def _percentile_columns(values: Column, percents: Sequence[int]) -> list[Column]:
+    return [F.get(values, i).alias(f"p{percent}") for i, percent in enumerate(percents)]
 
 
 def feature_means_by_label(inputs: DataFrame) -> DataFrame:
     """The mean of each feature per label, which shows what sets each scenario apart."""
-    means = [
-        "count(1) AS transactions",
-        "avg(amount_deviation_ratio) AS mean_deviation_ratio",
-        "avg(transaction_count_1h) AS mean_count_1h",
-        "avg(transaction_count_24h) AS mean_count_24h",
-        "avg(is_new_country) AS new_country_share",
-        "avg(distinct_countries_24h) AS mean_distinct_countries",
-    ]
-    return inputs.groupBy(LABEL).agg(*map(F.expr, means))
+    return inputs.groupBy(LABEL).agg(
+        F.count("*").alias("transactions"),
+        F.avg("amount_deviation_ratio").alias("mean_deviation_ratio"),
+        F.avg("transaction_count_1h").alias("mean_count_1h"),
+        F.avg("transaction_count_24h").alias("mean_count_24h"),
+        F.avg("is_new_country").alias("new_country_share"),
+        F.avg("distinct_countries_24h").alias("mean_distinct_countries"),
+    )

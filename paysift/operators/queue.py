@@ -5,10 +5,22 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.numbers import sum_where
 from paysift.functions.times import utc_date
 from paysift.history import BusyCustomers, Position, with_measures
+from paysift.operators.features import with_features
 from paysift.operators.ordering import number_rows
-from paysift.schema import OUTLIER_FLAG, QUEUE_COLUMNS, QUEUE_RANK, RAW_SCORE, RISK_SCORE
+from paysift.schema import (
+    ALERT_COLUMNS,
+    FEATURE_COLUMNS,
+    IDENTITY,
+    OUTLIER_FLAG,
+    QUEUE_RANK,
+    RAW_SCORE,
+    RECORD_FIELDS,
+    RISK_SCORE,
+    SCORE_COLUMNS,
+)
 from paysift.sources.scratch import checkpoint
 
 
@@ -22,16 +34,32 @@ def join_scores(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     return transactions.join(scores, "transaction_id")
 
 
+def scored_features(
+    silver: DataFrame, rated_scores: DataFrame, busy: BusyCustomers | None = None
+) -> DataFrame:
+    """``join_scores`` for features that are not stored yet; unscored rows count as history.
+
+    The scores join first, while freshly cleaned rows are still partitioned by id, which saves
+    shuffling the wide feature rows again.
+    """
+    marked = silver.select(*RECORD_FIELDS).join(rated_scores, "transaction_id", "left")
+    scored = with_features(marked, busy).where(F.col(RAW_SCORE).isNotNull())
+    return scored.select(*FEATURE_COLUMNS, *SCORE_COLUMNS)
+
+
 def rank_alerts(alerts: DataFrame) -> DataFrame:
     """Put the queue rank in front: 1 for the most unusual alert, without gaps or ties."""
-    ranked = number_rows(checkpoint(alerts), QUEUE_RANK, _priority())
-    return ranked.selectExpr(f"int({QUEUE_RANK}) AS {QUEUE_RANK}", *alerts.columns)
+    return _ranked(alerts, QUEUE_RANK, _priority())
+
+
+def _ranked(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
+    return number_rows(checkpoint(df), name, order).select(F.col(name).cast("int"), *df.columns)
 
 
 def analyst_queue(alerts: DataFrame, scored_at: datetime | None = None) -> DataFrame:
     """The gold rows for flagged feature rows: ranked, stamped with one time, without the label."""
-    stamped = alerts.withColumn("scored_at", F.lit(scored_at or datetime.now(UTC)))
-    return rank_alerts(stamped.select(*QUEUE_COLUMNS[1:]))
+    stamp = F.lit(scored_at or datetime.now(UTC))
+    return rank_alerts(alerts.select(*ALERT_COLUMNS)).withColumn("scored_at", stamp)
 
 
 def daily_capacity_queue(scored: DataFrame, capacity: int) -> DataFrame:
@@ -43,50 +71,46 @@ def daily_capacity_queue(scored: DataFrame, capacity: int) -> DataFrame:
     return (
         scored.withColumn("transaction_date", utc_date("transaction_timestamp"))
         .withColumn("daily_rank", F.row_number().over(in_day))
-        .where(f"daily_rank <= {capacity}")
+        .where(F.col("daily_rank") <= capacity)
     )
 
 
 def queue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """For each alert of either queue, whether it entered, left, moved or stayed in its place."""
 
-    def side(queue: DataFrame, name: str) -> DataFrame:
-        return queue.selectExpr(
-            "transaction_id", f"{QUEUE_RANK} AS {name}_rank", f"{RISK_SCORE} AS {name}_risk_score"
-        )
+    def places(queue: DataFrame, age: str) -> DataFrame:
+        shown = queue.select("transaction_id", QUEUE_RANK, RISK_SCORE)
+        return shown.toDF("transaction_id", f"{age}_rank", f"{age}_risk_score")
 
-    both = side(old, "old").join(side(new, "new"), "transaction_id", "full")
-    return both.selectExpr(
-        "transaction_id",
-        """CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
-                WHEN old_rank != new_rank THEN 'moved' ELSE 'same' END AS change_kind""",
-        "old_rank",
-        "new_rank",
-        "old_risk_score",
-        "new_risk_score",
+    kind = (
+        F.when(F.isnull("old_rank"), "entered")
+        .when(F.isnull("new_rank"), "left")
+        .when(F.col("old_rank") != F.col("new_rank"), "moved")
+        .otherwise("same")
+    )
+    both = places(old, "old").join(places(new, "new"), "transaction_id", "full")
+    return both.withColumn("change_kind", kind).select(
+        "transaction_id", "change_kind", "old_rank", "new_rank", "old_risk_score", "new_risk_score"
     )
 
 
 def alerts_by_customer(queue: DataFrame, silver: DataFrame) -> DataFrame:
     """One row per customer with alerts, ranked by their most urgent one."""
-    figures = [
-        "count(1) AS alerts",
-        "sum(amount_eur) AS flagged_amount_eur",
-        f"max({RISK_SCORE}) AS highest_risk_score",
-        f"min({QUEUE_RANK}) AS best_queue_rank",
-        "min(transaction_timestamp) AS first_alert_at",
-        "max(transaction_timestamp) AS last_alert_at",
-    ]
-    alerts = queue.groupBy("customer_id").agg(*map(F.expr, figures))
-    activity = silver.groupBy("customer_id").agg(F.expr("count(1) AS transactions"))
-    customers = checkpoint(alerts.join(activity, "customer_id"))
-    return number_rows(customers, "customer_rank", ["best_queue_rank"]).selectExpr(
-        "int(customer_rank) AS customer_rank",
-        "customer_id",
-        "alerts",
-        "transactions",
-        *alerts.columns[2:],
+    figures = {
+        "flagged_amount_eur": F.sum("amount_eur"),
+        "highest_risk_score": F.max(RISK_SCORE),
+        "best_queue_rank": F.min(QUEUE_RANK),
+        "first_alert_at": F.min("transaction_timestamp"),
+        "last_alert_at": F.max("transaction_timestamp"),
+    }
+    alerts = queue.groupBy("customer_id").agg(
+        F.count("*").alias("alerts"), *(figure.alias(name) for name, figure in figures.items())
     )
+    activity = silver.groupBy("customer_id").agg(F.count("*").alias("transactions"))
+    customers = alerts.join(activity, "customer_id").select(
+        "customer_id", "alerts", "transactions", *figures
+    )
+    return _ranked(customers, "customer_rank", [F.asc("best_queue_rank")])
 
 
 def preceding_transactions(
@@ -96,42 +120,40 @@ def preceding_transactions(
 
     Rows meet on (customer, position), a key that is unique however busy the customer is.
     """
-    details = ["transaction_id", "customer_id", "transaction_timestamp", "amount_eur", "country"]
-    marked = silver.select(*details).join(
+    marked = silver.select(*IDENTITY, "amount_eur", "country").join(
         queue.select("transaction_id", QUEUE_RANK), "transaction_id", "left"
     )
     history = checkpoint(with_measures(marked, [Position("position")], busy).drop("all_position"))
+    place, is_alert = ["customer_id", "position"], F.col(QUEUE_RANK).isNotNull()
     wanted = (
-        history.where(f"{QUEUE_RANK} IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(1, {depth})) AS steps_back")
-        .withColumn("position", F.expr("position - steps_back"))
-        .select("customer_id", "position", "transaction_id", QUEUE_RANK, "steps_back")
+        history.where(is_alert)
+        .withColumn("steps_back", F.explode(F.sequence(F.lit(1), F.lit(depth))))
+        .withColumn("position", F.col("position") - F.col("steps_back"))
+        .select(*place, "transaction_id", QUEUE_RANK, "steps_back")
     )
-    previous = history.selectExpr(
-        "customer_id",
-        "position",
-        "transaction_id AS previous_transaction_id",
-        "transaction_timestamp AS previous_timestamp",
-        "amount_eur AS previous_amount_eur",
-        "country AS previous_country",
-        f"{QUEUE_RANK} IS NOT NULL AS previous_is_alert",
+    previous = history.select(
+        *place,
+        F.col("transaction_id").alias("previous_transaction_id"),
+        F.col("transaction_timestamp").alias("previous_timestamp"),
+        F.col("amount_eur").alias("previous_amount_eur"),
+        F.col("country").alias("previous_country"),
+        is_alert.alias("previous_is_alert"),
     )
-    return wanted.join(previous, ["customer_id", "position"]).drop("customer_id", "position")
+    return wanted.join(previous, place).drop(*place)
 
 
 def daily_workload(silver: DataFrame, flagged_scores: DataFrame) -> DataFrame:
     """Per UTC day: transactions, how many were scored, and the alerts among them."""
-    alert = f"{OUTLIER_FLAG} = 1"
-    figures = [
-        "count(1) AS transactions",
-        f"count({OUTLIER_FLAG}) AS scored",
-        f"count_if({alert}) AS alerts",
-        f"count(DISTINCT if({alert}, customer_id, NULL)) AS flagged_customers",
-        f"sum(if({alert}, amount_eur, 0D)) AS flagged_amount_eur",
-    ]
+    is_alert = F.col(OUTLIER_FLAG) == 1
     return (
         silver.join(flagged_scores, "transaction_id", "left")
         .groupBy(utc_date("transaction_timestamp").alias("transaction_date"))
-        .agg(*map(F.expr, figures))
-        .selectExpr("*", "try_divide(alerts, scored) AS alert_rate")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count(OUTLIER_FLAG).alias("scored"),
+            F.count_if(is_alert).alias("alerts"),
+            F.count_distinct(F.when(is_alert, F.col("customer_id"))).alias("flagged_customers"),
+            sum_where(is_alert, F.col("amount_eur")).alias("flagged_amount_eur"),
+        )
+        .withColumn("alert_rate", F.try_divide("alerts", "scored"))
     )

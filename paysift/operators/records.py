@@ -1,5 +1,7 @@
-"""From delivered JSON lines to bronze records. Everything here also works on a stream, except
-the inference of a schema, which needs all lines."""
+"""From delivered JSON lines to bronze records.
+
+Everything here also works on a stream, except the inference of a schema, which needs all lines.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,19 +10,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.json_lines import member_types, parse_object
-from paysift.operators.cleaning import reject_reason
-from paysift.schema import RECORD_FIELDS
+from paysift.functions.json_lines import marked_members, member_name, member_type, parse_object
+from paysift.functions.numbers import sum_where
+from paysift.operators.cleaning import cast_columns, reject_reason
+from paysift.operators.frames import with_columns_once
+from paysift.schema import COLUMN_TYPES, LINEAGE, RECORD_FIELDS
 
-# What bronze stores about each record besides its fields, with the types.
-ENVELOPE = {
-    "raw_record": "string",
-    "is_broken": "boolean",
-    "ingested_at": "timestamp_ltz",
-    "source_file": "string",
-    "source_path": "string",
-    "run_no": "int",
-}
+# What bronze stores about each record besides its fields.
+ENVELOPE = ("raw_record", "is_broken", *LINEAGE, "source_path", "run_no")
 
 MAX_NEW_FIELDS = 1000
 
@@ -55,32 +52,29 @@ def bronze_records(
     Without ``ingested_at``, each batch is stamped with its own time.
     """
     members = [*RECORD_FIELDS, *(field.member for field in new_fields)]
-    positions = ", ".join(f"_{i} string" for i in range(len(members) + 1))
-    # Members are renamed by position: JSON tells names apart by case, and Spark does not.
-    parsed = parse_object("raw_record", members).cast(f"struct<{positions}>")
-    stamp = F.lit(ingested_at) if ingested_at else F.current_timestamp()
+    values = F.col("_values")
+    known = [values[i].alias(name) for i, name in enumerate(RECORD_FIELDS)]
+    added = [
+        values[i].try_cast(field.stored_type).alias(field.column)
+        for i, field in enumerate(new_fields, len(known))
+    ]
+    stamps = {
+        "is_broken": values.isNull(),
+        "ingested_at": F.lit(ingested_at) if ingested_at else F.current_timestamp(),
+        "run_no": F.lit(run_no).cast("int"),
+    }
     return (
-        lines.where(r"raw_record RLIKE r'[^ \t]'")
-        .withColumns({"_object": parsed, "ingested_at": stamp, "run_no": F.lit(run_no).cast("int")})
-        .withColumn("is_broken", F.isnull("_object"))
-        .select(
-            *(F.expr(f"_object._{i} AS {name}") for i, name in enumerate(RECORD_FIELDS)),
-            *(
-                F.col(f"_object._{i}").try_cast(field.stored_type).alias(field.column)
-                for i, field in enumerate(new_fields, len(RECORD_FIELDS))
-            ),
-            *ENVELOPE,
-        )
+        lines.where(F.col("raw_record").rlike(r"[^ \t]"))
+        .transform(with_columns_once, {"_values": parse_object("raw_record", members)})
+        .withColumns(stamps)
+        .select(*known, *added, *ENVELOPE)
     )
 
 
 def imported_records(records: DataFrame) -> DataFrame:
     """Records ingested by another system in the shape of bronze; what it did not keep is null."""
-    envelope = (
-        f"CAST({name if name in records.columns else 'NULL'} AS {kind}) AS {name}"
-        for name, kind in ENVELOPE.items()
-    )
-    return records.selectExpr(*RECORD_FIELDS, *envelope)
+    envelope = {name: COLUMN_TYPES[name] for name in ENVELOPE}
+    return cast_columns(records, dict.fromkeys(RECORD_FIELDS, "string") | envelope)
 
 
 def with_status(records: DataFrame) -> DataFrame:
@@ -90,25 +84,43 @@ def with_status(records: DataFrame) -> DataFrame:
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """One row per member name in the lines: its type, how often it is filled, where it began."""
-    figures = [
-        """CASE WHEN min(type) = max(type) THEN min(type)
-                WHEN bool_and(type IN ('bigint', 'double')) THEN 'double'
-                ELSE 'string' END AS inferred_type""",
-        "sum(if(type IS NULL, 0, count)) AS filled_records",
-        "min(source_file) AS first_file",
-    ]
+    """One row per member name in the lines: its type, how often it is filled, where it began.
+
+    Whole and fractional numbers together make a double; any other mix of kinds makes a string.
+    """
+    kind = F.col("kind")
+    common_type = (
+        F.when(F.min(kind) == F.max(kind), F.min(kind))
+        .when(F.bool_and(kind.isin("bigint", "double")), "double")
+        .otherwise("string")
+    )
     return (
-        lines.where(parse_object("raw_record", []).isNotNull())
-        .select("source_file", F.inline(member_types("raw_record")))
-        .groupBy("name", "type", "source_file")
+        _members(lines)
+        .groupBy("field_name", "kind", "source_file")
         .count()
-        .groupBy(F.col("name").alias("field_name"))
-        .agg(*map(F.expr, figures))
+        .groupBy("field_name")
+        .agg(
+            common_type.alias("inferred_type"),
+            sum_where(kind.isNotNull(), F.col("count")).alias("filled_records"),
+            F.min("source_file").alias("first_file"),
+        )
         .withColumn("is_known", F.col("field_name").isin(*RECORD_FIELDS))
     )
 
 
+def _members(lines: DataFrame) -> DataFrame:
+    """One row per intact line and member name. Of a repeated name, the last value counts."""
+    key, value = F.col("member.key"), F.col("member.value")
+    return (
+        lines.where(parse_object("raw_record", []).isNotNull())
+        .transform(with_columns_once, {"last_first": F.reverse(marked_members("raw_record"))})
+        .withColumn("keys", F.col("last_first.key"))
+        .select("source_file", "keys", F.posexplode("last_first").alias("position", "member"))
+        .where(F.array_position("keys", key) == F.col("position") + 1)
+        .select(member_name(key).alias("field_name"), member_type(value).alias("kind"), "source_file")
+    )
+
+
 def infer_new_fields(lines: DataFrame) -> list[NewField]:
     """The unknown members of ``field_profile`` as the schema that ``bronze_records`` takes.
 
@@ -131,6 +143,7 @@ def infer_new_fields(lines: DataFrame) -> list[NewField]:
 
 def new_field_values(bronze: DataFrame, new_fields: Sequence[NewField]) -> DataFrame:
     """One row per record and new field that it fills, with the value if that is a plain one."""
+    shape = "struct<field_name string, text_value string, number_value double>"
 
     def entry(field: NewField) -> Column:
         text = field.value() if field.type in ("string", "boolean") else F.lit(None)
@@ -138,7 +151,6 @@ def new_field_values(bronze: DataFrame, new_fields: Sequence[NewField]) -> DataF
         filled = F.struct(F.lit(field.member), text.cast("string"), number.cast("double"))
         return F.when(field.value().isNotNull(), filled.cast(shape))
 
-    shape = "struct<field_name string, text_value string, number_value double>"
     entries = F.array(*map(entry, new_fields)).cast(f"array<{shape}>")
     values = bronze.select("source_file", "transaction_id", F.inline(entries))
     return values.where("field_name IS NOT NULL")

@@ -7,6 +7,7 @@ Forest paper. The functions read ``scores`` a few times, so give them a table or
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from paysift.operators.distribution import (
     Quantile,
     exact_quantiles,
 )
+from paysift.operators.frames import aggregate_rows
 from paysift.operators.ordering import top_rows
 from paysift.schema import OUTLIER_FLAG, RAW_SCORE, RISK_SCORE
 
@@ -35,45 +37,26 @@ _SKETCH_CUTS = 500
 
 def finite_scores(scores: DataFrame) -> DataFrame:
     """The rows that take part in ranking: NaN and infinity are no scores."""
-    return scores.where(is_finite(RAW_SCORE))
+    return scores.where(is_finite(F.col(RAW_SCORE)))
 
 
-def inlier_share(contamination: Contamination) -> Fraction:
-    """``1 - contamination`` as the exact decimal it is written as."""
+def inlier_share(contamination: float) -> Fraction:
+    """``1 - contamination`` as the exact decimal that it is written as."""
     outliers = Fraction(str(contamination))
     if not 0 <= outliers <= 1:
         raise ValueError(f"contamination must lie between 0 and 1, not {contamination}")
     return 1 - outliers
 
 
-def _risk() -> Column:
-    """The mean rank as a percentage. The order of operations decides how halves are rounded."""
-    return F.expr(f"rint(({BELOW} + ({TIES} + 1) / 2D) / _rows * 100 * 100) / 100 AS {RISK_SCORE}")
-
-
-def _last_inlier(histogram: Histogram, contamination: Contamination) -> int:
-    return math.floor(inlier_share(contamination) * max(histogram.total - 1, 0))
-
-
-def _rate(scores: DataFrame, histogram: Histogram, contamination: Contamination) -> DataFrame:
-    if contamination == AUTO:
-        outlier = f"{RAW_SCORE} > {AUTO_THRESHOLD}D"
-    else:
-        outlier = f"{BELOW} > {_last_inlier(histogram, contamination)}"
-    return (
-        histogram.with_ranks(scores, RAW_SCORE, "transaction_id")
-        .withColumn("_rows", F.lit(histogram.total))
-        .select(*scores.columns, _risk(), F.expr(f"bigint({outlier}) AS {OUTLIER_FLAG}"))
-    )
-
-
 def with_risk(scores: DataFrame, contamination: Contamination = CONTAMINATION) -> DataFrame:
     """Add the exact risk score, from 0 to 100, and the outlier flag. Equal scores fare equally."""
     scores = finite_scores(scores)
     return _rate(scores, Histogram.of(scores, RAW_SCORE), contamination)
 
 
-def outliers_with_risk(scores: DataFrame, contamination: Contamination = CONTAMINATION) -> DataFrame:
+def outliers_with_risk(
+    scores: DataFrame, contamination: Contamination = CONTAMINATION
+) -> DataFrame:
     """The flagged rows of ``with_risk``. Lower buckets are counted but never shuffled."""
     scores = finite_scores(scores)
     histogram = Histogram.of(scores, RAW_SCORE)
@@ -81,13 +64,17 @@ def outliers_with_risk(scores: DataFrame, contamination: Contamination = CONTAMI
         floor = histogram.buckets.edge_below(AUTO_THRESHOLD)
     else:
         floor = histogram.lower_bound_at(_last_inlier(histogram, contamination))
-    candidates = scores.where(F.col(RAW_SCORE) >= floor)
-    return _rate(candidates, histogram, contamination).where(f"{OUTLIER_FLAG} = 1")
+    return only_outliers(_rate(scores.where(F.col(RAW_SCORE) >= floor), histogram, contamination))
+
+
+def only_outliers(flagged: DataFrame) -> DataFrame:
+    """The rows that the model flagged."""
+    return flagged.where(F.col(OUTLIER_FLAG) == 1)
 
 
 def riskiest(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the highest scores, numbered by ``top_rank``; ties go by id."""
-    return top_rows(scored, k, "top_rank", [f"-{RAW_SCORE}", "transaction_id"])
+    return top_rows(scored, k, "top_rank", [-F.col(RAW_SCORE), F.col("transaction_id")])
 
 
 def highest_with_risk(
@@ -110,8 +97,29 @@ def with_approximate_risk(scores: DataFrame) -> DataFrame:
     shares = [i / _SKETCH_CUTS for i in range(_SKETCH_CUTS + 1)]
     buckets = Buckets.around(scores.approxQuantile(RAW_SCORE, shares, _SKETCH_ERROR))
     histogram = Histogram.of(scores, RAW_SCORE, buckets)
-    ranked = histogram.with_bucket_ranks(scores, RAW_SCORE)
-    return ranked.withColumn("_rows", F.lit(histogram.total)).select(*scores.columns, _risk())
+    return histogram.with_bucket_ranks(scores, RAW_SCORE).select(*scores.columns, _risk(histogram))
+
+
+def _rate(scores: DataFrame, histogram: Histogram, contamination: Contamination) -> DataFrame:
+    if contamination == AUTO:
+        is_outlier = F.col(RAW_SCORE) > AUTO_THRESHOLD
+    else:
+        is_outlier = F.col(BELOW) > _last_inlier(histogram, contamination)
+    return histogram.with_ranks(scores, RAW_SCORE, "transaction_id").select(
+        *scores.columns, _risk(histogram), is_outlier.cast("bigint").alias(OUTLIER_FLAG)
+    )
+
+
+def _risk(histogram: Histogram) -> Column:
+    """The mean rank as a percentage. The order of operations decides how halves are rounded."""
+    mean_rank = F.col(BELOW) + (F.col(TIES) + 1) / 2
+    percentile = mean_rank / max(histogram.total, 1) * 100
+    return (F.rint(percentile * 100) / 100).alias(RISK_SCORE)
+
+
+def _last_inlier(histogram: Histogram, contamination: float) -> int:
+    """The zero-based ascending position of the score that outliers must exceed."""
+    return math.floor(inlier_share(contamination) * max(histogram.total - 1, 0))
 
 
 def outlier_threshold(scores: DataFrame, contamination: Contamination) -> Quantile | None:
@@ -124,8 +132,7 @@ def outlier_threshold(scores: DataFrame, contamination: Contamination) -> Quanti
 
 def with_outlier_flag(scores: DataFrame, contamination: Contamination = CONTAMINATION) -> DataFrame:
     """Add the flag of ``with_risk`` alone, as a comparison that needs no shuffle."""
-    threshold = outlier_threshold(scores, contamination)
-    is_outlier = F.col(RAW_SCORE) > (threshold.lower if threshold else math.inf)
+    is_outlier = _exceeds(outlier_threshold(scores, contamination))
     return finite_scores(scores).withColumn(OUTLIER_FLAG, is_outlier.cast("bigint"))
 
 
@@ -144,16 +151,21 @@ def approximate_threshold_table(scores: DataFrame, contaminations: Sequence[floa
     return _count_outliers(scores, contaminations, [Quantile(value, value) for value in estimates])
 
 
+def _exceeds(threshold: Quantile | None) -> Column:
+    """Comparing with the lower neighbour keeps rounding in the interpolation out of the flags."""
+    return F.col(RAW_SCORE) > (threshold.lower if threshold else math.inf)
+
+
 def _count_outliers(
     scores: DataFrame, contaminations: Sequence[float], thresholds: Sequence[Quantile]
 ) -> DataFrame:
     settings = [
-        F.struct(
+        [
             F.lit(str(contamination)).alias("setting"),
-            F.expr("count(1) AS n_rows"),
-            F.lit(cut and cut.value).cast("double").alias("threshold"),
-            F.count_if(F.col(RAW_SCORE) > (cut.lower if cut else math.inf)).alias("outliers"),
-        )
-        for contamination, cut in zip(contaminations, thresholds or [None] * len(contaminations))
+            F.count("*").alias("n_rows"),
+            F.lit(threshold and threshold.value).cast("double").alias("threshold"),
+            F.count_if(_exceeds(threshold)).alias("outliers"),
+        ]
+        for contamination, threshold in zip_longest(contaminations, thresholds)
     ]
-    return scores.agg(F.array(settings).alias("settings")).selectExpr("inline(settings)")
+    return aggregate_rows(scores, settings)

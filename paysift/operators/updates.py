@@ -1,88 +1,75 @@
-"""What new records and new scores change in tables that already exist."""
+"""What new records and new scores change in tables that already exist.
 
-from dataclasses import dataclass
+Each function takes only the stored rows that the delivery concerns, so its shuffles follow the
+size of the delivery and not that of the table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.history import find_busy_customers
-from paysift.operators.cleaning import COPY_ORDER, clean_transactions
+from paysift.operators.cleaning import COPY_ORDER
 from paysift.operators.features import with_features
 from paysift.operators.risk import finite_scores
-from paysift.schema import FEATURE_COLUMNS, RAW_SCORE, RECORD_FIELDS, SILVER_COLUMNS
-from paysift.sources.scratch import broadcast_if_small, checkpoint
-
-
-def rows_matching(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key`` was delivered. A small delivery spares them the shuffle."""
-    return stored.join(broadcast_if_small(delivered.select(key)), key, "left_semi")
-
-
-@dataclass(frozen=True)
-class SilverUpdate:
-    """Silver as it is stored, and the rows that a delivery adds to it or replaces in it."""
-
-    stored: DataFrame
-    winners: DataFrame
-
-    @classmethod
-    def plan(cls, stored: DataFrame, bronze: DataFrame) -> "SilverUpdate":
-        """A delivered row wins if its id is new or if it precedes the stored copy."""
-        copy = f"struct({', '.join(COPY_ORDER)})"
-        delivered = checkpoint(clean_transactions(bronze))
-        rivals = rows_matching(stored, delivered, "transaction_id")
-        winners = delivered.join(
-            rivals.selectExpr("transaction_id", f"{copy} AS _replaced"), "transaction_id", "left"
-        ).where(f"_replaced IS NULL OR {copy} < _replaced")
-        return cls(stored, checkpoint(winners))
-
-    def silver_rows(self) -> DataFrame:
-        """The rows to upsert into silver."""
-        return self.winners.select(*SILVER_COLUMNS)
-
-    def feature_rows(self) -> DataFrame:
-        """Every feature row that the update can change; ``is_inserted`` marks the new ones.
-
-        Features look back only, so these are the affected customers' rows from the earliest
-        second at which each gains or loses a transaction. Other customers are not shuffled.
-        """
-        replaced = self.winners.where("_replaced IS NOT NULL").select("transaction_id", "_replaced.*")
-        moments = ["customer_id", "transaction_timestamp"]
-        affected = checkpoint(
-            self.winners.select(*moments)
-            .union(replaced.select(*moments))
-            .groupBy("customer_id")
-            .agg(F.expr("unix_seconds(min(transaction_timestamp)) AS _since"))
-        )
-        replaced_ids = broadcast_if_small(replaced.select("transaction_id"))
-        histories = (
-            self.stored.join(replaced_ids, "transaction_id", "left_anti")
-            .selectExpr(*RECORD_FIELDS, "false AS is_inserted")
-            .union(self.winners.selectExpr(*RECORD_FIELDS, "_replaced IS NULL"))
-            .join(broadcast_if_small(affected), "customer_id")
-        )
-        customers = self.stored.select("customer_id").union(self.winners.select("customer_id"))
-        return (
-            with_features(histories, find_busy_customers(customers))
-            .where("unix_seconds(transaction_timestamp) >= _since")
-            .select(*FEATURE_COLUMNS, "is_inserted")
-        )
-
-
-def unrevised(scores: DataFrame) -> DataFrame:
-    """Handed-over scores as rows of the score table. Any revision is later than these."""
-    return scores.selectExpr("transaction_id", RAW_SCORE, "CAST(NULL AS TIMESTAMP_LTZ) AS scored_at")
-
-
-def score_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each transaction's latest finite revision, unless the score table has it or a later one."""
-    revision = f"struct(scored_at, {RAW_SCORE})"
-    latest = checkpoint(
-        finite_scores(revisions).groupBy("transaction_id").agg(F.expr(f"max({revision}) AS _new"))
+from paysift.schema import FEATURE_COLUMNS, RAW_SCORE, RECORD_FIELDS
+from paysift.sources.scratch import broadcast_if_small
+
+
+def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered silver rows whose id is new, or that precede the stored copy.
+
+    ``replaced`` holds that stored copy, and is null for a new id.
+    """
+    copy, replaced = F.struct(*COPY_ORDER), F.col("replaced")
+    rivals = stored.select("transaction_id", copy.alias("replaced"))
+    both = delivered.join(rivals, "transaction_id", "left")
+    return both.where(replaced.isNull() | (copy < replaced))
+
+
+def affected_customers(winners: DataFrame) -> DataFrame:
+    """Each customer who gains or loses a transaction, and the first second at which they do."""
+    moments = ["customer_id", "transaction_timestamp"]
+    lost = winners.where("replaced IS NOT NULL").select("replaced.*").select(*moments)
+    return (
+        winners.select(*moments)
+        .union(lost)
+        .groupBy("customer_id")
+        .agg(F.unix_seconds(F.min("transaction_timestamp")).alias("changed_since"))
     )
-    current = rows_matching(stored, latest, "transaction_id")
+
+
+def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame) -> DataFrame:
+    """Every feature row that the ``winners`` can change; ``is_inserted`` marks the new ones.
+
+    ``stored`` is the silver history of the ``affected`` customers. Features only look back, so
+    their rows before ``changed_since`` stay as they are and are left out.
+    """
+    replaced_ids = winners.where("replaced IS NOT NULL").select("transaction_id")
+    kept = stored.join(broadcast_if_small(replaced_ids), "transaction_id", "left_anti")
+    histories = kept.select(*RECORD_FIELDS, F.lit(False).alias("is_inserted")).unionByName(
+        winners.select(*RECORD_FIELDS, F.isnull("replaced").alias("is_inserted"))
+    )
+    busy = find_busy_customers(stored.select("customer_id").union(winners.select("customer_id")))
     return (
-        latest.join(current.selectExpr("transaction_id", f"{revision} AS _old"), "transaction_id", "left")
-        .where("_old IS NULL OR _old < _new")
-        .select("transaction_id", f"_new.{RAW_SCORE}", "_new.scored_at")
+        with_features(histories.join(broadcast_if_small(affected), "customer_id"), busy)
+        .where(F.unix_seconds("transaction_timestamp") >= F.col("changed_since"))
+        .select(*FEATURE_COLUMNS, "is_inserted")
     )
+
+
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each transaction's latest finite rescoring; of two at one time, the higher."""
+    latest = F.max(F.struct("scored_at", RAW_SCORE)).alias("latest")
+    per_transaction = finite_scores(revisions).groupBy("transaction_id").agg(latest)
+    return per_transaction.select("transaction_id", "latest.*")
+
+
+def newer_scores(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``latest_revisions`` that are later than the stored score, or have none.
+
+    A stored score without ``scored_at`` was never revised and gives way to any revision.
+    """
+    revision, current = F.struct("scored_at", RAW_SCORE), F.col("_current")
+    rivals = stored.select("transaction_id", revision.alias("_current"))
+    both = latest.join(rivals, "transaction_id", "left")
+    return both.where(current.isNull() | (current < revision)).drop("_current")

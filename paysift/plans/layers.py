@@ -5,12 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from paysift.operators.cleaning import clean_transactions, rejected_records, type_records
+from paysift.operators.cleaning import clean_transactions, rejected_records
 from paysift.operators.features import behavior_features
 from paysift.operators.records import NewField, bronze_records
-from paysift.operators.updates import SilverUpdate
-from paysift.schema import FEATURE_COLUMNS
+from paysift.operators.updates import affected_customers, revised_features, winning_copies
 from paysift.sources.landing import stream_lines
+from paysift.sources.scratch import checkpoint
 from paysift.sources.warehouse import Warehouse
 
 
@@ -21,13 +21,15 @@ def ingest(
     run_no: int | None = None,
     new_fields: Sequence[NewField] = (),
     from_scratch: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files that no earlier run stored into bronze, and return the whole table.
 
     ``run_no`` is the scheduler's number for this run, kept with each record. ``from_scratch``
-    first empties the table and forgets which files were read.
+    first empties the table and forgets which files were read. ``files_per_batch`` commits a long
+    backlog in steps, so that a stop loses only the last one.
     """
-    lines = stream_lines(warehouse.spark, landing_folder)
+    lines = stream_lines(warehouse.spark, landing_folder, files_per_batch)
     records = bronze_records(lines, ingested_at, run_no, new_fields)
     if from_scratch:
         warehouse.bronze.clear(records.schema)
@@ -54,23 +56,28 @@ def refresh_features(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_into_silver(
-    warehouse: Warehouse, bronze: DataFrame, derive: Callable[[SilverUpdate], None] | None = None
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    use_features: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Merge new records into silver, with the outcome of cleaning everything again.
 
-    ``derive`` updates the tables that depend on silver. Silver itself is written last: a merge
-    that is cut off finds the same changes when it is repeated, and a finished one finds none.
+    ``use_features`` gets the feature rows that the merge adds or may change, to update the tables
+    that depend on them. Silver itself is written last: a merge that is cut off finds the same
+    changes when it is repeated, and a finished one finds none.
     """
-    update = SilverUpdate.plan(warehouse.silver.read_or_empty(type_records(bronze)), bronze)
-    if derive:
-        derive(update)
-    warehouse.silver.upsert(update.silver_rows())
+    silver = warehouse.silver
+    delivered = checkpoint(clean_transactions(bronze))
+    rivals = silver.matching(delivered.select("transaction_id"))
+    winners = winning_copies(delivered, rivals)
+    if use_features:
+        winners = checkpoint(winners)
+        affected = checkpoint(affected_customers(winners))
+        histories = silver.matching(affected.select("customer_id"))
+        use_features(revised_features(histories, winners, affected))
+    silver.upsert(winners)
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Merge new records into silver and revise the feature rows whose history they change."""
-
-    def revise(update: SilverUpdate) -> None:
-        warehouse.features.upsert(update.feature_rows().select(*FEATURE_COLUMNS))
-
-    merge_into_silver(warehouse, bronze, revise)
+    merge_into_silver(warehouse, bronze, warehouse.features.upsert)

@@ -1,21 +1,16 @@
 """Jobs that fit the forest on the stored feature table, and jobs that use a saved one."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.model.fitting import fit_forest, fit_with_threshold
 from paysift.model.forest import Forest, ForestSettings
-from paysift.operators.evaluation import confusion
-from paysift.operators.features import sanitize_features
-from paysift.operators.profiling import describe_features, label_distribution, missing_counts
+from paysift.model.report import run_report
 from paysift.operators.risk import CONTAMINATION, Contamination, outliers_with_risk
-from paysift.operators.updates import SilverUpdate
 from paysift.plans.layers import merge_into_silver
 from paysift.plans.publishing import publish_alerts
-from paysift.schema import FEATURE_COLUMNS, FEATURES, LABEL, OUTLIER_FLAG, RAW_SCORE
 from paysift.sources.scratch import checkpoint
 from paysift.sources.warehouse import Warehouse
 
@@ -34,33 +29,10 @@ def train_and_publish(
     warehouse.scored.replace(fit_forest(features, settings).transform(features))
     scored = warehouse.scored.read()
     queue = publish_alerts(warehouse, outliers_with_risk(scored, contamination), scored_at)
-    warehouse.model_report.replace(_report(scored, queue, settings.features))
+    warehouse.model_report.replace(run_report(scored, warehouse.queue.read(), settings.features))
     return queue
 
 
-def _report(scored: DataFrame, queue: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """Size, gaps, statistics, label mix and confusion counts, one figure per row."""
-    (lowest_alert,) = queue.agg(F.min(RAW_SCORE)).first()
-    is_alert = F.coalesce(F.col(RAW_SCORE) >= lowest_alert, F.lit(False))
-    flagged = scored.withColumn(OUTLIER_FLAG, is_alert.cast("int"))
-    sections = {
-        "rows": scored.selectExpr("'features'", "count(1) AS n_rows"),
-        "missing": missing_counts(scored, "features", features).drop("layer", "total_rows"),
-        "statistics": describe_features(sanitize_features(scored, features), features),
-        "labels": label_distribution(scored),
-        "evaluation": confusion(flagged).selectExpr("'alerts'", "*"),
-    }
-
-    def figures(section: str, table: DataFrame) -> DataFrame:
-        measures = table.columns[1:]
-        pairs = ", ".join(f"'{name}', double({name})" for name in measures)
-        return table.toDF("subject", *measures).selectExpr(
-            f"'{section}' AS section", "subject", f"explode(map({pairs})) AS (measure, value)"
-        )
-
-    return reduce(DataFrame.union, (figures(*section) for section in sections.items()))
-
-
 def save_model(warehouse: Warehouse, forest: Forest) -> None:
     """Replace the saved model. Readers see either the old one or the new one, whole."""
     warehouse.model.replace(forest.to_table(warehouse.spark))
@@ -76,28 +48,17 @@ def train_and_save(
 
 
 def score_delivery(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Merge new records into silver and features, and flag the new ones with the saved model."""
+    """Merge new records into silver and features, and flag the new ones with the saved model.
+
+    Each score keeps the ``threshold`` and ``training_rows`` of the model that gave it.
+    """
     forest = Forest.from_table(warehouse.model.read())
 
-    def score(update: SilverUpdate) -> None:
-        revised = checkpoint(update.feature_rows())
-        warehouse.features.upsert(revised.select(*FEATURE_COLUMNS))
-        scored = forest.transform(revised.where("is_inserted")).withColumns(
-            {
-                "threshold": F.lit(forest.threshold).cast("double"),
-                "training_rows": F.lit(forest.training_rows).cast("bigint"),
-            }
-        )
-        warehouse.delivery_scores.upsert(
-            scored.selectExpr(
-                "transaction_id",
-                "customer_id",
-                *FEATURES,
-                RAW_SCORE,
-                "threshold",
-                f"bigint({RAW_SCORE} > threshold) AS {OUTLIER_FLAG}",
-                "training_rows",
-            )
-        )
+    def store_and_score(revised: DataFrame) -> None:
+        revised = checkpoint(revised)
+        warehouse.features.upsert(revised)
+        flagged = forest.flag(revised.where("is_inserted"))
+        training_rows = F.lit(forest.training_rows).cast("bigint")
+        warehouse.delivery_scores.upsert(flagged.withColumn("training_rows", training_rows))
 
-    merge_into_silver(warehouse, bronze, score)
+    merge_into_silver(warehouse, bronze, store_and_score)

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysift.operators.queue import analyst_queue, join_scores
 from paysift.operators.risk import CONTAMINATION, Contamination, outliers_with_risk
-from paysift.operators.updates import score_changes, unrevised
+from paysift.operators.updates import latest_revisions, newer_scores
 from paysift.schema import QUEUE_RANK, RAW_SCORE
+from paysift.sources.scratch import checkpoint
 from paysift.sources.warehouse import Warehouse
 
 
@@ -35,8 +37,8 @@ def publish_scores(
 
 
 def import_scores(warehouse: Warehouse, scores: DataFrame) -> None:
-    """Replace the score table by scores that an outside model handed over."""
-    warehouse.scores.replace(unrevised(scores))
+    """Replace the score table by scores that an outside model handed over, as yet unrevised."""
+    warehouse.scores.replace(scores.withColumn("scored_at", F.lit(None).cast("timestamp_ltz")))
 
 
 def republish_with_revisions(
@@ -46,6 +48,8 @@ def republish_with_revisions(
 
     A revision counts only if it is later than what is stored, so order and repeats do not matter.
     """
-    warehouse.scores.upsert(score_changes(warehouse.scores.read(), revisions))
+    latest = checkpoint(latest_revisions(revisions))
+    rivals = warehouse.scores.matching(latest.select("transaction_id"))
+    warehouse.scores.upsert(newer_scores(latest, rivals))
     features, scores = warehouse.features.read(), warehouse.scores.read()
     return publish_scores(warehouse, features, scores, contamination)

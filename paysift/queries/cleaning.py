@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.operators.audits import conflicting_copies, lateness_by_day, reconcile_deliveries
+from paysift.operators.audits import (
+    CONTENT_FIELDS,
+    conflicting_copies,
+    lateness_by_day,
+    reconcile_deliveries,
+)
 from paysift.plans.layers import merge_into_silver, refresh_quarantine, refresh_silver
 from paysift.queries.ingestion import LANDED_RECORDS_SQL
 from paysift.queries.inputs import DELIVERY_TIME, Inputs
 from paysift.schema import CODE_FIELDS, RECORD_FIELDS
 from paysift.sources.warehouse import Warehouse
 
-_CONTENT = RECORD_FIELDS[1:]
-
 # The next three statements are templates over the bronze records named by {bronze}.
 JUDGED_RECORDS_SQL = r"""
 SELECT *, CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
@@ -42,7 +45,7 @@ _CLEANED_SQL = f"""
 SELECT * FROM ({_VALID_RECORDS_SQL})
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id
-    ORDER BY ingested_at, source_file, {", ".join(f"{name} NULLS FIRST" for name in _CONTENT)}) = 1"""
+    ORDER BY ingested_at, source_file, {", ".join(f"{name} NULLS FIRST" for name in CONTENT_FIELDS)}) = 1"""
 
 _DELIVERY_SQL = f"""
 SELECT {", ".join(RECORD_FIELDS)}, TIMESTAMPTZ '{DELIVERY_TIME}' AS ingested_at, source_file
@@ -90,8 +93,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_CONFLICTS_SQL = f"""
 SELECT transaction_id, count(*) AS copies, count(DISTINCT source_file) AS files,
-       count(DISTINCT ({", ".join(_CONTENT)})) AS versions,
-       concat_ws(',', {", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in _CONTENT)})
+       count(DISTINCT ({", ".join(CONTENT_FIELDS)})) AS versions,
+       concat_ws(',', {", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in CONTENT_FIELDS)})
            AS differing_fields,
        first(source_file ORDER BY ingested_at, source_file) AS kept_source_file
 FROM ({VALID_BRONZE_SQL}) GROUP BY transaction_id HAVING copies > 1"""

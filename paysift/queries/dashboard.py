@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.history import with_measures
 from paysift.operators import dashboard
-from paysift.operators.features import GEOGRAPHY
+from paysift.operators.features import NEW_COUNTRY
 from paysift.operators.queue import join_scores, rank_alerts
-from paysift.operators.risk import outliers_with_risk, with_risk
+from paysift.operators.risk import only_outliers, outliers_with_risk, with_risk
 from paysift.queries.inputs import Inputs
 from paysift.queries.queue import QUEUE_SQL, SCORED_TRANSACTIONS_SQL, analyst_queue_publish
 from paysift.schema import IDENTITY, RAW_SCORE, RISK_SCORE
@@ -27,8 +27,10 @@ SELECT * FROM dashboard_selections JOIN ({QUEUE_SQL})
 
 def _alerts(inputs: Inputs) -> DataFrame:
     """The queue's rows without the rank and the features that no tile shows."""
-    details = with_measures(inputs.silver(), [GEOGRAPHY], inputs.busy())
-    return join_scores(details, outliers_with_risk(inputs.scores())).select(*_SHOWN, RAW_SCORE)
+    details = inputs.silver().select(*IDENTITY, "amount_eur", "country", "transaction_type")
+    marked = details.join(outliers_with_risk(inputs.scores()), "transaction_id", "left")
+    measured = with_measures(marked, [NEW_COUNTRY], inputs.busy())
+    return only_outliers(measured).select(*_SHOWN, RAW_SCORE)
 
 
 def _alerts_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

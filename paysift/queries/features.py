@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.times import DAY, HOUR, MINUTE, WEEK
-from paysift.history import CategoryVariety
 from paysift.operators import features
 from paysift.plans.end_to_end import rebuild_layers
 from paysift.plans.layers import merge_into_features
@@ -22,10 +21,10 @@ HORIZONS = {
     "transaction_count_24h": DAY,
     "transaction_count_7d": WEEK,
 }
-VARIETIES = (
-    CategoryVariety("transaction_type", WEEK, "is_new_type", "distinct_types_7d"),
-    CategoryVariety("currency", WEEK, "is_new_currency", "distinct_currencies_7d"),
-)
+VARIETIES = {
+    "transaction_type": ("is_new_type", "distinct_types_7d"),
+    "currency": ("is_new_currency", "distinct_currencies_7d"),
+}
 
 
 def _in_order(*within: str) -> str:
@@ -154,7 +153,7 @@ FROM ({SILVER_REFRESH_SQL})"""
 def category_novelty_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a transaction's type and currency are new, and how many of each the week has seen."""
     inputs = Inputs(spark, data_dir)
-    return features.category_variety(inputs.silver(), VARIETIES, inputs.busy())
+    return features.category_variety(inputs.silver(), VARIETIES, WEEK, inputs.busy())
 
 
 CATEGORY_NOVELTY_FEATURES_SQL = f"""

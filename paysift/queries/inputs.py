@@ -10,7 +10,7 @@ from paysift.operators.features import behavior_features, sanitize_features
 from paysift.operators.records import bronze_records
 from paysift.plans.layers import refresh_features, refresh_silver
 from paysift.schema import FEATURES, LABEL
-from paysift.sources.dataset import Dataset
+from paysift.sources.dataset import Dataset, spread_over_cores
 from paysift.sources.replay import land_files
 from paysift.sources.scratch import new_folder
 from paysift.sources.warehouse import Warehouse
@@ -23,14 +23,14 @@ class Inputs(Dataset):
     """Nothing is cached: each method returns a new plan over the files."""
 
     def bronze(self) -> DataFrame:
-        return self.spread("bronze_transactions", "transaction_id", "source_file")
+        return spread_over_cores(self.table("bronze_transactions"))
 
     def scores(self) -> DataFrame:
         return self.table("stored_scores")
 
     def lines(self) -> DataFrame:
         """The archived lines in the shape that a landing folder gives them."""
-        return self.spread("landing_lines", "file_name", "line_no").selectExpr(
+        return spread_over_cores(self.table("landing_lines")).selectExpr(
             "raw_record", "file_name AS source_path", "file_name AS source_file"
         )
 

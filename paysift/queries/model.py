@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.model import experiments
 from paysift.model.fitting import fit_forest
 from paysift.model.forest import Forest, tree_nodes
-from paysift.operators.evaluation import detection_summary
+from paysift.operators.evaluation import by_contamination, detection_summary
 from paysift.operators.features import sanitize_features
 from paysift.operators.records import imported_records
 from paysift.operators.risk import AUTO, CONTAMINATION, with_risk
@@ -66,7 +66,8 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and score without the labels, then measure what the 3% and automatic thresholds find."""
     rows = _training_rows(spark, data_dir, LABEL)
-    return detection_summary(fit_forest(rows).transform(rows), [CONTAMINATION, AUTO])
+    scored = fit_forest(rows).transform(rows)
+    return detection_summary(scored, by_contamination(CONTAMINATION, AUTO))
 
 
 def train_and_publish_queue(spark: SparkSession, data_dir: str) -> DataFrame:

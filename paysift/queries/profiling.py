@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import profiling
-from paysift.operators.cleaning import type_records, valid_records
-from paysift.operators.features import behavior_features, sanitize_features
-from paysift.operators.queue import join_scores
+from paysift.operators.audits import layer_funnel
+from paysift.operators.cleaning import type_records
 from paysift.operators.risk import with_outlier_flag
 from paysift.queries.cleaning import JUDGED_RECORDS_SQL, SILVER_REFRESH_SQL, VALID_BRONZE_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL, MODEL_INPUT_SQL
 from paysift.queries.inputs import Inputs
 from paysift.queries.queue import QUEUE_SQL, SCORED_TRANSACTIONS_SQL
-from paysift.schema import FEATURE_COLUMNS, FEATURES, OUTLIER_FLAG, RECORD_FIELDS
+from paysift.schema import FEATURE_COLUMNS, FEATURES, RECORD_FIELDS
 from paysift.sources.scratch import checkpoint
 
 PREVIEW_ROWS = 20
@@ -31,19 +30,7 @@ ORDER BY transaction_id LIMIT {PREVIEW_ROWS}"""
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at every stage from bronze to the queue, which shows where records drop out."""
     inputs = Inputs(spark, data_dir)
-    bronze, silver = inputs.table("bronze_transactions"), checkpoint(inputs.silver())
-    features = checkpoint(behavior_features(silver, inputs.busy()).select("transaction_id"))
-    scored = join_scores(features, with_outlier_flag(inputs.scores()))
-    return profiling.row_counts(
-        {
-            "bronze": bronze,
-            "valid": valid_records(bronze),
-            "silver": silver,
-            "features": features,
-            "scored": scored,
-            "queue": scored.where(f"{OUTLIER_FLAG} = 1"),
-        }
-    )
+    return layer_funnel(inputs.bronze(), with_outlier_flag(inputs.scores()))
 
 
 LAYER_ROW_COUNTS_SQL = f"""
@@ -71,12 +58,8 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     In bronze, a time or amount that cannot be read is missing too.
     """
     inputs = Inputs(spark, data_dir)
-    features = checkpoint(inputs.features())
-    return (
-        profiling.missing_counts(type_records(inputs.bronze()), "bronze", RECORD_FIELDS)
-        .union(profiling.missing_counts(features, "features", FEATURE_COLUMNS))
-        .union(profiling.missing_counts(sanitize_features(features), "model_input", FEATURES))
-    )
+    bronze = profiling.missing_counts(type_records(inputs.bronze()), "bronze", RECORD_FIELDS)
+    return bronze.union(profiling.missing_feature_counts(inputs.features()))
 
 
 MISSING_VALUE_COUNTS_SQL = f"""

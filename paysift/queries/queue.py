@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import queue
 from paysift.operators.audits import unpaired_ids
 from paysift.operators.risk import AUTO, outliers_with_risk, riskiest, with_outlier_flag, with_risk
-from paysift.plans.publishing import import_scores, publish_scores, republish_with_revisions
+from paysift.plans.publishing import (
+    import_scores,
+    publish_alerts,
+    publish_scores,
+    republish_with_revisions,
+)
 from paysift.queries.cleaning import SILVER_REFRESH_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
 from paysift.queries.inputs import Inputs
@@ -46,10 +51,14 @@ QUEUE_SQL = _QUEUE_SQL.format(scores="stored_scores")
 REVISED_QUEUE_SQL = _QUEUE_SQL.format(scores=_REVISED_SCORES_SQL)
 
 
+def _scored_features(inputs: Inputs, rated_scores: DataFrame) -> DataFrame:
+    return queue.scored_features(inputs.silver(), rated_scores, inputs.busy())
+
+
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's details and features beside its scores and flag, without the label."""
     inputs = Inputs(spark, data_dir)
-    return queue.join_scores(inputs.features().drop(LABEL), with_risk(inputs.scores()))
+    return _scored_features(inputs, with_risk(inputs.scores())).drop(LABEL)
 
 
 SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLED_SCORES_SQL})"
@@ -58,8 +67,9 @@ SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLE
 def top_risk_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty riskiest transactions, with label and features side by side."""
     inputs = Inputs(spark, data_dir)
-    features = inputs.features().select("transaction_id", LABEL, *FEATURES)
-    return riskiest(queue.join_scores(features, with_risk(inputs.scores())), TOP_TRANSACTIONS)
+    scored = _scored_features(inputs, with_risk(inputs.scores()))
+    shown = scored.select("transaction_id", LABEL, *FEATURES, *SCORE_COLUMNS)
+    return riskiest(shown, TOP_TRANSACTIONS)
 
 
 TOP_RISK_WITH_FEATURES_SQL = f"""
@@ -89,7 +99,8 @@ FROM scores ANTI JOIN silver USING (transaction_id)"""
 def analyst_queue_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flagged transactions as the ranked gold table and return it in rank order."""
     inputs = Inputs(spark, data_dir)
-    return publish_scores(Warehouse.scratch(spark), inputs.features(), inputs.scores())
+    alerts = _scored_features(inputs, outliers_with_risk(inputs.scores()))
+    return publish_alerts(Warehouse.scratch(spark), alerts)
 
 
 def warehouse_with_scores(inputs: Inputs) -> Warehouse:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.model.forest import Forest
-from paysift.operators.arrival import ARRIVAL_FEATURES
 from paysift.operators.records import bronze_records
 from paysift.queries.cleaning import JUDGED_RECORDS_SQL, SILVER_REFRESH_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
@@ -14,7 +13,7 @@ from paysift.queries.ingestion import LANDED_RECORDS_SQL, WAVES
 from paysift.queries.inputs import DELIVERY_TIME, Inputs
 from paysift.queries.model import SAVED_FOREST_SCORES_SQL
 from paysift.queries.queue import REVISED_QUEUE_SQL, warehouse_with_scores
-from paysift.schema import FEATURES, QUEUE_RANK, RAW_SCORE, RISK_SCORE
+from paysift.schema import COUNT_FEATURES, FEATURES, QUEUE_RANK, RAW_SCORE, RISK_SCORE
 from paysift.sources.landing import stream_lines
 from paysift.sources.replay import feed_in_waves, land_files_in_waves
 from paysift.sources.scratch import new_folder
@@ -44,7 +43,7 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch data quality as files arrive: each file's broken, rejected and valid records."""
     warehouse = Warehouse.scratch(spark)
     for lines in _line_waves(Inputs(spark, data_dir)):
-        jobs.count_quality(warehouse, lines)
+        jobs.count_quality(warehouse, lines).awaitTermination()
     by_file = warehouse.quality_counts.read().groupBy("source_file", "status")
     return by_file.agg(F.expr("sum(records) AS records"))
 
@@ -59,7 +58,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep silver current from a stream; it ends as a refresh over all records would leave it."""
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
-        jobs.maintain_silver(warehouse, bronze)
+        jobs.maintain_silver(warehouse, bronze).awaitTermination()
     return warehouse.silver.read()
 
 
@@ -70,7 +69,7 @@ def stream_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current from a stream, correcting it when late rows arrive."""
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
-        jobs.maintain_features(warehouse, bronze)
+        jobs.maintain_features(warehouse, bronze).awaitTermination()
     return warehouse.features.read()
 
 
@@ -81,9 +80,9 @@ def stream_arrival_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each transaction's velocity and country features once, from what was known by then."""
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
-        jobs.emit_arrival_features(warehouse, bronze)
+        jobs.emit_arrival_features(warehouse, bronze).awaitTermination()
     emitted = warehouse.arrival_features.read()
-    return emitted.select("transaction_id", "customer_id", "ingested_at", *ARRIVAL_FEATURES)
+    return emitted.select("transaction_id", "customer_id", "ingested_at", *COUNT_FEATURES)
 
 
 STREAM_ARRIVAL_FEATURES_SQL = f"""
@@ -109,7 +108,7 @@ def stream_forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     forest = Forest.from_table(inputs.table("forest_trees"))
     for bronze in _bronze_waves(inputs):
-        jobs.maintain_alerts(warehouse, bronze, forest)
+        jobs.maintain_alerts(warehouse, bronze, forest).awaitTermination()
     return warehouse.alerts.read()
 
 
@@ -124,7 +123,7 @@ def stream_queue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with_scores(inputs)
     for revisions in _row_waves(inputs, "score_revisions", "scored_at"):
-        jobs.maintain_queue(warehouse, revisions)
+        jobs.maintain_queue(warehouse, revisions).awaitTermination()
     queue = warehouse.queue.read()
     return queue.select(QUEUE_RANK, "transaction_id", "customer_id", RISK_SCORE, RAW_SCORE)
 

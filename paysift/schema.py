@@ -1,4 +1,6 @@
-"""Column names of the bronze, silver, feature and gold layers."""
+"""The columns of the bronze, silver, feature and gold layers, and their types."""
+
+from collections.abc import Iterable
 
 LABEL = "generated_scenario"
 NORMAL_LABEL = "NORMAL"
@@ -9,13 +11,13 @@ RECORD_FIELDS = (*IDENTITY, *DETAILS, LABEL)
 CODE_FIELDS = ("currency", "country", "transaction_type", LABEL)
 LINEAGE = ("ingested_at", "source_file")
 
-FEATURES = (
-    "amount_deviation_ratio",
+COUNT_FEATURES = (
     "transaction_count_1h",
     "transaction_count_24h",
     "is_new_country",
     "distinct_countries_24h",
 )
+FEATURES = ("amount_deviation_ratio", *COUNT_FEATURES)
 
 RAW_SCORE = "anomaly_score_raw"
 RISK_SCORE = "ml_risk_score"
@@ -25,13 +27,43 @@ QUEUE_RANK = "analyst_queue_rank"
 
 SILVER_COLUMNS = (*RECORD_FIELDS, *LINEAGE)
 FEATURE_COLUMNS = (*IDENTITY, *DETAILS, *FEATURES, LABEL)
-QUEUE_COLUMNS = (
-    QUEUE_RANK,
-    *IDENTITY,
-    RISK_SCORE,
-    RAW_SCORE,
-    OUTLIER_FLAG,
-    *DETAILS,
-    *FEATURES,
-    "scored_at",
-)
+ALERT_COLUMNS = (*IDENTITY, RISK_SCORE, RAW_SCORE, OUTLIER_FLAG, *DETAILS, *FEATURES)
+QUEUE_COLUMNS = (QUEUE_RANK, *ALERT_COLUMNS, "scored_at")
+ARRIVAL_COLUMNS = (*IDENTITY, "country", "ingested_at")
+
+# A column has the same type in every table from silver on. In bronze the record fields are text.
+COLUMN_TYPES = {
+    "transaction_id": "string",
+    "customer_id": "string",
+    "transaction_timestamp": "timestamp_ltz",
+    "amount_eur": "double",
+    "currency": "string",
+    "country": "string",
+    "transaction_type": "string",
+    LABEL: "string",
+    "raw_record": "string",
+    "is_broken": "boolean",
+    "ingested_at": "timestamp_ltz",
+    "source_file": "string",
+    "source_path": "string",
+    "run_no": "int",
+    "status": "string",
+    "records": "bigint",
+    "amount_deviation_ratio": "double",
+    "transaction_count_1h": "bigint",
+    "transaction_count_24h": "bigint",
+    "is_new_country": "int",
+    "distinct_countries_24h": "int",
+    RAW_SCORE: "double",
+    RISK_SCORE: "double",
+    OUTLIER_FLAG: "bigint",
+    QUEUE_RANK: "int",
+    "scored_at": "timestamp_ltz",
+    "threshold": "double",
+    "training_rows": "bigint",
+}
+
+
+def schema_of(columns: Iterable[str]) -> str:
+    """The named columns with their types, as a DDL string."""
+    return ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)

@@ -1,8 +1,11 @@
 """The Spark session of the command line, and the session settings that size the work."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 BUSY_CUSTOMER_ROWS = "spark.paysift.busyCustomerRows"
+BROADCAST_BYTES = "spark.paysift.broadcastBytes"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,9 +18,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
-    merged = RECOMMENDED_SETTINGS | (settings or {})
+    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("paysift").config(map=merged).getOrCreate()
 
 
@@ -29,3 +32,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def busy_customer_rows(spark: SparkSession) -> int:
     """The longest customer history that one task handles; longer ones are cut into slices."""
     return int(spark.conf.get(BUSY_CUSTOMER_ROWS, "250000"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured join side that is broadcast; larger ones are shuffled."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))

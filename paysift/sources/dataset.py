@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.schema import RECORD_FIELDS
+from paysift.schema import LINEAGE, RAW_SCORE, RECORD_FIELDS, schema_of
+
+_TEXT_FIELDS = ", ".join(f"{name} string" for name in RECORD_FIELDS)
 
 SCHEMAS = {
-    "bronze_transactions": ", ".join(f"{name} string" for name in RECORD_FIELDS)
-    + ", ingested_at timestamp_ltz, source_file string",
+    "bronze_transactions": f"{_TEXT_FIELDS}, {schema_of(LINEAGE)}",
     "landing_lines": "file_name string, line_no bigint, raw_record string",
-    "stored_scores": "transaction_id string, anomaly_score_raw double",
-    "score_revisions": "transaction_id string, anomaly_score_raw double, scored_at timestamp_ltz",
+    "stored_scores": schema_of(["transaction_id", RAW_SCORE]),
+    "score_revisions": schema_of(["transaction_id", RAW_SCORE, "scored_at"]),
     "review_outcomes": """
         review_id bigint, transaction_id string, reviewed_at timestamp_ltz, outcome string""",
     "forest_trees": """
@@ -32,7 +33,8 @@ class Dataset:
         """Read one table with its declared schema, which spares Spark a job to find it."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
-        """``table``, hashed over all cores if it has too few splits to keep them busy parsing."""
-        table, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, *keys) if 2 * table.rdd.getNumPartitions() < cores else table
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Deal out an input that has too few splits to keep the cores busy with parsing it."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df

@@ -1,34 +1,47 @@
 """The landing folder: JSON-lines files, read line by line so that nothing delivered is lost.
 
 A delivery is one file, or a folder ``file_name=<URL-encoded name>`` with the parts of a file that
-was too large to write in one piece.
+was written in several pieces. Compressed files are recognised by their extension.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DELIVERY_FOLDER = "file_name"
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    def unescape(part: str) -> str:
-        return f"url_decode(replace({part}, '+', '%2B'))"
-
-    folder = f"regexp_extract(source_path, '/{DELIVERY_FOLDER}=([^/]+)/[^/]+$')"
-    return text.selectExpr("value AS raw_record", "_metadata.file_path AS source_path").selectExpr(
-        "*",
-        f"""CASE WHEN {folder} != '' THEN url_decode({unescape(unescape(folder))})
-                 ELSE {unescape("substring_index(source_path, '/', -1)")} END AS source_file""",
-    )
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line now in the folder: ``raw_record``, ``source_path`` and ``source_file``."""
-    return _lines(spark.read.text(folder, recursiveFileLookup=True))
+    return _with_source(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream: first the files present, then each new one once."""
-    reader = spark.readStream
+    """``read_lines`` as a stream: first the files present, then each new one once.
+
+    A file counts as new by its path, however old its modification time is: by default Spark would
+    silently pass over a backfill that was copied in with its original dates.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader.text(folder, recursiveFileLookup=True))
+    return _with_source(reader.text(folder, recursiveFileLookup=True))
+
+
+def _with_source(text: DataFrame) -> DataFrame:
+    lines = text.select(F.col("value").alias("raw_record"), F.col("_metadata.file_path"))
+    lines = lines.withColumnRenamed("file_path", "source_path")
+    return lines.withColumn("source_file", _delivery_name(F.col("source_path")))
+
+
+def _delivery_name(path: Column) -> Column:
+    """A delivery folder's name is escaped by its sender, by Spark's writer, and as part of a URI."""
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    escaped_name = F.substring_index(folder, f"{DELIVERY_FOLDER}=", -1)
+    return F.when(
+        folder.startswith(f"{DELIVERY_FOLDER}="), F.url_decode(_unescape(_unescape(escaped_name)))
+    ).otherwise(_unescape(F.substring_index(path, "/", -1)))
+
+
+def _unescape(text: Column) -> Column:
+    """Undo percent-escapes, and leave plus signs as they are."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

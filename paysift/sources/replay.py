@@ -1,9 +1,9 @@
-"""Play archived deliveries back as arriving files, to backfill or rehearse a streaming job.
+"""Play archived deliveries back, unchanged, as arriving files: to backfill or rehearse a stream.
 
 The generators deliver one wave at a time and yield its number once its files are in place.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ _WAVE_SIZE_ERROR = 0.01
 def land_files(archive: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``raw_record``) into a landing folder.
 
-    Each name becomes one file, unless it is too large for one task and is written in parts.
+    Each name becomes one file, unless it is too large for one task: the rebalance then splits it,
+    and it is written in parts.
     """
     (
-        archive.selectExpr(f"url_encode(file_name) AS {DELIVERY_FOLDER}", "line_no", "raw_record")
+        archive.select(F.url_encode("file_name").alias(DELIVERY_FOLDER), "line_no", "raw_record")
         .hint("rebalance", DELIVERY_FOLDER)
         .sortWithinPartitions(DELIVERY_FOLDER, "line_no")
         .drop("line_no")
@@ -34,13 +35,13 @@ def land_files(archive: DataFrame, folder: str) -> None:
 def land_files_in_waves(archive: DataFrame, folder: str, waves: int) -> Iterator[int]:
     """``land_files`` in order of name: file ``i`` of ``n`` is in wave ``waves * i // n + 1``."""
     names = checkpoint(archive.select("file_name").distinct())
-    first_names = dict(
+    files = max(names.count(), 1)
+    first_names = (
         number_rows(names, "position", ["file_name"])
-        .groupBy(F.expr(f"{waves} * (position - 1) DIV {max(names.count(), 1)} + 1"))
+        .groupBy(F.floor(waves * (F.col("position") - 1) / files) + 1)
         .agg(F.min("file_name"))
-        .collect()
     )
-    wave_of_file = _wave_of(F.col("file_name"), sorted(first_names.items()))
+    wave_of_file = _wave_of(F.col("file_name"), sorted(first_names.collect()))
     for wave in range(1, waves + 1):
         land_files(archive.where(wave_of_file == wave), folder)
         yield wave
@@ -48,16 +49,17 @@ def land_files_in_waves(archive: DataFrame, folder: str, waves: int) -> Iterator
 
 def feed_in_waves(rows: DataFrame, time_column: str, folder: str, waves: int) -> Iterator[int]:
     """Append rows to a Parquet folder in order of time. Rows of one instant stay together."""
-    moment = F.unix_seconds(time_column)
+    second = F.unix_seconds(time_column)
     shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.select(moment.alias("moment")).approxQuantile("moment", shares, _WAVE_SIZE_ERROR)
-    wave_of_row = _wave_of(moment, list(enumerate(cuts, 2)))
+    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, _WAVE_SIZE_ERROR)
+    wave_of_row = _wave_of(second, enumerate(cuts, 2))
     for wave in range(1, waves + 1):
         rows.where(wave_of_row == wave).write.mode("append").parquet(folder)
         yield wave
 
 
-def _wave_of(key: Column, first_keys: Sequence[tuple[int, object]]) -> Column:
+def _wave_of(key: Column, first_keys: Iterable[tuple[int, object]]) -> Column:
+    """The last wave whose first key is not above ``key``, or wave 1."""
     wave = F.lit(1)
     for number, first_key in first_keys:
         wave = F.when(key >= first_key, number).otherwise(wave)

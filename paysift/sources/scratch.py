@@ -1,15 +1,14 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor, and checked broadcasts."""
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-_BROADCAST_BYTES = 64 << 20
+from paysift.session import broadcast_bytes
+
+_BYTES_PER_FIELD = 16
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -20,7 +19,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+        if shared is None and context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="paysift-"))
     return context.getCheckpointDir()
@@ -38,20 +37,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows; else leave it to a shuffle.
+    """Mark a join side for broadcast if its measured size allows, and else for a shuffle.
 
-    ``df``, whose columns must be flat, is read for the measurement.
+    ``df``, whose columns must be flat, is read once for the measurement.
     """
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in df.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{16 * len(df.columns)}L", *texts])
-    (size,) = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return df.hint("broadcast") if size <= _BROADCAST_BYTES else df
-
-
-def summary_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few already aggregated rows as a DataFrame that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(df.columns)
+    (size,) = df.agg(F.sum(row_bytes)).first()
+    return df.hint("broadcast" if (size or 0) <= broadcast_bytes(df.sparkSession) else "merge")

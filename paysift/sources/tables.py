@@ -2,177 +2,178 @@
 
 Overwriting Parquet in place loses the table if the job dies, and cannot read from what it
 replaces. So each write goes to a new numbered folder, which counts once Spark has marked it with
-``_SUCCESS``. A catalog view of the table's name follows the folders that count, for SQL and BI
+``_SUCCESS``. A catalog view of the table's name points to the folders that count, for SQL and BI
 tools. A table has one writer at a time.
+
+The jobs use only ``read``, ``replace``, ``matching``, ``upsert`` and ``append_available``. Where a
+transactional table format is installed, these are the methods to put on top of it.
 """
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|changes)")
-_UPSERTS_PER_SIZE_CHECK = 16
-_CHANGES_SHARE_TO_COMPACT = 0.25
-
+from paysift.schema import schema_of
+from paysift.sources.folders import Folder
+from paysift.sources.scratch import broadcast_if_small
 
-@dataclass(frozen=True, order=True)
-class _Write:
-    version: int
-    kind: str
+log = logging.getLogger(__name__)
 
-    @property
-    def name(self) -> str:
-        return f"{self.version:08d}-{self.kind}"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_UPSERTS_PER_SIZE_CHECK = 16
+_CHANGES_SHARE_TO_REWRITE = 0.25
 
 
 class Table:
     """A table that is replaced as a whole, rows and schema."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
-        self.spark, self.name, self.folder = spark, name, folder
-        self._own_writes: dict[_Write, StructType] = {}
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        self.spark, self.name, self.folder = spark, name, Folder(spark, path)
+        self._own_writes: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._current())
 
-    def version(self) -> int:
-        """A number that rises with every completed write; 0 before the first."""
-        return max((write.version for write in self._current()), default=0)
-
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned frame."""
+        """The rows as they are now. The next write does not change the returned frame."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"table {self.name} has not been written yet")
-        return self._read(current)
+        return self._scan(current)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, its whole content."""
         previous = self._current()
-        self._write(rows, "full")
-        self._register()
-        if previous:
-            self._drop_own_writes_before(previous[0])
+        self._write(rows, self._next_version(), _SNAPSHOT)
+        self.register()
+        # The previous state may still have readers; what this run wrote before that is freed.
+        for write in [write for write in self._own_writes if previous and write < previous[0]]:
+            self.folder.remove(write)
+            del self._own_writes[write]
+
+    def register(self) -> None:
+        """Point the catalog view to the current rows. Every write does so."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql()}")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no longer count. Those of earlier runs are left to a retention job."""
+        """The folders that no longer count, for a retention job to archive or delete."""
         current = self._current()
-        stale = [write for write in self._list("*") if current and write < current[0]]
-        return [f"{self.folder}/{write.name}" for write in stale]
-
-    @cached_property
-    def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path
-
-    @cached_property
-    def _files(self):
-        """The Hadoop file system of the folder, so that any store Spark writes to will do."""
-        return self._path(self.folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _list(self, pattern: str) -> list[_Write]:
-        found = self._files.globStatus(self._path(f"{self.folder}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        names = (status.getPath().toString().split("/")[-depth] for status in found)
-        return sorted(_Write(int(m[1]), m[2]) for m in map(_FOLDER_NAME.fullmatch, names) if m)
-
-    def _current(self) -> list[_Write]:
-        """The last complete full write and the complete writes after it."""
-        complete = self._list("*/_SUCCESS")
-        fulls = [i for i, write in enumerate(complete) if write.kind == "full"]
-        return complete[fulls[-1] :] if fulls else []
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        write = _Write(max((w.version for w in self._list("*")), default=0) + 1, kind)
-        if kind == "changes":
-            rows = rows.selectExpr("*", f"{write.version}L AS _version")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{self.folder}/{write.name}")
+        stale = [name for name in self.folder.find("[0-9]*") if current and name < current[0]]
+        return [f"{self.folder.path}/{name}" for name in stale]
+
+    def _current(self) -> list[str]:
+        """The last complete snapshot and the complete writes after it."""
+        complete = self.folder.find(f"*-{{{_SNAPSHOT},{_CHANGES}}}/_SUCCESS")
+        snapshots = [write for write in complete if write.endswith(_SNAPSHOT)]
+        return [write for write in complete if snapshots and write >= snapshots[-1]]
+
+    def _next_version(self) -> int:
+        return 1 + max((int(name.split("-")[0]) for name in self.folder.find("[0-9]*")), default=0)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        write = f"{version:010d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder.path}/{write}")
         self._own_writes[write] = rows.schema
+        log.info("%s: wrote %s", self.name, write)
 
-    def _drop_own_writes_before(self, oldest_needed: _Write) -> None:
-        """Free what this run wrote earlier, except the previous state, which may have readers."""
-        for write in [write for write in self._own_writes if write < oldest_needed]:
-            self._files.delete(self._path(f"{self.folder}/{write.name}"), True)
-            del self._own_writes[write]
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[str]) -> DataFrame:
         schema = self._own_writes.get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.folder}/{write.name}" for write in writes))
-
-    def _scan_sql(self, writes: Sequence[_Write]) -> str:
-        return f"parquet.`{self.folder}/{{{','.join(write.name for write in writes)}}}`"
-
-    def _read(self, current: list[_Write]) -> DataFrame:
-        return self._scan(current)
+        return reader.parquet(*(f"{self.folder.path}/{write}" for write in writes))
 
-    def _view_sql(self, current: list[_Write]) -> str:
-        return f"SELECT * FROM {self._scan_sql(current)}"
+    def _scan_sql(self, writes: Sequence[str]) -> str:
+        folders = writes[0] if len(writes) == 1 else "{" + ",".join(writes) + "}"
+        return f"parquet.`{self.folder.path}/{folders}`"
 
-    def _register(self) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql(self._current())}")
+    def _view_sql(self) -> str:
+        return f"SELECT * FROM {self._scan_sql(self._current())}"
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``, its leading columns, that also takes upserts.
+    """A table of fixed columns, with one row per ``key``, that also takes upserts.
 
     An upsert writes only the changed rows, and readers take each key's latest row. The table is
-    rewritten when the changes have grown to a good part of it.
+    rewritten once the changes have grown to a good part of it. It starts out empty.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, folder: str, key: Sequence[str] = ("transaction_id",)
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        columns: Sequence[str],
+        key: Sequence[str] = ("transaction_id",),
     ):
-        super().__init__(spark, name, folder)
-        columns = ", ".join(key)
-        self._latest_rows = f"""
-            SELECT * FROM {{full}} LEFT ANTI JOIN {{changes}} USING ({columns})
-            UNION ALL
-            SELECT * EXCEPT (_version, _deleted, _age) FROM (
-                SELECT *, row_number() OVER (PARTITION BY {columns} ORDER BY _version DESC) AS _age
-                FROM {{changes}})
-            WHERE _age = 1 AND NOT _deleted"""
+        super().__init__(spark, name, path)
+        self.columns, self.key = list(columns), list(key)
+
+    def read(self) -> DataFrame:
+        return self._resolve(lambda rows: rows)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The rows, or none in the shape of ``like`` before the first write."""
-        return self.read() if self.exists() else like.limit(0)
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all of its columns.
 
-    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
+        A small ``wanted`` filters the scan, so that the rest of the table is never shuffled.
+        """
+        if not self.exists():
+            return self.read()
+        wanted = broadcast_if_small(wanted)
+        return self._resolve(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(rows.select(self.columns))
+
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead."""
+        deleted = F.lit(False) if delete_where is None else delete_where
         if not self.exists():
-            self.replace(rows.where(f"NOT ({delete_where})"))
+            self.replace(rows.where(~deleted))
             return
-        self._write(rows.selectExpr("*", f"{delete_where} AS _deleted"), "changes")
+        version = self._next_version()
+        marks = [F.lit(version).alias("_version"), deleted.alias("_deleted")]
+        self._write(rows.select(*self.columns, *marks), version, _CHANGES)
         if self._is_cluttered():
             self.replace(self.read())
         else:
-            self._register()
+            self.register()
 
     def _is_cluttered(self) -> bool:
-        def size(write: _Write) -> int:
-            path = self._path(f"{self.folder}/{write.name}")
-            return self._files.getContentSummary(path).getLength()
-
-        full, *changes = self._current()
+        snapshot, *changes = self._current()
         if len(changes) % _UPSERTS_PER_SIZE_CHECK:
             return False
-        return sum(map(size, changes)) > _CHANGES_SHARE_TO_COMPACT * size(full)
+        changed_bytes = sum(map(self.folder.size_of, changes))
+        return changed_bytes > _CHANGES_SHARE_TO_REWRITE * self.folder.size_of(snapshot)
 
-    def _read(self, current: list[_Write]) -> DataFrame:
-        if len(current) == 1:
-            return super()._read(current)
-        full, changes = self._scan(current[:1]), self._scan(current[1:])
-        return self.spark.sql(self._latest_rows, full=full, changes=changes)
+    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        current = self._current()
+        if not current:
+            return self.spark.createDataFrame([], schema_of(self.columns)).limit(0)
+        rows = narrow(self._scan(current[:1]))
+        if current[1:]:
+            changes = self._scan(current[1:])
+            latest = self.spark.sql(self._latest_sql("{changes}"), changes=changes)
+            rows = rows.join(changes, self.key, "left_anti").unionByName(narrow(latest))
+        return rows.select(self.columns)
+
+    def _latest_sql(self, changes: str) -> str:
+        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
+        return f"""
+            SELECT {", ".join(self.columns)}
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS _age FROM {changes})
+            WHERE _age = 1 AND NOT _deleted"""
 
-    def _view_sql(self, current: list[_Write]) -> str:
-        if len(current) == 1:
-            return super()._view_sql(current)
-        full, changes = self._scan_sql(current[:1]), self._scan_sql(current[1:])
-        return self._latest_rows.format(full=full, changes=changes)
+    def _view_sql(self) -> str:
+        snapshot, *changes = self._current()
+        if not changes:
+            return super()._view_sql()
+        return f"""
+            SELECT {", ".join(self.columns)} FROM {self._scan_sql([snapshot])}
+            LEFT ANTI JOIN {self._scan_sql(changes)} USING ({", ".join(self.key)})
+            UNION ALL {self._latest_sql(self._scan_sql(changes))}"""
 
 
 class StreamTable(Table):
@@ -182,42 +183,35 @@ class StreamTable(Table):
     therefore resets both in one step.
     """
 
+    def read(self) -> DataFrame:
+        start = super().read()
+        if not self._has_appends():
+            return start
+        sink = f"{self.folder.path}/{self._sink()}"
+        return start.union(self.spark.read.schema(start.schema).parquet(sink))
+
     def append_available(self, stream: DataFrame) -> None:
         """Append what ``stream`` has not delivered yet, and return when that is done."""
         if not self.exists():
             self.clear(stream.schema)
-        current = self._current()
-        if self._scan(current).dtypes != stream.dtypes:
+        if super().read().dtypes != stream.dtypes:
             raise ValueError(f"the stream's columns differ from {self.name}; refresh it in full")
-        sink = self._sink(current)
+        sink = f"{self.folder.path}/{self._sink()}"
         writer = stream.writeStream.format("parquet").trigger(availableNow=True)
         writer.start(sink, checkpointLocation=f"{sink}-progress").awaitTermination()
-        self._register()
+        self.register()
 
     def clear(self, schema: StructType) -> None:
         """Start again with no rows and no saved progress."""
         self.replace(self.spark.createDataFrame([], schema).limit(0))
 
-    def superseded_folders(self) -> list[str]:
-        suffixes = ("", "-appended", "-appended-progress")
-        folders = (full + suffix for full in super().superseded_folders() for suffix in suffixes)
-        return [folder for folder in folders if self._files.exists(self._path(folder))]
-
-    def _sink(self, current: list[_Write]) -> str:
-        return f"{self.folder}/{current[0].name}-appended"
-
-    def _has_appends(self, current: list[_Write]) -> bool:
-        batches = self._path(f"{self._sink(current)}/_spark_metadata/[0-9]*")
-        return bool(self._files.globStatus(batches))
+    def _sink(self) -> str:
+        return f"{self._current()[0]}-appended"
 
-    def _read(self, current: list[_Write]) -> DataFrame:
-        start = super()._read(current)
-        if not self._has_appends(current):
-            return start
-        return start.union(self.spark.read.schema(start.schema).parquet(self._sink(current)))
+    def _has_appends(self) -> bool:
+        return bool(self.folder.find(f"{self._sink()}/_spark_metadata/[0-9]*"))
 
-    def _view_sql(self, current: list[_Write]) -> str:
-        start = super()._view_sql(current)
-        if not self._has_appends(current):
-            return start
-        return f"{start} UNION ALL SELECT * FROM parquet.`{self._sink(current)}`"
+    def _view_sql(self) -> str:
+        if not self._has_appends():
+            return super()._view_sql()
+        return f"{super()._view_sql()} UNION ALL SELECT * FROM {self._scan_sql([self._sink()])}"

@@ -1,13 +1,37 @@
 """The tables of one deployment, under one namespace."""
 
+import re
 import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from paysift.schema import (
+    ARRIVAL_COLUMNS,
+    COUNT_FEATURES,
+    FEATURE_COLUMNS,
+    FEATURES,
+    IDENTITY,
+    OUTLIER_FLAG,
+    RAW_SCORE,
+    SILVER_COLUMNS,
+)
 from paysift.sources.scratch import new_folder
 from paysift.sources.tables import KeyedTable, StreamTable, Table
 
+_SCORE_COLUMNS = ("transaction_id", RAW_SCORE, "scored_at")
+_LIVE_ALERT_COLUMNS = (*IDENTITY, "amount_eur", RAW_SCORE)
+_QUALITY_KEY = ("source_path", "status")
+_DELIVERY_SCORE_COLUMNS = (
+    "transaction_id",
+    "customer_id",
+    *FEATURES,
+    RAW_SCORE,
+    "threshold",
+    OUTLIER_FLAG,
+    "training_rows",
+)
+
 
 class Warehouse:
     """A catalog namespace, created at ``location`` if it is missing, and the tables in it.
@@ -16,27 +40,32 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        place = f"LOCATION r'{location}'" if location else ""
+        if not re.fullmatch(r"\w+(\.\w+)?", namespace):
+            raise ValueError(f"{namespace!r} is not a plain [catalog.]namespace name")
+        if location and re.search(r"['`{}\[\]*?,\\]", location):
+            raise ValueError(f"the location {location!r} must hold no quotes or glob characters")
+        place = f"LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {place}")
         self.spark, self.namespace = spark, namespace
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
 
-        def named(table: str) -> tuple[SparkSession, str, str]:
-            return spark, f"{namespace}.{table}", f"{self.location}/{table}"
-
-        self.bronze = StreamTable(*named("bronze_transactions"))
-        self.quarantine = Table(*named("quarantined_records"))
-        self.silver = KeyedTable(*named("silver_transactions"))
-        self.features = KeyedTable(*named("customer_behavior_features"))
-        self.model = Table(*named("isolation_forest"))
-        self.scored = Table(*named("scored_transactions"))
-        self.model_report = Table(*named("model_report"))
-        self.scores = KeyedTable(*named("transaction_scores"))
-        self.queue = Table(*named("gold_analyst_queue"))
-        self.delivery_scores = KeyedTable(*named("delivery_scores"))
-        self.alerts = KeyedTable(*named("live_alerts"))
-        self.arrival_features = KeyedTable(*named("arrival_features"))
-        self.quality_counts = KeyedTable(*named("quality_counts"), key=("source_path", "status"))
+        self.bronze = StreamTable(*self._place("bronze_transactions"))
+        self.quarantine = Table(*self._place("quarantined_records"))
+        self.silver = KeyedTable(*self._place("silver_transactions"), SILVER_COLUMNS)
+        self.features = KeyedTable(*self._place("customer_behavior_features"), FEATURE_COLUMNS)
+        self.model = Table(*self._place("isolation_forest"))
+        self.scored = Table(*self._place("scored_transactions"))
+        self.model_report = Table(*self._place("model_report"))
+        self.scores = KeyedTable(*self._place("transaction_scores"), _SCORE_COLUMNS)
+        self.queue = Table(*self._place("gold_analyst_queue"))
+        self.delivery_scores = KeyedTable(*self._place("delivery_scores"), _DELIVERY_SCORE_COLUMNS)
+        self.alerts = KeyedTable(*self._place("live_alerts"), _LIVE_ALERT_COLUMNS)
+        self.arrival_features = KeyedTable(
+            *self._place("arrival_features"), (*ARRIVAL_COLUMNS, *COUNT_FEATURES)
+        )
+        self.quality_counts = KeyedTable(
+            *self._place("quality_counts"), (*_QUALITY_KEY, "source_file", "records"), _QUALITY_KEY
+        )
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -47,6 +76,9 @@ class Warehouse:
         """Where the named stream saves how far it has read."""
         return f"{self.location}/progress/{stream}"
 
+    def _place(self, table: str) -> tuple[SparkSession, str, str]:
+        return self.spark, f"{self.namespace}.{table}", f"{self.location}/{table}"
+
 
 def scratch_namespace(spark: SparkSession) -> tuple[str, str]:
     """The name and location of a namespace that does not exist yet."""

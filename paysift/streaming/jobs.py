@@ -4,79 +4,92 @@ A watermark would drop the late rows that monitoring must keep, and a customer's
 any per-key state. So the tables are the state: each micro-batch is a batch job that upserts what
 it changes, and that changes nothing when Spark replays it after a stop.
 
-Each job reads what is available and returns. Given an ``interval`` such as ``"5 minutes"``, it
-keeps running instead.
+Each job returns its started query, which reads what is available and then ends. Given an
+``interval`` such as ``"5 minutes"``, it keeps running instead. Of the jobs that write silver, run
+one per warehouse.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from paysift.history.arrival import arrival_features
 from paysift.model.forest import Forest
-from paysift.operators.arrival import HISTORY_COLUMNS, arrival_features
 from paysift.operators.cleaning import clean_transactions
 from paysift.operators.records import bronze_records, with_status
 from paysift.operators.risk import AUTO_THRESHOLD, CONTAMINATION, Contamination
-from paysift.operators.updates import SilverUpdate, rows_matching
 from paysift.plans.layers import merge_into_features, merge_into_silver
 from paysift.plans.publishing import republish_with_revisions
-from paysift.schema import IDENTITY, RAW_SCORE
+from paysift.schema import ARRIVAL_COLUMNS, RAW_SCORE
 from paysift.sources.scratch import checkpoint
 from paysift.sources.warehouse import Warehouse
 
 
-def run_batches(
-    stream: DataFrame, progress_folder: str, step: Callable[[DataFrame], object], interval: str | None
-) -> None:
+def start_batches(
+    stream: DataFrame,
+    progress_folder: str,
+    step: Callable[[DataFrame], object],
+    interval: str | None = None,
+) -> StreamingQuery:
     """Hand each micro-batch to ``step``, starting where the saved progress ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(lambda batch, _: step(batch)).trigger(**trigger)
-    writer.start(checkpointLocation=progress_folder).awaitTermination()
+    return writer.start(checkpointLocation=progress_folder)
 
 
-def count_quality(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> None:
+def count_quality(
+    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Count the landed lines of each file by their status.
 
     A file is read in exactly one batch, so its counts are final and need no streaming state.
     """
+    by_file_and_status = ["source_path", "source_file", "status"]
 
     def step(batch: DataFrame) -> None:
-        by_status = batch.groupBy("source_path", "status", "source_file")
-        warehouse.quality_counts.upsert(by_status.agg(F.expr("count(1) AS records")))
+        counts = batch.groupBy(by_file_and_status).agg(F.count("*").alias("records"))
+        warehouse.quality_counts.upsert(counts)
 
-    statuses = with_status(bronze_records(lines)).select("source_path", "status", "source_file")
-    run_batches(statuses, warehouse.progress_folder("quality"), step, interval)
+    statuses = with_status(bronze_records(lines)).select(by_file_and_status)
+    return start_batches(statuses, warehouse.progress_folder("quality"), step, interval)
 
 
-def maintain_silver(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> None:
+def maintain_silver(
+    warehouse: Warehouse, bronze: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Merge streamed records into silver, in whatever order they come."""
-    progress = warehouse.progress_folder("silver")
-    run_batches(bronze, progress, lambda batch: merge_into_silver(warehouse, batch), interval)
+    step = partial(merge_into_silver, warehouse)
+    return start_batches(bronze, warehouse.progress_folder("silver"), step, interval)
 
 
-def maintain_features(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> None:
+def maintain_features(
+    warehouse: Warehouse, bronze: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """``maintain_silver``, and correct the features of the rows that come after a late one."""
-    progress = warehouse.progress_folder("features")
-    run_batches(bronze, progress, lambda batch: merge_into_features(warehouse, batch), interval)
+    step = partial(merge_into_features, warehouse)
+    return start_batches(bronze, warehouse.progress_folder("features"), step, interval)
 
 
 def emit_arrival_features(
     warehouse: Warehouse, bronze: DataFrame, interval: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Append each transaction's features as of its ingestion, once and for good.
 
     Batches must come in order of ``ingested_at``. The table of emitted rows is also the history.
     """
+    emitted = warehouse.arrival_features
 
     def step(batch: DataFrame) -> None:
-        delivered = checkpoint(clean_transactions(batch).select(*HISTORY_COLUMNS))
-        known = warehouse.arrival_features.read_or_empty(delivered)
-        emitted = rows_matching(known, delivered, "transaction_id")
-        arrived = delivered.join(emitted, "transaction_id", "left_anti")
-        warehouse.arrival_features.upsert(arrival_features(checkpoint(arrived), known))
+        delivered = checkpoint(clean_transactions(batch).select(*ARRIVAL_COLUMNS))
+        seen_before = emitted.matching(delivered.select("transaction_id"))
+        arrived = checkpoint(delivered.join(seen_before, "transaction_id", "left_anti"))
+        known = emitted.matching(arrived.select("customer_id").distinct())
+        emitted.upsert(arrival_features(arrived, known))
 
-    run_batches(bronze, warehouse.progress_folder("arrival"), step, interval)
+    return start_batches(bronze, warehouse.progress_folder("arrival"), step, interval)
 
 
 def maintain_alerts(
@@ -85,17 +98,17 @@ def maintain_alerts(
     forest: Forest,
     threshold: float = AUTO_THRESHOLD,
     interval: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """``maintain_silver``, and raise, rescore or withdraw alerts as features appear and change."""
-    is_ordinary = f"{RAW_SCORE} <= {threshold!r}D"
 
-    def rescore(update: SilverUpdate) -> None:
-        scored = forest.transform(update.feature_rows())
-        changes = scored.where(f"NOT (is_inserted AND {is_ordinary})")
-        warehouse.alerts.upsert(changes.select(*IDENTITY, "amount_eur", RAW_SCORE), is_ordinary)
+    def rescore(revised: DataFrame) -> None:
+        is_alert = F.col(RAW_SCORE) > threshold
+        may_have_been_alert = ~F.col("is_inserted")
+        changes = forest.transform(revised).where(is_alert | may_have_been_alert)
+        warehouse.alerts.upsert(changes, delete_where=~is_alert)
 
-    progress = warehouse.progress_folder("alerts")
-    run_batches(bronze, progress, lambda batch: merge_into_silver(warehouse, batch, rescore), interval)
+    step = partial(merge_into_silver, warehouse, use_features=rescore)
+    return start_batches(bronze, warehouse.progress_folder("alerts"), step, interval)
 
 
 def maintain_queue(
@@ -103,10 +116,7 @@ def maintain_queue(
     revisions: DataFrame,
     contamination: Contamination = CONTAMINATION,
     interval: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Apply streamed rescorings to the score table and publish the queue after each batch."""
-
-    def step(batch: DataFrame) -> None:
-        republish_with_revisions(warehouse, batch, contamination)
-
-    run_batches(revisions, warehouse.progress_folder("queue"), step, interval)
+    step = partial(republish_with_revisions, warehouse, contamination=contamination)
+    return start_batches(revisions, warehouse.progress_folder("queue"), step, interval)

@@ -8,7 +8,7 @@ from paysift.model.forest import ForestSettings
 from paysift.operators.risk import CONTAMINATION, Contamination
 from paysift.plans.modelling import score_delivery, train_and_save
 from paysift.sources.warehouse import Warehouse
-from paysift.streaming.jobs import run_batches
+from paysift.streaming.jobs import start_batches
 
 
 def score_and_retrain(
@@ -23,8 +23,8 @@ def score_and_retrain(
 
     When the feature table has grown by ``min_growth`` since the last fit, a second thread fits a
     forest and threshold on it and saves them in one write. Batches never wait for that: each loads
-    the latest complete model. A stop loses at most a fit in progress. Each score keeps the
-    ``threshold`` and ``training_rows`` of its model, so it is known which one judged it.
+    the latest complete model. A stop loses at most a fit in progress. Returns when the stream
+    has ended and the last fit is saved.
 
     Set ``spark.scheduler.mode`` to FAIR so that a fit shares the cluster with the batches.
     """
@@ -47,5 +47,6 @@ def score_and_retrain(
     refit = Future()
     refit.set_result(None)
     with ThreadPoolExecutor(max_workers=1) as trainer:
-        run_batches(bronze, warehouse.progress_folder("retraining"), step, interval)
+        progress = warehouse.progress_folder("retraining")
+        start_batches(bronze, progress, step, interval).awaitTermination()
         refit.result()
