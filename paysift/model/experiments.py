@@ -6,7 +6,6 @@ or a checkpoint. The forests of one experiment are fitted in one job and score t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
 from itertools import accumulate, batched, product
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,8 @@ ORDINARY_VALUES = dict.fromkeys(FEATURES, 1.0) | {"is_new_country": 0.0}
 _SIZES = ("n_rows", "actual_anomalies", "alerts")
 _QUALITY = ("precision", "recall", "roc_auc")
 _MONTHS_PER_PASS = 12
+# With nothing to test, this month without rows gives the empty result its columns.
+_BEFORE_ALL_MONTHS = -(10**9)
 
 
 def attribute_alerts(
@@ -186,16 +187,15 @@ def monthly_backtest(
 
     Months are handled a year at a time, which bounds the number of forests in memory.
     """
-    dated = inputs.withColumn("month", utc_month("transaction_timestamp"))
+    dated = inputs.withColumn("month", F.unix_date(utc_month("transaction_timestamp")))
     rows_by_month = dict(sorted(dated.groupBy("month").count().collect()))
     train_rows = list(zip(list(rows_by_month)[1:], accumulate(rows_by_month.values())))
-    # With fewer than two months, a month that no row belongs to gives the empty result its shape.
-    passes = batched(train_rows or [(date.min, 0)], _MONTHS_PER_PASS)
+    passes = batched(train_rows or [(_BEFORE_ALL_MONTHS, 0)], _MONTHS_PER_PASS)
     tested = union_all(_test_months(dated, dict(part), settings, contamination) for part in passes)
 
     alerting = {"own threshold": F.col(RAW_SCORE) > F.col("threshold")}
     return detection_summary(tested, alerting, ["test_month", "train_rows", "threshold"]).select(
-        "test_month",
+        F.date_from_unix_date("test_month").alias("test_month"),
         "train_rows",
         F.col("n_rows").alias("test_rows"),
         "actual_anomalies",
@@ -206,9 +206,12 @@ def monthly_backtest(
 
 
 def _test_months(
-    dated: DataFrame, train_rows: Mapping[date, int], settings: ForestSettings, contamination: float
+    dated: DataFrame, train_rows: Mapping[int, int], settings: ForestSettings, contamination: float
 ) -> DataFrame:
-    """The rows of each given month, with the score and threshold learnt from all earlier rows."""
+    """The rows of each given month, with the score and threshold learnt from all earlier rows.
+
+    A month is named by its first day, counted from 1970.
+    """
     month, test_month = F.col("month"), F.col("test_month")
     forests = fit_forests(
         [Training(dated.where(month < start), rows, settings) for start, rows in train_rows.items()]
@@ -222,7 +225,7 @@ def _test_months(
         scored.where(month < test_month), RAW_SCORE, "test_month", [inlier_share(contamination)]
     )
 
-    def of_month(values: Mapping[date, float], kind: str) -> Column:
+    def of_month(values: Mapping[int, float], kind: str) -> Column:
         choices = (F.when(test_month == start, value) for start, value in values.items())
         return F.coalesce(*choices, F.lit(None)).cast(kind)
 

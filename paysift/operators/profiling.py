@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.times import utc_month
 from paysift.operators.distribution import exact_quantiles_by_group
 from paysift.operators.features import model_value
 from paysift.operators.frames import aggregate_rows, union_all
@@ -13,6 +14,7 @@ from paysift.schema import FEATURES, LABEL
 
 _QUARTILES = (25, 50, 75)
 _SKETCH_ACCURACY = 2000
+_BINS_PER_DOUBLING = 2
 
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -129,3 +131,34 @@ def feature_means_by_label(inputs: DataFrame) -> DataFrame:
         F.avg("is_new_country").alias("new_country_share"),
         F.avg("distinct_countries_24h").alias("mean_distinct_countries"),
     )
+
+
+def monthly_drift(inputs: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per month and finite feature, how far its distribution moved since the month before.
+
+    ``drift`` is the total variation distance, the share of rows that would have to change bins to
+    make the two months alike: 0 for no change, 1 for no overlap, null without a month before. Bins
+    grow geometrically, so they need no fitting and suit ratios and counts alike.
+    """
+    value, month = F.col("value"), F.col("month")
+    bin_no = F.when(value > 0, F.round(_BINS_PER_DOUBLING * F.log2(value))).alias("bin")
+    same_bin = Window.partitionBy("feature", "bin").orderBy(month)
+    same_feature = Window.partitionBy("feature").orderBy(month)
+    month_before = F.add_months(month, -1)
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("feature", month))
+    share_before = F.when(F.lag(month).over(same_bin) == month_before, F.lag("share").over(same_bin))
+    return (
+        inputs.withColumn("month", utc_month("transaction_timestamp"))
+        .unpivot("month", list(features), "feature", "value")
+        .groupBy(month, "feature", bin_no)
+        .agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
+        .withColumn("share", share)
+        .withColumn("gain", F.col("share") - share_before.otherwise(0.0))
+        .groupBy(month, "feature")
+        .agg(
+            F.sum("rows").alias("transactions"),
+            (F.sum("total") / F.sum("rows")).alias("mean_value"),
+            F.sum(F.greatest("gain", F.lit(0.0))).alias("drift"),
+        )
+        .withColumn("drift", F.when(F.lag(month).over(same_feature) == month_before, F.col("drift")))
+    )

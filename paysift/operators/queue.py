@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import sum_where
-from paysift.functions.times import utc_date
+from paysift.functions.times import DAY, utc_date
 from paysift.history import BusyCustomers, Position, with_measures
 from paysift.operators.features import with_features
 from paysift.operators.ordering import number_rows
@@ -94,23 +94,53 @@ def queue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def alerts_by_customer(queue: DataFrame, silver: DataFrame) -> DataFrame:
-    """One row per customer with alerts, ranked by their most urgent one."""
-    figures = {
+def _alert_figures() -> dict[str, Column]:
+    return {
         "flagged_amount_eur": F.sum("amount_eur"),
         "highest_risk_score": F.max(RISK_SCORE),
         "best_queue_rank": F.min(QUEUE_RANK),
         "first_alert_at": F.min("transaction_timestamp"),
         "last_alert_at": F.max("transaction_timestamp"),
     }
-    alerts = queue.groupBy("customer_id").agg(
-        F.count("*").alias("alerts"), *(figure.alias(name) for name, figure in figures.items())
-    )
+
+
+def _summarize_alerts(queue: DataFrame, *groups: Column | str) -> DataFrame:
+    figures = (figure.alias(name) for name, figure in _alert_figures().items())
+    return queue.groupBy(*groups).agg(F.count("*").alias("alerts"), *figures)
+
+
+def alerts_by_customer(queue: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row per customer with alerts, ranked by their most urgent one."""
     activity = silver.groupBy("customer_id").agg(F.count("*").alias("transactions"))
-    customers = alerts.join(activity, "customer_id").select(
-        "customer_id", "alerts", "transactions", *figures
+    customers = _summarize_alerts(queue, "customer_id").join(activity, "customer_id")
+    shown = customers.select("customer_id", "alerts", "transactions", *_alert_figures())
+    return _ranked(shown, "customer_rank", [F.asc("best_queue_rank")])
+
+
+def alerts_by_case(queue: DataFrame, quiet_seconds: int = DAY) -> DataFrame:
+    """One row per *case*: a customer's run of alerts with no gap longer than ``quiet_seconds``.
+
+    No such gap fits into a stretch of time of that length. So alerts are first merged per stretch,
+    and the window that finds the gaps sees one row a stretch, however busy the customer is.
+    """
+    stretch = F.floor(F.unix_seconds("transaction_timestamp") / quiet_seconds).alias("_stretch")
+    in_time = Window.partitionBy("customer_id").orderBy("_stretch")
+    gap = F.unix_seconds("first_alert_at") - F.unix_seconds(F.lag("last_alert_at").over(in_time))
+    cases = (
+        _summarize_alerts(queue, "customer_id", stretch)
+        .withColumn("_after_gap", gap > quiet_seconds)
+        .withColumn("_case_no", F.count_if("_after_gap").over(in_time))
+        .groupBy("customer_id", "_case_no")
+        .agg(
+            F.sum("alerts").alias("alerts"),
+            F.sum("flagged_amount_eur").alias("flagged_amount_eur"),
+            F.max("highest_risk_score").alias("highest_risk_score"),
+            F.min("best_queue_rank").alias("best_queue_rank"),
+            F.min("first_alert_at").alias("first_alert_at"),
+            F.max("last_alert_at").alias("last_alert_at"),
+        )
     )
-    return _ranked(customers, "customer_rank", [F.asc("best_queue_rank")])
+    return _ranked(cases.drop("_case_no"), "case_rank", [F.asc("best_queue_rank")])
 
 
 def preceding_transactions(

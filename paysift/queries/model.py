@@ -13,7 +13,7 @@ from paysift.plans.end_to_end import run_detection
 from paysift.plans.modelling import save_model, score_delivery, train_and_publish, train_and_save
 from paysift.queries.features import MODEL_INPUT_SQL
 from paysift.queries.inputs import DELIVERY_TIME, Inputs
-from paysift.schema import FEATURES, LABEL, RAW_SCORE
+from paysift.schema import FEATURES, LABEL, QUEUE_RANK, RAW_SCORE
 from paysift.sources.scratch import checkpoint
 from paysift.sources.warehouse import Warehouse
 
@@ -70,11 +70,25 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_summary(scored, by_contamination(CONTAMINATION, AUTO))
 
 
+def _warehouse_after_training(inputs: Inputs) -> Warehouse:
+    warehouse = Warehouse.scratch(inputs.spark)
+    warehouse.features.replace(inputs.features())
+    train_and_publish(warehouse)
+    return warehouse
+
+
 def train_and_publish_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole model job on a stored feature table: fit, score, report and publish the queue."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.features.replace(Inputs(spark, data_dir).features())
-    return train_and_publish(warehouse)
+    return _warehouse_after_training(Inputs(spark, data_dir)).queue.read().orderBy(QUEUE_RANK)
+
+
+def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report that the model job stores beside the queue, one figure per row.
+
+    It records the sizes, missing values, feature statistics, label mix and confusion counts that
+    someone signing off the run would want to see.
+    """
+    return _warehouse_after_training(Inputs(spark, data_dir)).model_report.read()
 
 
 def files_to_analyst_queue(spark: SparkSession, data_dir: str) -> DataFrame:

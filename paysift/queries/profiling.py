@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import profiling
 from paysift.operators.audits import layer_funnel
 from paysift.operators.cleaning import type_records
+from paysift.operators.features import sanitize_features
 from paysift.operators.risk import with_outlier_flag
 from paysift.queries.cleaning import JUDGED_RECORDS_SQL, SILVER_REFRESH_SQL, VALID_BRONZE_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL, MODEL_INPUT_SQL
@@ -109,3 +110,31 @@ SELECT generated_scenario, count(*) AS transactions,
        avg(is_new_country) AS new_country_share,
        avg(distinct_countries_24h) AS mean_distinct_countries
 FROM ({MODEL_INPUT_SQL}) GROUP BY ALL"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moves from month to month, from 0 to 1.
+
+    A forest and its threshold describe the rows that they were fitted on. Drift tells when to fit
+    again, and it needs no labels.
+    """
+    return profiling.monthly_drift(sanitize_features(Inputs(spark, data_dir).features()))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH dated AS (
+    SELECT inputs.*, date_trunc('month', transaction_timestamp AT TIME ZONE 'UTC')::DATE AS month
+    FROM ({MODEL_INPUT_SQL}) inputs JOIN ({SILVER_REFRESH_SQL}) USING (transaction_id)
+), long AS (
+    SELECT month, feature, value, CASE WHEN value > 0 THEN round(2 * log2(value)) END AS bin,
+           1 / count(*) OVER (PARTITION BY month, feature) AS weight
+    FROM dated UNPIVOT (value FOR feature IN ({", ".join(FEATURES)}))
+), differences AS (
+    SELECT month, feature, abs(sum(weight)) AS difference, min(weight) < 0 AS has_past
+    FROM (SELECT month, feature, bin, weight FROM long
+          UNION ALL SELECT (month + INTERVAL 1 MONTH)::DATE, feature, bin, -weight FROM long)
+    GROUP BY month, feature, bin)
+SELECT * FROM (SELECT month, feature, count(*) AS transactions, avg(value) AS mean_value
+               FROM long GROUP BY ALL)
+JOIN (SELECT month, feature, if(bool_or(has_past), sum(difference) / 2, NULL) AS drift
+      FROM differences GROUP BY ALL) USING (month, feature)"""

@@ -178,6 +178,32 @@ SELECT (row_number() OVER (ORDER BY min(analyst_queue_rank)))::INT AS customer_r
 FROM ({QUEUE_SQL}) JOIN activity USING (customer_id) GROUP BY customer_id"""
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bundle a customer's alerts that follow one another within a day into one ranked case.
+
+    A burst of payments raises an alert for each; an analyst should open it once.
+    """
+    inputs = Inputs(spark, data_dir)
+    details = inputs.silver().select(*IDENTITY, "amount_eur")
+    alerts = queue.join_scores(details, outliers_with_risk(inputs.scores()))
+    return queue.alerts_by_case(queue.rank_alerts(alerts))
+
+
+ALERT_CASES_SQL = f"""
+WITH marked AS (
+    SELECT *, floor(epoch(transaction_timestamp)) AS second,
+           coalesce(second - lag(second) OVER (PARTITION BY customer_id ORDER BY second) > 86400,
+                    true) AS opens
+    FROM ({QUEUE_SQL})
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY second) AS case_no FROM marked)
+SELECT (row_number() OVER (ORDER BY min(analyst_queue_rank)))::INT AS case_rank, customer_id,
+       count(*) AS alerts, sum(amount_eur) AS flagged_amount_eur,
+       max(ml_risk_score) AS highest_risk_score, min(analyst_queue_rank) AS best_queue_rank,
+       min(transaction_timestamp) AS first_alert_at, max(transaction_timestamp) AS last_alert_at
+FROM numbered GROUP BY customer_id, case_no"""
+
+
 def alert_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert beside its customer's five preceding transactions."""
     inputs = Inputs(spark, data_dir)

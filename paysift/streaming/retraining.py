@@ -42,6 +42,8 @@ def score_and_retrain(
             refit.result()
             refit = trainer.submit(refit_if_grown)
 
+    if not warehouse.features.exists():
+        raise ValueError(f"{warehouse.namespace} has no features to learn from; refresh it first")
     if not warehouse.model.exists():
         train_and_save(warehouse, settings, contamination)
     refit = Future()
