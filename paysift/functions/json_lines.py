@@ -33,7 +33,8 @@ def parse_object(line: Column | str, members: Sequence[str]) -> Column:
     def values_if_sealed(parsed: Column) -> Column:
         record = F.get(parsed, 0)
         is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
-        return F.when(is_sealed & record.isNotNull(), F.array(*(record[name] for name in positions)))
+        values = F.array(*(record[name] for name in positions))
+        return F.when(is_sealed & record.isNotNull(), values)
 
     # Passing the elements to a lambda parses the line once, however often they are used.
     return F.get(F.transform(F.array(elements), values_if_sealed), 0)

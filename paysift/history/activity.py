@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysift.history.timeline import SECOND, Measure, Slices
 from paysift.operators.frames import union_all
 from paysift.operators.ordering import SLICE
+from paysift.session import shuffle_partitions
 
 
 def sum_until(amount: Column, seconds_ago: int, keys: Sequence[str]) -> Column:
@@ -51,8 +52,10 @@ class RecentActivity(Measure):
         """
         horizons = [*self.counts.values(), *(seconds for _, seconds in self.distinct.values())]
         own_period = F.floor(F.col(SECOND) / (max(horizons) + 1))
-        periods = self._digest(slices.rows).withColumn(
-            "_period", F.explode(F.array(own_period, own_period + 1))
+        periods = (
+            self._digest(slices.rows)
+            .withColumn("_period", F.explode(F.array(own_period, own_period + 1)))
+            .repartition(shuffle_partitions(rows.sparkSession), "customer_id", "_period")
         )
         per_second = (
             self._count(periods, ["customer_id", "_period"], weight=F.col("_rows"))
@@ -78,8 +81,8 @@ class RecentActivity(Measure):
         ]
         for category, seconds in self.distinct.values():
             uses = rows.groupBy("customer_id", category, F.floor(F.col(SECOND) / (seconds + 1)))
-            outer = uses.agg(F.array(F.min(SECOND), F.max(SECOND)).alias("outer_uses"))
-            parts.append(outer.select("customer_id", category, F.explode("outer_uses").alias(SECOND)))
+            outer = uses.agg(F.array(F.min(SECOND), F.max(SECOND)).alias("ends"))
+            parts.append(outer.select("customer_id", category, F.explode("ends").alias(SECOND)))
         return union_all(parts)
 
     def _count(self, rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:

@@ -17,6 +17,7 @@ from paysift.history.activity import sum_until, trailing_sum
 from paysift.history.sequence import place_in_time
 from paysift.history.timeline import SECOND
 from paysift.schema import ARRIVAL_COLUMNS, COUNT_FEATURES
+from paysift.session import shuffle_partitions
 from paysift.sources.scratch import broadcast_if_small, checkpoint
 
 _BEFORE_ALL_LOADS = -(2**62)
@@ -34,15 +35,15 @@ def arrival_features(arrived: DataFrame, known: DataFrame) -> DataFrame:
 
     # A row bears on its own day and the next, and only days with new rows are of interest.
     days = broadcast_if_small(checkpoint(new.select(*_CUSTOMER_DAY).distinct()))
-    in_reach = checkpoint(
+    cells = (
         history.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
         .join(days, _CUSTOMER_DAY, "left_semi")
         .groupBy(*_MOMENT, "country")
-        .agg(F.count("*").alias("_rows"))
+        .count()
+        .repartition(shuffle_partitions(arrived.sparkSession), *_CUSTOMER_DAY)
     )
-    steps = in_reach.drop("country").unionByName(_country_steps(in_reach), allowMissingColumns=True)
     return (
-        new.join(_sum_known_steps(steps), _MOMENT)
+        new.join(_sum_known_steps(_steps(cells)), _MOMENT)
         .join(_new_countries(history), "transaction_id", "left")
         .fillna({"is_new_country": 0})
         .select(*ARRIVAL_COLUMNS, *COUNT_FEATURES)
@@ -57,58 +58,57 @@ def _on_timeline(rows: DataFrame, load: Column) -> DataFrame:
 
 def _new_countries(history: DataFrame) -> DataFrame:
     """The rows that, when ingested, were the earliest in their country but not of all."""
-    firsts = checkpoint(
-        history.groupBy("customer_id", "country", "_load").agg(F.min(place_in_time()).alias("at"))
-    )
 
-    def earliest_when_loaded(*group: str) -> DataFrame:
-        return (
-            firsts.groupBy(*group, "_load")
-            .agg(F.min("at").alias("at"))
-            .withColumn("earliest", F.min("at").over(Window.partitionBy(*group).orderBy("_load")))
-            .where("at = earliest")
-            .select("at.transaction_id")
-        )
+    def earliest_so_far(*group: str) -> Column:
+        return F.min("place").over(Window.partitionBy(*group).orderBy("_load"))
 
     return (
-        earliest_when_loaded("customer_id", "country")
-        .join(earliest_when_loaded("customer_id"), "transaction_id", "left_anti")
-        .withColumn("is_new_country", F.lit(1))
+        history.groupBy("customer_id", "country", "_load")
+        .agg(F.min(place_in_time()).alias("place"))
+        .withColumn("first_in_country", earliest_so_far("customer_id", "country"))
+        .where("place = first_in_country")
+        .withColumn("first_of_all", earliest_so_far("customer_id"))
+        .where("place > first_of_all")
+        .select("place.transaction_id", F.lit(1).alias("is_new_country"))
     )
 
 
-def _country_steps(in_reach: DataFrame) -> DataFrame:
-    """Steps of +1 and -1 whose running sum over a day is the number of countries in use.
+def _steps(cells: DataFrame) -> DataFrame:
+    """Per moment, the ``_rows`` it adds, and the step in the number of ``_countries`` in use.
 
     A country is in use from midnight for as long as the day before reaches, and again from its
-    first row of the day. Between the two lies its one idle gap, at first the whole day. A load can
-    only narrow that gap, and its steps cover the old gap less the new one.
+    first row of the day. Between the two lies its one idle gap, at first the whole day. Each cell,
+    in order of loading, can only narrow that gap, and steps up over what it takes from it.
     """
     second, midnight = F.col(SECOND), F.col("_day") * DAY
-    is_yesterday = second < midnight
-    per_load = (
-        in_reach.where("country IS NOT NULL")
-        .groupBy(*_CUSTOMER_DAY, "country", "_load")
-        .agg(
-            F.max(F.when(is_yesterday, second + DAY + 1)).alias("lapses"),
-            F.min(F.when(~is_yesterday, second)).alias("resumes"),
-        )
+    lapses = F.when(second < midnight, second + DAY + 1)
+    resumes = F.when(second >= midnight, second)
+    by_load = Window.partitionBy(*_CUSTOMER_DAY, "country").orderBy("_load", SECOND)
+
+    def idle_gap(cells_back: int) -> tuple[Column, Column]:
+        known = by_load.rowsBetween(Window.unboundedPreceding, -cells_back)
+        start = F.coalesce(F.max(lapses).over(known), midnight)
+        return start, F.greatest(start, F.coalesce(F.min(resumes).over(known), midnight + DAY))
+
+    def step(at: Column, rows: Column | int, countries: int) -> Column:
+        counted = F.when(F.isnotnull("country"), countries).alias("_countries")
+        return F.struct(at.alias(SECOND), F.lit(rows).alias("_rows"), counted)
+
+    (old_start, old_end), (new_start, new_end) = idle_gap(1), idle_gap(0)
+    steps = F.array(
+        step(second, F.col("count"), 0),
+        step(old_start, 0, +1),
+        step(new_start, 0, -1),
+        step(new_end, 0, +1),
+        step(old_end, 0, -1),
     )
-    by_load = Window.partitionBy(*_CUSTOMER_DAY, "country").orderBy("_load")
-
-    def gap_steps(loads_back: int, sign: int) -> list[Column]:
-        known = by_load.rowsBetween(Window.unboundedPreceding, -loads_back)
-        start = F.coalesce(F.max("lapses").over(known), midnight)
-        end = F.greatest(start, F.coalesce(F.min("resumes").over(known), midnight + DAY))
-        return [
-            F.struct(at.alias(SECOND), F.lit(step).alias("_countries"))
-            for at, step in [(start, sign), (end, -sign)]
-        ]
-
     return (
-        per_load.withColumn("steps", F.array(*gap_steps(1, +1), *gap_steps(0, -1)))
+        cells.withColumn("steps", steps)
         .select(*_CUSTOMER_DAY, "_load", F.inline("steps"))
         .where(second < midnight + DAY)
+        .groupBy(*_MOMENT)
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_countries").alias("_countries"))
+        .where("_rows > 0 OR _countries != 0")
     )
 
 
@@ -132,10 +132,7 @@ def _sum_known_steps(steps: DataFrame) -> DataFrame:
         "distinct_countries_24h": sum_until(countries, 0, block),
     }
     return (
-        steps.groupBy(*_MOMENT)
-        .agg(F.sum("_rows").alias("_rows"), F.sum("_countries").alias("_countries"))
-        .where("_rows > 0 OR _countries != 0")
-        .withColumn("_turn", F.dense_rank().over(in_day) - 1)
+        steps.withColumn("_turn", F.dense_rank().over(in_day) - 1)
         .withColumn("_top_level", F.ceil(F.log2(F.max("_turn").over(whole_day) + 1)).cast("int"))
         .withColumn("_level", F.explode(F.sequence(F.lit(0), "_top_level")))
         .withColumn("_block", F.expr("shiftright(_turn, _level)"))

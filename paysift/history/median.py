@@ -84,6 +84,7 @@ class EarlierMedian(Measure):
             .repartition(salts, *salted_band)
             .join(wanted.withColumn("_salt", every_salt), salted_band)
             .where(F.col("_origin") < F.col(SLICE))
+            .repartition(salts, *_CUSTOMER_SLICE, _BAND)
             .withColumn("_place", F.col("_below") + F.row_number().over(in_band))
             .where("_left_out < _place AND _place <= _earlier - _left_out")
             .select(*_CUSTOMER_SLICE, self.value)

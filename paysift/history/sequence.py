@@ -63,9 +63,8 @@ class Novelty(Measure):
         )
 
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        first_uses = checkpoint(
-            slices.rows.groupBy("customer_id", self.category).agg(F.min(place_in_time()).alias("at"))
-        )
+        by_value = slices.rows.groupBy("customer_id", self.category)
+        first_uses = checkpoint(by_value.agg(F.min(place_in_time()).alias("at")))
         first_ever = first_uses.groupBy("customer_id").agg(F.min("at").alias("at"))
         novel = first_uses.join(first_ever, "at", "left_anti")
         marks = checkpoint(novel.select("at.transaction_id", F.lit(1).alias(self.name)))
@@ -87,9 +86,8 @@ class OutOfOrder(Measure):
         return rows.withColumn(self.name, self._latest_so_far() > F.col("transaction_timestamp"))
 
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
-        earlier_slices = (
-            Window.partitionBy("customer_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_slice = Window.partitionBy("customer_id").orderBy(SLICE)
+        earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             slices.rows.groupBy("customer_id", SLICE)
             .agg(F.max("transaction_timestamp").alias("_latest"))

@@ -1,7 +1,7 @@
 """Questions about the model: what drives an alert, and how much the settings matter.
 
 ``inputs`` are feature rows. Where forests are fitted they are read several times, so give a table
-or a checkpoint. The forests of one experiment are fitted in one job and score the rows side by side.
+or a checkpoint. An experiment's forests are fitted in one job and score the rows side by side.
 """
 
 from collections.abc import Mapping, Sequence

@@ -17,7 +17,9 @@ from paysift.operators.profiling import (
 from paysift.schema import FEATURES, OUTLIER_FLAG, RAW_SCORE
 
 
-def run_report(scored: DataFrame, queue: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def run_report(
+    scored: DataFrame, queue: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """One figure per row, named by ``section``, ``subject`` and ``measure``.
 
     The sections are the sizes, the missing values before they are filled, the statistics of what

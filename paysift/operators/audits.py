@@ -67,8 +67,10 @@ def lateness_by_day(
     """Per ingestion day: how late rows came, and how many reached back into known history."""
     delay = F.unix_seconds("ingested_at") - F.unix_seconds("transaction_timestamp")
     out_of_order = F.col("is_out_of_order")
+    affected = F.when(out_of_order, F.col("customer_id"))
+    times = silver.select(*IDENTITY, "ingested_at")
     return (
-        with_measures(silver.select(*IDENTITY, "ingested_at"), [OutOfOrder("is_out_of_order")], busy)
+        with_measures(times, [OutOfOrder("is_out_of_order")], busy)
         .groupBy(utc_date("ingested_at").alias("ingest_date"))
         .agg(
             F.count("*").alias("transactions"),
@@ -76,7 +78,7 @@ def lateness_by_day(
             F.count_if(delay < 0).alias("early_rows"),
             F.max(delay).alias("max_delay_seconds"),
             F.count_if(out_of_order).alias("out_of_order_rows"),
-            F.count_distinct(F.when(out_of_order, F.col("customer_id"))).alias("customers_affected"),
+            F.count_distinct(affected).alias("customers_affected"),
         )
     )
 
@@ -84,8 +86,8 @@ def lateness_by_day(
 def unpaired_ids(bronze: DataFrame, silver: DataFrame, flagged_scores: DataFrame) -> DataFrame:
     """Transactions without a score and scores without a transaction, each with the reason."""
     rejected = rejected_records(bronze).select("transaction_id", F.lit(True).alias("_rejected"))
-    in_silver = F.col("customer_id").isNotNull()
-    problem = F.when(in_silver, "unscored").when(F.col("_rejected"), "rejected").otherwise("unknown")
+    in_silver, was_rejected = F.col("customer_id").isNotNull(), F.col("_rejected")
+    problem = F.when(in_silver, "unscored").when(was_rejected, "rejected").otherwise("unknown")
     return (
         silver.join(flagged_scores, "transaction_id", "full")
         .where(~in_silver | F.isnull(OUTLIER_FLAG))

@@ -91,10 +91,11 @@ def _list_selections(selections: DataFrame) -> DataFrame:
     lists = [F.col("customer_ids"), F.col("countries"), F.col("transaction_types"), flags]
     chosen = {name: F.when(F.size(values) > 0, values) for name, values in zip(FILTERS, lists)}
     names_in_use = [F.when(values.isNotNull(), name) for name, values in chosen.items()]
+    first_values = F.coalesce(*chosen.values(), F.lit([_NO_FILTER]))
     return selections.select(
         "selection_id",
         F.coalesce(*names_in_use, F.lit(_NO_FILTER)).alias("_filter"),
-        F.explode(F.array_distinct(F.coalesce(*chosen.values(), F.lit([_NO_FILTER])))).alias("_value"),
+        F.explode(F.array_distinct(first_values)).alias("_value"),
         *(chosen[name].alias(f"_chosen_{name}") for name in FILTERS[1:]),
     )
 

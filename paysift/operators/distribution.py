@@ -94,7 +94,8 @@ class Histogram:
         """One histogram, all over the same buckets, for each of the few values of ``group``."""
         buckets = Buckets.balanced(df, column)
         counts = defaultdict(lambda: [0] * len(buckets))
-        for key, bucket, rows in buckets.assign(df, column).groupBy(group, BUCKET).count().collect():
+        tally = buckets.assign(df, column).groupBy(group, BUCKET).count()
+        for key, bucket, rows in tally.collect():
             counts[key][bucket] = rows
         return {key: cls(buckets, tuple(rows)) for key, rows in counts.items()}
 

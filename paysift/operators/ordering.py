@@ -64,7 +64,9 @@ def running_totals(
     return rows.withColumns(totals).drop(*(f"_before_{name}" for name in amounts))
 
 
-def _offsets_by_group(df: DataFrame, sums: Mapping[str, Column], groups: Sequence[str]) -> DataFrame:
+def _offsets_by_group(
+    df: DataFrame, sums: Mapping[str, Column], groups: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*groups)
     so_far = group.orderBy(SLICE)
     summary = df.groupBy(*groups, SLICE).agg(*(total.alias(name) for name, total in sums.items()))

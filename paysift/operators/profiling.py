@@ -146,7 +146,9 @@ def monthly_drift(inputs: DataFrame, features: Sequence[str] = FEATURES) -> Data
     same_feature = Window.partitionBy("feature").orderBy(month)
     month_before = F.add_months(month, -1)
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("feature", month))
-    share_before = F.when(F.lag(month).over(same_bin) == month_before, F.lag("share").over(same_bin))
+    bin_has_past = F.lag(month).over(same_bin) == month_before
+    month_has_past = F.lag(month).over(same_feature) == month_before
+    share_before = F.when(bin_has_past, F.lag("share").over(same_bin))
     return (
         inputs.withColumn("month", utc_month("transaction_timestamp"))
         .unpivot("month", list(features), "feature", "value")
@@ -160,5 +162,5 @@ def monthly_drift(inputs: DataFrame, features: Sequence[str] = FEATURES) -> Data
             (F.sum("total") / F.sum("rows")).alias("mean_value"),
             F.sum(F.greatest("gain", F.lit(0.0))).alias("drift"),
         )
-        .withColumn("drift", F.when(F.lag(month).over(same_feature) == month_before, F.col("drift")))
+        .withColumn("drift", F.when(month_has_past, F.col("drift")))
     )

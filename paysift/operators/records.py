@@ -117,7 +117,7 @@ def _members(lines: DataFrame) -> DataFrame:
         .withColumn("keys", F.col("last_first.key"))
         .select("source_file", "keys", F.posexplode("last_first").alias("position", "member"))
         .where(F.array_position("keys", key) == F.col("position") + 1)
-        .select(member_name(key).alias("field_name"), member_type(value).alias("kind"), "source_file")
+        .withColumns({"field_name": member_name(key), "kind": member_type(value)})
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysift.operators.cleaning import clean_transactions, rejected_records
 from paysift.operators.features import behavior_features
@@ -75,7 +76,7 @@ def merge_into_silver(
         affected = checkpoint(affected_customers(winners))
         histories = silver.matching(affected.select("customer_id"))
         use_features(revised_features(histories, winners, affected))
-    silver.upsert(winners)
+    silver.upsert(winners, new_where=F.isnull("replaced"))
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:

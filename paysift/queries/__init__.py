@@ -18,7 +18,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query of this package by its name."""
-    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(info.name) for info in pkgutil.iter_modules(__path__, f"{__name__}."))
     return {
         name: function
         for module in modules

@@ -45,7 +45,8 @@ _CLEANED_SQL = f"""
 SELECT * FROM ({_VALID_RECORDS_SQL})
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id
-    ORDER BY ingested_at, source_file, {", ".join(f"{name} NULLS FIRST" for name in CONTENT_FIELDS)}) = 1"""
+    ORDER BY ingested_at, source_file,
+             {", ".join(f"{name} NULLS FIRST" for name in CONTENT_FIELDS)}) = 1"""
 
 _DELIVERY_SQL = f"""
 SELECT {", ".join(RECORD_FIELDS)}, TIMESTAMPTZ '{DELIVERY_TIME}' AS ingested_at, source_file
@@ -56,7 +57,11 @@ LANDED_SILVER_SQL = _CLEANED_SQL.format(bronze=f"({_DELIVERY_SQL})")
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, validate and deduplicate bronze into the silver table, one row per transaction."""
+    """Rebuild the silver table: one typed, valid row for each transaction id in bronze.
+
+    A record needs both ids, a readable time and a positive amount. Of several valid copies the
+    earliest ingested is kept whole, so the same records always give the same table.
+    """
     return refresh_silver(Warehouse.scratch(spark), Inputs(spark, data_dir).bronze())
 
 
@@ -64,7 +69,10 @@ SILVER_REFRESH_SQL = _CLEANED_SQL.format(bronze="bronze_transactions")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every record that cleaning rejects, with the reason, so that it can be sent again."""
+    """Store the records that cleaning turns down, as delivered, each with its first fault.
+
+    The sender can then repair them. A valid copy that merely lost to another is not listed.
+    """
     return refresh_quarantine(Warehouse.scratch(spark), Inputs(spark, data_dir).bronze())
 
 
@@ -74,7 +82,10 @@ WHERE reject_reason IS NOT NULL"""
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed records into a stored silver table and return the whole table."""
+    """Add the landed records to a stored silver table and return the whole table.
+
+    Only new ids and better copies are written, yet the table ends as a full refresh would leave it.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     refresh_silver(warehouse, inputs.bronze())
     merge_into_silver(warehouse, inputs.delivery())
@@ -87,21 +98,29 @@ SILVER_INCREMENTAL_MERGE_SQL = _CLEANED_SQL.format(
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions delivered more than once, and the fields in which their copies disagree."""
+    """The ids with several valid copies: how many, from how many files, and where they differ.
+
+    Cleaned values are compared, so a harmless redelivery can be told from a changed payment.
+    """
     return conflicting_copies(Inputs(spark, data_dir).table("bronze_transactions"))
 
 
+_NAMES_IF_DIFFERING = [f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in CONTENT_FIELDS]
+
 DUPLICATE_CONFLICTS_SQL = f"""
 SELECT transaction_id, count(*) AS copies, count(DISTINCT source_file) AS files,
        count(DISTINCT ({", ".join(CONTENT_FIELDS)})) AS versions,
-       concat_ws(',', {", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in CONTENT_FIELDS)})
-           AS differing_fields,
+       concat_ws(',', {", ".join(_NAMES_IF_DIFFERING)}) AS differing_fields,
        first(source_file ORDER BY ingested_at, source_file) AS kept_source_file
 FROM ({VALID_BRONZE_SQL}) GROUP BY transaction_id HAVING copies > 1"""
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of every ingested file as kept, rejected or duplicate."""
+    """Per source file, what became of its records, and the amount that reached silver.
+
+    Kept, rejected and duplicate rows add up to those delivered, so the totals can be agreed with
+    the sender's.
+    """
     inputs = Inputs(spark, data_dir)
     return reconcile_deliveries(inputs.table("bronze_transactions"), inputs.silver())
 
@@ -119,7 +138,11 @@ FROM fates GROUP BY source_file"""
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ingestion day, how late transactions arrive and how many come out of order."""
+    """Per UTC day of ingestion, the rows that came over a day late, early, or out of order.
+
+    A row is out of order if a later payment of its customer was stored before it. Those are the
+    rows that force stored features to be revised.
+    """
     inputs = Inputs(spark, data_dir)
     return lateness_by_day(inputs.silver(), inputs.busy())
 

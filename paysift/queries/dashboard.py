@@ -39,7 +39,10 @@ def _alerts_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfiltered dashboard from the published queue: its totals and its filters' values."""
+    """Publish the queue, then compute the dashboard's opening page from the stored table.
+
+    There is one row for the total and one for each value that a filter can take.
+    """
     return dashboard.tiles(analyst_queue_publish(spark, data_dir))
 
 
@@ -52,7 +55,10 @@ SELECT 'total' AS tile, NULL::VARCHAR AS tile_value, {_FIGURES} FROM queue""" +
 
 
 def investigation_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queue in priority order under each saved setting of the four filters."""
+    """The alerts that pass each saved selection of filters, numbered from 1 in queue order.
+
+    They keep their rank in the whole queue too, so that a filter hides no difference in urgency.
+    """
     alerts, selections = _alerts_and_selections(spark, data_dir)
     return dashboard.selection_views(rank_alerts(alerts).drop(RAW_SCORE), selections)
 
@@ -65,7 +71,7 @@ FROM ({_MATCHES_SQL})"""
 
 
 def queue_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of alerts and their highest and mean risk under each saved filter setting."""
+    """The number of alerts and their highest and mean risk, for each saved selection."""
     return dashboard.selection_figures(*_alerts_and_selections(spark, data_dir))
 
 
@@ -75,7 +81,7 @@ FROM dashboard_selections LEFT JOIN ({_MATCHES_SQL}) USING (selection_id) GROUP
 
 
 def flagged_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per country under each saved filter setting."""
+    """The bars of the dashboard's country chart, for each saved selection."""
     return dashboard.selection_counts(*_alerts_and_selections(spark, data_dir), "country")
 
 
@@ -84,7 +90,7 @@ SELECT selection_id, country, count(*) AS flagged_transactions FROM ({_MATCHES_S
 
 
 def flagged_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per transaction type under each saved filter setting."""
+    """The bars of the dashboard's payment type chart, for each saved selection."""
     return dashboard.selection_counts(*_alerts_and_selections(spark, data_dir), "transaction_type")
 
 
@@ -94,7 +100,10 @@ FROM ({_MATCHES_SQL}) GROUP BY ALL"""
 
 
 def queue_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures ahead of time, for every combination of three of the filters."""
+    """Alerts, customers and risk for any choice of country, type and novelty, or of none.
+
+    A dashboard can answer a click from this small table without reading the queue.
+    """
     return dashboard.figure_cube(_alerts(Inputs(spark, data_dir)))
 
 
@@ -107,7 +116,7 @@ FROM ({QUEUE_SQL}) GROUP BY CUBE (country, transaction_type, is_new_country) HAV
 
 
 def amount_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scatter plot of amount against risk score: one point per alert."""
+    """One point of the scatter plot per alert, which shows whether only large amounts rank high."""
     inputs = Inputs(spark, data_dir)
     alerts = join_scores(inputs.silver(), outliers_with_risk(inputs.scores()))
     return dashboard.amount_risk_points(alerts)
@@ -117,7 +126,10 @@ AMOUNT_VS_RISK_SQL = f"SELECT transaction_id, amount_eur, ml_risk_score FROM ({Q
 
 
 def amount_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount against risk for all scored transactions, as counted cells instead of points."""
+    """A heat map of all scored payments by amount and risk, with the alerts in each cell.
+
+    It has at most 900 cells, however many payments there are.
+    """
     inputs = Inputs(spark, data_dir)
     return dashboard.amount_risk_cells(join_scores(inputs.silver(), with_risk(inputs.scores())))
 

@@ -40,7 +40,10 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scored transaction's flag beside its label, to inspect misses and false alerts."""
+    """Truth and prediction as 0 or 1 for each scored payment, to pick out misses and false alerts.
+
+    Any label but NORMAL is an anomaly, and so is a missing one.
+    """
     return evaluation.binarize_labels(_flagged(spark, data_dir)).select(
         "transaction_id", LABEL, RAW_SCORE, "actual_anomaly", "predicted_anomaly"
     )
@@ -53,7 +56,7 @@ FROM ({_OUTCOMES_SQL})"""
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion counts, precision and recall of the outlier flags."""
+    """One row with the confusion counts, precision and recall of the 3% flags."""
     return evaluation.confusion(_flagged(spark, data_dir))
 
 
@@ -61,7 +64,7 @@ CONFUSION_METRICS_SQL = f"SELECT {_CONFUSION} FROM ({_OUTCOMES_SQL})"
 
 
 def compare_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 3% and the automatic threshold by workload, precision and recall."""
+    """The 3% threshold beside the automatic one: what each finds, and how many alerts it costs."""
     return evaluation.compare_settings(_flagged(spark, data_dir))
 
 
@@ -71,7 +74,10 @@ FROM ({_OUTCOMES_BY_SETTING_SQL}) GROUP BY setting"""
 
 
 def recall_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of anomaly each of the two thresholds catches, and which it misses."""
+    """Per label and threshold, the share of payments that become alerts.
+
+    That is the recall for a kind of anomaly, and the false-positive rate for NORMAL.
+    """
     return evaluation.alerts_by_label(_flagged(spark, data_dir))
 
 
@@ -82,7 +88,10 @@ FROM ({_OUTCOMES_BY_SETTING_SQL}) WHERE alert IS NOT NULL GROUP BY generated_sce
 
 
 def performance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detection by country and by transaction type: where false alerts and misses gather."""
+    """The confusion counts, precision and recall within each country and each payment type.
+
+    Good overall figures can hide a segment in which the model fails.
+    """
     return evaluation.confusion_by_segment(_flagged(spark, data_dir), SEGMENTS)
 
 
@@ -93,7 +102,10 @@ PERFORMANCE_BY_SEGMENT_SQL = f"WITH outcomes AS ({_OUTCOMES_SQL}) " + " UNION AL
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole trade-off between detection and false alerts: one point per distinct score."""
+    """Alerts, precision, recall and false-positive rate with each distinct score as the threshold.
+
+    Scores are not binned, so every threshold that could be chosen is on the curve.
+    """
     return evaluation.threshold_curve(_scored(spark, data_dir))
 
 
@@ -107,7 +119,7 @@ FROM ({_OUTCOMES_SQL}) WINDOW falling AS (ORDER BY anomaly_score_raw DESC)"""
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the scores rank anomalies at any threshold: ROC area and average precision."""
+    """The exact ROC area and average precision, which judge the scores apart from any threshold."""
     return evaluation.ranking_metrics(_scored(spark, data_dir))
 
 

@@ -59,15 +59,21 @@ FROM ({{silver}})"""
 
 
 def behavior_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store how each transaction compares with its customer's amounts, pace and countries."""
-    return Inputs(spark, data_dir).warehouse_with_features().features.read()
+    """Rebuild the feature table: each payment against its customer's amounts, pace and countries.
+
+    The five features use nothing after the payment's own second, and all are exact.
+    """
+    return Inputs(spark, data_dir).warehouse_with_layers().features.read()
 
 
 BEHAVIOR_FEATURES_REFRESH_SQL = _FEATURES_SQL.format(silver=SILVER_REFRESH_SQL)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild bronze, silver and features from the landing files alone; returns the features."""
+    """Start over from the landing files: new bronze, silver and features; returns the features.
+
+    This is the way to recover from a bad state or to apply changed rules to all of history.
+    """
     folder = Inputs(spark, data_dir).landing_folder()
     return rebuild_layers(spark, folder, *scratch_namespace(spark))
 
@@ -76,9 +82,13 @@ FULL_REFRESH_SQL = _FEATURES_SQL.format(silver=LANDED_SILVER_SQL)
 
 
 def features_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a stored feature table up to date with the landed records, and mark what changed."""
+    """Merge the landed records into a stored feature table and return it with a ``change_kind``.
+
+    A late payment also changes the rows that follow it in its customer's history. Those are
+    rewritten, and other customers are not touched.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_features()
+    warehouse = inputs.warehouse_with_layers()
     before = warehouse.features.read()
     merge_into_features(warehouse, inputs.delivery())
     return features.feature_changes(before, warehouse.features.read())
@@ -93,7 +103,10 @@ LEFT JOIN ({BEHAVIOR_FEATURES_REFRESH_SQL}) earlier USING (transaction_id)"""
 
 
 def history_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each transaction within its customer's history, overall and per country."""
+    """Which of its customer's payments each one is, overall and in its country, counted from 1.
+
+    Payments at the same instant are ordered by id, so the numbers never depend on arrival.
+    """
     inputs = Inputs(spark, data_dir)
     return features.history_sequences(inputs.silver(), inputs.busy())
 
@@ -112,7 +125,7 @@ def _amount_deviation(spark: SparkSession, data_dir: str, *columns: str) -> Data
 
 
 def historical_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median of each transaction's earlier amounts, the baseline of the deviation ratio.
+    """The number and lower median of each payment's earlier amounts: its customer's usual amount.
 
     An estimate would do here, but the exact median costs less than a sketch for every row.
     """
@@ -128,7 +141,10 @@ FROM ({SILVER_REFRESH_SQL})"""
 
 
 def amount_deviation_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each amount's ratio to the exact median of the earlier ones, as an audit would redo it."""
+    """Each amount's ratio to the exact median of the earlier ones, as an auditor would redo it.
+
+    The ratio is 1 until the customer has three earlier payments to compare with.
+    """
     return _amount_deviation(spark, data_dir, "historical_median_amount", "amount_deviation_ratio")
 
 
@@ -139,7 +155,10 @@ FROM ({SILVER_REFRESH_SQL})"""
 
 
 def velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each customer's recent transactions over five minutes, an hour, a day and a week."""
+    """How many payments the customer made in the past five minutes, hour, day and week.
+
+    Short spans show bursts and long ones a sustained pace. The payment itself counts in each.
+    """
     inputs = Inputs(spark, data_dir)
     return features.velocity_counts(inputs.silver(), HORIZONS, inputs.busy())
 
@@ -151,7 +170,10 @@ FROM ({SILVER_REFRESH_SQL})"""
 
 
 def category_novelty_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a transaction's type and currency are new, and how many of each the week has seen."""
+    """Whether a payment's type and currency are new to its customer, and their variety in a week.
+
+    These are the two country features, turned on other columns as candidates for the model.
+    """
     inputs = Inputs(spark, data_dir)
     return features.category_variety(inputs.silver(), VARIETIES, WEEK, inputs.busy())
 
@@ -165,7 +187,10 @@ FROM ({SILVER_REFRESH_SQL})"""
 
 
 def customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's usual amount and country, and the most they ever did in an hour or a day."""
+    """Each customer's usual amount and country, and the most they ever did in an hour or a day.
+
+    An analyst reads an alert against this row.
+    """
     inputs = Inputs(spark, data_dir)
     return features.customer_baselines(inputs.silver(), inputs.busy())
 
@@ -182,7 +207,10 @@ GROUP BY customer_id"""
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the model sees: the five features as finite numbers, with the label kept beside."""
+    """The five features as the forest gets them: doubles, with 0 for anything not finite.
+
+    The label travels beside them for evaluation and is never an input.
+    """
     return Inputs(spark, data_dir).model_input()
 
 

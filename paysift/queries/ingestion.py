@@ -32,7 +32,8 @@ FROM ({LANDED_RECORDS_SQL}), json_each(object)"""
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into bronze and return its rows, with the amount as a number.
 
-    Nothing is cleaned: broken and repeated lines are kept, and only blank ones are left out.
+    Bronze is the evidence of what was delivered, so nothing is cleaned: broken and repeated lines
+    are kept beside their raw text, and only blank ones are left out.
     """
     bronze = ingest(Warehouse.scratch(spark), Inputs(spark, data_dir).landing_folder())
     typed = bronze.withColumn("amount_eur", parse_amount("amount_eur"))
@@ -42,7 +43,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files that land in three waves, stopping after each, and once more with nothing new.
 
-    Returns, per file, the run that stored it and its stored rows.
+    Returns, per file, the run that stored it and how many rows and broken rows bronze holds of it,
+    which shows that no restart read a file twice or passed one over.
     """
     warehouse, folder = Warehouse.scratch(spark), new_folder(spark, "landing")
     for wave in land_files_in_waves(Inputs(spark, data_dir).table("landing_lines"), folder, WAVES):
@@ -65,7 +67,10 @@ FROM ({LANDED_RECORDS_SQL}) JOIN waves USING (source_file) GROUP BY ALL"""
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name and type of every field in the landing files, and the file where it first came."""
+    """What the senders really deliver: each top-level field, its type and its first file.
+
+    All intact lines are read, not a sample, so that a field which began yesterday is noticed.
+    """
     return field_profile(Inputs(spark, data_dir).lines())
 
 
@@ -80,7 +85,10 @@ FROM ({_MEMBERS_SQL}) GROUP BY field_name"""
 
 
 def bronze_ingest_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with a column for every field that the senders added, and list those values."""
+    """Ingest with a bronze column for every field that the senders added, and list its values.
+
+    One row per record and added field that it fills. Objects and arrays are listed without a value.
+    """
     folder = Inputs(spark, data_dir).landing_folder()
     fields = infer_new_fields(read_lines(spark, folder))
     return new_field_values(ingest(Warehouse.scratch(spark), folder, new_fields=fields), fields)

@@ -9,6 +9,7 @@ from paysift.operators.cleaning import clean_transactions
 from paysift.operators.features import behavior_features, sanitize_features
 from paysift.operators.records import bronze_records
 from paysift.plans.layers import refresh_features, refresh_silver
+from paysift.plans.publishing import import_scores
 from paysift.schema import FEATURES, LABEL
 from paysift.sources.dataset import Dataset, spread_over_cores
 from paysift.sources.replay import land_files
@@ -56,9 +57,21 @@ class Inputs(Dataset):
     def model_input(self) -> DataFrame:
         return sanitize_features(self.features().select("transaction_id", LABEL, *FEATURES))
 
-    def warehouse_with_features(self) -> Warehouse:
+    def warehouse_with_layers(self) -> Warehouse:
         """A scratch warehouse whose silver and feature tables are filled."""
         warehouse = Warehouse.scratch(self.spark)
         refresh_silver(warehouse, self.bronze())
         refresh_features(warehouse)
         return warehouse
+
+    def warehouse_with_features(self) -> Warehouse:
+        """A scratch warehouse with the feature table alone, for jobs that need no silver."""
+        warehouse = Warehouse.scratch(self.spark)
+        warehouse.features.replace(self.features())
+        return warehouse
+
+    def warehouse_with_scores(self) -> Warehouse:
+        """A scratch warehouse whose feature and score tables are filled."""
+        warehouse = self.warehouse_with_features()
+        import_scores(warehouse, self.scores())
+        return warehouse

@@ -23,7 +23,11 @@ def _scores_and_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def review_yield_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often analysts confirmed transactions at each level of risk."""
+    """Per whole point of risk: the payments scored, decided by an analyst, and confirmed.
+
+    A payment's latest decision counts. The band where confirmations dry up is where reviews stop
+    paying.
+    """
     return investigations.yield_by_risk_band(*_scores_and_reviews(spark, data_dir))
 
 
@@ -35,7 +39,11 @@ FROM ({_DECIDED_SCORES_SQL}) GROUP BY ALL"""
 
 
 def threshold_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The threshold that reaches each recall target on past cases, and the workload it brings."""
+    """The highest thresholds that would have caught 50, 80, 90 and 95% of the confirmed cases.
+
+    Each comes with its precision and false-positive rate on those cases, and its alerts on all
+    scores.
+    """
     scores, reviews = _scores_and_reviews(spark, data_dir)
     return investigations.thresholds_for_recall(scores, reviews, RECALL_TARGETS)
 
@@ -58,7 +66,10 @@ FROM cuts JOIN scores ON anomaly_score_raw >= threshold GROUP BY target_recall_p
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's chance of being confirmed, which its risk score does not tell."""
+    """Each score's chance of being confirmed, by isotonic regression on the decided cases.
+
+    The risk score only orders payments; this says how likely a review is to find something.
+    """
     return investigations.with_confirm_probability(*_scores_and_reviews(spark, data_dir))
 
 

@@ -27,7 +27,8 @@ _EXPECTED_PATH = "(2 * (ln(255) + 0.5772156649) - 2 * 255 / 256)"
 _PATHS_SQL = f"""
 WITH RECURSIVE nodes AS (SELECT tree_id, unnest(nodes, recursive := true) FROM forest_trees),
 walk AS (
-    SELECT case_id, {", ".join(FEATURES)}, nodes.*, 0 AS depth FROM {{rows}}, nodes WHERE node_no = 1
+    SELECT case_id, {", ".join(FEATURES)}, nodes.*, 0 AS depth
+    FROM {{rows}} JOIN nodes ON node_no = 1
     UNION ALL
     SELECT case_id, {", ".join(FEATURES)}, child.*, depth + 1
     FROM walk JOIN nodes child ON child.tree_id = walk.tree_id
@@ -51,34 +52,47 @@ def _saved_forest(inputs: Inputs) -> Forest:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the 300-tree forest, save it with its settings, and return the saved nodes."""
+    """Grow 300 isolation trees on the features, save them, and return the saved nodes.
+
+    Each tree sees 256 rows. The model table also holds the feature names and settings, so that it
+    alone suffices to score.
+    """
     warehouse = Warehouse.scratch(spark)
     save_model(warehouse, fit_forest(_training_rows(spark, data_dir)))
     return tree_nodes(warehouse.model.read())
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest and give every transaction a raw score, a risk score and an outlier flag."""
-    rows = sanitize_features(_training_rows(spark, data_dir), ["amount_deviation_ratio"])
+    """Fit the forest on the feature table and rate every row of it: raw score, risk and flag.
+
+    The same rows give the same scores in any order, and whatever their labels.
+    """
+    stored = Inputs(spark, data_dir).warehouse_with_features().features.read()
+    rows = sanitize_features(stored.select("transaction_id", *FEATURES), ["amount_deviation_ratio"])
     return with_risk(checkpoint(fit_forest(rows).transform(rows)))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and score without the labels, then measure what the 3% and automatic thresholds find."""
+    """Fit and score without the labels, then hold the 3% and automatic alerts against them.
+
+    One forest serves both rows, so they share its ROC area.
+    """
     rows = _training_rows(spark, data_dir, LABEL)
     scored = fit_forest(rows).transform(rows)
     return detection_summary(scored, by_contamination(CONTAMINATION, AUTO))
 
 
 def _warehouse_after_training(inputs: Inputs) -> Warehouse:
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.features.replace(inputs.features())
+    warehouse = inputs.warehouse_with_features()
     train_and_publish(warehouse)
     return warehouse
 
 
 def train_and_publish_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole model job on a stored feature table: fit, score, report and publish the queue."""
+    """The model job on a stored feature table: fit, score, report, and publish the top 3%.
+
+    Returns the stored queue in rank order; ``model_run_report`` returns the report.
+    """
     return _warehouse_after_training(Inputs(spark, data_dir)).queue.read().orderBy(QUEUE_RANK)
 
 
@@ -92,7 +106,10 @@ def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_analyst_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the landing files to the existing bronze records and go all the way to a new queue."""
+    """The daily run: append the landing files to the existing bronze and go on to a new queue.
+
+    Silver, features and the forest are rebuilt over old and new payments together.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.bronze.replace(imported_records(inputs.table("bronze_transactions")))
     folder = inputs.landing_folder()
@@ -100,16 +117,23 @@ def files_to_analyst_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on history, save forest and threshold, and load both to flag the landed transactions."""
+    """Judge the landed payments by a forest and threshold that were saved before they came.
+
+    New rows cannot move the threshold, so more than 3% of alerts signals a real change in
+    behaviour.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_features()
+    warehouse = inputs.warehouse_with_layers()
     train_and_save(warehouse)
     score_delivery(warehouse, inputs.delivery())
     return warehouse.delivery_scores.read().drop("training_rows")
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every transaction with the saved forest, without fitting again."""
+    """Each payment's mean path length and raw score under the saved forest.
+
+    Nothing is fitted or drawn, so a score can be reproduced at any later time.
+    """
     inputs = Inputs(spark, data_dir)
     forest = _saved_forest(inputs)
     paths = forest.scorable(inputs.features()).select(
@@ -125,7 +149,10 @@ FROM ({_ALL_PATHS_SQL}) GROUP BY case_id"""
 
 
 def alert_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which behaviour makes each alert unusual: its score with one feature made ordinary."""
+    """Why each payment scores above 0.5: its score with one feature at a time set to ordinary.
+
+    The feature whose change lowers the score most is the one to look into.
+    """
     inputs = Inputs(spark, data_dir)
     return experiments.attribute_alerts(_saved_forest(inputs), inputs.features())
 
@@ -147,7 +174,10 @@ FROM cases JOIN ({_PATHS_SQL.format(rows="cases")}) USING (case_id) GROUP BY ALL
 
 
 def forest_tree_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the saved trees scoring needs: 25 more at a time until the scores settle."""
+    """How far the scores move with every 25 more of the saved trees, until they move under 0.001.
+
+    Scoring costs in proportion to the trees, so the last row is the smallest forest worth using.
+    """
     inputs = Inputs(spark, data_dir)
     return experiments.tree_convergence(_saved_forest(inputs), inputs.features())
 
@@ -168,26 +198,35 @@ WITH parts AS (
           FROM scores)
     GROUP BY round_no, n_trees)
 SELECT * FROM steps
-WHERE NOT EXISTS (SELECT 1 FROM steps done WHERE done.converged AND done.round_no < steps.round_no)"""
+WHERE round_no <= ALL (SELECT round_no FROM steps WHERE converged)"""
 
 
 def forest_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which alerts hold up when the forest is drawn again with four other seeds."""
+    """Each payment's lowest, mean and highest score over five seeds, and how often it is flagged.
+
+    An alert that only one forest raises owes more to chance than to the payment.
+    """
     return experiments.seed_stability(_training_rows(spark, data_dir), SEEDS)
 
 
 def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each feature adds to detection, measured by fitting the forest without it."""
+    """Detection by the full forest and by five forests that each lack one feature.
+
+    A feature earns its place if the ROC area falls, or the alerts change, without it.
+    """
     return experiments.feature_ablation(_training_rows(spark, data_dir, LABEL))
 
 
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest sizes and sample sizes compared by how well they rank the labelled anomalies."""
+    """Detection with 100 or 300 trees of 64, 256 or 1024 rows; the best ROC area is marked."""
     rows = _training_rows(spark, data_dir, LABEL)
     return experiments.parameter_search(rows, TREE_COUNTS, SAMPLE_SIZES)
 
 
 def forest_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model out of time: refit on all earlier months and evaluate on the one that follows."""
+    """Detection in each month by a forest and threshold that saw only the months before it.
+
+    That is how the model is used, and a fairer test than scoring the rows that it was fitted on.
+    """
     rows = _training_rows(spark, data_dir, LABEL, "transaction_timestamp")
     return experiments.monthly_backtest(rows)

@@ -19,7 +19,7 @@ PERCENTILES = (25, 50, 75, 99)
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty feature rows, the same every time, with the size of the feature table."""
+    """A first look at the feature table: its size and the twenty rows with the least ids."""
     return profiling.preview(checkpoint(Inputs(spark, data_dir).features()), PREVIEW_ROWS)
 
 
@@ -29,7 +29,10 @@ ORDER BY transaction_id LIMIT {PREVIEW_ROWS}"""
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows at every stage from bronze to the queue, which shows where records drop out."""
+    """The funnel from bronze through valid, silver, features and scored rows to the queue.
+
+    A step that narrows more than it usually does points to the job that needs attention.
+    """
     inputs = Inputs(spark, data_dir)
     return layer_funnel(inputs.bronze(), with_outlier_flag(inputs.scores()))
 
@@ -44,7 +47,7 @@ UNION ALL SELECT 'queue', count(*) FROM ({QUEUE_SQL})"""
 
 
 def scenario_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of labels in silver, to verify after a refresh."""
+    """The number of silver rows per label, in label order, to hold against the expected mix."""
     return profiling.label_distribution(Inputs(spark, data_dir).silver())
 
 
@@ -79,7 +82,10 @@ WITH bronze AS (
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of each model feature."""
+    """Count, mean, sample deviation, extremes and exact quartiles of each model feature.
+
+    A feature that is constant or out of range shows here before it spoils a fit.
+    """
     inputs = Inputs(spark, data_dir).model_input().select(*FEATURES)
     return profiling.describe_features(checkpoint(inputs))
 
@@ -94,12 +100,16 @@ FEATURE_STATISTICS_SQL = f"WITH inputs AS ({MODEL_INPUT_SQL}) " + " UNION ALL ".
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quartiles and upper tail of each model feature, estimated in a single pass."""
+    """The quartiles and 99th percentile of each model feature, from one pass with a sketch."""
     return profiling.sketch_features(Inputs(spark, data_dir).model_input(), PERCENTILES)
 
 
 def feature_profile_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each labelled scenario differs in the five features: a check of their design."""
+    """The mean of each feature per label.
+
+    A kind of anomaly whose means look like NORMAL's is one that no model can find with these
+    features.
+    """
     return profiling.feature_means_by_label(Inputs(spark, data_dir).model_input())
 
 

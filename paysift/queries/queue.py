@@ -5,12 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import queue
 from paysift.operators.audits import unpaired_ids
 from paysift.operators.risk import AUTO, outliers_with_risk, riskiest, with_outlier_flag, with_risk
-from paysift.plans.publishing import (
-    import_scores,
-    publish_alerts,
-    publish_scores,
-    republish_with_revisions,
-)
+from paysift.plans.publishing import publish_alerts, publish_scores, republish_with_revisions
 from paysift.queries.cleaning import SILVER_REFRESH_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
 from paysift.queries.inputs import Inputs
@@ -56,7 +51,11 @@ def _scored_features(inputs: Inputs, rated_scores: DataFrame) -> DataFrame:
 
 
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's details and features beside its scores and flag, without the label."""
+    """Details, features, scores and flag of every payment that has a stored score.
+
+    This is the queue's source without the cut, for looking just below the threshold. It has no
+    label.
+    """
     inputs = Inputs(spark, data_dir)
     return _scored_features(inputs, with_risk(inputs.scores())).drop(LABEL)
 
@@ -65,7 +64,7 @@ SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLE
 
 
 def top_risk_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirty riskiest transactions, with label and features side by side."""
+    """The thirty most unusual payments with label and features, to see what the model reacts to."""
     inputs = Inputs(spark, data_dir)
     scored = _scored_features(inputs, with_risk(inputs.scores()))
     shown = scored.select("transaction_id", LABEL, *FEATURES, *SCORE_COLUMNS)
@@ -79,7 +78,11 @@ FROM ({LABELLED_SCORES_SQL}) QUALIFY top_rank <= {TOP_TRANSACTIONS}"""
 
 
 def score_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the join of scores and transactions would silently lose on either side, and why."""
+    """The ids that a join of scores and payments would drop, each with the reason.
+
+    A payment may be unscored; a score's id may have been rejected or be unknown. A flagged score
+    here is an alert that no analyst will ever see.
+    """
     inputs = Inputs(spark, data_dir)
     bronze, flagged = inputs.table("bronze_transactions"), with_outlier_flag(inputs.scores())
     return unpaired_ids(bronze, inputs.silver(), flagged)
@@ -91,30 +94,31 @@ SELECT transaction_id, 'unscored' AS problem, customer_id, NULL::BIGINT AS model
 FROM silver ANTI JOIN scores USING (transaction_id)
 UNION ALL
 SELECT transaction_id,
-       if(transaction_id IN (SELECT transaction_id FROM bronze_transactions), 'rejected', 'unknown'),
+       CASE WHEN transaction_id IN (SELECT transaction_id FROM bronze_transactions)
+            THEN 'rejected' ELSE 'unknown' END,
        NULL, model_outlier_flag
 FROM scores ANTI JOIN silver USING (transaction_id)"""
 
 
 def analyst_queue_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the flagged transactions as the ranked gold table and return it in rank order."""
+    """Replace the gold table by the flagged payments, most unusual first, and return it in order.
+
+    Risk and threshold refer to all stored scores. The label is left out, so that it cannot sway an
+    analyst.
+    """
     inputs = Inputs(spark, data_dir)
     alerts = _scored_features(inputs, outliers_with_risk(inputs.scores()))
     return publish_alerts(Warehouse.scratch(spark), alerts)
 
 
-def warehouse_with_scores(inputs: Inputs) -> Warehouse:
-    """A scratch warehouse whose feature and score tables are filled."""
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.features.replace(inputs.features())
-    import_scores(warehouse, inputs.scores())
-    return warehouse
-
-
 def queue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rescorings, publish the queue again, and show what entered, left or moved."""
+    """Publish the queue before and after applying the rescorings, and compare the two.
+
+    A rescoring shifts the threshold and all percentiles, so untouched payments can enter or leave
+    too.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_scores(inputs)
+    warehouse = inputs.warehouse_with_scores()
     old = publish_scores(warehouse, warehouse.features.read(), warehouse.scores.read())
     new = republish_with_revisions(warehouse, inputs.table("score_revisions"))
     return queue.queue_changes(old, new)
@@ -122,7 +126,8 @@ def queue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUEUE_REPUBLISH_SQL = f"""
 SELECT transaction_id,
-       CASE WHEN was.transaction_id IS NULL THEN 'entered' WHEN now.transaction_id IS NULL THEN 'left'
+       CASE WHEN was.transaction_id IS NULL THEN 'entered'
+            WHEN now.transaction_id IS NULL THEN 'left'
             WHEN was.analyst_queue_rank = now.analyst_queue_rank THEN 'same'
             ELSE 'moved' END AS change_kind,
        was.analyst_queue_rank AS old_rank, now.analyst_queue_rank AS new_rank,
@@ -131,7 +136,10 @@ FROM ({QUEUE_SQL}) was FULL JOIN ({REVISED_QUEUE_SQL}) now USING (transaction_id
 
 
 def auto_threshold_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The much longer queue that the automatic threshold gives: every score above 0.5."""
+    """The ranked queue of every payment that scores above 0.5, however many those are.
+
+    It finds more anomalies than the 3% queue, at several times the workload.
+    """
     inputs = Inputs(spark, data_dir)
     alerts = queue.join_scores(inputs.silver(), outliers_with_risk(inputs.scores(), AUTO))
     return queue.rank_alerts(alerts.select(*IDENTITY, "amount_eur", RISK_SCORE, RAW_SCORE))
@@ -144,7 +152,10 @@ FROM ({LABELLED_SCORES_SQL}) WHERE anomaly_score_raw > 0.5"""
 
 
 def daily_capacity_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A queue sized by what analysts can handle: the thirty most unusual transactions a day."""
+    """The thirty most unusual payments of each UTC day, flagged or not.
+
+    The team's capacity, rather than a threshold, then sets the workload.
+    """
     inputs = Inputs(spark, data_dir)
     scored = queue.join_scores(inputs.silver(), with_risk(inputs.scores()))
     return queue.daily_capacity_queue(scored, DAILY_CAPACITY).select(
@@ -165,7 +176,11 @@ def _queue_and_silver(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 
 def customer_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the queue up to customers, so that all alerts of an account are looked at together."""
+    """One row per customer with alerts, ranked by their most urgent one.
+
+    The alerts stand beside the customer's number of payments, since ten of twelve is another matter
+    than ten of a million.
+    """
     return queue.alerts_by_customer(*_queue_and_silver(Inputs(spark, data_dir)))
 
 
@@ -196,7 +211,8 @@ WITH marked AS (
                     true) AS opens
     FROM ({QUEUE_SQL})
 ), numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY second) AS case_no FROM marked)
+    SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY second) AS case_no
+    FROM marked)
 SELECT (row_number() OVER (ORDER BY min(analyst_queue_rank)))::INT AS case_rank, customer_id,
        count(*) AS alerts, sum(amount_eur) AS flagged_amount_eur,
        max(ml_risk_score) AS highest_risk_score, min(analyst_queue_rank) AS best_queue_rank,
@@ -205,7 +221,10 @@ FROM numbered GROUP BY customer_id, case_no"""
 
 
 def alert_history_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert beside its customer's five preceding transactions."""
+    """For each alert, the up to five payments of its customer that came directly before it.
+
+    They show an analyst what the alert departs from, and whether it is part of a run of alerts.
+    """
     inputs = Inputs(spark, data_dir)
     return queue.preceding_transactions(*_queue_and_silver(inputs), CONTEXT_DEPTH, inputs.busy())
 
@@ -224,7 +243,10 @@ WHERE alert.analyst_queue_rank IS NOT NULL AND steps_back BETWEEN 1 AND {CONTEXT
 
 
 def daily_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysts' workload over time: alerts, alert rate and flagged amount per day."""
+    """Per UTC day: payments, scored ones, alerts, their customers and amount, and the alert rate.
+
+    One threshold serves all days, so the rate shows when the workload peaks.
+    """
     inputs = Inputs(spark, data_dir)
     return queue.daily_workload(inputs.silver(), with_outlier_flag(inputs.scores()))
 

@@ -26,7 +26,11 @@ RATED_STORED_SCORES_SQL = RATED_SQL.format(scores="stored_scores")
 
 
 def risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every raw score into its exact percentile, from 0 to 100."""
+    """Each raw score's exact percentile among all finite scores, to two decimals.
+
+    A risk of 99 means more unusual than 99% of the payments; it is no probability. Equal scores
+    share the mean of their ranks.
+    """
     return risk.with_risk(Inputs(spark, data_dir).scores()).drop(OUTLIER_FLAG)
 
 
@@ -34,12 +38,15 @@ RISK_PERCENTILE_SQL = f"SELECT * EXCLUDE (model_outlier_flag) FROM ({RATED_STORE
 
 
 def risk_percentile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every percentile to within 0.15 points, without shuffling the scores."""
+    """Every percentile to within 0.15 points, without shuffling the scores."""
     return risk.with_approximate_risk(Inputs(spark, data_dir).scores())
 
 
 def flag_by_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the most unusual 3% of all scores; fewer if scores tie at the threshold."""
+    """Each score with a flag of 1 if it lies strictly above the 97th percentile of all scores.
+
+    Equal scores are treated alike, so ties at the threshold leave fewer than 3% flagged.
+    """
     return risk.with_outlier_flag(Inputs(spark, data_dir).scores())
 
 
@@ -47,7 +54,7 @@ FLAG_BY_CONTAMINATION_SQL = f"SELECT * EXCLUDE (ml_risk_score) FROM ({RATED_STOR
 
 
 def outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact threshold and number of outliers for five contamination settings."""
+    """For five shares of rows to flag, the exact threshold and the alerts that it really raises."""
     return risk.threshold_table(Inputs(spark, data_dir).scores(), CONTAMINATIONS)
 
 
@@ -65,12 +72,12 @@ FROM placed"""
 
 
 def outlier_thresholds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated thresholds for five settings, with the exact number of alerts each would raise."""
+    """``outlier_thresholds`` with thresholds from a sketch; alerts are still counted exactly."""
     return risk.approximate_threshold_table(Inputs(spark, data_dir).scores(), CONTAMINATIONS)
 
 
 def top_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty highest risk scores."""
+    """The twenty most unusual scores with their risk and flag, numbered; ties go by id."""
     return risk.highest_with_risk(Inputs(spark, data_dir).scores(), TOP_SCORES)
 
 

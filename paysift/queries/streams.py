@@ -12,7 +12,7 @@ from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
 from paysift.queries.ingestion import LANDED_RECORDS_SQL, WAVES
 from paysift.queries.inputs import DELIVERY_TIME, Inputs
 from paysift.queries.model import SAVED_FOREST_SCORES_SQL
-from paysift.queries.queue import REVISED_QUEUE_SQL, warehouse_with_scores
+from paysift.queries.queue import REVISED_QUEUE_SQL
 from paysift.schema import COUNT_FEATURES, FEATURES, QUEUE_RANK, RAW_SCORE, RISK_SCORE
 from paysift.sources.landing import stream_lines
 from paysift.sources.replay import feed_in_waves, land_files_in_waves
@@ -40,7 +40,10 @@ def _line_waves(inputs: Inputs) -> Iterator[DataFrame]:
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch data quality as files arrive: each file's broken, rejected and valid records."""
+    """Each landed file's lines by status: valid, broken, or the reason why cleaning rejects them.
+
+    The counts are stored after every batch, so a bad delivery shows as soon as it lands.
+    """
     warehouse = Warehouse.scratch(spark)
     for lines in _line_waves(Inputs(spark, data_dir)):
         jobs.count_quality(warehouse, lines).awaitTermination()
@@ -55,7 +58,10 @@ FROM ({JUDGED_RECORDS_SQL.format(bronze=f"({LANDED_RECORDS_SQL})")}) GROUP BY AL
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep silver current from a stream; it ends as a refresh over all records would leave it."""
+    """Merge streamed bronze records into silver, batch by batch, and return the final table.
+
+    No row is too late and no copy too far apart: the table ends as ``silver_refresh`` leaves it.
+    """
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
         jobs.maintain_silver(warehouse, bronze).awaitTermination()
@@ -66,7 +72,10 @@ STREAM_SILVER_SQL = SILVER_REFRESH_SQL
 
 
 def stream_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the feature table current from a stream, correcting it when late rows arrive."""
+    """Maintain the feature table from streamed bronze records and return its final state.
+
+    A late payment takes its place in time, and its customer's later rows are rewritten.
+    """
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
         jobs.maintain_features(warehouse, bronze).awaitTermination()
@@ -77,7 +86,10 @@ STREAM_BEHAVIOR_FEATURES_SQL = BEHAVIOR_FEATURES_REFRESH_SQL
 
 
 def stream_arrival_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each transaction's velocity and country features once, from what was known by then."""
+    """The velocity and country features of each payment as of its ingestion, never revised.
+
+    They record what a live check could have known, which the corrected feature table cannot tell.
+    """
     warehouse = Warehouse.scratch(spark)
     for bronze in _bronze_waves(Inputs(spark, data_dir)):
         jobs.emit_arrival_features(warehouse, bronze).awaitTermination()
@@ -104,7 +116,10 @@ GROUP BY 1, 2, 3"""
 
 
 def stream_forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of the streamed transactions that the saved forest scores above 0.5."""
+    """Maintain the table of streamed payments that the saved forest scores above 0.5.
+
+    A late payment can raise, rescore or withdraw the alerts of those that follow it.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     forest = Forest.from_table(inputs.table("forest_trees"))
     for bronze in _bronze_waves(inputs):
@@ -119,9 +134,12 @@ WHERE anomaly_score_raw > 0.5"""
 
 
 def stream_queue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ranked queue current while rescorings stream in; returns the last one published."""
+    """Publish the queue anew after each batch of rescorings, and return the last one.
+
+    A payment's latest rescoring counts, in whatever order they arrive.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_scores(inputs)
+    warehouse = inputs.warehouse_with_scores()
     for revisions in _row_waves(inputs, "score_revisions", "scored_at"):
         jobs.maintain_queue(warehouse, revisions).awaitTermination()
     queue = warehouse.queue.read()
@@ -140,7 +158,7 @@ def stream_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     of the model that judged it. No model has seen a transaction that it scores.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_features()
+    warehouse = inputs.warehouse_with_layers()
     for lines in _line_waves(inputs):
         score_and_retrain(warehouse, bronze_records(lines, DELIVERY_TIME))
     return warehouse.delivery_scores.read().drop(*FEATURES)

@@ -34,7 +34,7 @@ def _with_source(text: DataFrame) -> DataFrame:
 
 
 def _delivery_name(path: Column) -> Column:
-    """A delivery folder's name is escaped by its sender, by Spark's writer, and as part of a URI."""
+    """A delivery folder's name is escaped by its sender, by Spark's writer, and in the URI."""
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     escaped_name = F.substring_index(folder, f"{DELIVERY_FOLDER}=", -1)
     return F.when(

@@ -127,15 +127,21 @@ class KeyedTable(Table):
     def replace(self, rows: DataFrame) -> None:
         super().replace(rows.select(self.columns))
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead."""
-        deleted = F.lit(False) if delete_where is None else delete_where
+    def upsert(
+        self, rows: DataFrame, new_where: Column | bool = False, delete_where: Column | bool = False
+    ) -> None:
+        """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead.
+
+        ``new_where`` marks rows whose key the table has never held. Readers need not look for
+        older versions of those, so a table that mostly grows is read without a shuffle.
+        """
         if not self.exists():
-            self.replace(rows.where(~deleted))
+            self.replace(rows.where(~F.lit(delete_where)))
             return
         version = self._next_version()
-        marks = [F.lit(version).alias("_version"), deleted.alias("_deleted")]
-        self._write(rows.select(*self.columns, *marks), version, _CHANGES)
+        marks = {"_version": version, "_is_new": new_where, "_is_deleted": delete_where}
+        changes = rows.select(*self.columns, *(F.lit(v).alias(name) for name, v in marks.items()))
+        self._write(changes.where("NOT (_is_new AND _is_deleted)"), version, _CHANGES)
         if self._is_cluttered():
             self.replace(self.read())
         else:
@@ -152,28 +158,42 @@ class KeyedTable(Table):
         current = self._current()
         if not current:
             return self.spark.createDataFrame([], schema_of(self.columns)).limit(0)
-        rows = narrow(self._scan(current[:1]))
-        if current[1:]:
-            changes = self._scan(current[1:])
-            latest = self.spark.sql(self._latest_sql("{changes}"), changes=changes)
-            rows = rows.join(changes, self.key, "left_anti").unionByName(narrow(latest))
-        return rows.select(self.columns)
-
-    def _latest_sql(self, changes: str) -> str:
-        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
-        return f"""
-            SELECT {", ".join(self.columns)}
-            FROM (SELECT *, row_number() OVER ({newest_first}) AS _age FROM {changes})
-            WHERE _age = 1 AND NOT _deleted"""
+        snapshot = self._scan(current[:1])
+        if len(current) == 1:
+            return narrow(snapshot).select(self.columns)
+        changes = self._scan(current[1:])
+        originals = self.spark.sql(self._originals_sql, snapshot=snapshot, changes=changes)
+        revisions = self.spark.sql(self._revisions_sql, changes=changes)
+        revised_keys = broadcast_if_small(changes.where("NOT _is_new").select(self.key))
+        unrevised = narrow(originals).join(revised_keys, self.key, "left_anti")
+        return unrevised.unionByName(narrow(revisions)).select(self.columns)
 
     def _view_sql(self) -> str:
         snapshot, *changes = self._current()
         if not changes:
             return super()._view_sql()
         return f"""
-            SELECT {", ".join(self.columns)} FROM {self._scan_sql([snapshot])}
-            LEFT ANTI JOIN {self._scan_sql(changes)} USING ({", ".join(self.key)})
-            UNION ALL {self._latest_sql(self._scan_sql(changes))}"""
+            SELECT {", ".join(self.columns)} FROM ({self._originals_sql})
+            LEFT ANTI JOIN (SELECT * FROM {{changes}} WHERE NOT _is_new)
+            USING ({", ".join(self.key)})
+            UNION ALL {self._revisions_sql}
+        """.format(snapshot=self._scan_sql([snapshot]), changes=self._scan_sql(changes))
+
+    @property
+    def _originals_sql(self) -> str:
+        columns = ", ".join(self.columns)
+        return f"""
+            SELECT {columns} FROM {{snapshot}}
+            UNION ALL SELECT {columns} FROM {{changes}} WHERE _is_new"""
+
+    @property
+    def _revisions_sql(self) -> str:
+        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
+        return f"""
+            SELECT {", ".join(self.columns)} FROM (
+                SELECT *, row_number() OVER ({newest_first}) AS _age
+                FROM {{changes}} WHERE NOT _is_new)
+            WHERE _age = 1 AND NOT _is_deleted"""
 
 
 class StreamTable(Table):

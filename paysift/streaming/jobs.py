@@ -87,7 +87,7 @@ def emit_arrival_features(
         seen_before = emitted.matching(delivered.select("transaction_id"))
         arrived = checkpoint(delivered.join(seen_before, "transaction_id", "left_anti"))
         known = emitted.matching(arrived.select("customer_id").distinct())
-        emitted.upsert(arrival_features(arrived, known))
+        emitted.upsert(arrival_features(arrived, known), new_where=True)
 
     return start_batches(bronze, warehouse.progress_folder("arrival"), step, interval)
 

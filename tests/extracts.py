@@ -99,7 +99,8 @@ def awkward_tables():
         return draw.choice([0.4, 0.5, round(draw.random(), 2), draw.random()])
 
     not_finite = [("t0", math.nan), ("t1", math.inf)]
-    outcomes = ["CONFIRMED", " confirmed ", "DISMISSED", "Dismissed", "PENDING", "\tCONFIRMED", None]
+    outcomes = ["CONFIRMED", " confirmed ", "DISMISSED", "Dismissed"]
+    outcomes += ["PENDING", "\tCONFIRMED", None]
     return {
         "bronze_transactions": _bronze(history, draw),
         "landing_lines": _landing_lines(draw),

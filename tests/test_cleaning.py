@@ -22,12 +22,14 @@ TIMES = {
     "0026-07-01": datetime(26, 7, 1, tzinfo=UTC),
 } | dict.fromkeys(
     [
-        *("", "2026", "2026-7-1", "2026-02-29", "now", "1782900900", "\t2026-07-01", "2026-07-01\n"),
+        *("", "2026", "2026-7-1", "2026-02-29", "now", "1782900900"),
+        *("\t2026-07-01", "2026-07-01\n"),
         *("2026-07-01Z", "2026-07-01T10:15", "2026-07-01T24:00:00", "2026-07-01T23:59:60"),
         *("2026-07-01T10:15:00.", "2026-07-01T10:15:00+0300", "2026-07-01T10:15:00 UTC", None),
     ]
 )
-AMOUNTS = {" 12.5 ": 12.5, "+1.25E2": 125.0, ".5": 0.5, "5.": 5.0, "-5": -5.0, "0": 0.0} | dict.fromkeys(
+AMOUNTS = {" 12.5 ": 12.5, "+1.25E2": 125.0, ".5": 0.5, "5.": 5.0, "-5": -5.0, "0": 0.0}
+AMOUNTS |= dict.fromkeys(
     ["", "abc", "12,50", "NaN", "Infinity", "1e999", "12d", "0x1p3", "\t1", "1 2", "١٢", None]
 )
 CODES = {" ee ": "EE", "\tee": "\tEE", "  ": "", "ee ": "EE ", "straße": "STRASSE", None: None}

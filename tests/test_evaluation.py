@@ -44,7 +44,8 @@ def test_scores_tied_at_the_threshold_raise_no_alert(spark):
 
 def test_calibration_pools_violators_and_does_not_interpolate(spark):
     scores = scores_frame(spark, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7])
-    outcomes = [(1, "DISMISSED"), (2, "CONFIRMED"), (3, "CONFIRMED"), (3, "dismissed "), (5, "CONFIRMED")]
+    outcomes = [(1, "DISMISSED"), (2, "CONFIRMED"), (5, "CONFIRMED")]
+    outcomes += [(3, "CONFIRMED"), (3, "dismissed ")]
     reviews = [(n, f"s{case:05d}", at(0), outcome) for n, (case, outcome) in enumerate(outcomes)]
 
     def probabilities(given):

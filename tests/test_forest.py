@@ -43,8 +43,8 @@ def points_frame(spark, points):
 
 def trees_of(nodes):
     trees = defaultdict(dict)
-    for node in nodes.to_pylist():
-        trees[node["tree_id"]][node["node_no"]] = (node["feature"], node["split_value"], node["n_rows"])
+    for tree_id, node_no, *node in (row.values() for row in nodes.to_pylist()):
+        trees[tree_id][node_no] = node
     return trees
 
 
@@ -153,7 +153,8 @@ def test_a_saved_model_loads_as_it_was(warehouse, points):
 def test_the_estimator_works_in_a_pipeline(points):
     stage = IsolationForest(inputCols=["x", "y"], numTrees=20, contamination=0.1)
     flagged = by_id(Pipeline(stages=[stage]).fit(points).transform(points)).values()
-    assert column(flagged, OUTLIER_FLAG) == brute_force.outlier_flags(column(flagged, RAW_SCORE), 0.1)
+    expected = brute_force.outlier_flags(column(flagged, RAW_SCORE), 0.1)
+    assert column(flagged, OUTLIER_FLAG) == expected
     assert max(flagged, key=lambda row: row["x"])[OUTLIER_FLAG] == 1
 
 

@@ -75,7 +75,8 @@ def test_positions_and_overtaking_follow_their_definitions(spark, either_way):
         OutOfOrder("overtaken"),
     ]
     wanted = [expected(row) for row in PAYMENTS]
-    assert_same_rows(with_measures(silver_frame(spark, PAYMENTS), measures).select(*wanted[0]), wanted)
+    measured = with_measures(silver_frame(spark, PAYMENTS), measures)
+    assert_same_rows(measured.select(*wanted[0]), wanted)
 
 
 def test_sliced_medians_are_exact_however_the_amounts_move(spark, configure):
@@ -93,7 +94,8 @@ def test_sliced_medians_are_exact_however_the_amounts_move(spark, configure):
     for customer, amounts in histories.items():
         for n, amount in enumerate(amounts):
             rows.append(payment(f"{customer} {n:04d}", customer, n // 700, amount))
-            expected.append((rows[-1]["transaction_id"], n, statistics.median_low(amounts[:n] or [None])))
+            median = statistics.median_low(amounts[:n]) if n else None
+            expected.append((rows[-1]["transaction_id"], n, median))
 
     medians = amount_deviation(silver_frame(spark, rows)).select(
         "transaction_id", "historical_transaction_count", "historical_median_amount"
@@ -111,7 +113,10 @@ def test_only_long_histories_are_sliced(spark, configure):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 9), min_size=1, max_size=40), max_size=4), st.integers(1, 9))
+@given(
+    histories=st.lists(st.lists(st.integers(1, 9), min_size=1, max_size=40), max_size=4),
+    batch_size=st.integers(1, 9),
+)
 def test_running_median_ignores_batch_boundaries(histories, batch_size):
     rows = [{"key": key, "x": float(x)} for key, history in enumerate(histories) for x in history]
     batches = (pa.RecordBatch.from_pylist(list(part)) for part in batched(rows, batch_size))

@@ -108,7 +108,7 @@ def test_an_interrupted_merge_that_moves_a_row_to_another_customer(spark, wareho
         layers.merge_into_features(warehouse, delivery)
     revised = []
     for _ in range(2):
-        layers.merge_into_silver(warehouse, delivery, lambda rows: revised.append(list(by_id(rows))))
+        layers.merge_into_silver(warehouse, delivery, lambda rows: revised.append([*by_id(rows)]))
 
     final = [ROWS[0], moved, *ROWS[2:], late, bystander]
     assert revised == [["late", "t1", "t2", "t3", "t4", "t5"], []]
@@ -117,7 +117,8 @@ def test_an_interrupted_merge_that_moves_a_row_to_another_customer(spark, wareho
 
 
 def test_a_replayed_batch_leaves_the_features_right(spark, warehouse, tmp_path):
-    jobs.maintain_features(warehouse, landed(spark, tmp_path, "a.json", ROWS[1:])).awaitTermination()
+    stream = landed(spark, tmp_path, "a.json", ROWS[1:])
+    jobs.maintain_features(warehouse, stream).awaitTermination()
     stream = landed(spark, tmp_path, "b.json", ROWS[:2])
     with dying_after_upsert(warehouse.silver):
         jobs.maintain_features(warehouse, stream).awaitTermination()
@@ -126,7 +127,7 @@ def test_a_replayed_batch_leaves_the_features_right(spark, warehouse, tmp_path):
 
 
 def test_a_replayed_batch_counts_no_line_twice(spark, warehouse, tmp_path):
-    land(tmp_path, "a.json", [as_line(ROWS[0]), as_line(ROWS[0]), as_line(ROWS[1], amount_eur="x"), "{"])
+    land(tmp_path, "a.json", [as_line(ROWS[0])] * 2 + [as_line(ROWS[1], amount_eur="x"), "{"])
     lines = stream_lines(spark, str(tmp_path))
     with dying_after_upsert(warehouse.quality_counts):
         jobs.count_quality(warehouse, lines).awaitTermination()

@@ -49,7 +49,8 @@ def only(rows, names):
 
 
 def independent_auc(rows, **forest):
-    return brute_force.roc_auc(brute_force.independent_scores(rows, rows, **forest), anomalies(rows))
+    scores = brute_force.independent_scores(rows, rows, **forest)
+    return brute_force.roc_auc(scores, anomalies(rows))
 
 
 def assert_near(scores, independent):
@@ -70,7 +71,8 @@ def test_the_saved_nodes_give_those_scores(spark, sample_dir, scored):
     for tree_id, node_no, *node in model.forest_fit(spark, sample_dir).collect():
         trees[tree_id][node_no] = node
     paths = np.mean([[brute_force.path_length(tree, row) for tree in trees] for row in scored], 1)
-    assert column(scored, RAW_SCORE) == pytest.approx(2 ** (-paths / brute_force.unfinished_depth(256)))
+    expected = 2 ** (-paths / brute_force.unfinished_depth(256))
+    assert column(scored, RAW_SCORE) == pytest.approx(expected)
 
 
 def test_evaluation_counts_those_scores_and_beats_chance(spark, sample_dir, scored, history):
@@ -94,12 +96,12 @@ def test_the_queue_holds_the_flagged_rows_in_order(spark, sample_dir, scored):
 
 
 def test_the_report_describes_the_run(spark, sample_dir, scored, history):
-    report = {tuple(row[:3]): row.value for row in model.model_run_report(spark, sample_dir).collect()}
+    report = {row[:3]: row.value for row in model.model_run_report(spark, sample_dir).collect()}
     flags, counts = column(scored, OUTLIER_FLAG), column(history, "transaction_count_1h")
     assert report["rows", "features", "row_count"] == len(history)
     assert report["rows", "queue", "row_count"] == sum(flags)
     assert report["missing", "is_new_country", "missing_rows"] == 0
-    assert report["statistics", "transaction_count_1h", "mean_value"] == pytest.approx(np.mean(counts))
+    assert math.isclose(report["statistics", "transaction_count_1h", "mean_value"], np.mean(counts))
     assert report["labels", "NORMAL", "transactions"] == anomalies(history).count(False)
     assert report["evaluation", "queue", "true_positive"] == np.dot(flags, anomalies(history))
 
@@ -177,7 +179,7 @@ def test_the_backtest_learns_from_earlier_months_only(spark, sample_dir, history
         scores = brute_force.independent_scores(training, training + tested)
         seen, unseen = np.split(scores, [len(training)])
         assert row.threshold == pytest.approx(np.quantile(seen, 0.97), abs=0.05)
-        assert row.roc_auc == pytest.approx(brute_force.roc_auc(unseen, anomalies(tested)), abs=0.05)
+        assert abs(row.roc_auc - brute_force.roc_auc(unseen, anomalies(tested))) <= 0.05
 
 
 def test_the_backtest_copes_with_stray_dates_and_with_one_month(spark):

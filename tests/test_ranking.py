@@ -22,7 +22,9 @@ DISTRIBUTIONS = {
     "one score": [0.7],
     "all equal": [0.5] * 50,
     "signed zeros and neighbours": [-0.0, 0.0, 5e-324, 0.5, math.nextafter(0.5, 1), -1.0] * 9,
-    "a third on one value": [_draw.choice([0.41, _draw.random(), _draw.random()]) for _ in range(10_000)],
+    "a third on one value": [
+        _draw.choice([0.41, _draw.random(), _draw.random()]) for _ in range(10_000)
+    ],
     "ties at the threshold": [round(_draw.random(), 1) for _ in range(3000)],
 }
 

@@ -68,9 +68,12 @@ def test_values_that_are_not_strings_keep_their_json_text(spark):
 
 def test_types_are_inferred_from_all_values(spark):
     lines = [
-        '{"whole": 1, "mixed": 1, "number": 1, "quoted": "1", "never": null, "again": "x", "again": 2}',
-        '{"whole": -9223372036854775808, "mixed": true, "number": 0.5, "huge": 9223372036854775808}',
-        '{"power": 1e2, "flag": false, "list": ["\\""], "map": {"k": "{"}, "Whole": "true", "": "["}',
+        '{"whole": 1, "mixed": 1, "number": 1, "quoted": "1", "never": null,'
+        ' "again": "x", "again": 2}',
+        '{"whole": -9223372036854775808, "mixed": true, "number": 0.5,'
+        ' "huge": 9223372036854775808}',
+        '{"power": 1e2, "flag": false, "list": ["\\""], "map": {"k": "{"},'
+        ' "Whole": "true", "": "["}',
         '{"whole": "in a broken line"',
     ]
     profile = records.field_profile(lines_frame(spark, lines)).collect()
@@ -122,7 +125,7 @@ def test_ingestion_stores_every_line_as_python_would_read_it(spark, awkward_dir)
     def expected(file_name, raw_record, **_):
         members = json_object(raw_record)
         fields = {name: as_text((members or {}).get(name)) for name in RECORD_FIELDS}
-        envelope = {"raw_record": raw_record, "is_broken": members is None, "source_file": file_name}
+        envelope = dict(raw_record=raw_record, is_broken=members is None, source_file=file_name)
         return fields | envelope | {"amount_eur": as_number(fields["amount_eur"])}
 
     archive = rows_of(run_sql(awkward_dir, "FROM landing_lines"))

@@ -11,9 +11,10 @@ from paysift.operators.dashboard import match_selections
 from paysift.operators.features import behavior_features
 from paysift.operators.queue import scored_features
 from paysift.queries.inputs import Inputs
+from paysift.schema import CODE_FIELDS
 from paysift.session import BROADCAST_BYTES, BUSY_CUSTOMER_ROWS
 from paysift.sources.scratch import broadcast_if_small
-from tests.support import physical_plan
+from tests.support import column, physical_plan
 
 ROWS = 30_000
 
@@ -36,7 +37,7 @@ def skewed(spark, configure):
         "timestamp_seconds(if(id % 3 = 0, 0, id)) AS transaction_timestamp",
         "if(id % 3 = 0, 5D, id) AS amount_eur",
         "if(id % 3 = 0, 0.4D, sin(id)) AS anomaly_score_raw",
-        *(f"'X' AS {code}" for code in ("currency", "country", "transaction_type", "generated_scenario")),
+        *(f"'X' AS {code}" for code in CODE_FIELDS),
     )
 
 
@@ -47,7 +48,7 @@ def shuffle_keys(df):
 def assert_spread_out(df):
     """Every column is used, or Spark would plan the work that makes it away."""
     per_task = df.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
-    sizes = [size for _, size, _ in per_task.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
+    sizes = column(per_task.groupBy("task").agg(F.count("*").alias("n"), F.max("content")), "n")
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 5
 
 
@@ -59,7 +60,8 @@ def test_cleaning_parses_once_and_drops_copies_before_its_one_shuffle(inputs):
 
 
 def test_all_features_share_one_shuffle_and_no_frame_slides(inputs):
-    features = behavior_features(clean_transactions(inputs.table("bronze_transactions")), inputs.busy())
+    silver = clean_transactions(inputs.table("bronze_transactions"))
+    features = behavior_features(silver, inputs.busy())
     assert shuffle_keys(features) == ["customer_id", "transaction_id"]
     assert "RangeFrame, -" not in physical_plan(features)
     assert "BatchEvalPython" not in physical_plan(features)

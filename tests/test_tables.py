@@ -51,6 +51,14 @@ def test_upserts_add_replace_and_delete(spark, warehouse):
     assert content(table) == [("a", "EE"), ("b", "SE"), ("d", "NA")]
 
 
+def test_rows_marked_as_new_can_be_revised_later(spark, warehouse):
+    table = countries_table(warehouse)
+    table.replace(pairs(spark, a="EE"))
+    table.upsert(pairs(spark, a="FI", b="EE", c="EE"), new_where=F.col("country") == "EE")
+    table.upsert(pairs(spark, b="SE"))
+    assert content(table) == [("a", "FI"), ("b", "SE"), ("c", "EE")]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_matching_does_not_revive_replaced_rows(spark, warehouse, configure, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
@@ -79,7 +87,8 @@ def test_files_of_a_write_that_was_never_marked_complete_are_ignored(spark, ware
     table = countries_table(warehouse)
     table.replace(pairs(spark, a="EE"))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    pairs(spark, a="FI").write.options(**unmarked).parquet(f"{table.folder.path}/0000000002-snapshot")
+    path = f"{table.folder.path}/0000000002-snapshot"
+    pairs(spark, a="FI").write.options(**unmarked).parquet(path)
     table.upsert(pairs(spark, b="SE"))
     assert content(table) == [("a", "EE"), ("b", "SE")]
 
@@ -100,7 +109,7 @@ def test_a_run_frees_its_own_old_writes_and_no_others(spark, warehouse):
         table.replace(pairs(spark, a=country))
     left = sorted(Path(urlparse(table.folder.path).path).iterdir())
     assert [int(path.name.split("-")[0]) for path in left] == [1, 3, 4]
-    assert [Path(path).name for path in table.superseded_folders()] == [path.name for path in left[:2]]
+    assert [Path(urlparse(path).path) for path in table.superseded_folders()] == left[:2]
 
 
 def test_a_later_run_finds_the_tables_without_the_catalog(spark, tmp_path):
