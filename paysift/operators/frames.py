@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import shuffle_partitions
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -33,3 +35,12 @@ def aggregate_rows(
     """
     together = F.array(*(F.struct(*aggregates) for aggregates in rows))
     return df.groupBy(*groups).agg(together.alias("_rows")).select(*groups, F.inline("_rows"))
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Limit the number of partitions, without a shuffle, ahead of a quantile sketch.
+
+    One task merges the sketches of all partitions, so their number must not grow with the data.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

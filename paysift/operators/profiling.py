@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysift.functions.times import utc_month
 from paysift.operators.distribution import exact_quantiles_by_group
 from paysift.operators.features import model_value
-from paysift.operators.frames import aggregate_rows, union_all
+from paysift.operators.frames import aggregate_rows, for_sketching, union_all
 from paysift.schema import FEATURES, LABEL
 
 _QUARTILES = (25, 50, 75)
@@ -84,7 +84,7 @@ def describe_features(
         ]
         for name in features
     ]
-    return aggregate_rows(inputs, rows)
+    return aggregate_rows(inputs if exact else for_sketching(inputs), rows)
 
 
 def sketch_features(
@@ -99,7 +99,7 @@ def sketch_features(
         ]
         for name, sketch in _sketches(features, percents).items()
     ]
-    return aggregate_rows(inputs, rows)
+    return aggregate_rows(for_sketching(inputs), rows)
 
 
 def _exact_quartiles(inputs: DataFrame, features: Sequence[str]) -> dict[str, Column]:

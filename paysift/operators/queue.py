@@ -65,7 +65,8 @@ def analyst_queue(alerts: DataFrame, scored_at: datetime | None = None) -> DataF
 def daily_capacity_queue(scored: DataFrame, capacity: int) -> DataFrame:
     """Each day's ``capacity`` most unusual transactions.
 
-    Spark keeps only that many per day in each input partition, before the shuffle.
+    Spark keeps only that many per day in each input partition, before the shuffle. For a capacity
+    above 1000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep it so.
     """
     in_day = Window.partitionBy("transaction_date").orderBy(*_priority())
     return (

@@ -21,7 +21,7 @@ from paysift.operators.distribution import (
     Quantile,
     exact_quantiles,
 )
-from paysift.operators.frames import aggregate_rows
+from paysift.operators.frames import aggregate_rows, for_sketching
 from paysift.operators.ordering import top_rows
 from paysift.schema import OUTLIER_FLAG, RAW_SCORE, RISK_SCORE
 
@@ -95,11 +95,15 @@ def with_approximate_risk(scores: DataFrame) -> DataFrame:
     """
     scores = finite_scores(scores)
     shares = [i / _SKETCH_CUTS for i in range(_SKETCH_CUTS + 1)]
-    buckets = Buckets.around(scores.approxQuantile(RAW_SCORE, shares, _SKETCH_ERROR))
+    buckets = Buckets.around(_estimate_quantiles(scores, shares))
     histogram = Histogram.of(scores, RAW_SCORE, buckets)
     return histogram.with_bucket_ranks(scores, RAW_SCORE).select(*scores.columns, _risk(histogram))
 
 
+def _estimate_quantiles(scores: DataFrame, shares: list[float]) -> list[float]:
+    return for_sketching(scores).approxQuantile(RAW_SCORE, shares, _SKETCH_ERROR)
+
+
 def _rate(scores: DataFrame, histogram: Histogram, contamination: Contamination) -> DataFrame:
     if contamination == AUTO:
         is_outlier = F.col(RAW_SCORE) > AUTO_THRESHOLD
@@ -147,7 +151,7 @@ def approximate_threshold_table(scores: DataFrame, contaminations: Sequence[floa
     """Thresholds from a one-pass sketch, each with the exact number of scores above it."""
     scores = finite_scores(scores)
     shares = [float(inlier_share(c)) for c in contaminations]
-    estimates = scores.approxQuantile(RAW_SCORE, shares, _SKETCH_ERROR)
+    estimates = _estimate_quantiles(scores, shares)
     return _count_outliers(scores, contaminations, [Quantile(value, value) for value in estimates])
 
 

@@ -38,6 +38,11 @@ def save_model(warehouse: Warehouse, forest: Forest) -> None:
     warehouse.model.replace(forest.to_table(warehouse.spark))
 
 
+def load_model(warehouse: Warehouse) -> Forest:
+    """The saved forest with its settings and threshold."""
+    return Forest.from_table(warehouse.model.read())
+
+
 def train_and_save(
     warehouse: Warehouse,
     settings: ForestSettings = ForestSettings(),
@@ -47,12 +52,11 @@ def train_and_save(
     save_model(warehouse, fit_with_threshold(warehouse.features.read(), settings, contamination))
 
 
-def score_delivery(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Merge new records into silver and features, and flag the new ones with the saved model.
+def score_delivery(warehouse: Warehouse, bronze: DataFrame, forest: Forest) -> None:
+    """Merge new records into silver and features, and flag the new ones with ``forest``.
 
     Each score keeps the ``threshold`` and ``training_rows`` of the model that gave it.
     """
-    forest = Forest.from_table(warehouse.model.read())
 
     def store_and_score(revised: DataFrame) -> None:
         revised = checkpoint(revised)

@@ -10,7 +10,13 @@ from paysift.operators.features import sanitize_features
 from paysift.operators.records import imported_records
 from paysift.operators.risk import AUTO, CONTAMINATION, with_risk
 from paysift.plans.end_to_end import run_detection
-from paysift.plans.modelling import save_model, score_delivery, train_and_publish, train_and_save
+from paysift.plans.modelling import (
+    load_model,
+    save_model,
+    score_delivery,
+    train_and_publish,
+    train_and_save,
+)
 from paysift.queries.features import MODEL_INPUT_SQL
 from paysift.queries.inputs import DELIVERY_TIME, Inputs
 from paysift.schema import FEATURES, LABEL, QUEUE_RANK, RAW_SCORE
@@ -125,7 +131,7 @@ def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_layers()
     train_and_save(warehouse)
-    score_delivery(warehouse, inputs.delivery())
+    score_delivery(warehouse, inputs.delivery(), load_model(warehouse))
     return warehouse.delivery_scores.read().drop("training_rows")
 
 

@@ -21,10 +21,6 @@ class Folder:
         """The bytes in a child and everything under it."""
         return self._files.getContentSummary(self._child(child)).getLength()
 
-    def remove(self, child: str) -> None:
-        """Delete a child that the caller has itself written in this run."""
-        self._files.delete(self._child(child), True)
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

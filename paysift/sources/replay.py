@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.operators.frames import for_sketching
 from paysift.operators.ordering import number_rows
 from paysift.sources.landing import DELIVERY_FOLDER
 from paysift.sources.scratch import checkpoint
@@ -51,7 +52,8 @@ def feed_in_waves(rows: DataFrame, time_column: str, folder: str, waves: int) ->
     """Append rows to a Parquet folder in order of time. Rows of one instant stay together."""
     second = F.unix_seconds(time_column)
     shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, _WAVE_SIZE_ERROR)
+    seconds = for_sketching(rows.select(second.alias("second")))
+    cuts = seconds.approxQuantile("second", shares, _WAVE_SIZE_ERROR)
     wave_of_row = _wave_of(second, enumerate(cuts, 2))
     for wave in range(1, waves + 1):
         rows.where(wave_of_row == wave).write.mode("append").parquet(folder)

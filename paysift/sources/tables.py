@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses the table if the job dies, and cannot read from what it
 replaces. So each write goes to a new numbered folder, which counts once Spark has marked it with
 ``_SUCCESS``. A catalog view of the table's name points to the folders that count, for SQL and BI
-tools. A table has one writer at a time.
+tools. Nothing is ever deleted here, and a table has one writer at a time.
 
 The jobs use only ``read``, ``replace``, ``matching``, ``upsert`` and ``append_available``. Where a
 transactional table format is installed, these are the methods to put on top of it.
@@ -32,13 +32,13 @@ class Table:
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark, self.name, self.folder = spark, name, Folder(spark, path)
-        self._own_writes: dict[str, StructType] = {}
+        self._known_schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def read(self) -> DataFrame:
-        """The rows as they are now. The next write does not change the returned frame."""
+        """The rows as they are now. Later writes do not change the returned frame."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"table {self.name} has not been written yet")
@@ -46,13 +46,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, its whole content."""
-        previous = self._current()
         self._write(rows, self._next_version(), _SNAPSHOT)
         self.register()
-        # The previous state may still have readers; what this run wrote before that is freed.
-        for write in [write for write in self._own_writes if previous and write < previous[0]]:
-            self.folder.remove(write)
-            del self._own_writes[write]
 
     def register(self) -> None:
         """Point the catalog view to the current rows. Every write does so."""
@@ -77,11 +72,11 @@ class Table:
         write = f"{version:010d}-{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder.path}/{write}")
-        self._own_writes[write] = rows.schema
+        self._known_schemas[write] = rows.schema
         log.info("%s: wrote %s", self.name, write)
 
     def _scan(self, writes: Sequence[str]) -> DataFrame:
-        schema = self._own_writes.get(writes[-1])
+        schema = self._known_schemas.get(writes[-1])
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*(f"{self.folder.path}/{write}" for write in writes))
 

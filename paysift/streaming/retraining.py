@@ -2,11 +2,13 @@
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from paysift.model.fitting import fit_with_threshold
 from paysift.model.forest import ForestSettings
 from paysift.operators.risk import CONTAMINATION, Contamination
-from paysift.plans.modelling import score_delivery, train_and_save
+from paysift.plans.modelling import load_model, save_model, score_delivery, train_and_save
 from paysift.sources.warehouse import Warehouse
 from paysift.streaming.jobs import start_batches
 
@@ -21,34 +23,39 @@ def score_and_retrain(
 ) -> None:
     """Flag each new transaction with the model that is saved at the time, and keep refitting it.
 
-    When the feature table has grown by ``min_growth`` since the last fit, a second thread fits a
-    forest and threshold on it and saves them in one write. Batches never wait for that: each loads
-    the latest complete model. A stop loses at most a fit in progress. Returns when the stream
-    has ended and the last fit is saved.
+    If the feature table has grown by ``min_growth`` since the last fit, a second thread fits a
+    forest and threshold on it while the batch is scored, and saves both in one write. Batches never
+    wait for that: each loads the latest complete model. A stop loses at most a fit in progress.
+    Returns when the stream has ended and the last fit is saved.
 
     Set ``spark.scheduler.mode`` to FAIR so that a fit shares the cluster with the batches.
     """
+    if not warehouse.features.exists():
+        raise ValueError(f"{warehouse.namespace} has no features to learn from; refresh it first")
+    if not warehouse.model.exists():
+        train_and_save(warehouse, settings, contamination)
 
-    def refit_if_grown() -> None:
+    @inheritable_thread_target(warehouse.spark)
+    def refit_if_grown(history: DataFrame, rows_at_last_fit: int) -> None:
         warehouse.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
-        saved = warehouse.model.read().select("training_rows").first()
-        if not saved or warehouse.features.read().count() > saved.training_rows * (1 + min_growth):
-            train_and_save(warehouse, settings, contamination)
+        if history.count() > rows_at_last_fit * (1 + min_growth):
+            save_model(warehouse, fit_with_threshold(history, settings, contamination))
+
+    refit: Future | None = None
 
     def step(batch: DataFrame) -> None:
         nonlocal refit
-        score_delivery(warehouse, batch)
-        if refit.done():
+        if refit and refit.done():
             refit.result()
-            refit = trainer.submit(refit_if_grown)
+            refit = None
+        forest = load_model(warehouse)
+        if refit is None:
+            history = warehouse.features.read()
+            refit = trainer.submit(refit_if_grown, history, forest.training_rows or 0)
+        score_delivery(warehouse, batch, forest)
 
-    if not warehouse.features.exists():
-        raise ValueError(f"{warehouse.namespace} has no features to learn from; refresh it first")
-    if not warehouse.model.exists():
-        train_and_save(warehouse, settings, contamination)
-    refit = Future()
-    refit.set_result(None)
     with ThreadPoolExecutor(max_workers=1) as trainer:
         progress = warehouse.progress_folder("retraining")
         start_batches(bronze, progress, step, interval).awaitTermination()
-        refit.result()
+        if refit:
+            refit.result()

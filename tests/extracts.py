@@ -1,13 +1,12 @@
 """Small extracts that are as awkward as the input tables may be.
 
-All payments, and the deliberate damage to them, are made up for the tests. One customer holds
-half of the rows, times sit on the edges of hours and days, amounts and scores tie all over, and
-one id is sent dozens of times.
+All payments, and the deliberate damage to them, are made up for the tests.
 """
 
 import json
 import math
 import random
+from itertools import zip_longest
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,19 +40,22 @@ _TYPES = {
 }
 
 _DAY = 86_400
-_DAMAGE = [
+_FAULTS = [
     {"transaction_id": None},
     {"customer_id": None},
     {"transaction_timestamp": None},
     {"transaction_timestamp": "2026-02-30"},
-    {"transaction_timestamp": " 2026-07-01 00:00:00 "},
-    {"transaction_timestamp": "2026-07-02"},
-    {"transaction_timestamp": "2026-07-01T03:00:00+03:00"},
-    {"transaction_timestamp": "1969-12-31T23:59:59.5Z"},
     {"amount_eur": None},
     {"amount_eur": "NaN"},
     {"amount_eur": "12,50"},
     {"amount_eur": "0"},
+]
+_DAMAGE = [
+    *_FAULTS,
+    {"transaction_timestamp": " 2026-07-01 00:00:00 "},
+    {"transaction_timestamp": "2026-07-02"},
+    {"transaction_timestamp": "2026-07-01T03:00:00+03:00"},
+    {"transaction_timestamp": "1969-12-31T23:59:59.5Z"},
     {"amount_eur": " 1e2 "},
     {"country": " ee ", "currency": "\tusd"},
     {"generated_scenario": " normal"},
@@ -91,6 +93,7 @@ def awkward_payments(count, seed, prefix="t"):
 
 
 def awkward_tables():
+    """One customer holds half the rows, times sit on edges, values tie, and one id floods."""
     draw = random.Random(0)
     history = awkward_payments(400, seed=1)
     ids = [row["transaction_id"] for row in history] + ["unknown", "only invalid", "T1"]
@@ -124,6 +127,35 @@ def awkward_tables():
     }
 
 
+def planted_tables():
+    """Three months of history and a fourth in landing files, in which anomalies are planted."""
+    draw = random.Random(6)
+    history = _planted(draw, "h", days=range(92), count=1500)
+    delivery = _planted(draw, "n", days=range(85, 122), count=600)
+    delivery.sort(key=lambda row: row["transaction_timestamp"])
+    lines = [as_line(row, **fault) for row, fault in zip_longest(delivery, _FAULTS, fillvalue={})]
+    lines += [*map(as_line, history[-5:]), "{", ""]
+    bronze = [as_record(row, **fault) for row, fault in zip_longest(history, _FAULTS, fillvalue={})]
+    return {
+        "bronze_transactions": bronze + bronze[:40],
+        "landing_lines": [(f"{n // 100}.json", n, line) for n, line in enumerate(lines)],
+    }
+
+
+def _planted(draw, prefix, days, count):
+    rows = []
+    while len(rows) < count:
+        customer, start = draw.randrange(25), draw.choice(days) * _DAY + draw.randrange(_DAY // 2)
+        kinds = ["NORMAL", "HIGH_AMOUNT", "NEW_COUNTRY", "HIGH_VELOCITY", None]
+        (kind,) = draw.choices(kinds, [960, 18, 18, 3, 1])
+        for step in range(6 if kind == "HIGH_VELOCITY" else 1):
+            amount = round(draw.lognormvariate(3, 0.4) * (20 if kind == "HIGH_AMOUNT" else 1), 2)
+            country = f"X{len(rows)}" if kind == "NEW_COUNTRY" else ["EE", "NA", None][customer % 3]
+            row = payment(f"{prefix}{len(rows)}", f"c{customer}", start + step, amount, country)
+            rows.append(row | {"generated_scenario": kind, "ingested_at": at(-100 * _DAY)})
+    return rows
+
+
 def _bronze(history, draw):
     damaged = [as_record(row, **damage) for row, damage in zip(history, 2 * _DAMAGE)]
     intact = [as_record(row) for row in history[len(_DAMAGE) :]]

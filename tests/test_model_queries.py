@@ -1,4 +1,4 @@
-"""The queries that fit a forest, on the sample extracts.
+"""The queries that fit a forest, on made-up payments with planted anomalies and faults.
 
 No SQL can state their results, so they are held against the laws that scores must obey, against
 an independently written and drawn forest, and against the labels that no fit has seen.
@@ -17,17 +17,23 @@ from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL, FEATURES_INC
 from paysift.queries.streams import stream_model_retraining
 from paysift.schema import FEATURES, LABEL, OUTLIER_FLAG, QUEUE_RANK, RAW_SCORE, RISK_SCORE
 from tests import brute_force
+from tests.extracts import planted_tables, write_extracts
 from tests.support import assert_same_rows, by_id, column, payment, rows_of, run_sql, silver_frame
 
 
 @pytest.fixture(scope="module")
-def history(sample_dir):
-    return list(by_id(run_sql(sample_dir, BEHAVIOR_FEATURES_REFRESH_SQL)).values())
+def planted_dir(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("planted"), planted_tables())
 
 
 @pytest.fixture(scope="module")
-def after_delivery(sample_dir):
-    return list(by_id(run_sql(sample_dir, FEATURES_INCREMENTAL_UPSERT_SQL)).values())
+def history(planted_dir):
+    return list(by_id(run_sql(planted_dir, BEHAVIOR_FEATURES_REFRESH_SQL)).values())
+
+
+@pytest.fixture(scope="module")
+def after_delivery(planted_dir):
+    return list(by_id(run_sql(planted_dir, FEATURES_INCREMENTAL_UPSERT_SQL)).values())
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +42,8 @@ def delivered(after_delivery):
 
 
 @pytest.fixture(scope="module")
-def scored(spark, sample_dir):
-    return list(by_id(model.train_and_score(spark, sample_dir)).values())
+def scored(spark, planted_dir):
+    return list(by_id(model.train_and_score(spark, planted_dir)).values())
 
 
 def anomalies(rows):
@@ -66,19 +72,19 @@ def test_risk_and_flags_follow_from_scores_near_an_independent_forest(scored, hi
     assert_near(scores, brute_force.independent_scores(history, history))
 
 
-def test_the_saved_nodes_give_those_scores(spark, sample_dir, scored):
+def test_the_saved_nodes_give_those_scores(spark, planted_dir, scored):
     trees = [{} for _ in range(300)]
-    for tree_id, node_no, *node in model.forest_fit(spark, sample_dir).collect():
+    for tree_id, node_no, *node in model.forest_fit(spark, planted_dir).collect():
         trees[tree_id][node_no] = node
     paths = np.mean([[brute_force.path_length(tree, row) for tree in trees] for row in scored], 1)
     expected = 2 ** (-paths / brute_force.unfinished_depth(256))
     assert column(scored, RAW_SCORE) == pytest.approx(expected)
 
 
-def test_evaluation_counts_those_scores_and_beats_chance(spark, sample_dir, scored, history):
+def test_evaluation_counts_those_scores_and_beats_chance(spark, planted_dir, scored, history):
     truth, scores = anomalies(history), column(scored, RAW_SCORE)
     alerts = {"0.03": column(scored, OUTLIER_FLAG), "auto": [score > 0.5 for score in scores]}
-    rows = model.train_and_evaluate(spark, sample_dir).collect()
+    rows = model.train_and_evaluate(spark, planted_dir).collect()
     assert [row.setting for row in rows] == list(alerts)
     for row in rows:
         cells = Counter(zip(alerts[row.setting], truth))
@@ -87,16 +93,23 @@ def test_evaluation_counts_those_scores_and_beats_chance(spark, sample_dir, scor
         assert row.roc_auc >= 0.75 and row.precision >= 2 * np.mean(truth)
 
 
-def test_the_queue_holds_the_flagged_rows_in_order(spark, sample_dir, scored):
-    queue = rows_of(model.train_and_publish_queue(spark, sample_dir))
+def test_the_forest_finds_the_anomalies_of_the_sample_extracts(spark, sample_dir):
+    rows = model.train_and_evaluate(spark, sample_dir).collect()
+    assert len(rows) == 2
+    for row in rows:
+        assert row.roc_auc >= 0.75 and row.precision >= 2 * row.actual_anomalies / row.n_rows
+
+
+def test_the_queue_holds_the_flagged_rows_in_order(spark, planted_dir, scored):
+    queue = rows_of(model.train_and_publish_queue(spark, planted_dir))
     flagged = [row for row in scored if row[OUTLIER_FLAG]]
     assert only(queue, scored[0]) == sorted(flagged, key=lambda row: -row[RAW_SCORE])
     assert column(queue, QUEUE_RANK) == list(range(1, len(flagged) + 1))
     assert LABEL not in queue[0]
 
 
-def test_the_report_describes_the_run(spark, sample_dir, scored, history):
-    report = {row[:3]: row.value for row in model.model_run_report(spark, sample_dir).collect()}
+def test_the_report_describes_the_run(spark, planted_dir, scored, history):
+    report = {row[:3]: row.value for row in model.model_run_report(spark, planted_dir).collect()}
     flags, counts = column(scored, OUTLIER_FLAG), column(history, "transaction_count_1h")
     assert report["rows", "features", "row_count"] == len(history)
     assert report["rows", "queue", "row_count"] == sum(flags)
@@ -106,8 +119,8 @@ def test_the_report_describes_the_run(spark, sample_dir, scored, history):
     assert report["evaluation", "queue", "true_positive"] == np.dot(flags, anomalies(history))
 
 
-def test_the_whole_run_queues_the_most_unusual_of_old_and_new(spark, sample_dir, after_delivery):
-    queue = by_id(model.files_to_analyst_queue(spark, sample_dir))
+def test_the_whole_run_queues_the_most_unusual_of_old_and_new(spark, planted_dir, after_delivery):
+    queue = by_id(model.files_to_analyst_queue(spark, planted_dir))
     queued = np.array([row["transaction_id"] in queue for row in after_delivery])
     shown = after_delivery[0].keys() - {LABEL, "change_kind"}
     assert_same_rows(only(queue.values(), shown), only(np.array(after_delivery)[queued], shown))
@@ -119,8 +132,8 @@ def test_the_whole_run_queues_the_most_unusual_of_old_and_new(spark, sample_dir,
     assert independent[~queued].max() <= threshold + 0.1
 
 
-def test_deliveries_are_judged_by_history_alone(spark, sample_dir, scored, history, delivered):
-    rows = by_id(model.score_new_deliveries(spark, sample_dir)).values()
+def test_deliveries_are_judged_by_history_alone(spark, planted_dir, scored, history, delivered):
+    rows = by_id(model.score_new_deliveries(spark, planted_dir)).values()
     shown, scores = ["transaction_id", "customer_id", *FEATURES], column(rows, RAW_SCORE)
     (threshold,) = set(column(rows, "threshold"))
     assert_same_rows(only(rows, shown), only(delivered, shown))
@@ -129,8 +142,8 @@ def test_deliveries_are_judged_by_history_alone(spark, sample_dir, scored, histo
     assert_near(scores, brute_force.independent_scores(history, delivered))
 
 
-def test_retraining_swaps_models_and_ranks_unseen_anomalies(spark, sample_dir, history, delivered):
-    rows = by_id(stream_model_retraining(spark, sample_dir)).values()
+def test_retraining_swaps_models_and_ranks_unseen_anomalies(spark, planted_dir, history, delivered):
+    rows = by_id(stream_model_retraining(spark, planted_dir)).values()
     sizes = set(column(rows, "training_rows"))
     assert column(rows, "transaction_id") == column(delivered, "transaction_id")
     assert min(sizes) == len(history) < max(sizes)
@@ -138,8 +151,8 @@ def test_retraining_swaps_models_and_ranks_unseen_anomalies(spark, sample_dir, h
     assert brute_force.roc_auc(column(rows, RAW_SCORE), anomalies(delivered)) >= 0.75
 
 
-def test_other_seeds_move_scores_only_a_little(spark, sample_dir, scored):
-    rows = list(by_id(model.forest_seed_stability(spark, sample_dir)).values())
+def test_other_seeds_move_scores_only_a_little(spark, planted_dir, scored):
+    rows = list(by_id(model.forest_seed_stability(spark, planted_dir)).values())
     for row, first in zip(rows, scored, strict=True):
         assert row["min_score"] <= first[RAW_SCORE] <= row["max_score"] <= row["min_score"] + 0.1
         assert row["min_score"] < row["mean_score"] < row["max_score"]
@@ -147,8 +160,9 @@ def test_other_seeds_move_scores_only_a_little(spark, sample_dir, scored):
     assert 0 < sum(column(rows, "times_flagged")) <= 5 * math.ceil(0.03 * (len(rows) - 1))
 
 
-def test_ablation_matches_independent_forests(spark, sample_dir, scored, history):
-    rows = {row.left_out: row for row in model.forest_feature_ablation(spark, sample_dir).collect()}
+def test_ablation_matches_independent_forests(spark, planted_dir, scored, history):
+    ablation = model.forest_feature_ablation(spark, planted_dir)
+    rows = {row.left_out: row for row in ablation.collect()}
     assert rows.keys() == {"none", *FEATURES}
     assert rows["none"].shared_alerts == rows["none"].alerts == sum(column(scored, OUTLIER_FLAG))
     for left_out, row in rows.items():
@@ -157,8 +171,8 @@ def test_ablation_matches_independent_forests(spark, sample_dir, scored, history
         assert row.roc_auc == pytest.approx(independent_auc(history, names=names), abs=0.05)
 
 
-def test_the_search_marks_the_best_of_its_forests(spark, sample_dir, history):
-    rows = model.forest_parameter_search(spark, sample_dir).collect()
+def test_the_search_marks_the_best_of_its_forests(spark, planted_dir, history):
+    rows = model.forest_parameter_search(spark, planted_dir).collect()
     assert len({row[:2] for row in rows}) == 6
     assert [row.roc_auc for row in rows if row.is_best] == [max(row.roc_auc for row in rows)]
     for row in rows:
@@ -166,11 +180,11 @@ def test_the_search_marks_the_best_of_its_forests(spark, sample_dir, history):
         assert row.roc_auc == pytest.approx(independent, abs=0.05)
 
 
-def test_the_backtest_learns_from_earlier_months_only(spark, sample_dir, history):
+def test_the_backtest_learns_from_earlier_months_only(spark, planted_dir, history):
     def month(row):
         return row["transaction_timestamp"].date().replace(day=1)
 
-    rows = sorted(model.forest_monthly_backtest(spark, sample_dir).collect())
+    rows = sorted(model.forest_monthly_backtest(spark, planted_dir).collect())
     assert [row.test_month for row in rows] == sorted(set(map(month, history)))[1:]
     for row in rows:
         training = [r for r in history if month(r) < row.test_month]

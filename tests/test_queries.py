@@ -50,9 +50,9 @@ def test_published_queue_is_the_stated_one_in_rank_order_with_one_time(spark, aw
     assert len(set(column(queue, "scored_at")) - {None}) == 1
 
 
-def test_sketched_feature_quantiles_are_close_in_rank(spark, sample_dir):
-    inputs = run_sql(sample_dir, STATEMENTS["model_input"])
-    sketches = QUERIES["feature_quantiles_approx"](spark, sample_dir).collect()
+def test_sketched_feature_quantiles_are_close_in_rank(spark, awkward_dir):
+    inputs = run_sql(awkward_dir, STATEMENTS["model_input"])
+    sketches = QUERIES["feature_quantiles_approx"](spark, awkward_dir).collect()
     assert [sketch.feature for sketch in sketches] == list(FEATURES)
     for sketch in sketches:
         values = sorted(column(inputs, sketch.feature))

@@ -102,14 +102,14 @@ def test_many_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypat
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
-def test_a_run_frees_its_own_old_writes_and_no_others(spark, warehouse):
-    countries_table(warehouse).replace(pairs(spark, a="earlier run"))
+def test_earlier_states_are_kept_and_listed_for_retention(spark, warehouse):
     table = countries_table(warehouse)
-    for country in ("EE", "FI", "SE"):
+    for country in ("EE", "FI"):
         table.replace(pairs(spark, a=country))
-    left = sorted(Path(urlparse(table.folder.path).path).iterdir())
-    assert [int(path.name.split("-")[0]) for path in left] == [1, 3, 4]
-    assert [Path(urlparse(path).path) for path in table.superseded_folders()] == left[:2]
+        table.upsert(pairs(spark, b=country))
+    stored = sorted(Path(urlparse(table.folder.path).path).iterdir())
+    assert len(stored) == 4
+    assert [Path(urlparse(path).path) for path in table.superseded_folders()] == stored[:2]
 
 
 def test_a_later_run_finds_the_tables_without_the_catalog(spark, tmp_path):
