@@ -9,7 +9,10 @@ Lucchese et al., "QuickScorer" (SIGIR 2015).
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,70 +67,94 @@ def grow_tree(tree_id: int, sample: np.ndarray, features: Sequence[str], seed: i
     return pa.table(list(zip(*nodes)), schema=NODE_SCHEMA)
 
 
-def _leaves(tree: dict, features: Sequence[str]) -> Iterator[list[float]]:
-    """For each place where a path ends: its lower bounds, its upper bounds and the path length.
+class _Leaf(NamedTuple):
+    """A row ends here if each of its features lies above ``lows`` and not above ``highs``."""
 
-    A path also ends at a node whose feature is unknown or whose split or child is missing.
+    lows: list[float]
+    highs: list[float]
+    path_length: float
+
+
+class _Block(NamedTuple):
+    """As many leaves as stay in a processor's cache, 64 to a word, each word from one tree.
+
+    Per feature, ``edges`` cut its values into ranges, and ``fits`` has a row of words for each
+    range. ``lengths`` has a row for each word: its leaves' path lengths, and 0 for no leaf.
     """
-    width = len(features)
-    open_nodes = [(1, [-math.inf] * width + [math.inf] * width)] if 1 in tree else []
-    while open_nodes:
-        node_no, box = open_nodes.pop()
-        reached = node_no if node_no in tree else node_no // 2
-        feature, split, rows = tree[reached]
-        if reached != node_no or feature not in features or split is None:
-            yield [*box, reached.bit_length() - 1 + expected_path_length(rows or 1)]
-            continue
-        column, left, right = features.index(feature), box.copy(), box.copy()
-        split = -math.inf if math.isnan(split) else split
-        left[width + column] = min(box[width + column], split)
-        right[column] = max(box[column], split)
-        open_nodes += [(2 * node_no, left), (2 * node_no + 1, right)]
+
+    edges: list[np.ndarray]
+    fits: list[np.ndarray]
+    lengths: np.ndarray
 
 
-def index_leaves(nodes: pa.Table, features: Sequence[str]) -> tuple[int, list]:
-    """The number of trees that have a root, and the bit tables of their leaves in blocks."""
-    trees = {}
+class LeafIndex(NamedTuple):
+    """A forest in the form in which rows are scored."""
+
+    trees: int
+    blocks: list[_Block]
+
+
+def index_leaves(nodes: pa.Table, features: Sequence[str]) -> LeafIndex:
+    """Index the trees that have a root."""
+    trees = defaultdict(dict)
     for tree_id, node_no, *node in zip(*(nodes[name].to_pylist() for name in NODE_SCHEMA.names)):
-        trees.setdefault(tree_id, {})[node_no] = node
+        trees[tree_id][node_no] = node
+    rooted = [tree for tree in trees.values() if 1 in tree]
 
-    width, leaves = len(features), []
-    nowhere = [math.inf] * (2 * width) + [0.0]
-    for tree in trees.values():
+    leaves, unreachable = [], _Leaf([math.inf] * len(features), [math.inf] * len(features), 0.0)
+    for tree in rooted:
         leaves += _leaves(tree, features)
-        leaves += [nowhere] * (-len(leaves) % _WORD)
+        leaves += [unreachable] * (-len(leaves) % _WORD)
+    blocks = [_index_block(part) for part in batched(leaves, _WORD * _WORDS_PER_BLOCK)]
+    return LeafIndex(len(rooted), blocks)
 
-    size = _WORD * _WORDS_PER_BLOCK
-    blocks = [np.array(leaves[at : at + size]).T.copy() for at in range(0, len(leaves), size)]
-    return sum(1 in tree for tree in trees.values()), [_index_block(b, width) for b in blocks]
+
+def _leaves(tree: dict, features: Sequence[str]) -> Iterator[_Leaf]:
+    """Where paths end: also at a node whose feature is unknown or whose split or child is gone."""
+    open_nodes = [(1, [-math.inf] * len(features), [math.inf] * len(features))]
+    while open_nodes:
+        node_no, lows, highs = open_nodes.pop()
+        reached = node_no if node_no in tree else node_no // 2
+        feature, split, rows = tree[reached]
+        if reached != node_no or feature not in features or split is None:
+            depth = reached.bit_length() - 1
+            yield _Leaf(lows, highs, depth + expected_path_length(rows or 1))
+            continue
+        column, left_highs, right_lows = features.index(feature), highs.copy(), lows.copy()
+        split = -math.inf if math.isnan(split) else split
+        left_highs[column] = min(highs[column], split)
+        right_lows[column] = max(lows[column], split)
+        open_nodes += [(2 * node_no, lows, left_highs), (2 * node_no + 1, right_lows, highs)]
 
 
-def _index_block(leaves: np.ndarray, width: int) -> tuple[list, np.ndarray]:
-    tables = []
-    for lows, highs in zip(leaves[:width], leaves[width:-1]):
+def _index_block(leaves: Sequence[_Leaf]) -> _Block:
+    all_lows, all_highs, path_lengths = map(np.array, zip(*leaves))
+    units = np.rint(path_lengths * _UNIT).astype(np.int64).reshape(-1, _WORD)
+    block = _Block([], [], np.pad(units, [(0, 0), (0, 1)]))
+    for lows, highs in zip(all_lows.T, all_highs.T):
         edges = np.unique(np.concatenate([lows, highs, [math.inf]]))
+        # A leaf's bit is switched on in the range above its low, and off in that above its high.
         leaf = np.flatnonzero(lows < highs)
         bit = np.uint64(1) << (leaf % _WORD).astype(np.uint64)
-        flips = np.zeros((len(edges) + 1, len(lows) // _WORD), np.uint64)
+        switches = np.zeros((len(edges) + 1, len(units)), np.uint64)
         for bound in (lows, highs):
-            np.bitwise_xor.at(flips, (edges.searchsorted(bound[leaf]) + 1, leaf // _WORD), bit)
-        tables.append((edges, np.bitwise_xor.accumulate(flips)))
-    lengths = np.rint(leaves[-1] * _UNIT).astype(np.int64).reshape(-1, _WORD)
-    return tables, np.pad(lengths, [(0, 0), (0, 1)])
+            np.bitwise_xor.at(switches, (edges.searchsorted(bound[leaf]) + 1, leaf // _WORD), bit)
+        block.edges.append(edges)
+        block.fits.append(np.bitwise_xor.accumulate(switches))
+    return block
 
 
-def mean_path_lengths(index: tuple[int, list], columns: Sequence[np.ndarray]) -> np.ndarray:
+def mean_path_lengths(index: LeafIndex, columns: Sequence[np.ndarray]) -> np.ndarray:
     """Each row's path length, averaged over the trees. The columns must be finite."""
-    trees, blocks = index
     totals = np.zeros(len(columns[0]), np.int64)
-    for tables, lengths in blocks:
-        word_starts = np.arange(0, lengths.size, _WORD + 1)
+    for block in index.blocks:
+        word_starts = np.arange(0, block.lengths.size, _WORD + 1)
         for at in range(0, len(totals), _ROWS_PER_STEP):
             rows = slice(at, at + _ROWS_PER_STEP)
             reached = ~np.uint64(0)
-            for (edges, fits), values in zip(tables, columns):
+            for edges, fits, values in zip(block.edges, block.fits, columns):
                 reached &= fits.take(edges.searchsorted(values[rows]), axis=0)
-            # The bits below the one that is set give its place; none set gives the padding of 0.
+            # The bits below the one that is set give its place; none set gives the 0 at the end.
             leaf = np.bitwise_count(reached - np.uint64(1))
-            totals[rows] += lengths.take(word_starts + leaf).sum(axis=1)
-    return totals / (trees * _UNIT)
+            totals[rows] += block.lengths.take(word_starts + leaf).sum(axis=1)
+    return totals / (index.trees * _UNIT)
