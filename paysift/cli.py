@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from paysift.model.forest import ForestSettings
 from paysift.operators.dashboard import filter_queue, headline_figures
 from paysift.operators.records import bronze_records
-from paysift.operators.risk import AUTO, CONTAMINATION, Contamination, inlier_share
+from paysift.operators.risk import AUTO, CONTAMINATION, Contamination
 from paysift.plans.end_to_end import rebuild_layers, run_detection
 from paysift.plans.layers import refresh_quarantine
 from paysift.plans.modelling import train_and_publish
@@ -80,13 +80,17 @@ def _forest(args: argparse.Namespace) -> ForestSettings:
 
 
 def _contamination(text: str) -> Contamination:
-    return AUTO if text == AUTO else float(1 - inlier_share(float(text)))
+    if text == AUTO:
+        return AUTO
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"give a share between 0 and 1, or {AUTO}")
+    return float(text)
 
 
 def _parser() -> argparse.ArgumentParser:
     tables, landing, model = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     tables.add_argument("--namespace", required=True, help="catalog namespace of the tables")
-    tables.add_argument("--location", help="folder of the namespace, if it has to be created")
+    tables.add_argument("--location", help="absolute path or URI at which to create the namespace")
     landing.add_argument("--landing", required=True, help="folder in which JSON files arrive")
     model.add_argument("--trees", type=int, default=ForestSettings.n_trees)
     model.add_argument("--max-samples", type=int, default=ForestSettings.max_samples)

@@ -41,7 +41,7 @@ class EarlierMedian(Measure):
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
         amounts = self._banded_amounts(slices)
         wanted = checkpoint(_middle_bands(amounts))
-        left_out = checkpoint(wanted.select(*_CUSTOMER_SLICE, "_left_out").distinct())
+        left_out = wanted.select(*_CUSTOMER_SLICE, "_left_out").distinct()
         # The middle amounts come without a time, so they sort before the slice's own rows.
         together = (
             rows.join(broadcast_if_small(left_out), _CUSTOMER_SLICE, "left")

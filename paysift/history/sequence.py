@@ -64,10 +64,10 @@ class Novelty(Measure):
 
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
         by_value = slices.rows.groupBy("customer_id", self.category)
-        first_uses = checkpoint(by_value.agg(F.min(place_in_time()).alias("at")))
-        first_ever = first_uses.groupBy("customer_id").agg(F.min("at").alias("at"))
-        novel = first_uses.join(first_ever, "at", "left_anti")
-        marks = checkpoint(novel.select("at.transaction_id", F.lit(1).alias(self.name)))
+        first_uses = by_value.agg(F.min(place_in_time()).alias("place"))
+        first_ever = first_uses.groupBy("customer_id").agg(F.min("place").alias("place"))
+        novel = first_uses.join(first_ever, "place", "left_anti")
+        marks = checkpoint(novel.select("place.transaction_id", F.lit(1).alias(self.name)))
         return rows.join(broadcast_if_small(marks), "transaction_id", "left").fillna({self.name: 0})
 
 

@@ -22,7 +22,10 @@ class IsolationForestModel(Model):
 
 
 class IsolationForest(Estimator[IsolationForestModel], HasInputCols, HasSeed):
-    """Fits a forest and its threshold on the numeric ``inputCols`` of rows with unique ids."""
+    """Fits a forest and its threshold on the numeric ``inputCols``.
+
+    The rows need a unique ``transaction_id``, by which the trees draw their samples.
+    """
 
     numTrees = Param(Params._dummy(), "numTrees", "trees to grow", TypeConverters.toInt)
     maxSamples = Param(Params._dummy(), "maxSamples", "rows per tree", TypeConverters.toInt)

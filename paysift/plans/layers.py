@@ -80,5 +80,8 @@ def merge_into_silver(
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Merge new records into silver and revise the feature rows whose history they change."""
+    """Merge new records into silver and revise the feature rows whose history they change.
+
+    The feature table must be up to date with silver beforehand, or both must be empty.
+    """
     merge_into_silver(warehouse, bronze, warehouse.features.upsert)

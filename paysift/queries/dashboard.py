@@ -8,7 +8,7 @@ from paysift.operators.features import NEW_COUNTRY
 from paysift.operators.queue import join_scores, rank_alerts
 from paysift.operators.risk import only_outliers, outliers_with_risk, with_risk
 from paysift.queries.inputs import Inputs
-from paysift.queries.queue import QUEUE_SQL, SCORED_TRANSACTIONS_SQL, analyst_queue_publish
+from paysift.queries.queue import QUEUE_SQL, SCORED_TRANSACTIONS_SQL
 from paysift.schema import IDENTITY, RAW_SCORE, RISK_SCORE
 
 _SHOWN = (*IDENTITY, RISK_SCORE, "amount_eur", "country", "transaction_type", "is_new_country")
@@ -43,7 +43,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row for the total and one for each value that a filter can take.
     """
-    return dashboard.tiles(analyst_queue_publish(spark, data_dir))
+    return dashboard.tiles(Inputs(spark, data_dir).warehouse_with_queue().queue.read())
 
 
 DASHBOARD_REFRESH_SQL = f"""

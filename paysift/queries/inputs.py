@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from paysift.history import BusyCustomers, find_busy_customers
 from paysift.operators.cleaning import clean_transactions
 from paysift.operators.features import behavior_features, sanitize_features
+from paysift.operators.queue import scored_features
 from paysift.operators.records import bronze_records
+from paysift.operators.risk import outliers_with_risk
 from paysift.plans.layers import refresh_features, refresh_silver
-from paysift.plans.publishing import import_scores
+from paysift.plans.publishing import import_scores, publish_alerts
 from paysift.schema import FEATURES, LABEL
 from paysift.sources.dataset import Dataset, spread_over_cores
 from paysift.sources.replay import land_files
@@ -54,6 +56,9 @@ class Inputs(Dataset):
     def features(self) -> DataFrame:
         return behavior_features(self.silver(), self.busy())
 
+    def scored_features(self, rated_scores: DataFrame) -> DataFrame:
+        return scored_features(self.silver(), rated_scores, self.busy())
+
     def model_input(self) -> DataFrame:
         return sanitize_features(self.features().select("transaction_id", LABEL, *FEATURES))
 
@@ -75,3 +80,9 @@ class Inputs(Dataset):
         warehouse = self.warehouse_with_features()
         import_scores(warehouse, self.scores())
         return warehouse
+
+    def warehouse_with_queue(self) -> Warehouse:
+        """A scratch warehouse in which the queue of the stored scores is published."""
+        warehouse = Warehouse.scratch(self.spark)
+        publish_alerts(warehouse, self.scored_features(outliers_with_risk(self.scores())))
+        return warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import queue
 from paysift.operators.audits import unpaired_ids
 from paysift.operators.risk import AUTO, outliers_with_risk, riskiest, with_outlier_flag, with_risk
-from paysift.plans.publishing import publish_alerts, publish_scores, republish_with_revisions
+from paysift.plans.publishing import publish_scores, republish_with_revisions
 from paysift.queries.cleaning import SILVER_REFRESH_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
 from paysift.queries.inputs import Inputs
@@ -15,12 +15,12 @@ from paysift.schema import (
     IDENTITY,
     LABEL,
     QUEUE_COLUMNS,
+    QUEUE_RANK,
     RAW_SCORE,
     RISK_SCORE,
     SCORE_COLUMNS,
 )
 from paysift.sources.scratch import checkpoint
-from paysift.sources.warehouse import Warehouse
 
 DAILY_CAPACITY = 30
 TOP_TRANSACTIONS = 30
@@ -46,10 +46,6 @@ QUEUE_SQL = _QUEUE_SQL.format(scores="stored_scores")
 REVISED_QUEUE_SQL = _QUEUE_SQL.format(scores=_REVISED_SCORES_SQL)
 
 
-def _scored_features(inputs: Inputs, rated_scores: DataFrame) -> DataFrame:
-    return queue.scored_features(inputs.silver(), rated_scores, inputs.busy())
-
-
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Details, features, scores and flag of every payment that has a stored score.
 
@@ -57,7 +53,7 @@ def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     label.
     """
     inputs = Inputs(spark, data_dir)
-    return _scored_features(inputs, with_risk(inputs.scores())).drop(LABEL)
+    return inputs.scored_features(with_risk(inputs.scores())).drop(LABEL)
 
 
 SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLED_SCORES_SQL})"
@@ -66,7 +62,7 @@ SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLE
 def top_risk_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty most unusual payments with label and features, to see what the model reacts to."""
     inputs = Inputs(spark, data_dir)
-    scored = _scored_features(inputs, with_risk(inputs.scores()))
+    scored = inputs.scored_features(with_risk(inputs.scores()))
     shown = scored.select("transaction_id", LABEL, *FEATURES, *SCORE_COLUMNS)
     return riskiest(shown, TOP_TRANSACTIONS)
 
@@ -106,9 +102,7 @@ def analyst_queue_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Risk and threshold refer to all stored scores. The label is left out, so that it cannot sway an
     analyst.
     """
-    inputs = Inputs(spark, data_dir)
-    alerts = _scored_features(inputs, outliers_with_risk(inputs.scores()))
-    return publish_alerts(Warehouse.scratch(spark), alerts)
+    return Inputs(spark, data_dir).warehouse_with_queue().queue.read().orderBy(QUEUE_RANK)
 
 
 def queue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
