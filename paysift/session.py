@@ -40,4 +40,4 @@ def busy_customer_rows(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured join side that is broadcast; larger ones are shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))

@@ -13,18 +13,18 @@ from paysift.operators.ordering import number_rows
 from paysift.sources.landing import DELIVERY_FOLDER
 from paysift.sources.scratch import checkpoint
 
+_LINES_PER_PART = 100_000
 _WAVE_SIZE_ERROR = 0.01
 
 
 def land_files(archive: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``raw_record``) into a landing folder.
 
-    Each name becomes one file, unless it is too large for one task: the rebalance then splits it,
-    and it is written in parts.
+    Each name becomes one file, unless it is too long for one task and is written in parts.
     """
     (
         archive.select(F.url_encode("file_name").alias(DELIVERY_FOLDER), "line_no", "raw_record")
-        .hint("rebalance", DELIVERY_FOLDER)
+        .repartition(DELIVERY_FOLDER, F.floor(F.col("line_no") / _LINES_PER_PART))
         .sortWithinPartitions(DELIVERY_FOLDER, "line_no")
         .drop("line_no")
         .write.mode("append")

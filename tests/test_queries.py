@@ -2,12 +2,14 @@
 
 import inspect
 import math
+from unittest.mock import patch
 
 import pytest
 
 from paysift.queries import catalog
 from paysift.queries.queue import QUEUE_SQL
 from paysift.schema import FEATURES
+from paysift.session import BUSY_CUSTOMER_ROWS
 from tests.support import assert_same_rows, column, run_sql
 
 QUERIES = catalog()
@@ -35,14 +37,38 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("name", "data"), CASES)
-def test_query_returns_what_its_sql_states(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
+def assert_as_stated(spark, name, data_dir):
     actual, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name])
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_returns_what_its_sql_states(spark, request, name, data):
+    assert_as_stated(spark, name, request.getfixturevalue(data))
+
+
+@pytest.mark.parametrize("name", ["category_novelty_features", "customer_baselines"])
+def test_slicing_histories_changes_no_result(spark, awkward_dir, configure, name):
+    configure(BUSY_CUSTOMER_ROWS, 50)
+    assert_as_stated(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "limit"),
+    [
+        ("duplicate_conflicts", "paysift.operators.audits._COPIES_PER_TASK"),
+        ("investigation_view", "paysift.operators.dashboard._RANKS_PER_SLICE"),
+        ("score_calibration", "paysift.operators.investigations._PARTS_PER_MERGE"),
+        ("stream_quality_counts", "paysift.sources.replay._LINES_PER_PART"),
+    ],
+)
+def test_splitting_large_groups_changes_no_result(spark, awkward_dir, configure, name, limit):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with patch(limit, 4):
+        assert_as_stated(spark, name, awkward_dir)
+
+
 def test_published_queue_is_the_stated_one_in_rank_order_with_one_time(spark, awkward_dir):
     queue = QUERIES["analyst_queue_publish"](spark, awkward_dir).toArrow()
     assert_same_rows(queue.drop_columns("scored_at"), run_sql(awkward_dir, QUEUE_SQL))
