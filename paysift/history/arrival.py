@@ -16,9 +16,10 @@ from paysift.functions.times import DAY, HOUR
 from paysift.history.activity import sum_until, trailing_sum
 from paysift.history.sequence import place_in_time
 from paysift.history.timeline import SECOND
+from paysift.operators.joins import join_skewed
 from paysift.schema import ARRIVAL_COLUMNS, COUNT_FEATURES
 from paysift.session import shuffle_partitions
-from paysift.sources.scratch import broadcast_if_small, checkpoint
+from paysift.sources.scratch import checkpoint
 
 _BEFORE_ALL_LOADS = -(2**62)
 _CUSTOMER_DAY = ["customer_id", "_day"]
@@ -34,16 +35,16 @@ def arrival_features(arrived: DataFrame, known: DataFrame) -> DataFrame:
     history = new.unionByName(_on_timeline(known, F.lit(_BEFORE_ALL_LOADS)))
 
     # A row bears on its own day and the next, and only days with new rows are of interest.
-    days = broadcast_if_small(checkpoint(new.select(*_CUSTOMER_DAY).distinct()))
+    in_reach = history.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
+    days = checkpoint(new.select(*_CUSTOMER_DAY).distinct())
     cells = (
-        history.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
-        .join(days, _CUSTOMER_DAY, "left_semi")
+        join_skewed(in_reach, days, _CUSTOMER_DAY, "left_semi")
         .groupBy(*_MOMENT, "country")
         .count()
         .repartition(shuffle_partitions(arrived.sparkSession), *_CUSTOMER_DAY)
     )
     return (
-        new.join(_sum_known_steps(_steps(cells)), _MOMENT)
+        join_skewed(new, checkpoint(_sum_known_steps(_steps(cells))), _MOMENT)
         .join(_new_countries(history), "transaction_id", "left")
         .fillna({"is_new_country": 0})
         .select(*ARRIVAL_COLUMNS, *COUNT_FEATURES)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.numbers import sum_where
-from paysift.session import busy_customer_rows
+from paysift.session import hot_key_rows
 
 _HASH_CLASSES = 65_536
 
@@ -40,7 +40,7 @@ def find_busy_customers(records: DataFrame) -> BusyCustomers:
 
     Only ``customer_id`` is read, so a bronze table serves without being cleaned first.
     """
-    limit = busy_customer_rows(records.sparkSession)
+    limit = hot_key_rows(records.sparkSession)
     is_busy = F.col("count") > limit
     classes, busy_rows, all_rows = (
         records.where("customer_id IS NOT NULL")

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from paysift.history.median_kernel import add_earlier_medians
 from paysift.history.timeline import TIME_ORDER, Measure, Slices
+from paysift.operators.joins import broadcast_if_small
 from paysift.operators.ordering import SLICE, slice_by_range
 from paysift.session import shuffle_partitions
-from paysift.sources.scratch import broadcast_if_small, checkpoint
+from paysift.sources.scratch import checkpoint
 
 _BAND = "_band"
 _CUSTOMER_SLICE = ["customer_id", SLICE]

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.history.timeline import TIME_ORDER, Measure, Slices
+from paysift.operators.joins import broadcast_if_small
 from paysift.operators.ordering import SLICE, running_totals
-from paysift.sources.scratch import broadcast_if_small, checkpoint
+from paysift.sources.scratch import checkpoint
 
 
 def place_in_time() -> Column:

@@ -7,13 +7,12 @@ from paysift.functions.times import DAY, utc_date
 from paysift.history import BusyCustomers, OutOfOrder, with_measures
 from paysift.operators.cleaning import reject_reason, rejected_records, valid_records
 from paysift.operators.frames import aggregate_rows
+from paysift.operators.joins import join_skewed
 from paysift.schema import IDENTITY, LINEAGE, OUTLIER_FLAG, RECORD_FIELDS
-from paysift.sources.scratch import broadcast_if_small, checkpoint
+from paysift.sources.scratch import checkpoint
 
 CONTENT_FIELDS = tuple(name for name in RECORD_FIELDS if name != "transaction_id")
 
-_COPIES_PER_TASK = 50_000
-
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
     """The transactions with several valid copies, and the fields in which those disagree.
@@ -26,8 +25,10 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
         partly_null = (F.count(field) > 0) & (F.count(field) < F.count("*"))
         return F.when((F.min(field) != F.max(field)) | partly_null, field)
 
+    records = bronze.where("transaction_id IS NOT NULL")
+    repeated = checkpoint(records.groupBy("transaction_id").count().where("count > 1"))
     return (
-        valid_records(_repeated_records(bronze))
+        valid_records(join_skewed(records, repeated, ["transaction_id"], "left_semi"))
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("copies"),
@@ -40,17 +41,6 @@ def conflicting_copies(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_records(bronze: DataFrame) -> DataFrame:
-    """The records whose id occurs more than once. Floods of one id bypass the shuffle by id."""
-    records = bronze.where("transaction_id IS NOT NULL")
-    repeated = checkpoint(records.groupBy("transaction_id").count().where("count > 1"))
-    flooding = broadcast_if_small(repeated.where(F.col("count") > _COPIES_PER_TASK))
-    others = records.join(flooding, "transaction_id", "left_anti")
-    return records.join(flooding, "transaction_id", "left_semi").union(
-        others.join(repeated, "transaction_id", "left_semi")
-    )
-
-
 def reconcile_deliveries(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Account for each file's records as kept, rejected or duplicate."""
     delivered = bronze.groupBy("source_file").agg(

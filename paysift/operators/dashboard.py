@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.operators.joins import join_skewed
 from paysift.operators.ordering import SLICE, running_totals
 from paysift.schema import OUTLIER_FLAG, QUEUE_RANK, RISK_SCORE
 from paysift.sources.scratch import checkpoint
@@ -71,10 +72,9 @@ def match_selections(queue: DataFrame, selections: DataFrame) -> DataFrame:
     own four values and "no filter". That equi-join finds the candidates for the other filters, so
     alerts are never paired with all selections.
     """
-    lookups = F.explode(_filter_values(F.lit(_NO_FILTER), F.lit(_NO_FILTER)))
-    matches = queue.select("*", lookups.alias("_filter", "_value")).join(
-        _list_selections(selections), ["_filter", "_value"]
-    )
+    own_values = _filter_values(F.lit(_NO_FILTER), F.lit(_NO_FILTER))
+    lookups = queue.select("*", F.explode(own_values).alias("_filter", "_value"))
+    matches = join_skewed(lookups, _list_selections(selections), ["_filter", "_value"])
     for column in FILTERS[1:]:
         chosen = F.col(f"_chosen_{column}")
         passes = F.array_contains(chosen, F.col(column).cast("string"))

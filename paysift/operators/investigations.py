@@ -11,9 +11,10 @@ from paysift.functions.parsing import standardize_code
 from paysift.operators.dashboard import risk_band
 from paysift.operators.distribution import BUCKET, Buckets, totals_from_the_top
 from paysift.operators.isotonic_kernel import pool_violators
+from paysift.operators.joins import broadcast_if_small
 from paysift.operators.risk import finite_scores, with_risk
 from paysift.schema import RAW_SCORE
-from paysift.sources.scratch import broadcast_if_small, checkpoint
+from paysift.sources.scratch import checkpoint
 
 CONFIRMED, DISMISSED = "CONFIRMED", "DISMISSED"
 

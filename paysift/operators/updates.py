@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from paysift.history import find_busy_customers
 from paysift.operators.cleaning import COPY_ORDER
 from paysift.operators.features import with_features
+from paysift.operators.joins import broadcast_if_small, join_skewed
 from paysift.operators.risk import finite_scores
 from paysift.schema import FEATURE_COLUMNS, RAW_SCORE, RECORD_FIELDS
-from paysift.sources.scratch import broadcast_if_small
 
 
 def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame)
     )
     busy = find_busy_customers(stored.select("customer_id").union(winners.select("customer_id")))
     return (
-        with_features(histories.join(broadcast_if_small(affected), "customer_id"), busy)
+        with_features(join_skewed(histories, affected, ["customer_id"]), busy)
         .where(F.unix_seconds("transaction_timestamp") >= F.col("changed_since"))
         .select(*FEATURE_COLUMNS, "is_inserted")
     )

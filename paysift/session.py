@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-BUSY_CUSTOMER_ROWS = "spark.paysift.busyCustomerRows"
+HOT_KEY_ROWS = "spark.paysift.hotKeyRows"
 BROADCAST_BYTES = "spark.paysift.broadcastBytes"
 
 RECOMMENDED_SETTINGS = {
@@ -33,9 +33,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def busy_customer_rows(spark: SparkSession) -> int:
-    """The longest customer history that one task handles; longer ones are cut into slices."""
-    return int(spark.conf.get(BUSY_CUSTOMER_ROWS, "250000"))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one customer, or other key, that go to one task; more are split."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "250000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paysift.operators.joins import broadcast_if_small, join_skewed
 from paysift.schema import schema_of
 from paysift.sources.folders import Folder
-from paysift.sources.scratch import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _UPSERTS_PER_SIZE_CHECK = 16
 _CHANGES_SHARE_TO_REWRITE = 0.25
+_MAX_CHANGE_FOLDERS = 512
 
 
 class Table:
@@ -92,7 +93,7 @@ class KeyedTable(Table):
     """A table of fixed columns, with one row per ``key``, that also takes upserts.
 
     An upsert writes only the changed rows, and readers take each key's latest row. The table is
-    rewritten once the changes have grown to a good part of it. It starts out empty.
+    rewritten once the changes are many, or a good part of it. It starts out empty.
     """
 
     def __init__(
@@ -114,10 +115,13 @@ class KeyedTable(Table):
 
         A small ``wanted`` filters the scan, so that the rest of the table is never shuffled.
         """
-        if not self.exists():
-            return self.read()
-        wanted = broadcast_if_small(wanted)
-        return self._resolve(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if wanted.columns == self.key:
+                return rows.join(broadcast_if_small(wanted), self.key, "left_semi")
+            return join_skewed(rows, wanted, wanted.columns, "left_semi")
+
+        return self._resolve(narrow)
 
     def replace(self, rows: DataFrame) -> None:
         super().replace(rows.select(self.columns))
@@ -127,7 +131,7 @@ class KeyedTable(Table):
     ) -> None:
         """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead.
 
-        ``new_where`` marks rows whose key the table has never held. Readers need not look for
+        ``new_where`` marks rows that add a key the table has never held. Readers need not look for
         older versions of those, so a table that mostly grows is read without a shuffle.
         """
         if not self.exists():
@@ -136,7 +140,7 @@ class KeyedTable(Table):
         version = self._next_version()
         marks = {"_version": version, "_is_new": new_where, "_is_deleted": delete_where}
         changes = rows.select(*self.columns, *(F.lit(v).alias(name) for name, v in marks.items()))
-        self._write(changes.where("NOT (_is_new AND _is_deleted)"), version, _CHANGES)
+        self._write(changes, version, _CHANGES)
         if self._is_cluttered():
             self.replace(self.read())
         else:
@@ -144,6 +148,8 @@ class KeyedTable(Table):
 
     def _is_cluttered(self) -> bool:
         snapshot, *changes = self._current()
+        if len(changes) >= _MAX_CHANGE_FOLDERS:
+            return True
         if len(changes) % _UPSERTS_PER_SIZE_CHECK:
             return False
         changed_bytes = sum(map(self.folder.size_of, changes))
@@ -157,39 +163,37 @@ class KeyedTable(Table):
         if len(current) == 1:
             return narrow(snapshot).select(self.columns)
         changes = self._scan(current[1:])
-        originals = self.spark.sql(self._originals_sql, snapshot=snapshot, changes=changes)
-        revisions = self.spark.sql(self._revisions_sql, changes=changes)
-        revised_keys = broadcast_if_small(changes.where("NOT _is_new").select(self.key))
-        unrevised = narrow(originals).join(revised_keys, self.key, "left_anti")
-        return unrevised.unionByName(narrow(revisions)).select(self.columns)
+        candidates = self.spark.sql(self._candidates_sql, snapshot=snapshot, changes=changes)
+        outdated = broadcast_if_small(self.spark.sql(self._outdated_sql, changes=changes))
+        return narrow(candidates).join(outdated, outdated.columns, "left_anti").select(self.columns)
 
     def _view_sql(self) -> str:
         snapshot, *changes = self._current()
         if not changes:
             return super()._view_sql()
         return f"""
-            SELECT {", ".join(self.columns)} FROM ({self._originals_sql})
-            LEFT ANTI JOIN (SELECT * FROM {{changes}} WHERE NOT _is_new)
-            USING ({", ".join(self.key)})
-            UNION ALL {self._revisions_sql}
+            SELECT {", ".join(self.columns)} FROM ({self._candidates_sql})
+            LEFT ANTI JOIN ({self._outdated_sql}) USING ({", ".join(self.key)}, _is_original)
         """.format(snapshot=self._scan_sql([snapshot]), changes=self._scan_sql(changes))
 
     @property
-    def _originals_sql(self) -> str:
-        columns = ", ".join(self.columns)
-        return f"""
-            SELECT {columns} FROM {{snapshot}}
-            UNION ALL SELECT {columns} FROM {{changes}} WHERE _is_new"""
-
-    @property
-    def _revisions_sql(self) -> str:
-        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _version DESC"
+    def _candidates_sql(self) -> str:
+        """Each key's original row, and its latest revision unless that deletes it."""
+        columns, key = ", ".join(self.columns), ", ".join(self.key)
         return f"""
-            SELECT {", ".join(self.columns)} FROM (
-                SELECT *, row_number() OVER ({newest_first}) AS _age
+            SELECT {columns}, true AS _is_original FROM {{snapshot}}
+            UNION ALL SELECT {columns}, true FROM {{changes}} WHERE _is_new
+            UNION ALL SELECT {columns}, false FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
                 FROM {{changes}} WHERE NOT _is_new)
             WHERE _age = 1 AND NOT _is_deleted"""
 
+    @property
+    def _outdated_sql(self) -> str:
+        """The original rows that have a revision."""
+        key = ", ".join(self.key)
+        return f"SELECT {key}, true AS _is_original FROM {{changes}} WHERE NOT _is_new"
+
 
 class StreamTable(Table):
     """A table that a stream appends to, exactly once, through Spark's file sink.

@@ -14,7 +14,7 @@ from paysift.history.arrival import arrival_features
 from paysift.history.median_kernel import add_earlier_medians
 from paysift.operators.features import amount_deviation, behavior_features, sanitize_features
 from paysift.schema import COUNT_FEATURES, FEATURES
-from paysift.session import BROADCAST_BYTES, BUSY_CUSTOMER_ROWS
+from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests import brute_force
 from tests.extracts import awkward_payments
 from tests.support import assert_same_rows, by_id, column, payment, silver_frame
@@ -26,7 +26,7 @@ PAYMENTS = awkward_payments(600, seed=11)
 def either_way(request, configure):
     """With the low limit, three of the six customers are sliced."""
     if request.param == "sliced":
-        configure(BUSY_CUSTOMER_ROWS, 50)
+        configure(HOT_KEY_ROWS, 50)
 
 
 def test_features_at_the_edges_of_their_spans(spark):
@@ -80,7 +80,7 @@ def test_positions_and_overtaking_follow_their_definitions(spark, either_way):
 
 
 def test_sliced_medians_are_exact_however_the_amounts_move(spark, configure):
-    configure(BUSY_CUSTOMER_ROWS, 100)
+    configure(HOT_KEY_ROWS, 100)
     configure(BROADCAST_BYTES, 0)
     draw, steps = random.Random(3), range(1, 2001)
     histories = {
@@ -106,7 +106,7 @@ def test_sliced_medians_are_exact_however_the_amounts_move(spark, configure):
 def test_only_long_histories_are_sliced(spark, configure):
     silver = silver_frame(spark, PAYMENTS)
     assert not find_busy_customers(silver)
-    configure(BUSY_CUSTOMER_ROWS, 200)
+    configure(HOT_KEY_ROWS, 200)
     busy = find_busy_customers(silver)
     assert busy.slices > 1
     assert set(column(silver.where(busy.own_row()), "customer_id")) == {"hot"}

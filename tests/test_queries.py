@@ -9,7 +9,7 @@ import pytest
 from paysift.queries import catalog
 from paysift.queries.queue import QUEUE_SQL
 from paysift.schema import FEATURES
-from paysift.session import BUSY_CUSTOMER_ROWS
+from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import assert_same_rows, column, run_sql
 
 QUERIES = catalog()
@@ -50,14 +50,18 @@ def test_query_returns_what_its_sql_states(spark, request, name, data):
 
 @pytest.mark.parametrize("name", ["category_novelty_features", "customer_baselines"])
 def test_slicing_histories_changes_no_result(spark, awkward_dir, configure, name):
-    configure(BUSY_CUSTOMER_ROWS, 50)
+    configure(HOT_KEY_ROWS, 50)
     assert_as_stated(spark, name, awkward_dir)
 
 
+def test_shuffling_instead_of_broadcasting_changes_no_result(spark, awkward_dir, configure):
+    configure(BROADCAST_BYTES, 0)
+    assert_as_stated(spark, "features_incremental_upsert", awkward_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "limit"),
     [
-        ("duplicate_conflicts", "paysift.operators.audits._COPIES_PER_TASK"),
         ("investigation_view", "paysift.operators.dashboard._RANKS_PER_SLICE"),
         ("score_calibration", "paysift.operators.investigations._PARTS_PER_MERGE"),
         ("stream_quality_counts", "paysift.sources.replay._LINES_PER_PART"),

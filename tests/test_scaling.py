@@ -9,11 +9,11 @@ from paysift.operators import risk
 from paysift.operators.cleaning import clean_transactions
 from paysift.operators.dashboard import match_selections
 from paysift.operators.features import behavior_features
+from paysift.operators.joins import broadcast_if_small, join_skewed
 from paysift.operators.queue import scored_features
 from paysift.queries.inputs import Inputs
 from paysift.schema import CODE_FIELDS
-from paysift.session import BROADCAST_BYTES, BUSY_CUSTOMER_ROWS
-from paysift.sources.scratch import broadcast_if_small
+from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import column, physical_plan
 
 ROWS = 30_000
@@ -78,9 +78,11 @@ def test_flags_and_estimates_need_no_shuffle(inputs):
     assert shuffle_keys(risk.with_approximate_risk(inputs.scores())) == []
 
 
-def test_selections_meet_alerts_in_an_equi_join(inputs):
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_selections_meet_alerts_in_an_equi_join(inputs, configure, limit, join):
+    configure(BROADCAST_BYTES, limit)
     plan = physical_plan(match_selections(inputs.features(), inputs.table("dashboard_selections")))
-    assert "SortMergeJoin" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+    assert join in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
@@ -90,9 +92,17 @@ def test_a_side_is_broadcast_only_below_the_size_limit(spark, configure, limit,
 
 
 def test_a_hot_customer_is_spread_over_tasks(skewed, configure):
-    configure(BUSY_CUSTOMER_ROWS, 4000)
+    configure(HOT_KEY_ROWS, 4000)
     assert_spread_out(behavior_features(skewed))
 
 
 def test_a_hot_score_is_spread_over_tasks(skewed):
     assert_spread_out(risk.with_risk(skewed))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_hot_join_key_is_spread_over_tasks(skewed, configure, how):
+    configure(HOT_KEY_ROWS, 4000)
+    configure(BROADCAST_BYTES, 1000)
+    rows, facts = skewed.repartition(16), skewed.groupBy("customer_id").count()
+    assert_spread_out(join_skewed(rows, facts, ["customer_id"], how))
