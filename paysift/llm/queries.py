@@ -11,14 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import byte_bpe
+from paysift.llm.corpus import whole_text
+from paysift.llm.decontamination import find_leaks
+from paysift.llm.minhash import MinHash
+from paysift.llm.near_dedup import near_duplicates
+from paysift.llm.pii import pseudonymize
 from paysift.llm.quality_grades import fit_grades
 from paysift.llm.quality_rules import quality_verdicts
 from paysift.llm.secret_scan import BASE_RULES, find_secrets
 from paysift.llm.sentence_dedup import remove_repeated_sentences
+from paysift.llm.suffix_dedup import remove_repeats
 from paysift.llm.toxicity import fit_toxicity
 from paysift.sources.folders import Folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+SURROGATE_KEY = "spark.paysift.surrogateSecret"
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -78,6 +85,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds, and its closest match."""
+    found = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.lcs_share"), F.lit(0.0)).alias("lcs_share"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     ranks = default_ranks()
@@ -96,6 +114,21 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by 4-word shingles and a similarity of 0.8."""
+    return near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeats of 200 bytes, and a digest of what is left."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        *_removal_counts(),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of sentences that occurred before, and what was removed."""
     return remove_repeated_sentences(read_documents(spark, data_dir)).select(
@@ -103,6 +136,15 @@ def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data.
+
+    Set ``spark.paysift.surrogateSecret`` for real data: the default key is public.
+    """
+    key = spark.conf.get(SURROGATE_KEY, "public trial key")
+    return pseudonymize(read_documents(spark, data_dir), key).select("doc_id", "text", "n_replaced")
+
+
 def _removal_counts() -> list[Column]:
     length = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     n_spans = F.size("removed_spans")
