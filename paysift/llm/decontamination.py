@@ -23,6 +23,7 @@ from paysift.llm.latent_space import (
     LatentSpace,
     Passages,
     fit_latent_space,
+    squared_lengths,
     terms_of,
 )
 from paysift.llm.words import Words, distinct, plain
@@ -44,7 +45,7 @@ class LeakRule:
     answer, the rarest third of its words stand in. Items under ``min_words`` prove nothing.
     """
 
-    min_cosine: float = 0.65
+    min_cosine: float = 0.35
     verbatim: float = 0.8
     reworded: float = 0.5
     answer: float = 0.6
@@ -91,9 +92,10 @@ class ItemBlock:
         self.ids = [item_id for item_id, _, _ in items]
         self.passages = Passages([plain(text) for _, text, _ in items])
         self.answers = [self._answer(number, item[2]) for number, item in enumerate(items)]
-        # Scaled so that a product of 1 is each passage's own bound on the cosine.
-        bounds = rule.min_cosine * (self.passages.sizes / PASSAGE_WORDS) ** 0.25
-        self.vectors = (space.embed(self.passages) / bounds[:, None]).astype(np.float32)
+        # Scaled to make up for what the projection lost, and so that a product of 1 is the bound.
+        vectors = space.embed(self.passages)
+        bounds = rule.min_cosine * (self.passages.sizes[:, None] / PASSAGE_WORDS) ** 0.25
+        self.vectors = (vectors / (bounds * squared_lengths(vectors) + 1e-12)).astype(np.float32)
 
     def leaks_in(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text, the best match of each item that it holds."""
