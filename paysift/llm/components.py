@@ -23,26 +23,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not n_unsettled:
             return edges
         fits = n_nodes * _BYTES_PER_NODE <= broadcast_bytes(links.sparkSession)
-        strategy = "broadcast" if fits else "merge"
-        edges = _small_star(_large_star(edges, strategy), strategy)
+        edges = _small_star(_large_star(edges, fits), fits)
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("id").agg(F.min("component").alias("lowest"))
+def _lowest(edges: DataFrame, fits: bool) -> DataFrame:
+    """Each node's lowest neighbour: broadcast, or stored so that a skewed join can be split."""
+    lowest = edges.groupBy("id").agg(F.min("component").alias("lowest"))
+    return F.broadcast(lowest) if fits else checkpoint(lowest).hint("merge")
 
 
-def _large_star(edges: DataFrame, strategy: str) -> DataFrame:
+def _large_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Point each edge past its lower end, at that end's lowest neighbour."""
-    onward = _lowest(edges).toDF("component", "lowest").hint(strategy)
+    onward = _lowest(edges, fits).toDF("component", "lowest")
     return edges.join(onward, "component", "left").select(
         "id", F.coalesce("lowest", "component").alias("component")
     )
 
 
-def _small_star(edges: DataFrame, strategy: str) -> DataFrame:
+def _small_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Of a node's lower neighbours, keep the lowest and point the others at it."""
     moved = F.when(F.col("component") == F.col("lowest"), F.col("id")).otherwise(F.col("component"))
-    joined = edges.join(_lowest(edges).hint(strategy), "id")
+    joined = edges.join(_lowest(edges, fits), "id")
     return joined.select(moved.alias("id"), F.col("lowest").alias("component"))
 
 

@@ -36,13 +36,22 @@ def row_key() -> list[Column]:
     ]
 
 
+def join_side(facts: DataFrame) -> DataFrame:
+    """Store facts about keys for a join with rows of which any number may share a key.
+
+    They are broadcast if they measure small enough. Otherwise adaptive execution splits a hot key's
+    rows over tasks, which it cannot do while the join shares a stage with the facts' aggregation.
+    """
+    return broadcast_if_small(checkpoint(facts))
+
+
 def attach(docs: DataFrame, facts: DataFrame, keys: list[Column]) -> DataFrame:
     """Add the last column of ``facts``, whose other columns equal ``keys``; null without a match.
 
     The facts are measured first: while they are small, the texts stay out of the shuffle.
     """
     *key_names, name = facts.columns
-    packed = broadcast_if_small(checkpoint(facts)).select(F.struct("*").alias(name))
+    packed = join_side(facts).select(F.struct("*").alias(name))
     same_key = [key == F.col(name)[field] for key, field in zip(keys, key_names, strict=True)]
     return docs.drop(name).join(packed, same_key, "left").withColumn(name, F.col(name)[name])
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from paysift.llm.batches import chunks_of, struct_array, values_of
 from paysift.llm.components import connected_components
-from paysift.llm.corpus import attach, batch_function, flat_map_groups, whole_text
+from paysift.llm.corpus import attach, batch_function, flat_map_groups, join_side, whole_text
 from paysift.llm.minhash import MinHash, surviving
-from paysift.operators.joins import broadcast_if_small
 from paysift.sources.scratch import checkpoint
 
 _SHINGLES_PER_ROW = 2048  # In a tile, a document counts as one row for every so many shingles.
@@ -90,7 +89,7 @@ def _bucket_members(firsts: DataFrame, method: MinHash) -> DataFrame:
     buckets = banded.groupBy("band", "bucket").agg(
         F.min("id").alias("pivot"), F.count("*").alias("size")
     )
-    return banded.join(buckets.where(F.col("size") > 1).hint("shuffle_hash"), ["band", "bucket"])
+    return banded.join(join_side(buckets.where(F.col("size") > 1)), ["band", "bucket"])
 
 
 def _profiles(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFrame:
@@ -100,7 +99,7 @@ def _profiles(texts: DataFrame, members: DataFrame, method: MinHash) -> DataFram
         sets = list(method.shingle_sets(values_of(contents)))
         return struct_array(signature=pa.array(method.signatures(sets)), shingles=pa.array(sets))
 
-    wanted = broadcast_if_small(checkpoint(members.select("id").distinct()))
+    wanted = join_side(members.select("id").distinct())
     profiled = batch_function(profile, "signature binary, shingles array<long>")
     profiles = texts.join(wanted, "id", "semi").select("id", profiled("text").alias("profile"))
     return profiles.select("id", "profile.*").where(F.size("shingles") > 0)
@@ -136,10 +135,10 @@ def _links_across_classes(
     )
     is_mixed = F.min("component") < F.max("component")
     mixed = untried.groupBy(bucket).agg(is_mixed.alias("mixed")).where("mixed")
-    untried = checkpoint(untried.join(mixed, bucket, "semi"))
+    untried = checkpoint(untried.join(join_side(mixed), bucket, "semi"))
 
-    in_question = profiles.join(untried.select("id", "component").distinct(), "id")
-    contenders = checkpoint(untried.join(_sharing_enough(in_question, method), "id"))
+    in_question = profiles.join(join_side(untried.select("id", "component").distinct()), "id")
+    contenders = untried.join(join_side(_sharing_enough(in_question, method)), "id")
     tiled = _tiles(contenders, bucket, tile_rows).join(profiles, "id")
     looks = method.looks()
     return flat_map_groups(
@@ -161,7 +160,7 @@ def _sharing_enough(profiles: DataFrame, method: MinHash) -> DataFrame:
     is_shared = F.min("component") < F.max("component")
     shared = shingles.groupBy("shingle").agg(is_shared.alias("shared")).where("shared")
     return (
-        shingles.join(shared, "shingle", "semi")
+        shingles.join(join_side(shared.select("shingle")), "shingle", "semi")
         .groupBy("id")
         .agg(F.count("*").alias("n_shared"), F.min("size").cast("long").alias("size"))
         .where(100 * F.col("n_shared") >= method.percent * F.col("size"))
@@ -186,7 +185,7 @@ def _tiles(members: DataFrame, bucket: list[str], tile_rows: int) -> DataFrame:
     chunk = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        members.join(layout.where(outer > 0), bucket)
+        members.join(join_side(layout.where(outer > 0)), bucket)
         .select(*bucket, "id", "component", chunk.alias("chunk"), F.explode(partners).alias("to"))
         .withColumns({"low": F.least("chunk", "to"), "high": F.greatest("chunk", "to")})
     )

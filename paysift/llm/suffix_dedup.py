@@ -24,7 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.batches import chunks_of, rows_of
-from paysift.llm.corpus import ROW_KEY, attach, flat_map, flat_map_groups, row_key, whole_text
+from paysift.llm.corpus import (
+    ROW_KEY,
+    attach,
+    flat_map,
+    flat_map_groups,
+    join_side,
+    row_key,
+    whole_text,
+)
 from paysift.llm.spans import SPANS, merged, merged_spans, without_spans
 from paysift.llm.suffix_array import Stretch, subtrees, window_hashes
 from paysift.llm.words import offsets_of
@@ -107,7 +115,7 @@ def _scan_shards(docs: DataFrame, search: RepeatSearch, scan: Callable, schema:
     """Scan each shard's distinct stretches, and place what is found in every copy of them."""
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), whole_text().cast("binary"))
     texts = texts.toDF("doc_id", *ROW_KEY, "text")
-    marked = texts.join(_repeated_anchors(texts, search).hint("shuffle_hash"), ROW_KEY)
+    marked = texts.join(_repeated_anchors(texts, search).hint("merge"), ROW_KEY)
 
     def cut(row_id: int, row_tag: int, doc_id: int, text: bytes, marks: list) -> Iterator[tuple]:
         return ((doc_id, row_id, row_tag, *s) for s in _stretches(text, marks, search))
@@ -143,7 +151,7 @@ def _repeated_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         (F.sum(F.col("end") - F.col("start")) > search.shard_bytes).alias("crowded"),
     )
     return (
-        anchors.join(routes.where("repeats").hint("shuffle_hash"), "anchor")
+        anchors.join(join_side(routes.where("repeats").drop("repeats")), "anchor")
         .groupBy(ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end", "shard", "hot", "crowded")).alias("marks"))
     )
@@ -226,4 +234,4 @@ def _repeated_windows(stretches: DataFrame, width: int) -> DataFrame:
         }
     )
     repeated = windows.groupBy("repeat_id").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
-    return windows.join(repeated, "repeat_id", "semi")
+    return windows.join(join_side(repeated.drop("n")), "repeat_id", "semi")
