@@ -17,7 +17,7 @@ from paysift.sources.scratch import checkpoint
 
 _BANDS_PER_DOUBLING = 32
 _NORMAL_IQR = 1.349
-_SETTLED = 0.02
+_SETTLED = 0.005
 
 
 def squared_distance(dimensions: int) -> Column:
