@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +12,14 @@ from paysift.operators.dashboard import filter_queue, headline_figures
 from paysift.operators.records import bronze_records
 from paysift.operators.risk import AUTO, CONTAMINATION, Contamination
 from paysift.plans.end_to_end import rebuild_layers, run_detection
-from paysift.plans.layers import refresh_quarantine
+from paysift.plans.layers import refresh_quarantine, withdraw_deliveries
 from paysift.plans.modelling import train_and_publish
 from paysift.queries import catalog
 from paysift.schema import QUEUE_RANK
 from paysift.session import build_session
 from paysift.sources.landing import stream_lines
 from paysift.sources.warehouse import Warehouse
-from paysift.streaming.retraining import score_and_retrain
+from paysift.streaming.retraining import RetrainingScorer
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,9 +44,20 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score files as they land, and refit the model in the background as history grows."""
     records = bronze_records(stream_lines(spark, args.landing))
-    score_and_retrain(
-        _warehouse(spark, args), records, _forest(args), args.contamination, interval=args.every
-    )
+    with RetrainingScorer(_warehouse(spark, args), _forest(args), args.contamination) as scorer:
+        scorer.start(records, args.every).awaitTermination()
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the records ingested on one day, and repair silver and features."""
+    withdraw_deliveries(_warehouse(spark, args), args.day)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table needs any more, one per line, for a retention job."""
+    for table in _warehouse(spark, args).tables():
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +123,10 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, tables, landing)
     add(train, tables, model)
     add(quarantine, tables)
+    add(superseded, tables)
+
+    withdrawing = add(withdraw, tables)
+    withdrawing.add_argument("--day", required=True, type=date.fromisoformat, help="in UTC")
 
     watching = add(watch, tables, landing, model)
     watching.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")

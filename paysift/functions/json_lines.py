@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Skips strings and plain integers up to a number that Spark's parser would pass through a double.
+_UP_TO_FRACTION = (
+    rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 _STRING_MARK = "s"
 
 
@@ -19,9 +24,13 @@ def parse_object(line: Column | str, members: Sequence[str]) -> Column:
     ``from_json`` stops at the end of the first value and would accept anything behind it, such as
     a second record glued on. So the line is parsed as the first element of an array whose second
     element holds the line's hash. That seal is reached only if nothing follows the object.
+    Fractions keep their digits by travelling as strings, between two copies of the same hash.
     """
     seal_name = "z" * (1 + max(map(len, members), default=0))
     seal = F.xxhash64(line).cast("string")
+    if members:
+        quoted = F.concat(F.lit('$1"#'), seal, F.lit("#$2#"), seal, F.lit('#"'))
+        line = F.regexp_replace(line, F.lit(_UP_TO_FRACTION), quoted)
     sealed = F.concat(F.lit("["), line, F.lit(f',{{"{seal_name}":'), seal, F.lit("}]"))
 
     # Fields are renamed by position, because JSON tells names apart by case and Spark does not.
@@ -33,34 +42,56 @@ def parse_object(line: Column | str, members: Sequence[str]) -> Column:
     def values_if_sealed(parsed: Column) -> Column:
         record = F.get(parsed, 0)
         is_sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
-        values = F.array(*(record[name] for name in positions))
+        mark = F.concat(F.lit("#"), F.get(parsed, 1)["seal"], F.lit("#"))
+        values = F.array(*(_without_marks(record[name], mark) for name in positions))
         return F.when(is_sealed & record.isNotNull(), values)
 
     # Passing the elements to a lambda parses the line once, however often they are used.
     return F.get(F.transform(F.array(elements), values_if_sealed), 0)
 
 
+def _without_marks(value: Column, mark: Column) -> Column:
+    restored = value
+    for form in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+        restored = F.replace(restored, form)
+    return F.when(value.contains("#"), restored).otherwise(value)
+
+
 def _text_structs(names: Sequence[str]) -> ArrayType:
     return ArrayType(StructType([StructField(name, StringType()) for name in names]))
 
 
-def marked_members(line: Column | str) -> Column:
-    """A JSON object's top-level (key, value) pairs, for ``member_name`` and ``member_type``.
+def parse_typed(line: Column, schema: StructType) -> Column:
+    """An intact line as a struct. Where the schema says string, other values give JSON text."""
+    return F.from_json(line, schema, _STRICT)
+
+
+def marked_text(line: Column | str) -> Column:
+    """JSON with a mark in front of every string, keys included.
 
-    Parsing to text forgets whether a value was quoted, so every string, keys included, first gets
-    a mark in front. The first character of a value then tells its kind.
+    Parsing to text forgets whether a value was quoted. With the marks, the first character of a
+    value tells its kind.
     """
-    marked = F.regexp_replace(line, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    return F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+    return F.regexp_replace(line, f'"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
+
+
+def marked_children(marked: Column) -> Column:
+    """The (key, value) pairs of a marked object; or of an array, with empty keys."""
+    elements = F.transform(
+        F.from_json(marked, "array<string>", _STRICT),
+        lambda value: F.struct(F.lit("").alias("key"), value.alias("value")),
+    )
+    members = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
+    return F.when(marked.startswith("["), elements).otherwise(members)
 
 
 def member_name(key: Column) -> Column:
-    """The name behind a key of ``marked_members``."""
+    """The name behind a key of ``marked_children``."""
     return F.substr(key, F.lit(len(_STRING_MARK) + 1))
 
 
 def member_type(value: Column) -> Column:
-    """The narrowest Spark type for a value of ``marked_members``; null for a JSON null."""
+    """The narrowest Spark type for a value of ``marked_children``; null for a JSON null."""
     return (
         F.when(value.startswith(_STRING_MARK), "string")
         .when(value.startswith("{"), "struct")

@@ -10,6 +10,8 @@ from paysift.session import broadcast_bytes, hot_key_rows
 from paysift.sources.scratch import checkpoint
 
 _BYTES_PER_FIELD = 16
+_SALTS_PER_TASK = 8
+_BITMAP_WORDS = 1 << 20
 _UNSIZED_TYPES = ("string", "binary", "array", "map", "struct")
 
 
@@ -34,19 +36,37 @@ def join_skewed(
 ) -> DataFrame:
     """Join rows, of which any number may share a key, with a few ``facts`` about each key.
 
-    Small facts are broadcast. Otherwise the rows are counted by key. The hot keys, which are few
-    because each holds so many rows, get their facts by broadcast, and only the rest is shuffled.
+    Small facts are broadcast. Otherwise the rows are counted by key. The rows of hot keys, which
+    are few because each holds so many, are salted, and their facts are copied to every salt.
     Both sides may be read three times, so give tables or checkpoints.
     """
     keys = list(keys)
     if is_small(facts):
         return rows.join(F.broadcast(facts), keys, how)
 
-    is_hot = F.col("count") > hot_key_rows(rows.sparkSession)
-    hot_keys = checkpoint(rows.groupBy(keys).count().where(is_hot).select(keys))
+    limit = hot_key_rows(rows.sparkSession)
+    needed = F.ceil(_SALTS_PER_TASK * F.count("*") / limit).alias("_salts")
+    hot_keys = checkpoint(rows.groupBy(keys).agg(needed).where(F.col("_salts") > _SALTS_PER_TASK))
     if hot_keys.isEmpty():
         return rows.join(facts.hint("merge"), keys, how)
-    hot_keys = broadcast_if_small(hot_keys)
-    hot_facts = broadcast_if_small(facts.join(hot_keys, keys, "left_semi"))
-    others = rows.join(hot_keys, keys, "left_anti").join(facts.hint("merge"), keys, how)
-    return rows.join(hot_facts, keys, how).unionByName(others)
+    hot_keys, salts = broadcast_if_small(hot_keys), F.coalesce("_salts", F.lit(1))
+    own_salt, every_salt = F.pmod(F.xxhash64(*rows.columns), salts), F.sequence(F.lit(0), salts - 1)
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", own_salt)
+    copied = facts.join(hot_keys, keys, "left").withColumn("_salt", F.explode(every_salt))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all of its columns.
+
+    Keys that are too many to broadcast are first broadcast as a bitmap of their hashes, of fixed
+    size, so that hardly any unwanted row is shuffled.
+    """
+    keys = wanted.columns
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+    word, bit = F.pmod(F.xxhash64(*keys), _BITMAP_WORDS), F.pmod(F.hash(*keys), 64)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
+    likely = rows.join(bitmap, [word == F.col("_word"), F.getbit("_bits", bit) == 1], "left_semi")
+    return join_skewed(likely, wanted, keys, "left_semi")

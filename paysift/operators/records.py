@@ -1,63 +1,32 @@
-"""From delivered JSON lines to bronze records.
+"""From delivered JSON lines to bronze records, and the values of the fields that senders added."""
 
-Everything here also works on a stream, except the inference of a schema, which needs all lines.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paysift.functions.json_lines import marked_members, member_name, member_type, parse_object
-from paysift.functions.numbers import sum_where
+from paysift.functions.json_lines import parse_object, parse_typed
 from paysift.operators.cleaning import cast_columns, reject_reason
 from paysift.operators.frames import with_columns_once
-from paysift.schema import COLUMN_TYPES, LINEAGE, RECORD_FIELDS
-
-# What bronze stores about each record besides its fields.
-ENVELOPE = ("raw_record", "is_broken", *LINEAGE, "source_path", "run_no")
-
-MAX_NEW_FIELDS = 1000
-
-
-@dataclass(frozen=True)
-class NewField:
-    """A JSON member beyond the known eight, its inferred type, and its column in bronze.
-
-    Objects and arrays are stored as their JSON text, since their inner shape may vary by record.
-    """
-
-    member: str
-    type: str
-    column: str
-
-    @property
-    def stored_type(self) -> str:
-        return "string" if self.type in ("struct", "array") else self.type
+from paysift.operators.inference import Shape
+from paysift.schema import COLUMN_TYPES, ENVELOPE, PARTITION, RECORD_FIELDS
 
-    def value(self) -> Column:
-        return F.col(f"`{self.column.replace('`', '``')}`")
+_OWN_COLUMNS = (*RECORD_FIELDS, *ENVELOPE, PARTITION)
+# The shape of the added fields is saved with the rows, as metadata of the line that they come from.
+_SHAPE_KEY = "new_fields"
 
 
 def bronze_records(
-    lines: DataFrame,
-    ingested_at: datetime | None = None,
-    run_no: int | None = None,
-    new_fields: Sequence[NewField] = (),
+    lines: DataFrame, ingested_at: datetime | None = None, run_no: int | None = None
 ) -> DataFrame:
     """One record per line that is not blank. Known fields stay text; the line itself is kept.
 
-    Without ``ingested_at``, each batch is stamped with its own time.
+    Without ``ingested_at``, each batch is stamped with its own time. It also works on a stream.
     """
-    members = [*RECORD_FIELDS, *(field.member for field in new_fields)]
     values = F.col("_values")
-    known = [values[i].alias(name) for i, name in enumerate(RECORD_FIELDS)]
-    added = [
-        values[i].try_cast(field.stored_type).alias(field.column)
-        for i, field in enumerate(new_fields, len(known))
-    ]
     stamps = {
         "is_broken": values.isNull(),
         "ingested_at": F.lit(ingested_at) if ingested_at else F.current_timestamp(),
@@ -65,9 +34,9 @@ def bronze_records(
     }
     return (
         lines.where(F.col("raw_record").rlike(r"[^ \t]"))
-        .transform(with_columns_once, {"_values": parse_object("raw_record", members)})
+        .transform(with_columns_once, {"_values": parse_object("raw_record", RECORD_FIELDS)})
         .withColumns(stamps)
-        .select(*known, *added, *ENVELOPE)
+        .select(*(values[i].alias(name) for i, name in enumerate(RECORD_FIELDS)), *ENVELOPE)
     )
 
 
@@ -83,74 +52,63 @@ def with_status(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
-def field_profile(lines: DataFrame) -> DataFrame:
-    """One row per member name in the lines: its type, how often it is filled, where it began.
+def with_new_fields(records: DataFrame, new_fields: Shape) -> DataFrame:
+    """Give bronze records a typed column for each new field, read afresh from their lines."""
+    if not new_fields.members:
+        return records
+    intact = F.when(~F.col("is_broken"), F.col("raw_record"))
+    typed = parse_typed(intact, new_fields.spark_type(as_delivered=True))
+    added = F.inline(F.array(typed.cast(new_fields.spark_type(reserved=_OWN_COLUMNS))))
+    widened = records.select(*(name for name in records.columns if name in _OWN_COLUMNS), added)
+    return widened.withMetadata("raw_record", {_SHAPE_KEY: new_fields.to_json()})
 
-    Whole and fractional numbers together make a double; any other mix of kinds makes a string.
-    """
-    kind = F.col("kind")
-    common_type = (
-        F.when(F.min(kind) == F.max(kind), F.min(kind))
-        .when(F.bool_and(kind.isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
-    return (
-        _members(lines)
-        .groupBy("field_name", "kind", "source_file")
-        .count()
-        .groupBy("field_name")
-        .agg(
-            common_type.alias("inferred_type"),
-            sum_where(kind.isNotNull(), F.col("count")).alias("filled_records"),
-            F.min("source_file").alias("first_file"),
-        )
-        .withColumn("is_known", F.col("field_name").isin(*RECORD_FIELDS))
-    )
 
+def new_fields_of(bronze: StructType) -> Shape:
+    """The new fields that a bronze table with this schema has."""
+    saved = bronze["raw_record"].metadata.get(_SHAPE_KEY)
+    return Shape.from_json(saved) if saved else Shape("struct")
 
-def _members(lines: DataFrame) -> DataFrame:
-    """One row per intact line and member name. Of a repeated name, the last value counts."""
-    key, value = F.col("member.key"), F.col("member.value")
-    return (
-        lines.where(parse_object("raw_record", []).isNotNull())
-        .transform(with_columns_once, {"last_first": F.reverse(marked_members("raw_record"))})
-        .withColumn("keys", F.col("last_first.key"))
-        .select("source_file", "keys", F.posexplode("last_first").alias("position", "member"))
-        .where(F.array_position("keys", key) == F.col("position") + 1)
-        .withColumns({"field_name": member_name(key), "kind": member_type(value)})
-    )
 
+def new_columns(bronze: DataFrame) -> Iterator[tuple[str, Column, Shape]]:
+    """Each new field's name as delivered, its stored column and its shape."""
+    for column, name, shape in new_fields_of(bronze.schema).columns(_OWN_COLUMNS):
+        yield name, F.col(f"`{column.replace('`', '``')}`"), shape
 
-def infer_new_fields(lines: DataFrame) -> list[NewField]:
-    """The unknown members of ``field_profile`` as the schema that ``bronze_records`` takes.
 
-    A member whose name is taken, in whatever case, gets underscores after it.
-    """
-    unknown = field_profile(lines).where("NOT is_known").select("field_name", "inferred_type")
-    found = unknown.take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"over {MAX_NEW_FIELDS} unknown fields; read them from raw_record instead")
-
-    taken, fields = {"", *RECORD_FIELDS, *ENVELOPE}, []
-    for member, inferred_type in sorted(found):
-        column = member
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        fields.append(NewField(member, inferred_type, column))
-    return fields
-
-
-def new_field_values(bronze: DataFrame, new_fields: Sequence[NewField]) -> DataFrame:
+def new_field_values(bronze: DataFrame) -> DataFrame:
     """One row per record and new field that it fills, with the value if that is a plain one."""
-    shape = "struct<field_name string, text_value string, number_value double>"
+    layout = "struct<field_name string, text_value string, number_value double>"
 
-    def entry(field: NewField) -> Column:
-        text = field.value() if field.type in ("string", "boolean") else F.lit(None)
-        number = field.value() if field.type in ("bigint", "double") else F.lit(None)
-        filled = F.struct(F.lit(field.member), text.cast("string"), number.cast("double"))
-        return F.when(field.value().isNotNull(), filled.cast(shape))
+    def entry(name: str, value: Column, shape: Shape) -> Column:
+        text = value if shape.kind in ("string", "boolean") else F.lit(None)
+        number = value if shape.kind in ("bigint", "double") else F.lit(None)
+        return F.when(value.isNotNull(), F.struct(F.lit(name), text, number).cast(layout))
 
-    entries = F.array(*map(entry, new_fields)).cast(f"array<{shape}>")
+    entries = F.array(*(entry(*field) for field in new_columns(bronze))).cast(f"array<{layout}>")
     values = bronze.select("source_file", "transaction_id", F.inline(entries))
     return values.where("field_name IS NOT NULL")
+
+
+def nested_values(bronze: DataFrame) -> DataFrame:
+    """One row per plain value inside the stored objects and arrays, with its path and type."""
+    layout = """array<struct<field_path string, value_type string, text_value string,
+                             integer_value bigint, number_value double>>"""
+
+    def together(lists: list[Column]) -> Column:
+        return F.concat(F.array().cast(layout), *lists)
+
+    def leaves(path: Column, value: Column, shape: Shape) -> Column:
+        if shape.kind == "struct":
+            members = [(F.lit(f".{name}"), value[key], x) for key, name, x in shape.columns()]
+            found = together([leaves(F.concat(path, step), *rest) for step, *rest in members])
+        elif shape.kind == "array":
+            element, indexed = shape.members.get("", Shape()), partial(F.format_string, "%s[%d]")
+            found = F.flatten(F.transform(value, lambda x, i: leaves(indexed(path, i), x, element)))
+        else:
+            kinds = [("string", "boolean"), ("bigint",), ("double",)]
+            typed = [value if shape.kind in fitting else F.lit(None) for fitting in kinds]
+            found = F.array(F.struct(path, F.typeof(value), *typed)).cast(layout)
+        return F.when(value.isNotNull(), found).otherwise(together([]))
+
+    nested = [leaves(F.lit(name), *rest) for name, *rest in new_columns(bronze) if rest[1].members]
+    return bronze.select("source_file", "transaction_id", F.inline(together(nested)))

@@ -12,7 +12,13 @@ from paysift.operators.cleaning import COPY_ORDER
 from paysift.operators.features import with_features
 from paysift.operators.joins import broadcast_if_small, join_skewed
 from paysift.operators.risk import finite_scores
-from paysift.schema import FEATURE_COLUMNS, RAW_SCORE, RECORD_FIELDS
+from paysift.schema import (
+    COUNT_FEATURES,
+    FEATURE_COLUMNS,
+    FEATURES,
+    RAW_SCORE,
+    RECORD_FIELDS,
+)
 
 
 def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -26,13 +32,13 @@ def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return both.where(replaced.isNull() | (copy < replaced))
 
 
-def affected_customers(winners: DataFrame) -> DataFrame:
+def affected_customers(gained: DataFrame, lost: DataFrame) -> DataFrame:
     """Each customer who gains or loses a transaction, and the first second at which they do."""
     moments = ["customer_id", "transaction_timestamp"]
-    lost = winners.where("replaced IS NOT NULL").select("replaced.*").select(*moments)
     return (
-        winners.select(*moments)
-        .union(lost)
+        gained.select(*moments)
+        .union(lost.select(*moments))
+        .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(F.unix_seconds(F.min("transaction_timestamp")).alias("changed_since"))
     )
@@ -57,6 +63,28 @@ def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame)
     )
 
 
+def rollback_outcomes(
+    before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """Each transaction's ``change_kind`` and new values, from silver and features at two times."""
+
+    def joined(silver: DataFrame, features: DataFrame) -> DataFrame:
+        return silver.join(features.select("transaction_id", *FEATURES), "transaction_id")
+
+    counts = F.struct(*COUNT_FEATURES)
+    old = joined(*before).select("transaction_id", "ingested_at", counts)
+    old = old.toDF("transaction_id", "_ingested_at", "_counts")
+    kind = (
+        F.when(F.isnull("customer_id"), "removed")
+        .when(F.col("ingested_at") != F.col("_ingested_at"), "replaced")
+        .when(counts != F.col("_counts"), "revised")
+        .otherwise("kept")
+    )
+    shown = ["customer_id", "transaction_timestamp", "amount_eur", "source_file", *FEATURES]
+    both = old.join(joined(*after), "transaction_id", "left")
+    return both.select("transaction_id", kind.alias("change_kind"), *shown)
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Each transaction's latest finite rescoring; of two at one time, the higher."""
     latest = F.max(F.struct("scored_at", RAW_SCORE)).alias("latest")

@@ -12,14 +12,19 @@ from paysift.sources.warehouse import Warehouse
 
 
 def rebuild_layers(
-    spark: SparkSession, landing_folder: str, namespace: str, location: str | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    namespace: str,
+    location: str | None = None,
+    infer_fields: bool = True,
 ) -> DataFrame:
     """Build bronze, silver and features anew from all landed files; returns the feature table.
 
     All records get one ingestion time, so the order in which files are read has no effect.
     """
     warehouse = Warehouse(spark, namespace, location)
-    bronze = ingest(warehouse, landing_folder, datetime.now(UTC), from_scratch=True)
+    now = datetime.now(UTC)
+    bronze = ingest(warehouse, landing_folder, now, infer_fields=infer_fields, from_scratch=True)
     refresh_silver(warehouse, bronze)
     return refresh_features(warehouse)
 
@@ -32,13 +37,16 @@ def run_detection(
     settings: ForestSettings = ForestSettings(),
     contamination: Contamination = CONTAMINATION,
     ingested_at: datetime | None = None,
+    infer_fields: bool = True,
 ) -> DataFrame:
     """Ingest new files, refresh silver and features, fit, score and publish; returns the queue.
 
     Ingestion remembers its files and every later stage replaces its table, so a run that stopped
-    anywhere is finished by running it again.
+    anywhere is finished by running it again. With ``infer_fields``, the fields that senders add
+    become typed columns of bronze; they go no further.
     """
     warehouse = Warehouse(spark, namespace, location)
-    refresh_silver(warehouse, ingest(warehouse, landing_folder, ingested_at))
+    bronze = ingest(warehouse, landing_folder, ingested_at, infer_fields=infer_fields)
+    refresh_silver(warehouse, bronze)
     refresh_features(warehouse)
     return train_and_publish(warehouse, settings, contamination)

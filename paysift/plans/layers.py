@@ -1,14 +1,18 @@
 """Fill the bronze, silver and feature tables: from scratch, or by merging new records."""
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.functions.times import utc_date
 from paysift.operators.cleaning import clean_transactions, rejected_records
 from paysift.operators.features import behavior_features
-from paysift.operators.records import NewField, bronze_records
+from paysift.operators.frames import union_all
+from paysift.operators.inference import infer_new_fields
+from paysift.operators.joins import rows_with_keys
+from paysift.operators.records import bronze_records, new_fields_of, with_new_fields
 from paysift.operators.updates import affected_customers, revised_features, winning_copies
 from paysift.sources.landing import stream_lines
 from paysift.sources.scratch import checkpoint
@@ -20,22 +24,34 @@ def ingest(
     landing_folder: str,
     ingested_at: datetime | None = None,
     run_no: int | None = None,
-    new_fields: Sequence[NewField] = (),
+    infer_fields: bool = False,
     from_scratch: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the files that no earlier run stored into bronze, and return the whole table.
 
-    ``run_no`` is the scheduler's number for this run, kept with each record. ``from_scratch``
-    first empties the table and forgets which files were read. ``files_per_batch`` commits a long
-    backlog in steps, so that a stop loses only the last one.
+    ``run_no`` is the scheduler's number for this run, kept with each record. ``infer_fields`` gives
+    each field that senders add a typed column; a table that has such columns always keeps them up.
+    ``from_scratch`` first empties the table and forgets which files were read. ``files_per_batch``
+    commits a long backlog in steps, so that a stop loses only the last one.
     """
-    lines = stream_lines(warehouse.spark, landing_folder, files_per_batch)
-    records = bronze_records(lines, ingested_at, run_no, new_fields)
+    bronze = warehouse.bronze
+
+    def as_records(lines: DataFrame) -> DataFrame:
+        records, so_far = bronze_records(lines, ingested_at, run_no), new_fields_of(bronze.schema)
+        if not infer_fields and not so_far.members:
+            return records
+        fields = infer_new_fields(lines, so_far)
+        if so_far.members and not fields.only_adds_to(so_far):
+            # A field changed its type, so the stored lines are read again with the new one.
+            bronze.rewrite(lambda old: with_new_fields(old, fields), F.isnotnull("raw_record"))
+        return with_new_fields(records, fields)
+
     if from_scratch:
-        warehouse.bronze.clear(records.schema)
-    warehouse.bronze.append_available(records)
-    return warehouse.bronze.read()
+        bronze.clear()
+    lines = stream_lines(warehouse.spark, landing_folder, files_per_batch)
+    bronze.append_available(lines, as_records)
+    return bronze.read()
 
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -73,10 +89,10 @@ def merge_into_silver(
     winners = winning_copies(delivered, rivals)
     if use_features:
         winners = checkpoint(winners)
-        affected = checkpoint(affected_customers(winners))
+        affected = checkpoint(affected_customers(winners, winners.select("replaced.*")))
         histories = silver.matching(affected.select("customer_id"))
         use_features(revised_features(histories, winners, affected))
-    silver.upsert(winners, new_where=F.isnull("replaced"))
+    silver.upsert(winners)
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:
@@ -85,3 +101,25 @@ def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:
     The feature table must be up to date with silver beforehand, or both must be empty.
     """
     merge_into_silver(warehouse, bronze, warehouse.features.upsert)
+
+
+def withdraw_deliveries(warehouse: Warehouse, day: date) -> None:
+    """Remove the records ingested on a UTC day, and repair silver and features to match.
+
+    Another valid copy takes over a withdrawn id, and later rows lose the withdrawn history. Each
+    table is written before the one that it derives from, so a run that is cut off finds the rest of
+    its work when it is repeated. The files stay marked as read and are not ingested again.
+    """
+    is_withdrawn = utc_date("ingested_at") == day
+    lost = checkpoint(warehouse.silver.read().where(is_withdrawn))
+    remaining = warehouse.bronze.read().where(~is_withdrawn)
+    other_copies = rows_with_keys(remaining, lost.select("transaction_id"))
+    successors = checkpoint(clean_transactions(other_copies))
+    removed = lost.select("transaction_id").join(successors, "transaction_id", "left_anti")
+
+    affected = checkpoint(affected_customers(successors, lost))
+    histories = warehouse.silver.matching(affected.select("customer_id")).where(~is_withdrawn)
+    revised = revised_features(histories, successors.withColumn("replaced", F.lit(None)), affected)
+    for table, rows in [(warehouse.features, revised), (warehouse.silver, successors)]:
+        table.upsert(union_all([rows, removed]), delete_where=F.isnull("customer_id"))
+    warehouse.bronze.rewrite(lambda records: records.where(~is_withdrawn), is_withdrawn)

@@ -41,7 +41,7 @@ SELECT transaction_id, customer_id, instant AS transaction_timestamp, amount AS
        ingested_at, source_file
 FROM ({JUDGED_RECORDS_SQL}) WHERE reject_reason IS NULL"""
 
-_CLEANED_SQL = f"""
+CLEANED_SQL = f"""
 SELECT * FROM ({_VALID_RECORDS_SQL})
 QUALIFY row_number() OVER (
     PARTITION BY transaction_id
@@ -53,7 +53,7 @@ SELECT {", ".join(RECORD_FIELDS)}, TIMESTAMPTZ '{DELIVERY_TIME}' AS ingested_at,
 FROM ({LANDED_RECORDS_SQL})"""
 
 VALID_BRONZE_SQL = _VALID_RECORDS_SQL.format(bronze="bronze_transactions")
-LANDED_SILVER_SQL = _CLEANED_SQL.format(bronze=f"({_DELIVERY_SQL})")
+LANDED_SILVER_SQL = CLEANED_SQL.format(bronze=f"({_DELIVERY_SQL})")
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_silver(Warehouse.scratch(spark), Inputs(spark, data_dir).bronze())
 
 
-SILVER_REFRESH_SQL = _CLEANED_SQL.format(bronze="bronze_transactions")
+SILVER_REFRESH_SQL = CLEANED_SQL.format(bronze="bronze_transactions")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.silver.read()
 
 
-SILVER_INCREMENTAL_MERGE_SQL = _CLEANED_SQL.format(
+SILVER_INCREMENTAL_MERGE_SQL = CLEANED_SQL.format(
     bronze=f"(SELECT * FROM bronze_transactions UNION ALL {_DELIVERY_SQL})"
 )
 

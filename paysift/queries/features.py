@@ -1,19 +1,31 @@
 """The feature table, and other comparisons of a transaction with its customer's history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.functions.times import DAY, HOUR, MINUTE, WEEK
 from paysift.operators import features
+from paysift.operators.records import imported_records
+from paysift.operators.updates import rollback_outcomes
 from paysift.plans.end_to_end import rebuild_layers
-from paysift.plans.layers import merge_into_features
+from paysift.plans.layers import (
+    merge_into_features,
+    refresh_features,
+    refresh_silver,
+    withdraw_deliveries,
+)
 from paysift.queries.cleaning import (
+    CLEANED_SQL,
     LANDED_SILVER_SQL,
     SILVER_INCREMENTAL_MERGE_SQL,
     SILVER_REFRESH_SQL,
 )
 from paysift.queries.inputs import Inputs
 from paysift.schema import FEATURES
-from paysift.sources.warehouse import scratch_namespace
+from paysift.sources.warehouse import Warehouse, scratch_namespace
+
+FAULTY_DAY = date(2026, 2, 10)
 
 HORIZONS = {
     "transaction_count_5m": 5 * MINUTE,
@@ -102,6 +114,36 @@ FROM ({_FEATURES_SQL.format(silver=SILVER_INCREMENTAL_MERGE_SQL)}) later
 LEFT JOIN ({BEHAVIOR_FEATURES_REFRESH_SQL}) earlier USING (transaction_id)"""
 
 
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the deliveries of 10 February 2026 and show what became of every transaction.
+
+    Each is removed, replaced by another copy, revised in its features or kept, and comes with its
+    repaired values.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.bronze.replace(imported_records(Inputs(spark, data_dir).table("bronze_transactions")))
+    before = refresh_silver(warehouse, warehouse.bronze.read()), refresh_features(warehouse)
+    withdraw_deliveries(warehouse, FAULTY_DAY)
+    return rollback_outcomes(before, (warehouse.silver.read(), warehouse.features.read()))
+
+
+_IS_KEPT_SQL = f"(ingested_at AT TIME ZONE 'UTC')::DATE != '{FAULTY_DAY}'"
+_REPAIRED_SILVER_SQL = CLEANED_SQL.format(bronze=f"(FROM bronze_transactions WHERE {_IS_KEPT_SQL})")
+
+DELIVERY_ROLLBACK_SQL = f"""
+SELECT transaction_id,
+       CASE WHEN now.customer_id IS NULL THEN 'removed'
+            WHEN (was.ingested_at AT TIME ZONE 'UTC')::DATE = '{FAULTY_DAY}' THEN 'replaced'
+            WHEN {" OR ".join(f"later.{name} != earlier.{name}" for name in FEATURES[1:])}
+            THEN 'revised' ELSE 'kept' END AS change_kind,
+       now.customer_id, now.transaction_timestamp, now.amount_eur, now.source_file,
+       {", ".join(f"later.{name}" for name in FEATURES)}
+FROM ({SILVER_REFRESH_SQL}) was
+JOIN ({BEHAVIOR_FEATURES_REFRESH_SQL}) earlier USING (transaction_id)
+LEFT JOIN ({_REPAIRED_SILVER_SQL}) now USING (transaction_id)
+LEFT JOIN ({_FEATURES_SQL.format(silver=_REPAIRED_SILVER_SQL)}) later USING (transaction_id)"""
+
+
 def history_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of its customer's payments each one is, overall and in its country, counted from 1.
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import parse_amount
-from paysift.operators.records import field_profile, infer_new_fields, new_field_values
+from paysift.operators.inference import field_profile
+from paysift.operators.records import nested_values, new_columns, new_field_values
+from paysift.plans.end_to_end import run_detection
 from paysift.plans.layers import ingest
 from paysift.queries.inputs import Inputs
 from paysift.schema import LINEAGE, RECORD_FIELDS
-from paysift.sources.landing import read_lines
 from paysift.sources.replay import land_files_in_waves
 from paysift.sources.scratch import new_folder
 from paysift.sources.warehouse import Warehouse
@@ -90,8 +91,7 @@ def bronze_ingest_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record and added field that it fills. Objects and arrays are listed without a value.
     """
     folder = Inputs(spark, data_dir).landing_folder()
-    fields = infer_new_fields(read_lines(spark, folder))
-    return new_field_values(ingest(Warehouse.scratch(spark), folder, new_fields=fields), fields)
+    return new_field_values(ingest(Warehouse.scratch(spark), folder, infer_fields=True))
 
 
 BRONZE_INGEST_NEW_FIELDS_SQL = f"""
@@ -100,3 +100,37 @@ SELECT source_file, transaction_id, field_name,
        CASE WHEN inferred_type IN ('bigint', 'double') THEN text::DOUBLE END AS number_value
 FROM ({_MEMBERS_SQL}) JOIN ({LANDING_SCHEMA_INFERENCE_SQL}) USING (field_name)
 WHERE NOT is_known AND kind IS NOT NULL"""
+
+
+def bronze_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest with typed columns for the objects and arrays that senders add, and list their values.
+
+    One row per plain value inside them, under a path such as ``terminal.no`` or ``tags[0]``.
+    """
+    folder = Inputs(spark, data_dir).landing_folder()
+    return nested_values(ingest(Warehouse.scratch(spark), folder, infer_fields=True))
+
+
+def evolving_feed_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job after each of three waves of files, while the senders add fields.
+
+    One row per run and added field, or one without a field: its stored type, the run that first
+    saw it and the rows that fill it, beside the size of each table after that run.
+    """
+    warehouse, folder = Warehouse.scratch(spark), new_folder(spark, "landing")
+    tables = warehouse.bronze, warehouse.silver, warehouse.features, warehouse.queue
+    first_run, rows = {}, []
+    for run in land_files_in_waves(Inputs(spark, data_dir).table("landing_lines"), folder, WAVES):
+        run_detection(spark, folder, warehouse.namespace)
+        bronze, sizes = warehouse.bronze.read(), [table.read().count() for table in tables]
+        filled = dict(new_field_values(bronze).groupBy("field_name").count().collect())
+        fields = [
+            (name, shape.kind or "string", first_run.setdefault(name, run), filled.get(name, 0))
+            for name, _, shape in new_columns(bronze)
+        ]
+        rows += [(run, *field, *sizes) for field in fields or [(None,) * 4]]
+    return spark.createDataFrame(
+        rows,
+        """run_no int, field_name string, inferred_type string, first_run int, filled_rows bigint,
+           bronze_rows bigint, silver_rows bigint, feature_rows bigint, queue_rows bigint""",
+    )

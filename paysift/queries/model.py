@@ -132,7 +132,7 @@ def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.warehouse_with_layers()
     train_and_save(warehouse)
     score_delivery(warehouse, inputs.delivery(), load_model(warehouse))
-    return warehouse.delivery_scores.read().drop("training_rows")
+    return warehouse.delivery_scores.read().drop("transaction_timestamp", "training_rows")
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

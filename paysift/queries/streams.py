@@ -19,7 +19,7 @@ from paysift.sources.replay import feed_in_waves, land_files_in_waves
 from paysift.sources.scratch import new_folder
 from paysift.sources.warehouse import Warehouse
 from paysift.streaming import jobs
-from paysift.streaming.retraining import score_and_retrain
+from paysift.streaming.retraining import RetrainingScorer
 
 
 def _row_waves(inputs: Inputs, table: str, time_column: str) -> Iterator[DataFrame]:
@@ -155,10 +155,12 @@ def stream_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the landing files as they arrive while the model is refitted and swapped in.
 
     One row per new transaction: its score and flag, and the ``threshold`` and ``training_rows``
-    of the model that judged it. No model has seen a transaction that it scores.
+    of the model that judged it. No model has seen a transaction that it scores. No wave waits
+    for a refit, so which model judges a row depends on how fast the refits are.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with_layers()
-    for lines in _line_waves(inputs):
-        score_and_retrain(warehouse, bronze_records(lines, DELIVERY_TIME))
-    return warehouse.delivery_scores.read().drop(*FEATURES)
+    with RetrainingScorer(warehouse) as scorer:
+        for lines in _line_waves(inputs):
+            scorer.start(bronze_records(lines, DELIVERY_TIME)).awaitTermination()
+    return warehouse.delivery_scores.read().drop("transaction_timestamp", *FEATURES)

@@ -11,6 +11,11 @@ RECORD_FIELDS = (*IDENTITY, *DETAILS, LABEL)
 CODE_FIELDS = ("currency", "country", "transaction_type", LABEL)
 LINEAGE = ("ingested_at", "source_file")
 
+# What bronze stores about each record besides its fields.
+ENVELOPE = ("raw_record", "is_broken", *LINEAGE, "source_path", "run_no")
+# The partition column of the stored tables, which only SQL readers see.
+PARTITION = "_part"
+
 COUNT_FEATURES = (
     "transaction_count_1h",
     "transaction_count_24h",

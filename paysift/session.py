@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.paysift.hotKeyRows"
 BROADCAST_BYTES = "spark.paysift.broadcastBytes"
+PARTITION_PERIOD = "spark.paysift.partitionPeriod"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,3 +42,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured join side that is broadcast; larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+
+
+def partition_period(spark: SparkSession) -> str:
+    """The stretch of time that one partition of a stored table holds."""
+    period = spark.conf.get(PARTITION_PERIOD, "month")
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"{PARTITION_PERIOD} must be day, week or month, not {period!r}")
+    return period

@@ -1,6 +1,7 @@
 """Look into folders on any store that Spark can write to: local disk, HDFS or an object store."""
 
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def find(self, pattern: str) -> list[str]:
-        """The names of the direct children under which a glob pattern matches."""
-        matches = self._files.globStatus(self._child(pattern)) or []
+    def find(self, pattern: str, limit: int | None = None) -> list[str]:
+        """The paths, from this folder on, that a glob pattern matches; or any ``limit`` of them."""
+        matches = islice(self._files.globStatus(self._child(pattern)) or [], limit)
         depth = pattern.count("/") + 1
-        return sorted({match.getPath().toString().split("/")[-depth] for match in matches})
+        return sorted("/".join(found.getPath().toString().split("/")[-depth:]) for found in matches)
+
+    def make(self, child: str) -> None:
+        self._files.mkdirs(self._child(child))
+
+    def delete(self, child: str) -> None:
+        self._files.delete(self._child(child), True)
 
     def size_of(self, child: str) -> int:
         """The bytes in a child and everything under it."""

@@ -20,10 +20,14 @@ _WAVE_SIZE_ERROR = 0.01
 def land_files(archive: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``raw_record``) into a landing folder.
 
-    Each name becomes one file, unless it is too long for one task and is written in parts.
+    Each name becomes one file, unless it is too long for one task and is written in parts. A line
+    that starts with a byte-order mark gets a blank line before it, or readers would take the mark
+    for the file's own and drop it.
     """
+    line = F.concat_ws("\n", F.when(F.col("raw_record").startswith("\ufeff"), ""), "raw_record")
     (
-        archive.select(F.url_encode("file_name").alias(DELIVERY_FOLDER), "line_no", "raw_record")
+        archive.select(F.url_encode("file_name"), "line_no", line)
+        .toDF(DELIVERY_FOLDER, "line_no", "line")
         .repartition(DELIVERY_FOLDER, F.floor(F.col("line_no") / _LINES_PER_PART))
         .sortWithinPartitions(DELIVERY_FOLDER, "line_no")
         .drop("line_no")

@@ -1,99 +1,162 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
-Overwriting Parquet in place loses the table if the job dies, and cannot read from what it
-replaces. So each write goes to a new numbered folder, which counts once Spark has marked it with
-``_SUCCESS``. A catalog view of the table's name points to the folders that count, for SQL and BI
-tools. Nothing is ever deleted here, and a table has one writer at a time.
-
-The jobs use only ``read``, ``replace``, ``matching``, ``upsert`` and ``append_available``. Where a
-transactional table format is installed, these are the methods to put on top of it.
+Overwriting Parquet in place loses data if the job dies, and cannot read from what it replaces. So
+a table, or each partition that changes, is staged in a new numbered folder, and the catalog is
+switched to it once Spark has marked it with ``_SUCCESS``. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.operators.joins import broadcast_if_small, join_skewed
-from paysift.schema import schema_of
+from paysift.functions.times import utc_date
+from paysift.operators.joins import rows_with_keys
+from paysift.schema import PARTITION, schema_of
+from paysift.session import partition_period, shuffle_partitions
 from paysift.sources.folders import Folder
+from paysift.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_UPSERTS_PER_SIZE_CHECK = 16
-_CHANGES_SHARE_TO_REWRITE = 0.25
-_MAX_CHANGE_FOLDERS = 512
+_SNAPSHOT, _PARTS = "snapshot", "parts"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Table:
-    """A table that is replaced as a whole, rows and schema."""
+    """A table that is replaced as a whole, rows and schema, behind a catalog view."""
 
     def __init__(self, spark: SparkSession, name: str, path: str):
         self.spark, self.name, self.folder = spark, name, Folder(spark, path)
-        self._known_schemas: dict[str, StructType] = {}
+        self._own_writes: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return bool(self._current())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        current = self._current()
-        if not current:
+        if not (current := self._current()):
             raise FileNotFoundError(f"table {self.name} has not been written yet")
-        return self._scan(current)
+        schema = self._own_writes.get(current[0])
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(f"{self.folder.path}/{current[0]}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, its whole content."""
-        self._write(rows, self._next_version(), _SNAPSHOT)
+        rows.write.option(_MARK_SUCCESS, "true").parquet(self._new_folder(_SNAPSHOT, rows.schema))
         self.register()
 
     def register(self) -> None:
-        """Point the catalog view to the current rows. Every write does so."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._view_sql()}")
+        """Point the catalog to the current rows. Every write does so."""
+        source = f"parquet.`{self.folder.path}/{self._current()[0]}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {source}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to archive or delete."""
+        return [f"{self.folder.path}/{name}" for name in self._superseded()]
+
+    def drop_own_superseded(self) -> None:
+        """Delete what this object wrote and has since replaced; frames read from it then fail."""
+        for name in self._superseded() if self._own_writes else []:
+            if name.partition("/")[0] in self._own_writes:
+                self.folder.delete(name)
+
+    def _superseded(self) -> list[str]:
         current = self._current()
-        stale = [name for name in self.folder.find("[0-9]*") if current and name < current[0]]
-        return [f"{self.folder.path}/{name}" for name in stale]
+        return [name for name in self.folder.find("[0-9]*") if current and name < current[0]]
 
     def _current(self) -> list[str]:
         """The last complete snapshot and the complete writes after it."""
-        complete = self.folder.find(f"*-{{{_SNAPSHOT},{_CHANGES}}}/_SUCCESS")
+        complete = [mark.partition("/")[0] for mark in self.folder.find("[0-9]*/_SUCCESS")]
         snapshots = [write for write in complete if write.endswith(_SNAPSHOT)]
         return [write for write in complete if snapshots and write >= snapshots[-1]]
 
-    def _next_version(self) -> int:
-        return 1 + max((int(name.split("-")[0]) for name in self.folder.find("[0-9]*")), default=0)
+    def _new_folder(self, kind: str, schema: StructType) -> str:
+        last = max((int(name.split("-")[0]) for name in self.folder.find("[0-9]*")), default=0)
+        write = f"{last + 1:010d}-{kind}"
+        self._own_writes[write] = schema
+        log.info("%s: writing %s", self.name, write)
+        return f"{self.folder.path}/{write}"
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        write = f"{version:010d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{write}")
-        self._known_schemas[write] = rows.schema
-        log.info("%s: wrote %s", self.name, write)
 
-    def _scan(self, writes: Sequence[str]) -> DataFrame:
-        schema = self._known_schemas.get(writes[-1])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.folder.path}/{write}" for write in writes))
+class PartitionedTable(Table, ABC):
+    """A partitioned table of Spark's catalog, in which a write replaces whole partitions.
 
-    def _scan_sql(self, writes: Sequence[str]) -> str:
-        folders = writes[0] if len(writes) == 1 else "{" + ",".join(writes) + "}"
-        return f"parquet.`{self.folder.path}/{folders}`"
+    It reads as empty until it is written.
+    """
 
-    def _view_sql(self) -> str:
-        return f"SELECT * FROM {self._scan_sql(self._current())}"
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        super().__init__(spark, name, path)
+        self._registered: tuple[str, dict[str, str]] = ("", {})
 
+    @property
+    @abstractmethod
+    def schema(self) -> StructType:
+        """The columns, without the partition column."""
 
-class KeyedTable(Table):
-    """A table of fixed columns, with one row per ``key``, that also takes upserts.
+    def read(self) -> DataFrame:
+        if folders := [f"{self.folder.path}/{name}" for name in self._partitions().values()]:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
-    An upsert writes only the changed rows, and readers take each key's latest row. The table is
-    rewritten once the changes are many, or a good part of it. It starts out empty.
+    def register(self) -> None:
+        definition, partitions = self._definition(), self._partitions()
+        defined_as, known = self._registered
+        if definition != defined_as or known.keys() - partitions.keys():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION '{self.folder.path}'")
+            known = {}
+        added = []
+        for value, folder in partitions.items() - known.items():
+            spec, place = f"PARTITION ({PARTITION} = '{value}')", f"'{self.folder.path}/{folder}'"
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {place}")
+            else:
+                added.append(f"{spec} LOCATION {place}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
+        self._registered = definition, partitions
+
+    def _catalog_table(self) -> DataFrame:
+        """The rows with their partition and buckets. Unlike ``read``, it follows later writes."""
+        self.register()
+        return self.spark.table(self.name)
+
+    def _definition(self) -> str:
+        columns = f"{self.schema.toDDL()}, {PARTITION} string"
+        options = f"'{_MARK_SUCCESS}' 'true', 'snapshot' '{''.join(self._current()[:1])}'"
+        return f"({columns}) USING parquet OPTIONS ({options}) PARTITIONED BY ({PARTITION})"
+
+    def _staged_partitions(self) -> list[str]:
+        current = tuple(self._current())
+        return [name for name in self.folder.find(f"*/{PARTITION}=*") if name.startswith(current)]
+
+    def _partitions(self) -> dict[str, str]:
+        """The folder of each partition: that of the last write which has it."""
+        return {name.partition("=")[2]: name for name in self._staged_partitions()}
+
+    def _superseded(self) -> list[str]:
+        in_use = set(self._partitions().values())
+        spent = set(self._current()[1:]) - {name.partition("/")[0] for name in in_use}
+        replaced = {name for name in self._staged_partitions() if not name.startswith(tuple(spent))}
+        return super()._superseded() + sorted(spent | replaced - in_use)
+
+    def _folder_for_partitions(self, values: Collection[str], schema: StructType) -> str:
+        """A partition's folder is made first, so that it is replaced even if no row is left."""
+        folder = Folder(self.spark, self._new_folder(_PARTS, schema))
+        for value in values:
+            folder.make(f"{PARTITION}={value}")
+        return folder.path
+
+
+class BucketedTable(PartitionedTable):
+    """One row per ``key``, partitioned by the period of ``time_column`` and bucketed by key.
+
+    Each ``replace`` takes the period and the number of buckets from the session's settings.
     """
 
     def __init__(
@@ -102,135 +165,145 @@ class KeyedTable(Table):
         name: str,
         path: str,
         columns: Sequence[str],
+        time_column: str,
         key: Sequence[str] = ("transaction_id",),
     ):
         super().__init__(spark, name, path)
-        self.columns, self.key = list(columns), list(key)
+        self.columns, self.time_column, self.key = list(columns), time_column, list(key)
 
-    def read(self) -> DataFrame:
-        return self._resolve(lambda rows: rows)
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(schema_of(self.columns))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all of its columns.
 
-        A small ``wanted`` filters the scan, so that the rest of the table is never shuffled.
+        The rest of the table is not shuffled. Use the result before the next write.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if wanted.columns == self.key:
-                return rows.join(broadcast_if_small(wanted), self.key, "left_semi")
-            return join_skewed(rows, wanted, wanted.columns, "left_semi")
-
-        return self._resolve(narrow)
+        if not self.exists():
+            return self.read()
+        if wanted.columns != self.key:
+            return rows_with_keys(self.read(), wanted).select(self.columns)
+        found = self._catalog_table().join(wanted.hint("merge"), self.key, "left_semi")
+        return found.select(self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        super().replace(rows.select(self.columns))
+        period, buckets = partition_period(self.spark), shuffle_partitions(self.spark)
+        folder = self._new_folder(f"{period}-{buckets}-{_SNAPSHOT}", self.schema)
+        dated = rows.select(*self.columns, _period_of(self.time_column, period))
+        self._stage(dated.repartition(buckets, *self.key), folder, buckets)
 
-    def upsert(
-        self, rows: DataFrame, new_where: Column | bool = False, delete_where: Column | bool = False
-    ) -> None:
+    def upsert(self, rows: DataFrame, delete_where: Column | bool = False) -> None:
         """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead.
 
-        ``new_where`` marks rows that add a key the table has never held. Readers need not look for
-        older versions of those, so a table that mostly grows is read without a shuffle.
+        Only the partitions that gain or lose a row are rewritten, bucket by bucket.
         """
         if not self.exists():
             self.replace(rows.where(~F.lit(delete_where)))
             return
-        version = self._next_version()
-        marks = {"_version": version, "_is_new": new_where, "_is_deleted": delete_where}
-        changes = rows.select(*self.columns, *(F.lit(v).alias(name) for name, v in marks.items()))
-        self._write(changes, version, _CHANGES)
-        if self._is_cluttered():
-            self.replace(self.read())
-        else:
-            self.register()
-
-    def _is_cluttered(self) -> bool:
-        snapshot, *changes = self._current()
-        if len(changes) >= _MAX_CHANGE_FOLDERS:
-            return True
-        if len(changes) % _UPSERTS_PER_SIZE_CHECK:
-            return False
-        changed_bytes = sum(map(self.folder.size_of, changes))
-        return changed_bytes > _CHANGES_SHARE_TO_REWRITE * self.folder.size_of(snapshot)
-
-    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        current = self._current()
-        if not current:
-            return self.spark.createDataFrame([], schema_of(self.columns)).limit(0)
-        snapshot = self._scan(current[:1])
-        if len(current) == 1:
-            return narrow(snapshot).select(self.columns)
-        changes = self._scan(current[1:])
-        candidates = self.spark.sql(self._candidates_sql, snapshot=snapshot, changes=changes)
-        outdated = broadcast_if_small(self.spark.sql(self._outdated_sql, changes=changes))
-        return narrow(candidates).join(outdated, outdated.columns, "left_anti").select(self.columns)
-
-    def _view_sql(self) -> str:
-        snapshot, *changes = self._current()
-        if not changes:
-            return super()._view_sql()
-        return f"""
-            SELECT {", ".join(self.columns)} FROM ({self._candidates_sql})
-            LEFT ANTI JOIN ({self._outdated_sql}) USING ({", ".join(self.key)}, _is_original)
-        """.format(snapshot=self._scan_sql([snapshot]), changes=self._scan_sql(changes))
+        (period, buckets), stored = self._layout(), self._catalog_table()
+        marks = _period_of(self.time_column, period), F.lit(delete_where).alias("_deleted")
+        changes = checkpoint(rows.select(*self.columns, *marks))
+        keys = changes.select(self.key).hint("merge")
+        added = changes.where("NOT _deleted").drop("_deleted")
+
+        losing = stored.join(keys, self.key, "left_semi").select(PARTITION)
+        if touched := _partition_values(losing.union(added.select(PARTITION))):
+            kept = stored.where(F.col(PARTITION).isin(touched)).join(keys, self.key, "left_anti")
+            merged = kept.unionByName(added.repartition(buckets, *self.key))
+            self._stage(merged, self._folder_for_partitions(touched, self.schema), buckets)
+
+    def _stage(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """Spark writes buckets only into a table, so the folder is one while it is written."""
+        staged = f"{self.name}_staged"
+        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        self.spark.sql(f"CREATE TABLE {staged} {self._definition(buckets)} LOCATION '{folder}'")
+        try:
+            # The rows of a micro-batch belong to another session, with its own cache of tables.
+            rows.sparkSession.catalog.refreshTable(staged)
+            rows.select(*self.columns, PARTITION).write.insertInto(staged)
+        finally:
+            self.spark.sql(f"DROP TABLE {staged}")
+        self.register()
 
-    @property
-    def _candidates_sql(self) -> str:
-        """Each key's original row, and its latest revision unless that deletes it."""
-        columns, key = ", ".join(self.columns), ", ".join(self.key)
-        return f"""
-            SELECT {columns}, true AS _is_original FROM {{snapshot}}
-            UNION ALL SELECT {columns}, true FROM {{changes}} WHERE _is_new
-            UNION ALL SELECT {columns}, false FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _version DESC) AS _age
-                FROM {{changes}} WHERE NOT _is_new)
-            WHERE _age = 1 AND NOT _is_deleted"""
+    def _layout(self) -> tuple[str, int]:
+        _, period, buckets, _ = self._current()[0].split("-")
+        return period, int(buckets)
 
-    @property
-    def _outdated_sql(self) -> str:
-        """The original rows that have a revision."""
-        key = ", ".join(self.key)
-        return f"SELECT {key}, true AS _is_original FROM {{changes}} WHERE NOT _is_new"
+    def _definition(self, buckets: int | None = None) -> str:
+        key, buckets = ", ".join(self.key), buckets or self._layout()[1]
+        return f"{super()._definition()} CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
 
 
-class StreamTable(Table):
-    """A table that a stream appends to, exactly once, through Spark's file sink.
+class StreamTable(PartitionedTable):
+    """A table with one partition for each batch of a stream, so a replayed batch doubles nothing.
 
-    The appended rows and the stream's progress belong to the last ``replace``. Replacing the table
-    therefore resets both in one step.
+    A batch may bring more columns, which earlier rows read as null. The stream's progress belongs
+    to the last ``replace``: replacing the table resets rows and progress in one step.
     """
 
-    def read(self) -> DataFrame:
-        start = super().read()
-        if not self._has_appends():
-            return start
-        sink = f"{self.folder.path}/{self._sink()}"
-        return start.union(self.spark.read.schema(start.schema).parquet(sink))
-
-    def append_available(self, stream: DataFrame) -> None:
-        """Append what ``stream`` has not delivered yet, and return when that is done."""
+    def __init__(self, spark: SparkSession, name: str, path: str, first_schema: str):
+        super().__init__(spark, name, path)
+        self._first_schema = first_schema
+
+    @property
+    def schema(self) -> StructType:
+        for write in reversed(self._current()):
+            if write in self._own_writes:
+                return self._own_writes[write].toNullable()
+            if files := self.folder.find(f"{write}/*/*.parquet", limit=1):
+                return self.spark.read.parquet(f"{self.folder.path}/{files[0]}").schema
+        return StructType.fromDDL(self._first_schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        period = _period_of("ingested_at", partition_period(self.spark))
+        self._stage(rows.select("*", period), self._new_folder(_SNAPSHOT, rows.schema))
+
+    def clear(self) -> None:
+        """Start again with no rows and no saved progress."""
+        self.replace(self.spark.createDataFrame([], self._first_schema).limit(0))
+
+    def append_available(
+        self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    ) -> None:
+        """Append each batch that ``stream`` has not delivered yet, as ``prepare`` returns it."""
+
+        def append(batch: DataFrame, batch_no: int) -> None:
+            rows, value = prepare(batch), f"batch-{batch_no}"
+            folder = self._folder_for_partitions([value], rows.schema)
+            self._stage(rows.withColumn(PARTITION, F.lit(value)), folder)
+
+        if not self.exists():
+            self.clear()
+        progress = f"{self.folder.path}/{self._current()[0]}-progress"
+        writer = stream.writeStream.foreachBatch(append).trigger(availableNow=True)
+        writer.start(checkpointLocation=progress).awaitTermination()
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], where: Column) -> None:
+        """Pass the partitions that have a row ``where`` through ``change``. Progress is kept."""
         if not self.exists():
-            self.clear(stream.schema)
-        if super().read().dtypes != stream.dtypes:
-            raise ValueError(f"the stream's columns differ from {self.name}; refresh it in full")
-        sink = f"{self.folder.path}/{self._sink()}"
-        writer = stream.writeStream.format("parquet").trigger(availableNow=True)
-        writer.start(sink, checkpointLocation=f"{sink}-progress").awaitTermination()
+            return
+        stored = self._catalog_table()
+        if touched := _partition_values(stored.where(where)):
+            rows = change(stored.where(F.col(PARTITION).isin(touched)))
+            self._stage(rows, self._folder_for_partitions(touched, rows.drop(PARTITION).schema))
+
+    def _catalog_table(self) -> DataFrame:
+        stored = super()._catalog_table()
+        for field in self.schema:
+            stored = stored.withMetadata(field.name, field.metadata) if field.metadata else stored
+        return stored
+
+    def _stage(self, rows: DataFrame, folder: str) -> None:
+        rows.write.option(_MARK_SUCCESS, "true").parquet(folder, "append", PARTITION)
         self.register()
 
-    def clear(self, schema: StructType) -> None:
-        """Start again with no rows and no saved progress."""
-        self.replace(self.spark.createDataFrame([], schema).limit(0))
 
-    def _sink(self) -> str:
-        return f"{self._current()[0]}-appended"
+def _period_of(time_column: str, period: str) -> Column:
+    day = utc_date(time_column)
+    first_day = day if period == "day" else F.trunc(day, period)
+    return F.coalesce(first_day.cast("string"), F.lit("undated")).alias(PARTITION)
 
-    def _has_appends(self) -> bool:
-        return bool(self.folder.find(f"{self._sink()}/_spark_metadata/[0-9]*"))
 
-    def _view_sql(self) -> str:
-        if not self._has_appends():
-            return super()._view_sql()
-        return f"{super()._view_sql()} UNION ALL SELECT * FROM {self._scan_sql([self._sink()])}"
+def _partition_values(rows: DataFrame) -> list[str]:
+    return [value for (value,) in rows.select(PARTITION).distinct().collect()]

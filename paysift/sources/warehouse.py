@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -9,22 +10,28 @@ from pyspark.sql import SparkSession
 from paysift.schema import (
     ARRIVAL_COLUMNS,
     COUNT_FEATURES,
+    ENVELOPE,
     FEATURE_COLUMNS,
     FEATURES,
     IDENTITY,
+    LINEAGE,
     OUTLIER_FLAG,
     RAW_SCORE,
+    RECORD_FIELDS,
     SILVER_COLUMNS,
+    schema_of,
 )
 from paysift.sources.scratch import new_folder
-from paysift.sources.tables import KeyedTable, StreamTable, Table
+from paysift.sources.tables import BucketedTable, StreamTable, Table
 
+_BRONZE_SCHEMA = ", ".join([*(f"{name} string" for name in RECORD_FIELDS), schema_of(ENVELOPE)])
+_ARRIVAL_COLUMNS = (*ARRIVAL_COLUMNS, *COUNT_FEATURES)
 _SCORE_COLUMNS = ("transaction_id", RAW_SCORE, "scored_at")
 _LIVE_ALERT_COLUMNS = (*IDENTITY, "amount_eur", RAW_SCORE)
 _QUALITY_KEY = ("source_path", "status")
+_QUALITY_COLUMNS = (*_QUALITY_KEY, *LINEAGE, "records")
 _DELIVERY_SCORE_COLUMNS = (
-    "transaction_id",
-    "customer_id",
+    *IDENTITY,
     *FEATURES,
     RAW_SCORE,
     "threshold",
@@ -49,22 +56,20 @@ class Warehouse:
         self.spark, self.namespace = spark, namespace
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
 
-        self.bronze = StreamTable(*self._place("bronze_transactions"))
+        self.bronze = StreamTable(*self._place("bronze_transactions"), _BRONZE_SCHEMA)
         self.quarantine = Table(*self._place("quarantined_records"))
-        self.silver = KeyedTable(*self._place("silver_transactions"), SILVER_COLUMNS)
-        self.features = KeyedTable(*self._place("customer_behavior_features"), FEATURE_COLUMNS)
+        self.silver = self._bucketed("silver_transactions", SILVER_COLUMNS, "ingested_at")
+        self.features = self._bucketed("customer_behavior_features", FEATURE_COLUMNS)
         self.model = Table(*self._place("isolation_forest"))
         self.scored = Table(*self._place("scored_transactions"))
         self.model_report = Table(*self._place("model_report"))
-        self.scores = KeyedTable(*self._place("transaction_scores"), _SCORE_COLUMNS)
+        self.scores = self._bucketed("transaction_scores", _SCORE_COLUMNS, "scored_at")
         self.queue = Table(*self._place("gold_analyst_queue"))
-        self.delivery_scores = KeyedTable(*self._place("delivery_scores"), _DELIVERY_SCORE_COLUMNS)
-        self.alerts = KeyedTable(*self._place("live_alerts"), _LIVE_ALERT_COLUMNS)
-        self.arrival_features = KeyedTable(
-            *self._place("arrival_features"), (*ARRIVAL_COLUMNS, *COUNT_FEATURES)
-        )
-        self.quality_counts = KeyedTable(
-            *self._place("quality_counts"), (*_QUALITY_KEY, "source_file", "records"), _QUALITY_KEY
+        self.delivery_scores = self._bucketed("delivery_scores", _DELIVERY_SCORE_COLUMNS)
+        self.alerts = self._bucketed("live_alerts", _LIVE_ALERT_COLUMNS)
+        self.arrival_features = self._bucketed("arrival_features", _ARRIVAL_COLUMNS, "ingested_at")
+        self.quality_counts = BucketedTable(
+            *self._place("quality_counts"), _QUALITY_COLUMNS, "ingested_at", _QUALITY_KEY
         )
 
     @classmethod
@@ -76,6 +81,19 @@ class Warehouse:
         """Where the named stream saves how far it has read."""
         return f"{self.location}/progress/{stream}"
 
+    def tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
+    def drop_own_superseded(self) -> None:
+        """Free the space of what this run wrote and replaced. Earlier runs' folders are left."""
+        for table in self.tables():
+            table.drop_own_superseded()
+
+    def _bucketed(
+        self, table: str, columns: Sequence[str], time_column: str = "transaction_timestamp"
+    ) -> BucketedTable:
+        return BucketedTable(*self._place(table), columns, time_column)
+
     def _place(self, table: str) -> tuple[SparkSession, str, str]:
         return self.spark, f"{self.namespace}.{table}", f"{self.location}/{table}"
 

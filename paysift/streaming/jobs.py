@@ -29,15 +29,27 @@ from paysift.sources.warehouse import Warehouse
 
 
 def start_batches(
+    warehouse: Warehouse,
+    name: str,
     stream: DataFrame,
-    progress_folder: str,
     step: Callable[[DataFrame], object],
     interval: str | None = None,
+    drop_superseded: bool = True,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``step``, starting where the saved progress ends."""
+    """Hand each micro-batch to ``step``, starting where the saved progress of ``name`` ends.
+
+    After each, the partitions that this run wrote and has replaced are deleted, so that a long
+    stream does not pile up copies.
+    """
+
+    def run(batch: DataFrame, _: int) -> None:
+        step(batch)
+        if drop_superseded:
+            warehouse.drop_own_superseded()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: step(batch)).trigger(**trigger)
-    return writer.start(checkpointLocation=progress_folder)
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
+    return writer.start(checkpointLocation=warehouse.progress_folder(name))
 
 
 def count_quality(
@@ -51,10 +63,10 @@ def count_quality(
 
     def step(batch: DataFrame) -> None:
         counts = batch.groupBy(by_file_and_status).agg(F.count("*").alias("records"))
-        warehouse.quality_counts.upsert(counts)
+        warehouse.quality_counts.upsert(counts.withColumn("ingested_at", F.current_timestamp()))
 
     statuses = with_status(bronze_records(lines)).select(by_file_and_status)
-    return start_batches(statuses, warehouse.progress_folder("quality"), step, interval)
+    return start_batches(warehouse, "quality", statuses, step, interval)
 
 
 def maintain_silver(
@@ -62,7 +74,7 @@ def maintain_silver(
 ) -> StreamingQuery:
     """Merge streamed records into silver, in whatever order they come."""
     step = partial(merge_into_silver, warehouse)
-    return start_batches(bronze, warehouse.progress_folder("silver"), step, interval)
+    return start_batches(warehouse, "silver", bronze, step, interval)
 
 
 def maintain_features(
@@ -70,7 +82,7 @@ def maintain_features(
 ) -> StreamingQuery:
     """``maintain_silver``, and correct the features of the rows that come after a late one."""
     step = partial(merge_into_features, warehouse)
-    return start_batches(bronze, warehouse.progress_folder("features"), step, interval)
+    return start_batches(warehouse, "features", bronze, step, interval)
 
 
 def emit_arrival_features(
@@ -87,9 +99,9 @@ def emit_arrival_features(
         seen_before = emitted.matching(delivered.select("transaction_id"))
         arrived = checkpoint(delivered.join(seen_before, "transaction_id", "left_anti"))
         known = emitted.matching(arrived.select("customer_id").distinct())
-        emitted.upsert(arrival_features(arrived, known), new_where=True)
+        emitted.upsert(arrival_features(arrived, known))
 
-    return start_batches(bronze, warehouse.progress_folder("arrival"), step, interval)
+    return start_batches(warehouse, "arrival", bronze, step, interval)
 
 
 def maintain_alerts(
@@ -108,7 +120,7 @@ def maintain_alerts(
         warehouse.alerts.upsert(changes, delete_where=~is_alert)
 
     step = partial(merge_into_silver, warehouse, use_features=rescore)
-    return start_batches(bronze, warehouse.progress_folder("alerts"), step, interval)
+    return start_batches(warehouse, "alerts", bronze, step, interval)
 
 
 def maintain_queue(
@@ -119,4 +131,4 @@ def maintain_queue(
 ) -> StreamingQuery:
     """Apply streamed rescorings to the score table and publish the queue after each batch."""
     step = partial(republish_with_revisions, warehouse, contamination=contamination)
-    return start_batches(revisions, warehouse.progress_folder("queue"), step, interval)
+    return start_batches(warehouse, "queue", revisions, step, interval)

@@ -4,58 +4,76 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from paysift.model.fitting import fit_with_threshold
 from paysift.model.forest import ForestSettings
 from paysift.operators.risk import CONTAMINATION, Contamination
-from paysift.plans.modelling import load_model, save_model, score_delivery, train_and_save
+from paysift.plans.modelling import load_model, score_delivery, train_and_save
 from paysift.sources.warehouse import Warehouse
 from paysift.streaming.jobs import start_batches
 
 
-def score_and_retrain(
-    warehouse: Warehouse,
-    bronze: DataFrame,
-    settings: ForestSettings = ForestSettings(),
-    contamination: Contamination = CONTAMINATION,
-    min_growth: float = 0.05,
-    interval: str | None = None,
-) -> None:
-    """Flag each new transaction with the model that is saved at the time, and keep refitting it.
+class RetrainingScorer:
+    """Flags each new transaction with the model that is saved at the time, and keeps refitting it.
 
-    If the feature table has grown by ``min_growth`` since the last fit, a second thread fits a
-    forest and threshold on it while the batch is scored, and saves both in one write. Batches never
-    wait for that: each loads the latest complete model. A stop loses at most a fit in progress.
-    Returns when the stream has ended and the last fit is saved.
+    Whenever batches have added transactions and no fit is running, a second thread fits a forest
+    and threshold on the feature table and saves both in one write. Batches never wait for that:
+    each loads the latest complete model. A stop loses at most a fit in progress.
 
-    Set ``spark.scheduler.mode`` to FAIR so that a fit shares the cluster with the batches.
+    Use it in a ``with`` block, which may start several streams one after another and which ends
+    when the last fit is saved. Set ``spark.scheduler.mode`` to FAIR so that a fit shares the
+    cluster with the batches.
     """
-    if not warehouse.features.exists():
-        raise ValueError(f"{warehouse.namespace} has no features to learn from; refresh it first")
-    if not warehouse.model.exists():
-        train_and_save(warehouse, settings, contamination)
-
-    @inheritable_thread_target(warehouse.spark)
-    def refit_if_grown(history: DataFrame, rows_at_last_fit: int) -> None:
-        warehouse.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
-        if history.count() > rows_at_last_fit * (1 + min_growth):
-            save_model(warehouse, fit_with_threshold(history, settings, contamination))
-
-    refit: Future | None = None
-
-    def step(batch: DataFrame) -> None:
-        nonlocal refit
-        if refit and refit.done():
-            refit.result()
-            refit = None
-        forest = load_model(warehouse)
-        if refit is None:
-            history = warehouse.features.read()
-            refit = trainer.submit(refit_if_grown, history, forest.training_rows or 0)
-        score_delivery(warehouse, batch, forest)
-
-    with ThreadPoolExecutor(max_workers=1) as trainer:
-        progress = warehouse.progress_folder("retraining")
-        start_batches(bronze, progress, step, interval).awaitTermination()
-        if refit:
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        settings: ForestSettings = ForestSettings(),
+        contamination: Contamination = CONTAMINATION,
+    ):
+        if not warehouse.features.exists():
+            raise ValueError(f"{warehouse.namespace} has no features to learn from; refresh it")
+        self.warehouse, self.settings, self.contamination = warehouse, settings, contamination
+        self._trainer = ThreadPoolExecutor(max_workers=1)
+        self._refits: list[Future] = []
+
+    def __enter__(self) -> "RetrainingScorer":
+        if not self.warehouse.model.exists():
+            train_and_save(self.warehouse, self.settings, self.contamination)
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        self._trainer.shutdown(cancel_futures=error_type is not None)
+        if error_type is None:
+            self.await_refits()
+
+    def start(self, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start scoring a stream of records; see ``streaming.jobs`` for ``interval``."""
+        return start_batches(
+            self.warehouse, "retraining", bronze, self._score, interval, drop_superseded=False
+        )
+
+    def await_refits(self) -> None:
+        """Wait until the saved model has learnt from every batch so far."""
+        for refit in list(self._refits):
             refit.result()
+
+    def _score(self, batch: DataFrame) -> None:
+        score_delivery(self.warehouse, batch, load_model(self.warehouse))
+        while self._refits and self._refits[0].done():
+            self._refits.pop(0).result()
+        if not self._refits:
+            self.warehouse.drop_own_superseded()
+        # A refit that is still waiting for its turn will see this batch too.
+        if not self._refits or self._refits[-1].running() or self._refits[-1].done():
+            refit = inheritable_thread_target(self.warehouse.spark)(self._refit_if_grown)
+            self._refits.append(self._trainer.submit(refit))
+
+    def _refit_if_grown(self) -> None:
+        context = self.warehouse.spark.sparkContext
+        context.setLocalProperty("spark.scheduler.pool", "retraining")
+        # A stream that ends cancels the jobs of its group, which this thread would inherit.
+        context.setJobGroup("retraining", "refit the forest")
+        learnt_from = load_model(self.warehouse).training_rows or 0
+        if self.warehouse.features.read().count() != learnt_from:
+            train_and_save(self.warehouse, self.settings, self.contamination)

@@ -1,6 +1,7 @@
 """Jobs that are stopped, repeated, or given late and repeated rows."""
 
 import os
+import threading
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -10,17 +11,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paysift.cli import main
+from paysift.functions.times import DAY
 from paysift.model.forest import Forest, ForestSettings
 from paysift.model.tree_kernel import NODE_SCHEMA
-from paysift.operators.records import bronze_records
+from paysift.operators.records import bronze_records, imported_records
 from paysift.plans import layers
-from paysift.plans.end_to_end import rebuild_layers
+from paysift.plans.end_to_end import rebuild_layers, run_detection
+from paysift.plans.modelling import train_and_save
 from paysift.plans.publishing import import_scores, republish_with_revisions
 from paysift.schema import FEATURES, RAW_SCORE
 from paysift.sources.dataset import SCHEMAS
 from paysift.sources.landing import stream_lines
+from paysift.sources.warehouse import Warehouse
 from paysift.streaming import jobs
-from paysift.streaming.retraining import score_and_retrain
+from paysift.streaming.retraining import RetrainingScorer
 from tests import brute_force
 from tests.extracts import awkward_payments
 from tests.support import (
@@ -88,6 +92,53 @@ def test_ingestion_that_is_cut_off_loses_and_doubles_nothing(spark, warehouse, t
     assert list(by_id(layers.ingest(warehouse, str(tmp_path)))) == column(ROWS, "transaction_id")
 
 
+def test_fields_that_come_or_change_later_lose_and_double_no_row(spark, warehouse, tmp_path):
+    waves = [
+        {"fee": 1, "ref": None, "terminal": {"no": 1}, "note": 5},
+        {"channel": "app", "terminal": {"city": "Oulu"}},
+        {"fee": 0.5, "ref": 7, "note": "five"},
+    ]
+    for row, fields in zip(ROWS, waves):
+        land(tmp_path, f"{row['transaction_id']}.json", [as_line(row, **fields)])
+        layers.ingest(Warehouse(spark, warehouse.namespace), str(tmp_path), infer_fields=True)
+    land(tmp_path, "last.json", [as_line(ROWS[3], channel="web")])
+    run_detection(spark, str(tmp_path), warehouse.namespace, settings=ForestSettings(n_trees=5))
+
+    for bronze in (warehouse.bronze.read(), spark.table(warehouse.bronze.name)):
+        shown = bronze.orderBy("transaction_id").select("fee", "ref", "terminal", "note", "channel")
+        assert shown.collect() == [
+            (1.0, None, (1, None), "5", None),
+            (None, None, (None, "Oulu"), None, "app"),
+            (0.5, 7, None, "five", None),
+            (None, None, None, None, "web"),
+        ]
+    assert_features_of(warehouse, ROWS[:4])
+
+
+@pytest.mark.parametrize("last_written", ["features", "silver"])
+def test_an_interrupted_withdrawal_ends_as_if_the_day_never_came(spark, warehouse, last_written):
+    faulty = [payment("f0", seconds=500, load=DAY), payment("f1", customer="B", load=DAY)]
+    final = [payment("f1", seconds=1500, country="G", load=40 * DAY), *ROWS]
+    warehouse.bronze.replace(imported_records(records(spark, final + faulty)))
+    layers.refresh_silver(warehouse, warehouse.bronze.read())
+    layers.refresh_features(warehouse)
+
+    with dying_after_upsert(getattr(warehouse, last_written)):
+        layers.withdraw_deliveries(warehouse, at(DAY).date())
+    layers.withdraw_deliveries(warehouse, at(DAY).date())
+    assert by_id(warehouse.bronze.read()).keys() == by_id(final).keys()
+    assert by_id(warehouse.silver.read()) == by_id(final)
+    assert_features_of(warehouse, final)
+
+
+def test_withdrawn_files_are_not_ingested_again(warehouse, tmp_path):
+    for day, row in enumerate(ROWS[:2]):
+        land(tmp_path, f"{day}.json", [as_line(row)])
+        layers.ingest(warehouse, str(tmp_path), at(day * DAY))
+    layers.withdraw_deliveries(warehouse, at(DAY).date())
+    assert list(by_id(layers.ingest(warehouse, str(tmp_path)))) == ["t0"]
+
+
 def test_a_full_refresh_forgets_what_the_tables_held(spark, warehouse, tmp_path):
     land(tmp_path, "a.json", map(as_line, ROWS))
     layers.ingest(warehouse, str(tmp_path))
@@ -178,9 +229,38 @@ def test_an_older_revision_arriving_late_changes_nothing(spark, warehouse):
         assert queue.collect() == [("t0", 0.95)]
 
 
-def test_scoring_a_stream_needs_history_to_learn_from(spark, warehouse, tmp_path):
+def test_scoring_a_stream_needs_history_to_learn_from(warehouse):
     with pytest.raises(ValueError, match="no features"):
-        score_and_retrain(warehouse, landed(spark, tmp_path, "a.json", ROWS))
+        RetrainingScorer(warehouse)
+
+
+def test_batches_go_on_with_the_old_model_until_a_slow_refit_is_done(spark, warehouse, tmp_path):
+    layers.refresh_silver(warehouse, records(spark, ROWS[:3]))
+    layers.refresh_features(warehouse)
+    may_finish = threading.Event()
+
+    def slow_refit(*arguments):
+        may_finish.wait()
+        train_and_save(*arguments)
+
+    def deliver(row):
+        land(tmp_path, "_incoming", [as_line(row)])
+        (tmp_path / "_incoming").rename(tmp_path / f"{row['transaction_id']}.json")
+        query.processAllAvailable()
+
+    with RetrainingScorer(warehouse, ForestSettings(n_trees=5)) as scorer:
+        with patch("paysift.streaming.retraining.train_and_save", slow_refit):
+            query = scorer.start(bronze_records(stream_lines(spark, str(tmp_path))), "0 seconds")
+            try:
+                deliver(ROWS[3])
+                deliver(ROWS[4])
+                may_finish.set()
+                scorer.await_refits()
+                deliver(ROWS[5])
+            finally:
+                may_finish.set()
+                query.stop()
+    assert column(by_id(warehouse.delivery_scores.read()).values(), "training_rows") == [3, 3, 5]
 
 
 def test_the_commands_take_files_to_a_filtered_queue(spark, warehouse, tmp_path, capsys):

@@ -1,14 +1,17 @@
 """JSON lines as bronze records. The corrupted lines are made up for the tests."""
 
 import gzip
+import json
 import math
 
-import pytest
-
 from paysift.operators import records
+from paysift.operators.inference import field_profile, infer_new_fields
+from paysift.plans.layers import ingest
 from paysift.queries.ingestion import bronze_ingest
 from paysift.schema import RECORD_FIELDS
+from paysift.sources.dataset import SCHEMAS
 from paysift.sources.landing import read_lines
+from paysift.sources.replay import land_files
 from tests.brute_force import json_object
 from tests.support import assert_same_rows, column, frame, land, rows_of, run_sql
 
@@ -33,6 +36,7 @@ LINES = [
     '{"transaction_id": "a", "other": 01}',
     '{"transaction_id": "a", "other": "\\x"}',
     '[{"transaction_id": "a"}]',
+    *('{1.5: "a"}', '{"other": 01.5}', '{"other": 1.}', '{"other": --1.5}', '{"other": 1.5e}'),
     *("null", "true", "12", '"text"', '""', "[]", " "),
 ]
 
@@ -66,6 +70,21 @@ def test_values_that_are_not_strings_keep_their_json_text(spark):
     assert shown == ["true", '["EE"]', '{"a":1}', "1.5"]
 
 
+def test_numbers_keep_every_digit(spark):
+    texts = ["1.10", "1.1", "1e400", "-0", "0.1234567890123456789012", '[1.50,"#2.50",{"x":-1E+2}]']
+    lines = [f'{{"note": "1.0, \\"", "transaction_id": {text} }}' for text in texts]
+    assert column(records.bronze_records(lines_frame(spark, lines)), "transaction_id") == texts
+
+
+def test_a_byte_order_mark_belongs_to_a_file_but_stays_in_an_archived_line(spark, tmp_path):
+    land(tmp_path, "sent.json", ["\ufeff{}"])
+    archive = frame(spark, [("archived.json", 1, "\ufeff{}")], SCHEMAS["landing_lines"])
+    land_files(archive, str(tmp_path))
+    bronze = records.bronze_records(read_lines(spark, str(tmp_path)))
+    stored = sorted(bronze.select("source_file", "raw_record", "is_broken").collect())
+    assert stored == [("archived.json", "\ufeff{}", True), ("sent.json", "{}", False)]
+
+
 def test_types_are_inferred_from_all_values(spark):
     lines = [
         '{"whole": 1, "mixed": 1, "number": 1, "quoted": "1", "never": null,'
@@ -76,7 +95,7 @@ def test_types_are_inferred_from_all_values(spark):
         ' "Whole": "true", "": "["}',
         '{"whole": "in a broken line"',
     ]
-    profile = records.field_profile(lines_frame(spark, lines)).collect()
+    profile = field_profile(lines_frame(spark, lines)).collect()
     assert {row.field_name: tuple(row[1:4]) for row in profile} == {
         "whole": ("bigint", 2, "0.json"),
         "mixed": ("string", 2, "0.json"),
@@ -96,15 +115,37 @@ def test_types_are_inferred_from_all_values(spark):
 
 def test_new_fields_never_take_the_name_of_another_column(spark):
     lines = lines_frame(spark, ['{"country": "EE", "Country": "x", "COUNTRY": 1, "run_no": 0.5}'])
-    (record,) = rows_of(records.bronze_records(lines, new_fields=records.infer_new_fields(lines)))
+    bronze = records.with_new_fields(records.bronze_records(lines), infer_new_fields(lines))
+    (record,) = rows_of(bronze)
     shown = [record[name] for name in ("country", "COUNTRY_", "Country__", "run_no_", "run_no")]
     assert shown == ["EE", 1, "x", 0.5, None]
 
 
-def test_a_runaway_number_of_fields_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(records, "MAX_NEW_FIELDS", 1)
-    with pytest.raises(ValueError, match="unknown fields"):
-        records.infer_new_fields(lines_frame(spark, ['{"a": 1, "b": 2}']))
+def test_a_line_with_very_many_fields_is_stored_like_any_other(warehouse, tmp_path):
+    land(tmp_path, "a.json", [json.dumps({f"k{n}": n for n in range(1500)}), '{"channel": "app"}'])
+    bronze = ingest(warehouse, str(tmp_path), infer_fields=True)
+    assert len(bronze.columns) > 1500
+    assert set(bronze.select("k1499", "channel").collect()) == {(1499, None), (None, "app")}
+
+
+def test_objects_and_arrays_are_stored_with_their_types(warehouse, tmp_path):
+    lines = [
+        '{"t": {"no": "x", "no": 7, "No": true, "a.b": [[1], [null, 2.5]], "mix": {"k": 1}}}',
+        '{"t": {"mix": "a\\nb", "none": {}}, "tags": [null, {"id": 1}], "empty": [], "plain": 1}',
+        '{"t": {"no": "in a broken line"}',
+    ]
+    land(tmp_path, "a.json", lines)
+    bronze = ingest(warehouse, str(tmp_path), infer_fields=True)
+    assert dict(bronze.dtypes)["tags"] == "array<struct<id:bigint>>"
+    assert sorted(row[2:] for row in records.nested_values(bronze).collect()) == [
+        ("t.No", "boolean", "true", None, None),
+        ("t.a.b[0][0]", "double", None, None, 1.0),
+        ("t.a.b[1][1]", "double", None, None, 2.5),
+        ("t.mix", "string", "a\nb", None, None),
+        ("t.mix", "string", '{"k":1}', None, None),
+        ("t.no", "bigint", None, 7, None),
+        ("tags[1].id", "bigint", None, 1, None),
+    ]
 
 
 def test_plain_and_compressed_files_keep_their_names(spark, tmp_path):

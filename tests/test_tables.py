@@ -1,34 +1,42 @@
 """What readers of a table see after complete, repeated and failed writes."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paysift.session import BROADCAST_BYTES
-from paysift.sources import tables
+from paysift.session import BROADCAST_BYTES, PARTITION_PERIOD
 from paysift.sources.scratch import checkpoint_folder
-from paysift.sources.tables import KeyedTable
+from paysift.sources.tables import BucketedTable
 from paysift.sources.warehouse import Warehouse
-from tests.support import frame
+from tests.support import at, frame, physical_plan
 
 
-def pairs(spark, **values):
-    return frame(spark, values.items(), "transaction_id string, country string")
+def pairs(spark, day=0, **values):
+    rows = [(*pair, at(86_400 * day)) for pair in values.items()]
+    return frame(spark, rows, "transaction_id string, country string, ingested_at timestamp")
 
 
 def countries_table(warehouse):
     name, path = f"{warehouse.namespace}.countries", f"{warehouse.location}/countries"
-    return KeyedTable(warehouse.spark, name, path, ["transaction_id", "country"])
+    columns = ["transaction_id", "country", "ingested_at"]
+    return BucketedTable(warehouse.spark, name, path, columns, "ingested_at")
+
+
+def stored_files(table):
+    return set(Path(urlparse(table.folder.path).path).rglob("*.parquet"))
 
 
 def content(table):
     """The rows, which must be the same through the library and through the catalog."""
-    rows = sorted(table.read().collect())
-    assert sorted(table.spark.table(table.name).collect()) == rows
+    shown = table.read().drop("ingested_at")
+    rows = sorted(shown.collect())
+    assert sorted(table.spark.table(table.name).select(shown.columns).collect()) == rows
     return rows
 
 
@@ -51,12 +59,31 @@ def test_upserts_add_replace_and_delete(spark, warehouse):
     assert content(table) == [("a", "EE"), ("b", "SE"), ("d", "NA")]
 
 
-def test_rows_marked_as_new_can_be_revised_later(spark, warehouse):
+def test_an_upsert_rewrites_only_the_partitions_that_change(spark, warehouse, configure):
+    configure(PARTITION_PERIOD, "day")
     table = countries_table(warehouse)
-    table.replace(pairs(spark, a="EE"))
-    table.upsert(pairs(spark, a="FI", b="EE", c="EE"), new_where=F.col("country") == "EE")
-    table.upsert(pairs(spark, b="SE"))
-    assert content(table) == [("a", "FI"), ("b", "SE"), ("c", "EE")]
+    table.replace(pairs(spark, 0, a="EE").union(pairs(spark, 1, b="EE")))
+    earlier = table.read()
+    configure(PARTITION_PERIOD, "month")
+    configure("spark.sql.shuffle.partitions", 3)
+    countries_table(warehouse).upsert(pairs(spark, 2, b="FI"))
+
+    assert content(table) == [("a", "EE"), ("b", "FI")] and earlier.count() == 2
+    (untouched,) = set(earlier.inputFiles()) & set(table.read().inputFiles())
+    assert "=2026-07-01/" in untouched
+    assert table.matching(pairs(spark, b=None).select("transaction_id")).count() == 1
+
+
+def test_merging_by_key_never_shuffles_the_stored_rows(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table, changes = countries_table(warehouse), pairs(spark, a="FI", z="FI")
+    table.replace(pairs(spark, **dict.fromkeys("abcdefghijklmnop", "EE")))
+    plans = [physical_plan(table.matching(changes.select("transaction_id")))]
+    with patch.object(table, "_stage", wraps=table._stage) as stage:
+        table.upsert(changes)
+    for plan in [*plans, physical_plan(stage.call_args.args[0])]:
+        assert re.search(r"MergeJoin .*\n(.*- (Sort|Project|Filter) .*\n)+.*Bucketed: true", plan)
+    assert len(table.read().inputFiles()) <= 8
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
@@ -66,15 +93,17 @@ def test_matching_does_not_revive_replaced_rows(spark, warehouse, configure, bro
     table.replace(pairs(spark, a="EE", b="EE", c="FI"))
     table.upsert(pairs(spark, b="FI", c="EE"))
     wanted = pairs(spark, x="EE", y="EE").select("country")
-    assert sorted(table.matching(wanted).collect()) == [("a", "EE"), ("c", "EE")]
+    assert sorted(row[:2] for row in table.matching(wanted).collect()) == [("a", "EE"), ("c", "EE")]
 
 
-@pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
+@pytest.mark.parametrize("write", [BucketedTable.replace, BucketedTable.upsert])
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse, write):
     table = countries_table(warehouse)
     table.replace(pairs(spark, a="EE"))
     failing = spark.range(4).selectExpr(
-        "string(id) AS transaction_id", "if(id = 3, raise_error('cut off'), 'FI') AS country"
+        "string(id) AS transaction_id",
+        "if(id = 3, raise_error('cut off'), 'FI') AS country",
+        "now() AS ingested_at",
     )
     with pytest.raises(PySparkException, match="cut off"):
         write(table, failing)
@@ -87,29 +116,24 @@ def test_files_of_a_write_that_was_never_marked_complete_are_ignored(spark, ware
     table = countries_table(warehouse)
     table.replace(pairs(spark, a="EE"))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    path = f"{table.folder.path}/0000000002-snapshot"
+    path = f"{table.folder.path}/0000000002-parts/_part=2026-07-01"
     pairs(spark, a="FI").write.options(**unmarked).parquet(path)
     table.upsert(pairs(spark, b="SE"))
     assert content(table) == [("a", "EE"), ("b", "SE")]
 
 
-def test_many_changes_are_folded_into_a_new_snapshot(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "_UPSERTS_PER_SIZE_CHECK", 2)
-    table = countries_table(warehouse)
-    for values in ({"a": "EE"}, {"a": "FI"}, {"b": "SE"}):
-        table.upsert(pairs(spark, **values))
-    assert content(table) == [("a", "FI"), ("b", "SE")]
-    assert all("snapshot" in path for path in table.read().inputFiles())
-
-
-def test_earlier_states_are_kept_and_listed_for_retention(spark, warehouse):
+def test_a_run_deletes_only_its_own_superseded_files_and_lists_the_rest(spark, warehouse):
+    countries_table(warehouse).replace(pairs(spark, a="EE"))
     table = countries_table(warehouse)
-    for country in ("EE", "FI"):
-        table.replace(pairs(spark, a=country))
-        table.upsert(pairs(spark, b=country))
-    stored = sorted(Path(urlparse(table.folder.path).path).iterdir())
-    assert len(stored) == 4
-    assert [Path(urlparse(path).path) for path in table.superseded_folders()] == stored[:2]
+    (from_earlier_run,) = stored_files(table)
+    for country in ("FI", "SE", "NA"):
+        table.upsert(pairs(spark, a=country))
+    table.drop_own_superseded()
+
+    assert content(table) == [("a", "NA")]
+    assert len(stored_files(table)) == 2 and from_earlier_run.exists()
+    superseded = [Path(urlparse(path).path) for path in table.superseded_folders()]
+    assert superseded == [from_earlier_run.parent]
 
 
 def test_a_later_run_finds_the_tables_without_the_catalog(spark, tmp_path):
