@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.times import utc_month
 from paysift.model.fitting import Training, fit_forests
-from paysift.model.forest import Forest, ForestSettings
+from paysift.model.forest import PASS_SUM, PATH_SUM, Forest, ForestSettings
 from paysift.operators.distribution import exact_quantiles_by_group
 from paysift.operators.evaluation import by_contamination, detection_summary
 from paysift.operators.features import sanitize_features
@@ -63,40 +63,36 @@ def tree_convergence(
 ) -> DataFrame:
     """How the scores move as trees are added, up to the first step that barely moves them.
 
-    Each tree is applied once, and a step's paths are the sum of those of all parts so far. That one
-    pass costs less than storing every row's partial sum between steps in order to stop early.
+    Each row carries its sum of path lengths from step to step, so each tree is applied once and
+    the trees after the last step not at all.
     """
-    parts = list(batched(forest.tree_ids, trees_per_step)) or [()]
-    sizes = list(accumulate(map(len, parts)))
-    paths = {f"part_{k}": forest.only(ids).path_length() * len(ids) for k, ids in enumerate(parts)}
-    scores = {
-        f"score_{k}": forest.score(total / sizes[k])
-        for k, total in enumerate(accumulate(map(F.col, paths)))
-    }
-
-    def step(k: int) -> Column:
-        before = F.col(f"score_{k - 1}") if k else F.lit(None)
-        change = F.abs(F.col(f"score_{k}") - before)
-        return F.struct(
-            F.lit(k + 1).alias("round_no"),
-            F.lit(sizes[k]).alias("n_trees"),
-            F.avg(f"score_{k}").alias("mean_score"),
-            F.avg(change).alias("mean_change"),
-            F.max(change).alias("max_change"),
-            F.coalesce(F.avg(change) < tolerance, F.lit(False)).alias("converged"),
-        )
-
-    return (
-        forest.scorable(inputs)
-        .withColumns(paths)
-        .withColumns(scores)
-        .agg(F.array(*map(step, range(len(parts)))).alias("steps"))
-        .select(F.array_position("steps.converged", True).alias("settled_at"), F.inline("steps"))
-        .where("mean_score IS NOT NULL AND (settled_at = 0 OR round_no <= settled_at)")
-        .drop("settled_at")
+    steps, trees_before = [], 0
+    for trees, rows in forest.in_passes(inputs.select(*forest.settings.features), trees_per_step):
+        score = forest.score(F.col(PATH_SUM) / trees)
+        path_before = F.try_divide(F.col(PATH_SUM) - F.col(PASS_SUM), F.lit(trees_before))
+        change = F.abs(score - forest.score(path_before))
+        mean, mean_change, max_change = rows.agg(F.avg(score), F.avg(change), F.max(change)).first()
+        if mean is None:
+            break
+        converged = trees_before > 0 and mean_change < tolerance
+        steps.append((len(steps) + 1, trees, mean, mean_change, max_change, converged))
+        if converged:
+            break
+        trees_before = trees
+    return inputs.sparkSession.createDataFrame(
+        steps,
+        """round_no int, n_trees int, mean_score double, mean_change double, max_change double,
+           converged boolean""",
     )
 
 
+def _for_every_variant(summary: DataFrame, variants: Sequence[ForestSettings]) -> DataFrame:
+    """Give the variants that had no rows to score zeros, and no ROC area."""
+    numbers = summary.sparkSession.range(0, len(variants), 1, 1).selectExpr("int(id) AS variant")
+    figures = [name for name in summary.columns if name != "roc_auc"]
+    return numbers.join(summary, "variant", "left").fillna(0, figures)
+
+
 def _score_variants(inputs: DataFrame, kept: str, variants: Sequence[ForestSettings]) -> DataFrame:
     """The column ``kept`` and the array ``scores``, with an entry for each variant's forest."""
     n_rows = inputs.count()
@@ -149,7 +145,8 @@ def feature_ablation(
     ]
     flagged = _by_variant(_with_flags(_score_variants(inputs, LABEL, variants), contamination))
     shared = {"shared_alerts": F.get("flags", 0) & F.get("flags", "variant")}
-    return detection_summary(flagged, by_contamination(contamination), ["variant"], shared).select(
+    summary = detection_summary(flagged, by_contamination(contamination), ["variant"], shared)
+    return _for_every_variant(summary, variants).select(
         F.get(F.lit(left_out), "variant").alias("left_out"), *_SIZES, *shared, *_QUALITY
     )
 
@@ -167,7 +164,8 @@ def parameter_search(
         for trees, size in product(tree_counts, sample_sizes)
     ]
     scored = _by_variant(_score_variants(inputs, LABEL, variants))
-    summary = detection_summary(scored, by_contamination(contamination), ["variant"]).select(
+    summary = detection_summary(scored, by_contamination(contamination), ["variant"])
+    summary = _for_every_variant(summary, variants).select(
         F.get(F.lit([variant.n_trees for variant in variants]), "variant").alias("n_trees"),
         F.get(F.lit([variant.max_samples for variant in variants]), "variant").alias("max_samples"),
         *_SIZES,

@@ -1,8 +1,9 @@
 """A fitted Isolation Forest: scoring rows with it, and its form as a table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from paysift.model.tree_kernel import expected_path_length, index_leaves, mean_path_lengths
 from paysift.operators.features import model_value
 from paysift.schema import FEATURES, OUTLIER_FLAG, RAW_SCORE
+from paysift.sources.scratch import checkpoint
 
-# Every executor holds the whole forest. Its size follows from the settings, never from the data.
-MAX_NODES = 2_000_000
+PATH_SUM, PASS_SUM = "_path_sum", "_pass_sum"
+
+# A task's scoring index takes about 250 bytes a node, so this many make some 60 MB.
+_NODES_PER_PASS = 250_000
 
 
 @dataclass(frozen=True)
@@ -27,8 +31,6 @@ class ForestSettings:
     def __post_init__(self):
         if min(self.n_trees, self.max_samples, len(self.features)) < 1:
             raise ValueError("a forest needs at least one tree, one sample and one feature")
-        if 2 * self.n_trees * self.max_samples > MAX_NODES:
-            raise ValueError(f"these settings allow more than {MAX_NODES} nodes")
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,9 +46,7 @@ class Forest:
     @classmethod
     def from_table(cls, trees: DataFrame) -> "Forest":
         """Load one row per tree. A table without the settings of ``to_table`` gets the defaults."""
-        nodes = tree_nodes(trees).limit(MAX_NODES + 1).toArrow()
-        if nodes.num_rows > MAX_NODES:
-            raise ValueError(f"the forest has more than {MAX_NODES} nodes")
+        nodes = tree_nodes(trees).toArrow()
         saved = trees.drop("nodes").first() if "settings" in trees.columns else None
         if saved is None:
             return cls(nodes, ForestSettings(), ForestSettings.max_samples)
@@ -100,8 +100,30 @@ class Forest:
         return df if self.tree_ids else df.limit(0)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the raw score. Only the features travel to Python, and nothing is shuffled."""
-        return self.scorable(df).withColumn(RAW_SCORE, self.score())
+        """Add the raw score. Only the features travel to Python, and nothing is shuffled.
+
+        A forest too large for a task's memory is applied in passes over some of its trees each.
+        """
+        if self.nodes.num_rows <= _NODES_PER_PASS:
+            return self.scorable(df).withColumn(RAW_SCORE, self.score())
+        trees = len(self.tree_ids)
+        for _, summed in self.in_passes(df, max(trees * _NODES_PER_PASS // self.nodes.num_rows, 1)):
+            df = summed
+        scored = df.withColumn(RAW_SCORE, self.score(F.col(PATH_SUM) / trees))
+        return scored.drop(PATH_SUM, PASS_SUM)
+
+    def in_passes(self, df: DataFrame, trees_per_pass: int) -> Iterator[tuple[int, DataFrame]]:
+        """Apply more trees each time that the caller asks, and yield how many are applied so far.
+
+        The stored rows carry the path lengths of all these trees and of the last pass alone, in
+        ``PATH_SUM`` and ``PASS_SUM``.
+        """
+        rows, applied = df.withColumn(PATH_SUM, F.lit(0.0)), 0
+        for tree_ids in batched(self.tree_ids, trees_per_pass):
+            rows = rows.withColumn(PASS_SUM, self.only(tree_ids).path_length() * len(tree_ids))
+            rows = checkpoint(rows.withColumn(PATH_SUM, F.col(PATH_SUM) + F.col(PASS_SUM)))
+            applied += len(tree_ids)
+            yield applied, rows
 
     def flag(self, df: DataFrame) -> DataFrame:
         """``transform``, and add the ``threshold`` and the flag of the rows strictly above it."""

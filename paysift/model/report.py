@@ -2,19 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.operators.evaluation import confusion
-from paysift.operators.features import sanitize_features
-from paysift.operators.frames import union_all
-from paysift.operators.profiling import (
-    describe_features,
-    label_distribution,
-    missing_counts,
-    row_counts,
-)
-from paysift.schema import FEATURES, OUTLIER_FLAG, RAW_SCORE
+from paysift.functions.numbers import ratio_or_zero
+from paysift.operators.evaluation import CELLS, is_anomaly
+from paysift.operators.features import model_value
+from paysift.operators.frames import aggregate_rows, for_sketching
+from paysift.operators.profiling import SKETCH_ACCURACY
+from paysift.schema import FEATURES, LABEL, RAW_SCORE
 
 
 def run_report(
@@ -23,27 +19,61 @@ def run_report(
     """One figure per row, named by ``section``, ``subject`` and ``measure``.
 
     The sections are the sizes, the missing values before they are filled, the statistics of what
-    the model saw, the mix of labels, and the confusion counts of the queue. Both inputs are read
-    several times, a few columns at a time, so give stored tables.
+    the model saw, the confusion counts of the queue, and the mix of labels. All but the last come
+    from one aggregate. A row without a label counts as an anomaly, so precision and recall mean
+    something only if ``labelled_rows`` is close to the number of rows.
     """
-    (lowest_alert,) = queue.agg(F.min(RAW_SCORE)).first()
-    is_alert = F.when(F.col(RAW_SCORE) >= lowest_alert, 1).otherwise(0)
-    evaluation = confusion(scored.withColumn(OUTLIER_FLAG, is_alert))
-    sections = {
-        "rows": row_counts({"features": scored, "queue": queue}),
-        "missing": missing_counts(scored, "features", features).drop("layer", "total_rows"),
-        "statistics": describe_features(sanitize_features(scored, features), features, exact=False),
-        "labels": label_distribution(scored),
-        "evaluation": evaluation.select(F.lit("queue").alias("alerts"), "*"),
+    alerts, lowest_alert = queue.agg(F.count("*"), F.min(RAW_SCORE)).first()
+    is_alert = F.coalesce(F.col(RAW_SCORE) >= lowest_alert, F.lit(False))
+    figures = {
+        ("rows", "features"): {"row_count": F.count("*")},
+        ("rows", "queue"): {"row_count": F.lit(alerts)},
+        **{("missing", name): {"missing_rows": _missing(F.col(name))} for name in features},
+        **{("statistics", name): _statistics(F.col(f"_{name}")) for name in features},
+        ("evaluation", "queue"): _evaluation(is_alert),
     }
-    return union_all(_one_figure_per_row(name, table) for name, table in sections.items())
+    rows = [
+        _figure(section, F.lit(subject), measure, value)
+        for (section, subject), measures in figures.items()
+        for measure, value in measures.items()
+    ]
+    seen = scored.withColumns({f"_{name}": model_value(name) for name in features})
+    label_mix = _figure("labels", F.col(LABEL), "transactions", F.col("count"))
+    labels = scored.groupBy(LABEL).count().select(label_mix)
+    return aggregate_rows(for_sketching(seen), rows).union(labels)
 
 
-def _one_figure_per_row(section: str, table: DataFrame) -> DataFrame:
-    subject, *measures = table.columns
-    return table.unpivot(subject, measures, "measure", "value").select(
+def _figure(section: str, subject: Column, measure: str, value: Column) -> list[Column]:
+    return [
         F.lit(section).alias("section"),
-        F.col(subject).alias("subject"),
-        "measure",
-        F.col("value").cast("double"),
-    )
+        subject.alias("subject"),
+        F.lit(measure).alias("measure"),
+        value.cast("double").alias("value"),
+    ]
+
+
+def _missing(value: Column) -> Column:
+    return F.count_if(value.isNull() | F.isnan(value))
+
+
+def _statistics(value: Column) -> dict[str, Column]:
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], SKETCH_ACCURACY)
+    return {
+        "n_rows": F.count("*"),
+        "mean_value": F.avg(value),
+        "std_value": F.stddev_samp(value),
+        "min_value": F.min(value),
+        **{name: F.get(quartiles, i) for i, name in enumerate(["p25", "p50", "p75"])},
+        "max_value": F.max(value),
+    }
+
+
+def _evaluation(is_alert: Column) -> dict[str, Column]:
+    truths = is_anomaly(), ~is_anomaly()
+    cells = [F.count_if(verdict & truth) for verdict in (is_alert, ~is_alert) for truth in truths]
+    found, false_alerts, missed, _ = cells
+    return dict(zip(CELLS, cells)) | {
+        "precision": ratio_or_zero(found, found + false_alerts),
+        "recall": ratio_or_zero(found, found + missed),
+        "labelled_rows": F.count(LABEL),
+    }

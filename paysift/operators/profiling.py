@@ -13,7 +13,7 @@ from paysift.operators.frames import aggregate_rows, for_sketching, union_all
 from paysift.schema import FEATURES, LABEL
 
 _QUARTILES = (25, 50, 75)
-_SKETCH_ACCURACY = 2000
+SKETCH_ACCURACY = 2000
 _BINS_PER_DOUBLING = 2
 
 
@@ -114,7 +114,7 @@ def _exact_quartiles(inputs: DataFrame, features: Sequence[str]) -> dict[str, Co
 
 def _sketches(features: Sequence[str], percents: Sequence[int]) -> dict[str, Column]:
     shares = [percent / 100 for percent in percents]
-    return {name: F.percentile_approx(name, shares, _SKETCH_ACCURACY) for name in features}
+    return {name: F.percentile_approx(name, shares, SKETCH_ACCURACY) for name in features}
 
 
 def _percentile_columns(values: Column, percents: Sequence[int]) -> list[Column]:

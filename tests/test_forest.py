@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from paysift.model.estimator import IsolationForest
+from paysift.model.experiments import tree_convergence
 from paysift.model.fitting import Training, fit_forest, fit_with_threshold
 from paysift.model.forest import Forest, ForestSettings
 from paysift.model.tree_kernel import (
@@ -158,7 +160,22 @@ def test_the_estimator_works_in_a_pipeline(points):
     assert max(flagged, key=lambda row: row["x"])[OUTLIER_FLAG] == 1
 
 
-@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"features": ()}, {"max_samples": 10**6}])
+@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"features": ()}, {"max_samples": 0}])
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         ForestSettings(**wrong)
+
+
+def test_a_forest_too_large_for_one_pass_gives_the_same_scores(forest, points):
+    with patch("paysift.model.forest._NODES_PER_PASS", forest.nodes.num_rows // 3):
+        in_passes = forest.transform(points)
+    assert in_passes.columns == [*points.columns, RAW_SCORE]
+    scores = column(by_id(in_passes).values(), RAW_SCORE)
+    assert scores == pytest.approx(scores_of(forest, points), abs=1e-12)
+
+
+def test_trees_after_the_scores_have_settled_are_never_applied(forest, points):
+    with patch.object(Forest, "only", autospec=True, side_effect=Forest.only) as only:
+        steps = tree_convergence(forest, points, tolerance=0.5).collect()
+    assert [(step.n_trees, step.converged) for step in steps] == [(25, False), (50, True)]
+    assert [tree for call in only.call_args_list for tree in call.args[1]] == list(range(50))

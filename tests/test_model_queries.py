@@ -18,7 +18,16 @@ from paysift.queries.streams import stream_model_retraining
 from paysift.schema import FEATURES, LABEL, OUTLIER_FLAG, QUEUE_RANK, RAW_SCORE, RISK_SCORE
 from tests import brute_force
 from tests.extracts import planted_tables, write_extracts
-from tests.support import assert_same_rows, by_id, column, payment, rows_of, run_sql, silver_frame
+from tests.support import (
+    as_record,
+    assert_same_rows,
+    by_id,
+    column,
+    payment,
+    rows_of,
+    run_sql,
+    silver_frame,
+)
 
 
 @pytest.fixture(scope="module")
@@ -180,6 +189,16 @@ def test_the_search_marks_the_best_of_its_forests(spark, planted_dir, history):
         assert row.roc_auc == pytest.approx(independent, abs=0.05)
 
 
+@pytest.mark.parametrize("records", [[], [as_record(payment("t"), amount_eur="-1")]])
+def test_experiments_list_every_variant_without_any_valid_row(spark, tmp_path, records):
+    folder = write_extracts(tmp_path, {"bronze_transactions": records})
+    ablation = model.forest_feature_ablation(spark, folder).collect()
+    assert set(ablation) == {(name, 0, 0, 0, 0, 0, 0, None) for name in ("none", *FEATURES)}
+    search = model.forest_parameter_search(spark, folder).collect()
+    assert [row[2:8] for row in search] == [(0, 0, 0, 0, 0, None)] * 6
+    assert [row[:2] for row in search if row.is_best] == [(100, 64)]
+
+
 def test_the_backtest_learns_from_earlier_months_only(spark, planted_dir, history):
     def month(row):
         return row["transaction_timestamp"].date().replace(day=1)
