@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from paysift.functions.times import DAY, utc_date
 from paysift.history import BusyCustomers, OutOfOrder, with_measures
 from paysift.operators.cleaning import reject_reason, rejected_records, valid_records
-from paysift.operators.frames import aggregate_rows
 from paysift.operators.joins import join_skewed
 from paysift.schema import IDENTITY, LINEAGE, OUTLIER_FLAG, RECORD_FIELDS
 from paysift.sources.scratch import checkpoint
@@ -96,27 +95,3 @@ def unpaired_ids(bronze: DataFrame, silver: DataFrame, flagged_scores: DataFrame
         .join(rejected.distinct(), "transaction_id", "left")
         .select("transaction_id", problem.alias("problem"), "customer_id", OUTLIER_FLAG)
     )
-
-
-def layer_funnel(bronze: DataFrame, flagged_scores: DataFrame) -> DataFrame:
-    """The number of rows that reach each layer, from bronze to the queue.
-
-    Only ids are shuffled: it does not matter which copy of an id is kept, and computing the
-    features neither adds nor drops a row.
-    """
-    transactions = F.count("*")
-    sizes = {
-        "valid": F.coalesce(F.sum("count"), F.lit(0)),
-        "silver": transactions,
-        "features": transactions,
-        "scored": F.count(OUTLIER_FLAG),
-        "queue": F.count_if(F.col(OUTLIER_FLAG) == 1),
-    }
-
-    def layer(name: str, size: Column) -> list[Column]:
-        return [F.lit(name).alias("layer"), size.alias("row_count")]
-
-    copies = valid_records(bronze).groupBy("transaction_id").count()
-    ids = copies.join(flagged_scores, "transaction_id", "left")
-    later_layers = aggregate_rows(ids, [layer(name, size) for name, size in sizes.items()])
-    return bronze.agg(*layer("bronze", F.count("*"))).unionByName(later_layers)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysift.operators.frames import union_all
 from paysift.operators.joins import join_skewed
 from paysift.operators.ordering import SLICE, running_totals
 from paysift.schema import OUTLIER_FLAG, QUEUE_RANK, RISK_SCORE
@@ -110,17 +111,64 @@ def selection_views(queue: DataFrame, selections: DataFrame) -> DataFrame:
 
 def selection_figures(queue: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures of each selection, also of those that match nothing."""
-    figures = headline_figures(match_selections(queue, selections), ["selection_id"])
-    everyone = selections.select("selection_id").join(figures, "selection_id", "left")
-    return everyone.fillna({"flagged_transactions": 0})
+    return _totals(_matched_cells(queue, selections), selections)
 
 
 def selection_counts(queue: DataFrame, selections: DataFrame, column: str) -> DataFrame:
-    """The number of alerts per value of ``column`` under each selection."""
-    figures = headline_figures(match_selections(queue, selections), ["selection_id", column])
+    """The number of alerts per value of the filter ``column`` under each selection."""
+    figures = _figures_of_cells(_matched_cells(queue, selections), column)
     return figures.select("selection_id", column, "flagged_transactions")
 
 
+def selection_tiles(queue: DataFrame, selections: DataFrame) -> DataFrame:
+    """All that the dashboard shows under each selection: the total, two charts and the alerts."""
+    cells = checkpoint(_matched_cells(queue, selections))
+    views = {"total": _totals(cells, selections)}
+    for chart in ("country", "transaction_type"):
+        views[chart] = _figures_of_cells(cells, F.col(chart).alias("tile_value"))
+    views["alert"] = match_selections(queue, selections).selectExpr(
+        "selection_id",
+        "transaction_id AS tile_value",
+        "1L AS flagged_transactions",
+        f"{RISK_SCORE} AS highest_risk_score",
+        f"{RISK_SCORE} AS average_risk_score",
+        QUEUE_RANK,
+        "amount_eur",
+    )
+    together = union_all(rows.withColumn("tile", F.lit(name)) for name, rows in views.items())
+    return together.select("selection_id", "tile", *views["alert"].columns[1:])
+
+
+def _matched_cells(queue: DataFrame, selections: DataFrame) -> DataFrame:
+    """``match_selections`` for sums over the alerts that no selection tells apart."""
+    named = selections.select(F.explode("customer_ids").alias("named")).distinct()
+    sums = [F.sum("alerts").alias("alerts"), F.max("top").alias("top"), F.sum("risk").alias("risk")]
+    risk = F.col(RISK_SCORE)
+    cells = (
+        queue.withColumns({"alerts": F.lit(1), "top": risk, "risk": risk})
+        .groupBy(*FILTERS)
+        .agg(*sums)
+        .join(named, F.col("customer_id") == F.col("named"), "left")
+        .groupBy(F.col("named").alias("customer_id"), *FILTERS[1:])
+        .agg(*sums)
+    )
+    return match_selections(cells, selections)
+
+
+def _figures_of_cells(cells: DataFrame, *by: Column | str) -> DataFrame:
+    return cells.groupBy("selection_id", *by).agg(
+        F.sum("alerts").alias("flagged_transactions"),
+        F.max("top").alias("highest_risk_score"),
+        (F.sum("risk") / F.sum("alerts")).alias("average_risk_score"),
+    )
+
+
+def _totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    everyone = selections.select("selection_id")
+    totals = everyone.join(_figures_of_cells(cells), "selection_id", "left")
+    return totals.fillna({"flagged_transactions": 0})
+
+
 def figure_cube(queue: DataFrame) -> DataFrame:
     """The headline figures for every combination of the country, type and novelty filters.
 

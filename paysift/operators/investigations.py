@@ -11,7 +11,7 @@ from paysift.functions.parsing import standardize_code
 from paysift.operators.dashboard import risk_band
 from paysift.operators.distribution import BUCKET, Buckets, totals_from_the_top
 from paysift.operators.isotonic_kernel import pool_violators
-from paysift.operators.joins import broadcast_if_small
+from paysift.operators.joins import join_skewed
 from paysift.operators.risk import finite_scores, with_risk
 from paysift.schema import RAW_SCORE
 from paysift.sources.scratch import checkpoint
@@ -21,12 +21,17 @@ CONFIRMED, DISMISSED = "CONFIRMED", "DISMISSED"
 _PARTS_PER_MERGE = 256
 
 
+def decisions(reviews: DataFrame) -> DataFrame:
+    """The reviews that confirm or dismiss, with their ``outcome`` standardised."""
+    standardised = reviews.withColumn("outcome", standardize_code("outcome"))
+    return standardised.where(F.col("outcome").isin(CONFIRMED, DISMISSED))
+
+
 def verdicts(reviews: DataFrame) -> DataFrame:
     """For each transaction with a decision, whether its latest decision ``is_confirmed``."""
     latest = F.max(F.struct("reviewed_at", "review_id", "outcome"))
     return (
-        reviews.withColumn("outcome", standardize_code("outcome"))
-        .where(F.col("outcome").isin(CONFIRMED, DISMISSED))
+        decisions(reviews)
         .groupBy("transaction_id")
         .agg((latest["outcome"] == CONFIRMED).alias("is_confirmed"))
     )
@@ -91,17 +96,14 @@ def with_confirm_probability(scores: DataFrame, reviews: DataFrame) -> DataFrame
         _isotonic_steps(cases, buckets)
         .transform(buckets.assign, "step_from", "first_bucket")
         .transform(buckets.assign, "step_to", "last_bucket")
-        .withColumn("step_bucket", F.explode(F.sequence("first_bucket", "last_bucket")))
+        .withColumn(BUCKET, F.explode(F.sequence("first_bucket", "last_bucket")))
     )
+    if steps.isEmpty():
+        return scores.withColumn("confirm_probability", F.lit(None).cast("double"))
     score = F.col(RAW_SCORE)
-    on_step = [
-        F.col(BUCKET) == F.col("step_bucket"),
-        F.col("step_from") <= score,
-        score < F.col("step_to"),
-    ]
     return (
-        buckets.assign(scores, RAW_SCORE)
-        .join(broadcast_if_small(steps), on_step, "left")
+        join_skewed(buckets.assign(scores, RAW_SCORE), steps, [BUCKET])
+        .where((F.col("step_from") <= score) & (score < F.col("step_to")))
         .select(*scores.columns, "confirm_probability")
     )
 

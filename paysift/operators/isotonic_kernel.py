@@ -1,5 +1,6 @@
 """Pool adjacent violators inside one task."""
 
+import numpy as np
 import pyarrow as pa
 
 from paysift.workers import ship_with_tasks
@@ -10,17 +11,15 @@ ship_with_tasks(__name__)
 def pool_violators(blocks: pa.Table) -> pa.Table:
     """Merge neighbouring blocks of one ``part`` until their confirmed shares strictly rise.
 
-    A block has its lowest ``score``, its ``cases`` and how many of them were ``confirmed``.
-    Shares are compared as exact fractions.
+    A block has its lowest ``score``, its ``cases`` and how many of them were ``confirmed``. Shares
+    are compared as exact fractions, and each pass pools every run that does not rise.
     """
-    pooled = []
-    for block in blocks.sort_by("score").to_pylist():
-        while pooled and _is_not_below(pooled[-1], block):
-            lower = pooled.pop()
-            block = lower | {name: lower[name] + block[name] for name in ("cases", "confirmed")}
-        pooled.append(block)
-    return pa.Table.from_pylist(pooled, blocks.schema)
-
-
-def _is_not_below(left: dict, right: dict) -> bool:
-    return left["confirmed"] * right["cases"] >= right["confirmed"] * left["cases"]
+    blocks = blocks.sort_by("score")
+    firsts = np.arange(len(blocks))
+    cases, confirmed = blocks["cases"].to_numpy(), blocks["confirmed"].to_numpy()
+    while not (rises := confirmed[:-1] * cases[1:] < confirmed[1:] * cases[:-1]).all():
+        starts = np.flatnonzero(np.append(True, rises))
+        cases, confirmed = np.add.reduceat(cases, starts), np.add.reduceat(confirmed, starts)
+        firsts = firsts[starts]
+    pooled = {name: blocks[name].take(firsts) for name in blocks.column_names}
+    return pa.table(pooled | {"cases": cases, "confirmed": confirmed})

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from paysift.functions.numbers import sum_where
 from paysift.functions.times import DAY, utc_date
 from paysift.history import BusyCustomers, Position, with_measures
-from paysift.operators.features import with_features
+from paysift.operators.features import behavior_features, with_features
 from paysift.operators.ordering import number_rows
+from paysift.operators.risk import finite_scores, riskiest, with_risk_from
 from paysift.schema import (
     ALERT_COLUMNS,
     FEATURE_COLUMNS,
@@ -47,6 +48,19 @@ def scored_features(
     return scored.select(*FEATURE_COLUMNS, *SCORE_COLUMNS)
 
 
+def riskiest_with_features(silver: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """The ``riskiest`` rows of ``scored_features``, with features for their customers alone.
+
+    ``silver`` is read several times, so give a table.
+    """
+    scored = join_scores(silver.select("transaction_id", "customer_id"), finite_scores(scores))
+    top = riskiest(scored, k).collect()
+    rated = with_risk_from(scores, min((row[RAW_SCORE] for row in top), default=0.0))
+    rated = rated.where(F.col("transaction_id").isin([row.transaction_id for row in top]))
+    histories = silver.where(F.col("customer_id").isin([row.customer_id for row in top]))
+    return riskiest(join_scores(behavior_features(histories), F.broadcast(rated)), k)
+
+
 def rank_alerts(alerts: DataFrame) -> DataFrame:
     """Put the queue rank in front: 1 for the most unusual alert, without gaps or ties."""
     return _ranked(alerts, QUEUE_RANK, _priority())

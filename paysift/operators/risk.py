@@ -87,6 +87,16 @@ def highest_with_risk(
     return riskiest(_rate(scores.where(F.col(RAW_SCORE) >= floor), histogram, contamination), k)
 
 
+def with_risk_from(
+    scores: DataFrame, lowest: float, contamination: Contamination = CONTAMINATION
+) -> DataFrame:
+    """The rows of ``with_risk`` that score at least ``lowest``. Lower buckets are only counted."""
+    scores = finite_scores(scores)
+    histogram = Histogram.of(scores, RAW_SCORE)
+    upper = scores.where(F.col(RAW_SCORE) >= histogram.buckets.edge_below(lowest))
+    return _rate(upper, histogram, contamination).where(F.col(RAW_SCORE) >= lowest)
+
+
 def with_approximate_risk(scores: DataFrame) -> DataFrame:
     """Add a risk score within 0.15 points of the exact one, without shuffling any row.
 

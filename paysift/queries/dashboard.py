@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysift.history import with_measures
 from paysift.operators import dashboard
-from paysift.operators.features import NEW_COUNTRY
-from paysift.operators.queue import join_scores, rank_alerts
-from paysift.operators.risk import only_outliers, outliers_with_risk, with_risk
+from paysift.operators.frames import union_all
+from paysift.operators.queue import join_scores
+from paysift.operators.risk import with_risk
+from paysift.plans.publishing import publish_scores, republish_with_revisions
 from paysift.queries.inputs import Inputs
-from paysift.queries.queue import QUEUE_SQL, SCORED_TRANSACTIONS_SQL
-from paysift.schema import IDENTITY, RAW_SCORE, RISK_SCORE
+from paysift.queries.queue import QUEUE_SQL, REVISED_QUEUE_SQL, SCORED_TRANSACTIONS_SQL
+from paysift.schema import IDENTITY, QUEUE_RANK, RISK_SCORE
 
 _SHOWN = (*IDENTITY, RISK_SCORE, "amount_eur", "country", "transaction_type", "is_new_country")
 
@@ -17,25 +17,20 @@ _FIGURES = """
     count(ml_risk_score) AS flagged_transactions, max(ml_risk_score) AS highest_risk_score,
     avg(ml_risk_score) AS average_risk_score"""
 
-_MATCHES_SQL = f"""
-SELECT * FROM dashboard_selections JOIN ({QUEUE_SQL})
+# A template over the gold table named by {queue}.
+_MATCHES_IN_SQL = """
+SELECT * FROM dashboard_selections JOIN ({queue})
   ON (coalesce(len(countries), 0) = 0 OR list_contains(countries, country))
  AND (coalesce(len(transaction_types), 0) = 0 OR list_contains(transaction_types, transaction_type))
  AND (coalesce(len(customer_ids), 0) = 0 OR list_contains(customer_ids, customer_id))
  AND coalesce(new_country_flag = is_new_country, true)"""
 
-
-def _alerts(inputs: Inputs) -> DataFrame:
-    """The queue's rows without the rank and the features that no tile shows."""
-    details = inputs.silver().select(*IDENTITY, "amount_eur", "country", "transaction_type")
-    marked = details.join(outliers_with_risk(inputs.scores()), "transaction_id", "left")
-    measured = with_measures(marked, [NEW_COUNTRY], inputs.busy())
-    return only_outliers(measured).select(*_SHOWN, RAW_SCORE)
+_MATCHES_SQL = _MATCHES_IN_SQL.format(queue=QUEUE_SQL)
 
 
 def _alerts_and_selections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
-    return _alerts(inputs), inputs.table("dashboard_selections")
+    return inputs.published_queue(), inputs.table("dashboard_selections")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +38,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row for the total and one for each value that a filter can take.
     """
-    return dashboard.tiles(Inputs(spark, data_dir).warehouse_with_queue().queue.read())
+    return dashboard.tiles(Inputs(spark, data_dir).published_queue())
 
 
 DASHBOARD_REFRESH_SQL = f"""
@@ -54,13 +49,45 @@ SELECT 'total' AS tile, NULL::VARCHAR AS tile_value, {_FIGURES} FROM queue""" +
 )
 
 
+def gold_dashboard_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tile of the dashboard under each saved selection, before and after a rescoring.
+
+    All tiles of a ``publication`` come from one reading of the gold table, so they always agree.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse, selections = inputs.warehouse_with_scores(), inputs.table("dashboard_selections")
+    publish_scores(warehouse, warehouse.features.read(), warehouse.scores.read())
+    first = warehouse.queue.read()
+    republish_with_revisions(warehouse, inputs.table("score_revisions"))
+    return union_all(
+        dashboard.selection_tiles(queue, selections).selectExpr(f"{number} AS publication", "*")
+        for number, queue in enumerate([first, warehouse.queue.read()], 1)
+    )
+
+
+GOLD_DASHBOARD_SERVE_SQL = f"""
+WITH matches AS MATERIALIZED (
+    SELECT 1 AS publication, * FROM ({_MATCHES_SQL})
+    UNION ALL SELECT 2, * FROM ({_MATCHES_IN_SQL.format(queue=REVISED_QUEUE_SQL)}))
+SELECT publication, selection_id, 'total' AS tile, NULL::VARCHAR AS tile_value, {_FIGURES},
+       NULL::INT AS analyst_queue_rank, NULL::DOUBLE AS amount_eur
+FROM (SELECT unnest([1, 2]) AS publication, selection_id FROM dashboard_selections)
+LEFT JOIN matches USING (publication, selection_id) GROUP BY 1, 2
+UNION ALL SELECT publication, selection_id, 'alert', transaction_id, 1, ml_risk_score,
+                 ml_risk_score, analyst_queue_rank, amount_eur FROM matches""" + "".join(
+    f""" UNION ALL SELECT publication, selection_id, '{name}', {name}, {_FIGURES}, NULL, NULL
+         FROM matches GROUP BY 1, 2, 4"""
+    for name in ("country", "transaction_type")
+)
+
+
 def investigation_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that pass each saved selection of filters, numbered from 1 in queue order.
 
     They keep their rank in the whole queue too, so that a filter hides no difference in urgency.
     """
     alerts, selections = _alerts_and_selections(spark, data_dir)
-    return dashboard.selection_views(rank_alerts(alerts).drop(RAW_SCORE), selections)
+    return dashboard.selection_views(alerts.select(QUEUE_RANK, *_SHOWN), selections)
 
 
 INVESTIGATION_VIEW_SQL = f"""
@@ -104,7 +131,7 @@ def queue_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A dashboard can answer a click from this small table without reading the queue.
     """
-    return dashboard.figure_cube(_alerts(Inputs(spark, data_dir)))
+    return dashboard.figure_cube(Inputs(spark, data_dir).published_queue())
 
 
 QUEUE_KPI_CUBE_SQL = f"""
@@ -117,9 +144,7 @@ FROM ({QUEUE_SQL}) GROUP BY CUBE (country, transaction_type, is_new_country) HAV
 
 def amount_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point of the scatter plot per alert, which shows whether only large amounts rank high."""
-    inputs = Inputs(spark, data_dir)
-    alerts = join_scores(inputs.silver(), outliers_with_risk(inputs.scores()))
-    return dashboard.amount_risk_points(alerts)
+    return dashboard.amount_risk_points(Inputs(spark, data_dir).published_queue())
 
 
 AMOUNT_VS_RISK_SQL = f"SELECT transaction_id, amount_eur, ml_risk_score FROM ({QUEUE_SQL})"

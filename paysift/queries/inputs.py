@@ -81,8 +81,8 @@ class Inputs(Dataset):
         import_scores(warehouse, self.scores())
         return warehouse
 
-    def warehouse_with_queue(self) -> Warehouse:
-        """A scratch warehouse in which the queue of the stored scores is published."""
+    def published_queue(self) -> DataFrame:
+        """The gold table of a scratch warehouse, after publishing the stored scores in it."""
         warehouse = Warehouse.scratch(self.spark)
         publish_alerts(warehouse, self.scored_features(outliers_with_risk(self.scores())))
-        return warehouse
+        return warehouse.queue.read()

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import investigations
+from paysift.operators.backlog import review_backlog
+from paysift.operators.queue import join_scores
+from paysift.operators.risk import only_outliers, with_outlier_flag
+from paysift.queries.cleaning import SILVER_REFRESH_SQL
 from paysift.queries.inputs import Inputs
+from paysift.queries.queue import QUEUE_SQL
 from paysift.queries.risk import RISK_PERCENTILE_SQL
 
 RECALL_TARGETS = (50, 80, 90, 95)
@@ -87,3 +92,35 @@ WITH scores AS ({_DECIDED_SCORES_SQL}), points AS (
 SELECT transaction_id, anomaly_score_raw,
        coalesce(fitted, (SELECT min(fitted) FROM fit)) AS confirm_probability
 FROM scores ASOF LEFT JOIN fit ON anomaly_score_raw >= score"""
+
+
+def alert_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the alerts that opened, closed and still wait, and how long the closed ones waited.
+
+    A backlog that only grows says that the threshold asks more than the team can review.
+    """
+    inputs = Inputs(spark, data_dir)
+    alerts = join_scores(inputs.silver(), only_outliers(with_outlier_flag(inputs.scores())))
+    return review_backlog(alerts, inputs.table("review_outcomes"))
+
+
+ALERT_REVIEW_BACKLOG_SQL = f"""
+WITH lives AS (
+    SELECT ingested_at AS opened_at, (
+               SELECT min(greatest(reviewed_at, ingested_at)) FROM review_outcomes review
+               WHERE review.transaction_id = silver.transaction_id
+                 AND upper(trim(outcome, ' ')) IN ('CONFIRMED', 'DISMISSED')) AS closed_at
+    FROM ({SILVER_REFRESH_SQL}) silver SEMI JOIN ({QUEUE_SQL}) USING (transaction_id)
+), dated AS MATERIALIZED (
+    SELECT opened_at, (opened_at AT TIME ZONE 'UTC')::DATE AS opened_on,
+           (closed_at AT TIME ZONE 'UTC')::DATE AS closed_on,
+           (floor(epoch(closed_at)) - floor(epoch(opened_at)))::BIGINT AS wait
+    FROM lives)
+SELECT day AS activity_date, count(*) FILTER (opened_on = day) AS opened,
+       count(*) FILTER (closed_on = day) AS closed,
+       count(*) FILTER (coalesce(closed_on > day, true)) AS backlog,
+       min(opened_at) FILTER (coalesce(closed_on > day, true)) AS oldest_open_at,
+       (list(wait ORDER BY wait) FILTER (closed_on = day))[(closed + 1) // 2] median_wait_seconds,
+       (list(wait ORDER BY wait) FILTER (closed_on = day))[(9 * closed + 9) // 10] p90_wait_seconds
+FROM (SELECT opened_on AS day FROM dated UNION SELECT closed_on FROM dated)
+JOIN dated ON opened_on <= day GROUP BY day"""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import profiling
-from paysift.operators.audits import layer_funnel
-from paysift.operators.cleaning import type_records
+from paysift.operators.cleaning import type_records, valid_records
 from paysift.operators.features import sanitize_features
-from paysift.operators.risk import with_outlier_flag
+from paysift.operators.queue import join_scores
+from paysift.operators.risk import finite_scores
+from paysift.plans.publishing import publish_scores
 from paysift.queries.cleaning import JUDGED_RECORDS_SQL, SILVER_REFRESH_SQL, VALID_BRONZE_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL, MODEL_INPUT_SQL
 from paysift.queries.inputs import Inputs
@@ -20,7 +21,8 @@ PERCENTILES = (25, 50, 75, 99)
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the feature table: its size and the twenty rows with the least ids."""
-    return profiling.preview(checkpoint(Inputs(spark, data_dir).features()), PREVIEW_ROWS)
+    stored = Inputs(spark, data_dir).warehouse_with_features().features.read()
+    return profiling.preview(stored, PREVIEW_ROWS)
 
 
 FEATURE_PREVIEW_SQL = f"""
@@ -34,7 +36,19 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     A step that narrows more than it usually does points to the job that needs attention.
     """
     inputs = Inputs(spark, data_dir)
-    return layer_funnel(inputs.bronze(), with_outlier_flag(inputs.scores()))
+    warehouse, scores = inputs.warehouse_with_layers(), finite_scores(inputs.scores())
+    features = warehouse.features.read()
+    publish_scores(warehouse, features, scores)
+    return profiling.row_counts(
+        {
+            "bronze": inputs.table("bronze_transactions"),
+            "valid": valid_records(inputs.bronze()),
+            "silver": warehouse.silver.read(),
+            "features": features,
+            "scored": join_scores(features, scores),
+            "queue": warehouse.queue.read(),
+        }
+    )
 
 
 LAYER_ROW_COUNTS_SQL = f"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import queue
 from paysift.operators.audits import unpaired_ids
-from paysift.operators.risk import AUTO, outliers_with_risk, riskiest, with_outlier_flag, with_risk
+from paysift.operators.risk import AUTO, outliers_with_risk, with_outlier_flag, with_risk
+from paysift.plans.layers import refresh_silver
 from paysift.plans.publishing import publish_scores, republish_with_revisions
 from paysift.queries.cleaning import SILVER_REFRESH_SQL
 from paysift.queries.features import BEHAVIOR_FEATURES_REFRESH_SQL
@@ -20,7 +21,7 @@ from paysift.schema import (
     RISK_SCORE,
     SCORE_COLUMNS,
 )
-from paysift.sources.scratch import checkpoint
+from paysift.sources.warehouse import Warehouse
 
 DAILY_CAPACITY = 30
 TOP_TRANSACTIONS = 30
@@ -62,9 +63,9 @@ SCORED_TRANSACTIONS_SQL = f"SELECT * EXCLUDE (generated_scenario) FROM ({LABELLE
 def top_risk_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty most unusual payments with label and features, to see what the model reacts to."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.scored_features(with_risk(inputs.scores()))
-    shown = scored.select("transaction_id", LABEL, *FEATURES, *SCORE_COLUMNS)
-    return riskiest(shown, TOP_TRANSACTIONS)
+    silver = refresh_silver(Warehouse.scratch(spark), inputs.bronze())
+    top = queue.riskiest_with_features(silver, inputs.scores(), TOP_TRANSACTIONS)
+    return top.select("top_rank", "transaction_id", LABEL, *FEATURES, *SCORE_COLUMNS)
 
 
 TOP_RISK_WITH_FEATURES_SQL = f"""
@@ -102,7 +103,7 @@ def analyst_queue_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Risk and threshold refer to all stored scores. The label is left out, so that it cannot sway an
     analyst.
     """
-    return Inputs(spark, data_dir).warehouse_with_queue().queue.read().orderBy(QUEUE_RANK)
+    return Inputs(spark, data_dir).published_queue().orderBy(QUEUE_RANK)
 
 
 def queue_republish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +166,9 @@ FROM ({LABELLED_SCORES_SQL}) QUALIFY daily_rank <= {DAILY_CAPACITY}"""
 
 
 def _queue_and_silver(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    silver = checkpoint(inputs.silver().select(*IDENTITY, "amount_eur", "country"))
-    return queue.rank_alerts(queue.join_scores(silver, outliers_with_risk(inputs.scores()))), silver
+    warehouse = inputs.warehouse_with_layers()
+    publish_scores(warehouse, warehouse.features.read(), inputs.scores())
+    return warehouse.queue.read(), warehouse.silver.read()
 
 
 def customer_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,10 +194,7 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A burst of payments raises an alert for each; an analyst should open it once.
     """
-    inputs = Inputs(spark, data_dir)
-    details = inputs.silver().select(*IDENTITY, "amount_eur")
-    alerts = queue.join_scores(details, outliers_with_risk(inputs.scores()))
-    return queue.alerts_by_case(queue.rank_alerts(alerts))
+    return queue.alerts_by_case(Inputs(spark, data_dir).published_queue())
 
 
 ALERT_CASES_SQL = f"""

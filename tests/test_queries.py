@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from paysift.operators.features import behavior_features
 from paysift.queries import catalog
 from paysift.queries.queue import QUEUE_SQL
 from paysift.schema import FEATURES
@@ -91,3 +92,12 @@ def test_sketched_feature_quantiles_are_close_in_rank(spark, awkward_dir):
             place, slack = percent / 100 * len(values), 0.001 * len(values)
             low, high = values[math.floor(place - slack) - 1], values[math.ceil(place + slack) - 1]
             assert low <= sketch[f"p{percent}"] <= high
+
+
+def test_the_funnel_shows_a_row_that_the_feature_job_loses(spark, awkward_dir):
+    def losing_one(silver):
+        return behavior_features(silver).where("transaction_id != 't77'")
+
+    with patch("paysift.plans.layers.behavior_features", losing_one):
+        counts = dict(QUERIES["layer_row_counts"](spark, awkward_dir).collect())
+    assert counts["features"] == counts["silver"] - 1

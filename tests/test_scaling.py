@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: few shuffles, narrow scans, and no overloaded task."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from paysift.operators import risk
 from paysift.operators.cleaning import clean_transactions
 from paysift.operators.dashboard import match_selections
 from paysift.operators.features import behavior_features
-from paysift.operators.joins import broadcast_if_small, join_skewed
-from paysift.operators.queue import scored_features
+from paysift.operators.investigations import with_confirm_probability
+from paysift.operators.joins import broadcast_if_small, join_skewed, rows_with_keys
+from paysift.operators.queue import riskiest_with_features, scored_features
 from paysift.queries.inputs import Inputs
+from paysift.queries.profiling import feature_preview
 from paysift.schema import CODE_FIELDS
 from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import column, physical_plan
@@ -106,3 +109,36 @@ def test_a_hot_join_key_is_spread_over_tasks(skewed, configure, how):
     configure(BROADCAST_BYTES, 1000)
     rows, facts = skewed.repartition(16), skewed.groupBy("customer_id").count()
     assert_spread_out(join_skewed(rows, facts, ["customer_id"], how))
+
+
+def test_a_hot_score_is_spread_over_tasks_while_it_is_calibrated(skewed, configure):
+    configure(HOT_KEY_ROWS, 1000)
+    configure(BROADCAST_BYTES, 1000)
+    reviews = skewed.selectExpr(
+        "transaction_id",
+        "0L AS review_id",
+        "transaction_timestamp AS reviewed_at",
+        "if(anomaly_score_raw > cos(hash(transaction_id)), 'CONFIRMED', 'DISMISSED') AS outcome",
+    )
+    assert_spread_out(with_confirm_probability(skewed, reviews))
+
+
+def test_too_many_keys_to_broadcast_still_filter_the_scan(skewed, configure):
+    configure(BROADCAST_BYTES, 0)
+    wanted = skewed.sparkSession.range(10).selectExpr("string(id) AS customer_id")
+    with patch("paysift.operators.joins.join_skewed", wraps=join_skewed) as shuffled:
+        assert rows_with_keys(skewed, wanted).count() == 200
+    assert shuffled.call_args.args[0].count() == 200
+
+
+def test_only_the_riskiest_rows_customers_get_features(skewed):
+    scores = skewed.select("transaction_id", "anomaly_score_raw")
+    with patch("paysift.operators.queue.behavior_features", wraps=behavior_features) as features:
+        top = riskiest_with_features(skewed.drop("anomaly_score_raw"), scores, 3)
+    customers = set(column(features.call_args.args[0], "customer_id"))
+    assert customers == set(column(top, "customer_id")) and len(customers) == 3
+
+
+def test_the_preview_reads_the_stored_table_without_a_shuffle(spark, awkward_dir):
+    preview = feature_preview(spark, awkward_dir)
+    assert "FileScan parquet" in physical_plan(preview) and shuffle_keys(preview) == []
