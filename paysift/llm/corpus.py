@@ -36,12 +36,17 @@ def row_key() -> list[Column]:
     ]
 
 
-def join_side(facts: DataFrame) -> DataFrame:
+def large_join_side(facts: DataFrame) -> DataFrame:
     """Store facts about keys for a join with rows of which any number may share a key.
 
-    They are broadcast if they measure small enough. Otherwise adaptive execution splits a hot key's
-    rows over tasks, which it cannot do while the join shares a stage with the facts' aggregation.
+    Adaptive execution can then split a hot key's rows over tasks, which it cannot do while the join
+    shares a stage with the aggregation of the facts.
     """
+    return checkpoint(facts).hint("merge")
+
+
+def join_side(facts: DataFrame) -> DataFrame:
+    """``large_join_side`` for facts that may be few: they are broadcast if they measure small."""
     return broadcast_if_small(checkpoint(facts))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.corpus import ROW_KEY, attach, flat_map, row_key, whole_text
-from paysift.llm.spans import SPANS, merged_spans, without_spans
+from paysift.llm.spans import SPANS, runs_by, without_spans
 
 # A sentence ends with its line, with a stop that white space follows, or with a full-width stop.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]{0,3}\s)\s*""")
@@ -82,13 +82,9 @@ def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength())
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    spans = (
-        runs.join(repeated.hint("shuffle_hash"), _RUN_KEY)
-        .where(F.col("echo") | (F.col("row_id") > F.col("first_id")))
-        .groupBy(ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select(*ROW_KEY, merged_spans(F.col("spans")).alias("removed_spans"))
-    )
+    occurrences = runs.join(repeated.hint("shuffle_hash"), _RUN_KEY)
+    is_later = F.col("echo") | (F.col("row_id") > F.col("first_id"))
+    spans = runs_by(occurrences.where(is_later), ROW_KEY)
     removed = F.coalesce("removed_spans", F.array().cast(SPANS))
     return attach(docs, spans, row_key()).withColumns(
         {"text": without_spans(F.col("text"), removed, ""), "removed_spans": removed}

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from typing import AnyStr
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.batches import values_of
@@ -24,14 +24,15 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def merged_spans(spans: Column) -> Column:
-    """``merged`` for a column of structs with ``start`` and ``end``."""
+def runs_by(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Gather rows of ``start`` and ``end`` into ``removed_spans``, merged, for each text's keys."""
 
     def merge(lists: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-        return pa.array([_runs(spans) for spans in values_of(lists)], kind)
+        return pa.array([_runs(each) for each in values_of(lists)], kind)
 
-    return batch_function(merge, SPANS)(spans)
+    gathered = spans.groupBy(keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return gathered.select(*keys, batch_function(merge, SPANS)("spans").alias("removed_spans"))
 
 
 def without_spans(content: Column, spans: Column, filler: AnyStr) -> Column:

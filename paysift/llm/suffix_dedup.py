@@ -29,11 +29,11 @@ from paysift.llm.corpus import (
     attach,
     flat_map,
     flat_map_groups,
-    join_side,
+    large_join_side,
     row_key,
     whole_text,
 )
-from paysift.llm.spans import SPANS, merged, merged_spans, without_spans
+from paysift.llm.spans import SPANS, merged, runs_by, without_spans
 from paysift.llm.suffix_array import Stretch, subtrees, window_hashes
 from paysift.llm.words import offsets_of
 from paysift.sources.scratch import checkpoint
@@ -77,12 +77,11 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
                 spans[number].append((offset, offset + length))
         return ((rows[number][0], *run) for number in spans for run in merged(spans[number]))
 
-    spans = (
-        _scan_shards(docs, search, covered, "stretch binary, start int, end int")
-        .groupBy(ROW_KEY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select(*ROW_KEY, merged_spans(F.col("spans")).alias("removed_spans"))
-    )
+    stretches = _dealt_stretches(docs, search)
+    scanned = _scan_shards(stretches, covered, "stretch binary, start int, end int")
+    counted = runs_by(_repeated_windows(stretches, search.min_length), ["stretch"])
+    found = scanned.union(counted.select("stretch", F.inline("removed_spans")))
+    spans = runs_by(_in_every_copy(stretches, found), ROW_KEY)
     removed = F.coalesce("removed_spans", F.array().cast(SPANS))
     return attach(docs, spans, row_key()).withColumns(
         {"removed_spans": removed, "kept_bytes": without_spans(whole_text(), removed, b"")}
@@ -98,21 +97,23 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
     """
 
     def occurrences(_: tuple, rows: list) -> Iterator[tuple]:
-        stretches = [Stretch(*row[1:]) for row in rows]
-        for subtree in subtrees(stretches, search.min_length):
+        shard = [Stretch(*row[1:]) for row in rows]
+        for subtree in subtrees(shard, search.min_length):
             for length, first, last in subtree.maximal_repeats(search.min_length):
                 number, offset = subtree.suffixes[first]
-                repeat_id = md5(stretches[number].text[offset : offset + length]).hexdigest()
+                repeat_id = md5(shard[number].text[offset : offset + length]).hexdigest()
                 for number, offset in set(subtree.suffixes[first : last + 1]):
                     yield rows[number][0], offset, offset + length, repeat_id
 
     schema = "stretch binary, start int, end int, repeat_id string"
-    found = _scan_shards(docs, search, occurrences, schema)
-    return found.select("repeat_id", "doc_id", "start", "end")
+    stretches = _dealt_stretches(docs, search)
+    scanned = _scan_shards(stretches, occurrences, schema)
+    found = scanned.unionByName(_repeated_windows(stretches, search.min_length))
+    return _in_every_copy(stretches, found).select("repeat_id", "doc_id", "start", "end")
 
 
-def _scan_shards(docs: DataFrame, search: RepeatSearch, scan: Callable, schema: str) -> DataFrame:
-    """Scan each shard's distinct stretches, and place what is found in every copy of them."""
+def _dealt_stretches(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Every stretch that may hold a repeat, with its place in its text and its shard."""
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), whole_text().cast("binary"))
     texts = texts.toDF("doc_id", *ROW_KEY, "text")
     marked = texts.join(_repeated_anchors(texts, search).hint("merge"), ROW_KEY)
@@ -120,14 +121,18 @@ def _scan_shards(docs: DataFrame, search: RepeatSearch, scan: Callable, schema:
     def cut(row_id: int, row_tag: int, doc_id: int, text: bytes, marks: list) -> Iterator[tuple]:
         return ((doc_id, row_id, row_tag, *s) for s in _stretches(text, marks, search))
 
-    stretches = checkpoint(flat_map(marked, cut, _STRETCHES))
+    return checkpoint(flat_map(marked, cut, _STRETCHES))
+
+
+def _scan_shards(stretches: DataFrame, scan: Callable, schema: str) -> DataFrame:
     content = ["owned_from", "owned_to", "text"]
-    different = stretches.groupBy("shard", "stretch", "crowded", *content).count()
-    shards = different.where(~F.col("crowded")).select("shard", "stretch", "count", *content)
-    found = flat_map_groups(shards, ["shard"], scan, schema)
-    counted = _repeated_windows(different.where("crowded"), search.min_length)
-    found = found.unionByName(counted.select(found.columns))
+    different = stretches.where(~F.col("crowded")).groupBy("shard", "stretch", *content).count()
+    shards = different.select("shard", "stretch", "count", *content)
+    return flat_map_groups(shards, ["shard"], scan, schema)
+
 
+def _in_every_copy(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    """Turn spans in distinct stretches into spans in the texts."""
     placed = stretches.select("stretch", "doc_id", *ROW_KEY, "position").join(found, "stretch")
     return placed.withColumns({edge: F.col("position") + F.col(edge) for edge in ("start", "end")})
 
@@ -151,7 +156,7 @@ def _repeated_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         (F.sum(F.col("end") - F.col("start")) > search.shard_bytes).alias("crowded"),
     )
     return (
-        anchors.join(join_side(routes.where("repeats").drop("repeats")), "anchor")
+        anchors.join(large_join_side(routes.where("repeats").drop("repeats")), "anchor")
         .groupBy(ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end", "shard", "hot", "crowded")).alias("marks"))
     )
@@ -227,11 +232,12 @@ def _stretches(text: bytes, marks: list[dict], search: RepeatSearch) -> Iterator
 def _repeated_windows(stretches: DataFrame, width: int) -> DataFrame:
     """The windows of crowded anchors that occur twice or more, each dealt by its own digest."""
     starts = F.explode(F.sequence(F.lit(0), F.length("text") - width))
-    windows = stretches.withColumn("start", starts).withColumns(
+    different = stretches.where("crowded").groupBy("stretch", "text").count()
+    windows = different.withColumn("start", starts).withColumns(
         {
             "end": F.col("start") + width,
             "repeat_id": F.md5(F.substring("text", F.col("start") + 1, F.lit(width))),
         }
     )
     repeated = windows.groupBy("repeat_id").agg(F.sum("count").alias("n")).where(F.col("n") > 1)
-    return windows.join(join_side(repeated.drop("n")), "repeat_id", "semi")
+    return windows.drop("text", "count").join(large_join_side(repeated), "repeat_id", "semi")
