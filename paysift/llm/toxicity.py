@@ -8,8 +8,9 @@ the bytes that the toxic dictionary saves, is then 0 unless the window holds som
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _MIN_MATCH = 5
 _MAX_WORD_BYTES = 40
 _VOCABULARY, _TOXIC_WORDS, _COMMON_WORDS = 400_000, 4_000, 300
 _MIN_TOXIC_SHARE, _MIN_LOG_LIKELIHOOD_RATIO = 0.75, 8.0
+_AMPLE_SHARE = 0.2  # Beyond this share of its windows, more evidence changes little.
 _RIDGE = 0.01
 
 
@@ -147,7 +149,9 @@ def _train(words: list[bytes], frequencies: np.ndarray) -> Dictionaries:
     harmless = entries(~is_marker & (in_ordinary > 0), in_ordinary)
     pieces = sorted(_shared_pieces(markers, harmless))
     ordinary = b"\0".join([bytes(8), *pieces, *reversed(harmless[:_COMMON_WORDS]), bytes(8)])
-    return Dictionaries(b"\0".join([bytes(8), *reversed(markers), ordinary]), ordinary)
+    toxic = b"\0".join([bytes(8), *reversed(markers), ordinary])
+    # zstandard picks its match finder by the size of the dictionary, so both get the same.
+    return Dictionaries(toxic, ordinary.rjust(len(toxic), b"\0"))
 
 
 def _shared_pieces(markers: list[bytes], harmless: list[bytes]) -> set[bytes]:
@@ -170,10 +174,10 @@ def _shared_pieces(markers: list[bytes], harmless: list[bytes]) -> set[bytes]:
     return pieces
 
 
-def _windows(text: str) -> Iterator[bytes]:
+def _windows(text: str) -> set[bytes]:
+    """Equal windows count once, or one word that is repeated all over would decide alone."""
     words = plain(text).split()
-    for start in range(0, len(words), WINDOW_WORDS):
-        yield _GAP.join([b"", *words[start : start + WINDOW_WORDS], b""])
+    return {_GAP.join([b"", *window, b""]) for window in batched(words, WINDOW_WORDS)}
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -194,7 +198,8 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 def _evidence(counts: np.ndarray) -> np.ndarray:
     """What the calibration weighs: a text's length and its share of windows at each threshold."""
     windows, reaching = counts[:, :1], counts[:, 1:]
-    return np.hstack([np.ones_like(windows), np.log1p(windows), np.sqrt(reaching / (windows + 2))])
+    shares = np.tanh(np.sqrt(reaching / (windows + 2) / _AMPLE_SHARE))
+    return np.hstack([np.ones_like(windows), np.log1p(windows), shares])
 
 
 def _calibrate(counts: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
