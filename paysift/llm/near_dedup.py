@@ -27,7 +27,9 @@ from paysift.sources.scratch import checkpoint
 _SHINGLES_PER_ROW = 2048  # In a tile, a document counts as one row for every so many shingles.
 
 
-def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_rows: int = 256) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, method: MinHash = MinHash(), tile_rows: int = 256
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are the runs between ASCII white space, with A-Z in lower case. ``component_id`` is the
@@ -37,7 +39,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_rows: int
 
     ``tile_rows`` bounds what one task compares at a time, and has no effect on the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary")).toDF("id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary"))
+    texts = texts.toDF("id", "text")
     sketches = checkpoint(_sketches(texts, method))
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     firsts = checkpoint(linkable.groupBy("digest", "signature").agg(F.min("id").alias("id")))

@@ -95,7 +95,7 @@ def surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """
     entities = checkpoint(mentions.select(_ENTITY).distinct())
     is_given, claim = F.col("kind") == "given_name", ["kind", "surrogate"]
-    settled = entities.where(is_given).withColumn("surrogate", _next_given_name(key)[F.col("value")])
+    settled = entities.where(is_given).withColumn("surrogate", _next_given_name(key))
     waiting = entities.where(~is_given)
     for attempt in range(_MAX_DRAWS):
         taken = settled.select(claim)
@@ -120,13 +120,13 @@ def _mention_pattern(text: Column) -> Column:
 
 
 def _next_given_name(key: str) -> Column:
-    """Maps each given name to the next of its list, in an order that only the key tells."""
+    """The given name that follows the value in its list, in an order that only the key tells."""
     pairs = []
     for names in GIVEN_NAMES.values():
         ring = names.lower().split()
         ring.sort(key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += zip(ring, ring[1:] + ring[:1])
-    return F.str_to_map(F.lit(",".join(map(":".join, pairs))))
+    return F.str_to_map(F.lit(",".join(map(":".join, pairs))))[F.col("value")]
 
 
 def _draw(key: str, attempt: int) -> Column:

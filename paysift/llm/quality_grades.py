@@ -160,6 +160,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     parts = []
     for rows in _features(texts):
         offsets = offsets_of(rows.sizes).astype(np.int32)
-        columns, values = (pa.ListArray.from_arrays(offsets, x) for x in (rows.columns, rows.values))
+        columns = pa.ListArray.from_arrays(offsets, rows.columns)
+        values = pa.ListArray.from_arrays(offsets, rows.values)
         parts.append(struct_array(columns=columns, values=values))
     return pa.concat_arrays(parts)

@@ -66,7 +66,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, and the base kinds counted and hashed."""
 
     def listed(secrets: Column) -> Column:
         return F.array_join(

@@ -98,7 +98,7 @@ def subtrees(stretches: Sequence[Stretch], min_length: int) -> Iterator[Subtree]
     chosen = is_diverse & (np.add.reduceat(entries, buckets) > 1)
     for low, high in zip(buckets[chosen], np.append(buckets[1:], len(order))[chosen]):
         rows = np.repeat(np.arange(low, high), entries[low:high])
-        cuts = [slice(*at) for at in zip(positions[rows].tolist(), bases[owners[rows] + 1].tolist())]
+        cuts = list(map(slice, positions[rows].tolist(), bases[owners[rows] + 1].tolist()))
         ranks = _sorted_order(data, cuts)
         rows = rows[ranks]
         yield Subtree(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysift.llm.byte_bpe import SPLIT_PATTERN, decode, encode
 from paysift.llm.queries import default_ranks
-from tests.llm.texts import ODD_TEXTS, documents, in_order, prose
+from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -20,7 +20,9 @@ def jumble(alphabet, size, seed):
 
 
 def assert_like_tiktoken(spark, texts, ranks, **options):
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "same ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     encoded = encode(documents(spark, texts), ranks, **options)
     rows = sorted(encoded.withColumn("decoded", decode(F.col("ids"), ranks)).collect())
     assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]

@@ -51,7 +51,8 @@ def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, tmp_path)
 
 
 def test_a_training_sample_keeps_both_bounds_and_whole_texts(spark):
-    docs, labels = documents(spark, TEXTS), frame(spark, enumerate(IS_TOXIC), "doc_id long, label int")
+    docs = documents(spark, TEXTS)
+    labels = frame(spark, enumerate(IS_TOXIC), "doc_id long, label int")
     assert labelled_sample(docs, labels, 50, 10**9).count() == 50
     few = [row.text for row in labelled_sample(docs, labels, 50, 5000).collect()]
     assert set(few) < set(TEXTS) and 4000 < sum(map(len, few)) <= 5000

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -59,13 +60,12 @@ def test_classes_equal_those_of_all_pairs(spark, configure, size, tile_rows, bro
     assert sorted(result.collect()) == [(i, len(sets[i]), c, i == c) for i, c in enumerate(classes)]
 
 
-def test_near_copies_and_shared_boilerplate_reach_no_tile(spark, monkeypatch):
-    tiles, tiled = near_dedup._tiles, []
-    monkeypatch.setattr(near_dedup, "_tiles", lambda rows, *a: tiled.append(rows) or tiles(rows, *a))
+def test_near_copies_and_shared_boilerplate_reach_no_tile(spark):
     near_copies = [edited(prose(300, 0), 1, n) for n in range(500)]
     boilerplate = [f"{prose(100, -1)} {prose(60, n)}" for n in range(2, 502)]
-    result = near_duplicates(documents(spark, near_copies + boilerplate))
-    assert result.where("kept").count() == 501 and tiled[0].isEmpty()
+    with patch.object(near_dedup, "_tiles", wraps=near_dedup._tiles) as tiles:
+        result = near_duplicates(documents(spark, near_copies + boilerplate))
+    assert result.where("kept").count() == 501 and tiles.call_args.args[0].isEmpty()
 
 
 def test_the_bayesian_test_prunes_early_and_spares_pairs_at_the_bound():

@@ -29,7 +29,8 @@ def test_identifiers_keep_their_format_and_check_digits(spark):
     assert [*map(shape, values[:-1])] == [*map(shape, originals[:-1])]
 
     email, phone, foreign, _, card, iban, address = values
-    assert (email[-4:], phone[:3], foreign[:4], card[0], iban[:2]) == (".com", "+1 ", "+49 ", "4", "GB")
+    assert (email[-4:], phone[:3], foreign[:4]) == (".com", "+1 ", "+49 ")
+    assert (card[0], iban[:2]) == ("4", "GB")
     digits = [int(digit) for digit in reversed(card.replace(" ", ""))]
     assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
     assert int("".join(str(int(c, 36)) for c in (iban[4:] + iban[:4]).replace(" ", ""))) % 97 == 1

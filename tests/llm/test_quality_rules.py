@@ -51,7 +51,7 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate(spark):
     found = {row.scope: row for row in robust_estimates(points, [0.1] * 3, 10).collect()}
 
     assert set(found) == {"clean", "mixed"}
-    spread = {scope: np.linalg.inv(np.reshape(row.precision, (3, 3))) for scope, row in found.items()}
+    spread = {scope: np.linalg.inv(np.reshape(found[scope].precision, (3, 3))) for scope in found}
     assert spread["clean"] == pytest.approx(covariance + 0.01 * np.eye(3), rel=0.2, abs=1e-6)
     assert found["mixed"].centre == pytest.approx([1, 2, 3], abs=0.15)
     assert np.trace(spread["mixed"]) < 1.6 * np.trace(covariance)

@@ -66,8 +66,8 @@ def test_postings_are_intersected_per_document(spark):
 
 
 def test_overlapping_secrets_get_one_mask(spark):
-    docs = documents(spark, TEXTS[:2])
-    assert in_order(redact_secrets(docs), "text") == ['é🙂 TOKEN = "[SECRET]" and [SECRET]', TEXTS[1]]
+    masked = in_order(redact_secrets(documents(spark, TEXTS[:2])), "text")
+    assert masked == ['é🙂 TOKEN = "[SECRET]" and [SECRET]', TEXTS[1]]
     unindexed = redact_secrets(documents(spark, ["a 12 b"]), [Rule("number", r"\d+")], "#")
     assert in_order(unindexed, "text") == ["a # b"]
 

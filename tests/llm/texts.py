@@ -30,8 +30,8 @@ def prose(n_words, seed):
     """Sentences of three to twelve words, some of which end a line."""
     draw, remaining, sentences = random.Random(seed), words(n_words, seed), []
     while remaining:
-        size = draw.randint(3, 12)
-        sentences.append(" ".join(remaining[:size]).capitalize() + draw.choice([". "] * 3 + [".\n"]))
+        size, stop = draw.randint(3, 12), draw.choice([". "] * 3 + [".\n"])
+        sentences.append(" ".join(remaining[:size]).capitalize() + stop)
         remaining = remaining[size:]
     return "".join(sentences).strip()
 
