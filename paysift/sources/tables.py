@@ -107,7 +107,7 @@ class PartitionedTable(Table, ABC):
         definition, partitions = self._definition(), self._partitions()
         defined_as, known = self._registered
         if definition != defined_as or known.keys() - partitions.keys():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._forget(self.name)
             self.spark.sql(f"CREATE TABLE {self.name} {definition} LOCATION '{self.folder.path}'")
             known = {}
         added = []
@@ -121,6 +121,13 @@ class PartitionedTable(Table, ABC):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(added)}")
         self._registered = definition, partitions
 
+    def _forget(self, name: str) -> None:
+        """Drop a catalog entry, unless that would delete files, as it does for a managed table."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a view or a managed table")
+            self.spark.sql(f"DROP TABLE {name}")
+
     def _catalog_table(self) -> DataFrame:
         """The rows with their partition and buckets. Unlike ``read``, it follows later writes."""
         self.register()
@@ -216,7 +223,7 @@ class BucketedTable(PartitionedTable):
     def _stage(self, rows: DataFrame, folder: str, buckets: int) -> None:
         """Spark writes buckets only into a table, so the folder is one while it is written."""
         staged = f"{self.name}_staged"
-        self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
+        self._forget(staged)
         self.spark.sql(f"CREATE TABLE {staged} {self._definition(buckets)} LOCATION '{folder}'")
         try:
             # The rows of a micro-batch belong to another session, with its own cache of tables.

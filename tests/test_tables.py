@@ -136,6 +136,15 @@ def test_a_run_deletes_only_its_own_superseded_files_and_lists_the_rest(spark, w
     assert superseded == [from_earlier_run.parent]
 
 
+def test_someone_elses_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    table = countries_table(warehouse)
+    pairs(spark, theirs="EE").write.saveAsTable(table.name)
+    their_files = stored_files(table)
+    with pytest.raises(ValueError, match="managed table"):
+        table.replace(pairs(spark, a="FI"))
+    assert their_files and their_files <= stored_files(table)
+
+
 def test_a_later_run_finds_the_tables_without_the_catalog(spark, tmp_path):
     location = str(tmp_path / "with space")
     Warehouse(spark, "first_run", location).queue.replace(pairs(spark, a="EE"))
