@@ -87,7 +87,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the way to recover from a bad state or to apply changed rules to all of history.
     """
     folder = Inputs(spark, data_dir).landing_folder()
-    return rebuild_layers(spark, folder, *scratch_namespace(spark))
+    return rebuild_layers(spark, folder, *scratch_namespace(spark), infer_fields=False)
 
 
 FULL_REFRESH_SQL = _FEATURES_SQL.format(silver=LANDED_SILVER_SQL)

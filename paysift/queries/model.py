@@ -114,12 +114,15 @@ def model_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_analyst_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: append the landing files to the existing bronze and go on to a new queue.
 
-    Silver, features and the forest are rebuilt over old and new payments together.
+    Silver, features and the forest are rebuilt over old and new payments together. Bronze keeps its
+    declared schema here; ``evolving_feed_to_queue`` is the same run with inferred fields.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.bronze.replace(imported_records(inputs.table("bronze_transactions")))
     folder = inputs.landing_folder()
-    return run_detection(spark, folder, warehouse.namespace, ingested_at=DELIVERY_TIME)
+    return run_detection(
+        spark, folder, warehouse.namespace, ingested_at=DELIVERY_TIME, infer_fields=False
+    )
 
 
 def score_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
