@@ -8,7 +8,6 @@ stands, which costs less than shuffling every word of the corpus to its distinct
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 from pathlib import Path
@@ -24,9 +23,10 @@ from paysift.sources.scratch import checkpoint
 # How the public byte-level vocabularies split a text into words before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_RANK_BUCKETS = 1 << 14
+_LEFT_SHIFT = 7
 _MAX_SHARED_BYTES = 32
-_MAX_FOLDED_BYTES = 256
+_POSITION_BITS = 8
+_MAX_FOLDED_BYTES = 1 << _POSITION_BITS
 
 Ranks = Mapping[bytes, int]
 
@@ -52,7 +52,7 @@ def encode(
     words = docs.select(
         F.col("doc_id").cast("long"), F.posexplode_outer(pieces).alias("position", "word")
     )
-    folded = word_ids(F.col("word").cast("binary"), ranks)
+    folded = _word_ids(F.col("word").cast("binary"), ranks)
     shared = _commonest(words, shared_words).select("word", folded.alias("ids"))
 
     is_short = F.octet_length("word") <= _MAX_FOLDED_BYTES
@@ -68,61 +68,59 @@ def encode(
 def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that a list of ids stands for. An unknown id gives U+FFFD, a null list null."""
     tokens = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    table = json.dumps([tokens.get(rank) for rank in range(max(tokens) + 1)])
+    table = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
     # Spark has no join for binaries, but a cast to string and back leaves their bytes as they are.
-    table = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
-    pieces = F.transform(ids, lambda token: F.get(table, token))
+    pieces = F.transform(ids, lambda token: F.get(table.cast("array<string>"), token))
     return F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
-def word_ids(word: Column, ranks: Ranks) -> Column:
-    """The ids of one non-empty word of bytes."""
-    # Spark searches a map entry by entry, so the literal is an array of small maps, one per hash.
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
-    rank_map = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-    return F.zip_with(F.array(word), F.array(rank_map), _fold_merges)[0]
-
-
-def _fold_merges(word: Column, rank_map: Column) -> Column:
-    """Start with a cut at every byte, and keep removing the leftmost cut of the lowest rank.
+def _word_ids(word: Column, ranks: Ranks) -> Column:
+    """Start with the ids of a word's bytes, and keep merging the leftmost pair of lowest rank."""
+    rank_map, unreachable = _merge_table(ranks)
+    buckets = _literal(rank_map, "array<map<string,int>>").cast("array<map<int,int>>")
 
-    A cut's rank is that of the token which its removal would form, or null if there is none.
-    """
-    size = F.length(word)
+    def place_of_pair(ids: Column, left: Column, position: Column) -> Column:
+        """The pair's rank above its position, so that the least is the next to merge."""
+        bucket = F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(F.get(ids, position + 1))
+        rank = buckets[bucket.bitwiseAND(len(rank_map) - 1)][left]
+        return F.shiftleft(rank, _POSITION_BITS).bitwiseOR(position)
 
-    def rank_of(piece: Column) -> Column:
-        bucket = F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1).cast("int")
-        return rank_map[bucket][F.hex(piece)]
+    def merge(ids: Column, best: Column) -> Column:
+        at, merged = best.bitwiseAND(_MAX_FOLDED_BYTES - 1), F.shiftright(best, _POSITION_BITS)
+        rest = F.filter(ids, lambda _, i: i != at)
+        rest = F.transform(rest, lambda token, i: F.when(i == at, merged).otherwise(token))
+        return F.when(best.isNull(), ids).otherwise(rest)
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start + 1, end - start))
+    def step(ids: Column, _: Column) -> Column:
+        places = F.transform(ids, lambda left, position: place_of_pair(ids, left, position))
+        return let(F.array_min(places), lambda best: merge(ids, best))
 
-    def remove_cut(state: Column, at: Column) -> Column:
-        cuts, ranks = state["cuts"], state["ranks"]
-        left = rank_between(F.get(cuts, at - 2), cuts[at + 1])
-        right = rank_between(cuts[at - 1], F.get(cuts, at + 2))
-        parts = F.slice(ranks, 1, at - 1), F.array(left, right), F.slice(ranks, at + 3, size)
-        return _state(F.array_remove(cuts, cuts[at]), F.concat(*parts))
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    start = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda b: byte_ids[F.ascii(b)])
+    whole = _literal(unreachable, "map<string,array<int>>")[F.hex(word)]
+    return F.coalesce(whole, F.aggregate(F.sequence(F.lit(2), F.length(word)), start, step))
 
-    def merge_best(state: Column, _: Column) -> Column:
-        best = F.array_min(state["ranks"])
-        at = F.array_position(state["ranks"], best).cast("int") - 1
-        return F.when(best.isNull(), state).otherwise(let(at, lambda i: remove_cut(state, i)))
 
-    def ids_of(state: Column) -> Column:
-        cuts = state["cuts"]
-        return F.transform(F.slice(cuts, 2, size), lambda end, i: rank_between(cuts[i], end))
+def _merge_table(ranks: Ranks) -> tuple[list[dict[int, int]], dict[str, list[int]]]:
+    """The rank of each pair of ids that merges, and the tokens that only a whole word can be.
 
-    cuts = F.sequence(F.lit(0), size)
-    ranks = F.transform(cuts, lambda c: F.when((c > 0) & (c < size), rank_between(c - 1, c + 1)))
-    merged = F.aggregate(F.sequence(F.lit(2), size), _state(cuts, ranks), merge_best, ids_of)
-    return F.when(rank_of(word).isNotNull(), F.array(rank_of(word))).otherwise(merged)
+    Wherever a token forms, its bytes merge in the same order as on their own, so it has one pair.
+    Spark searches a map entry by entry; the pairs are therefore spread over many small maps, in
+    each of which the left id tells them apart.
+    """
+    buckets, unreachable = [{} for _ in range(1 << max(ranks.values()).bit_length())], {}
+    for token, rank in ranks.items():
+        match _merge_from_heap(token, ranks, fewest=2):
+            case [left, right]:
+                buckets[(left << _LEFT_SHIFT ^ right) % len(buckets)][left] = rank
+            case [_, _, _, *_]:
+                unreachable[token.hex().upper()] = [rank]
+    return buckets, unreachable
 
 
-def _state(cuts: Column, ranks: Column) -> Column:
-    return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
+def _literal(value: list | dict, kind: str) -> Column:
+    """A large constant in one call, where ``lit`` would make one for each element."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
 def _commonest(words: DataFrame, limit: int) -> DataFrame:
@@ -168,17 +166,18 @@ def _document_batch(doc_ids: list, parts: list[list[np.ndarray]]) -> pa.RecordBa
 
 
 def _with_long_words(batch: pa.RecordBatch, ranks: Ranks) -> pa.ListArray:
+    """Fill in the words left out of the fold, whose work grows with the square of the length."""
     if batch["long_word"].null_count == len(batch):
         return batch["ids"]
-    rows = zip(batch["ids"].to_pylist(), batch["long_word"].to_pylist())
-    filled = [_merge_long_word(word, ranks) if word else ids for ids, word in rows]
+    filled = batch["ids"].to_pylist()
+    for row, word in enumerate(batch["long_word"].to_pylist()):
+        if word:
+            filled[row] = [ranks[word]] if word in ranks else _merge_from_heap(word, ranks)
     return pa.array(filled, pa.list_(pa.int32()))
 
 
-def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
-    """The same merges from a heap, because the fold's work grows with the square of the length."""
-    if word in ranks:
-        return [ranks[word]]
+def _merge_from_heap(word: bytes, ranks: Ranks, fewest: int = 1) -> list[int]:
+    """Merge a word's bytes in order of rank, down to no fewer than ``fewest`` ids."""
     after = {cut: cut + 1 for cut in range(len(word))}
     before = {cut + 1: cut for cut in range(len(word))}
     heap = []
@@ -189,7 +188,7 @@ def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
 
     for cut in range(len(word)):
         offer(cut)
-    while heap:
+    while heap and len(after) > fewest:
         _, cut, start, end = heapq.heappop(heap)
         if before.get(cut) == start and after.get(cut) == end:
             after[start], before[end] = after.pop(cut), before.pop(cut)
