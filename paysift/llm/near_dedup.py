@@ -38,6 +38,8 @@ def near_duplicates(
     that share an id are one document, which each of their texts can link.
 
     ``tile_rows`` bounds what one task compares at a time, and has no effect on the result.
+
+    Texts of any length are read whole. An empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary"))
     texts = texts.toDF("id", "text")

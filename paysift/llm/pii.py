@@ -52,6 +52,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     repeated ids are treated like all others.
 
     Whoever has ``key`` can test guesses at the originals, and it appears in Spark's query plans.
+
+    Texts of any length are read whole. An empty table gives no rows, and an input column with the
+    name of a result is replaced.
     """
     mentions = checkpoint(find_mentions(docs))
     written = _written_like(F.col("mention"), F.col("kind"), F.col("surrogate"))

@@ -49,6 +49,9 @@ class GradeModel:
 
         Each row is graded from its whole text alone, so repeated rows get equal results; an empty
         text has only its length as a feature. A model that saw no rating gives nulls and keeps all.
+
+        Texts of any length are read whole. An empty table gives no rows, and an input column with
+        the name of a result is replaced.
         """
 
         def grade(texts: pa.Array) -> pa.Array:

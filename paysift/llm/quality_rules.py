@@ -43,6 +43,8 @@ def quality_verdicts(
     Copies and repeated rows count once in an estimate. A group with fewer than ``min_group_rows``
     different texts is judged by its language, or else by the corpus. If the corpus is too small
     as well, the distance is null and the base rules decide alone.
+
+    Texts of any length are read whole. An empty table gives no rows; other columns are ignored.
     """
     return _verdicts(docs, confidence, min_group_rows).drop("row_id", "row_tag", "scopes")
 

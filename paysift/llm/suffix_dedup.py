@@ -68,6 +68,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A text is its UTF-8 bytes. Every occurrence goes, the first one too. Occurrences may overlap and
     lie in one text, but never cross texts. Every row counts as an occurrence whatever its id, so a
     repeated row loses its text like any copy. Null, empty and short texts lose nothing.
+
+    Texts of any length are read whole. An empty table gives no rows, and an input column with the
+    name of a result is replaced.
     """
 
     def covered(_: tuple, rows: list) -> Iterator[tuple]:

@@ -60,8 +60,11 @@ class ToxicityModel:
     def transform(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``score`` (the chance of being toxic), ``n_windows`` and ``predicted`` (0 or 1).
 
-        Every window of a text is compressed, however long the text is. A text without words
-        scores 0. Each row is scored from its text alone, so repeated rows get equal scores.
+        A null text, or one without words, scores 0. Each row is scored from its text alone, so
+        repeated rows get equal scores.
+
+        Texts of any length are read whole. An empty table gives no rows, and an input column with
+        the name of a result is replaced.
         """
         score = batch_function(self._score, "score double, n_windows long")
         scored = with_fields(docs, score(whole_text()))
