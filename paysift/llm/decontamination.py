@@ -61,6 +61,9 @@ def find_leaks(
     blocks of about ``block_bytes``, each broadcast for one pass over the documents. Null and empty
     texts neither leak nor are leaked, and an empty benchmark contaminates nothing. Repeated items
     count once. Documents with null or repeated ids are searched like all others.
+
+    Texts of any length are read whole. An empty table gives no rows, and an input column with the
+    name of a result is replaced.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer.cast("string"))
@@ -150,6 +153,7 @@ def longest_common_subsequence(left: Sequence, right: Sequence) -> int:
 
 def _search(docs: DataFrame, block: ItemBlock) -> DataFrame:
     """One row for each document and ``leak`` of the block's items."""
+    # A broadcast's own pickling would ask the executors to import this package.
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(block))
 
     def leaks(texts: pa.Array) -> pa.Array:
