@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.corpus import let, whole_text
@@ -25,8 +25,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _LEFT_SHIFT = 7
 _MAX_SHARED_BYTES = 32
-_POSITION_BITS = 8
-_MAX_FOLDED_BYTES = 1 << _POSITION_BITS
+_MAX_FOLDED_BYTES = 256
+
+_ID_BITS, _RANK_SHIFT = 24, 32
+_ID_MASK, _POSITION_MASK, _NO_MERGE = 0x00FFFFFF, 0xFF000000, 1 << 62
 
 Ranks = Mapping[bytes, int]
 
@@ -45,6 +47,8 @@ def encode(
     Null and empty texts have no ids, and special tokens are ordinary text. Rows with null or
     repeated ids are encoded like all others. ``shared_words`` bounds the broadcast and has no
     effect on the result. Letters and digits are those of the JVM's Unicode version.
+
+    Texts of any length are read whole. An empty table gives no rows; other columns are ignored.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
@@ -52,53 +56,85 @@ def encode(
     words = docs.select(
         F.col("doc_id").cast("long"), F.posexplode_outer(pieces).alias("position", "word")
     )
-    folded = _word_ids(F.col("word").cast("binary"), ranks)
-    shared = _commonest(words, shared_words).select("word", folded.alias("ids"))
+    rank_map, unreachable = _merge_table(ranks)
+    rank_map = pa.array([rank_map], pa.list_(pa.map_(pa.int64(), pa.int64())))
+    constant = _constant(docs.sparkSession, rank_map, "array<map<long,long>>")
+    word = F.col("word").cast("binary")
+    folded = let(F.col("rank_map"), lambda pairs: _word_ids(word, pairs, ranks, unreachable))
+    shared = _commonest(words, shared_words).withColumn("rank_map", constant)
+    shared = F.broadcast(checkpoint(shared.select("word", folded.alias("ids"))))
 
     is_short = F.octet_length("word") <= _MAX_FOLDED_BYTES
-    encoded = words.join(F.broadcast(checkpoint(shared)), "word", "left").select(
+    encoded = words.join(shared, "word", "left").withColumn("rank_map", constant)
+    encoded = encoded.select(
         "doc_id",
         F.coalesce("position", F.lit(0)).alias("position"),
         F.coalesce("ids", F.when(is_short, folded), F.array()).alias("ids"),
-        F.when(~is_short, F.col("word").cast("binary")).alias("long_word"),
+        F.when(~is_short, word).alias("long_word"),
     )
     return encoded.mapInArrow(lambda rows: _documents(rows, ranks), "doc_id long, ids array<int>")
 
 
-def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that a list of ids stands for. An unknown id gives U+FFFD, a null list null."""
-    tokens = {rank: base64.b64encode(token).decode() for token, rank in ranks.items()}
-    table = _literal([tokens.get(rank) for rank in range(max(tokens) + 1)], "array<binary>")
+def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add ``decoded``, the bytes of ``ids``. An unknown id gives U+FFFD, a null list null."""
+    tokens = {rank: token for token, rank in ranks.items()}
+    table = [tokens.get(rank) for rank in range(max(tokens) + 1)]
     # Spark has no join for binaries, but a cast to string and back leaves their bytes as they are.
-    pieces = F.transform(ids, lambda token: F.get(table.cast("array<string>"), token))
-    return F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    constant = _constant(encoded.sparkSession, pa.array([table]), "array<string>")
+    pieces = F.transform("ids", lambda token: F.get("decoded", token))
+    joined = F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    return encoded.withColumn("decoded", constant).withColumn("decoded", joined)
 
 
-def _word_ids(word: Column, ranks: Ranks) -> Column:
-    """Start with the ids of a word's bytes, and keep merging the leftmost pair of lowest rank."""
-    rank_map, unreachable = _merge_table(ranks)
-    buckets = _literal(rank_map, "array<map<string,int>>").cast("array<map<int,int>>")
+def _constant(spark: SparkSession, value: pa.Array, kind: str) -> Column:
+    """A large literal array, as a subquery on one local row.
 
-    def place_of_pair(ids: Column, left: Column, position: Column) -> Column:
-        """The pair's rank above its position, so that the least is the next to merge."""
-        bucket = F.shiftleft(left, _LEFT_SHIFT).bitwiseXOR(F.get(ids, position + 1))
-        rank = buckets[bucket.bitwiseAND(len(rank_map) - 1)][left]
-        return F.shiftleft(rank, _POSITION_BITS).bitwiseOR(position)
+    Written into the plan, it would be printed anew at every change of the plan, which fills the
+    heap. Give it a column name and use that once; the optimizer then puts it in its place.
+    """
+    row = spark.createDataFrame(pa.table({"constant": value}))
+    return row.select(F.col("constant").cast(kind)).scalar()
 
-    def merge(ids: Column, best: Column) -> Column:
-        at, merged = best.bitwiseAND(_MAX_FOLDED_BYTES - 1), F.shiftright(best, _POSITION_BITS)
-        rest = F.filter(ids, lambda _, i: i != at)
-        rest = F.transform(rest, lambda token, i: F.when(i == at, merged).otherwise(token))
-        return F.when(best.isNull(), ids).otherwise(rest)
 
-    def step(ids: Column, _: Column) -> Column:
-        places = F.transform(ids, lambda left, position: place_of_pair(ids, left, position))
-        return let(F.array_min(places), lambda best: merge(ids, best))
+def _word_ids(word: Column, rank_map: Column, ranks: Ranks, unreachable: dict) -> Column:
+    """Start with the ids of a word's bytes, and keep merging the leftmost pair of lowest rank.
 
-    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+    Each token is one number, a *cell*: from the top, the rank of its pair with the next token, its
+    position and its id. The least cell merges next, and only its two neighbours need a new rank.
+    """
+    last_bucket = _bucket_count(ranks) - 1
+
+    def cell(token: Column, position: Column, following: Column) -> Column:
+        bucket = F.shiftleft(token, _LEFT_SHIFT).bitwiseXOR(following).bitwiseAND(last_bucket)
+        rank = F.coalesce(F.shiftleft(rank_map[bucket][token], _RANK_SHIFT), F.lit(_NO_MERGE))
+        return rank.bitwiseOR(position).bitwiseOR(token)
+
+    def first_cells(ids: Column) -> Column:
+        return F.transform(
+            ids, lambda own, i: cell(own, F.shiftleft(i.cast("long"), _ID_BITS), F.get(ids, i + 1))
+        )
+
+    def merge(cells: Column, best: Column) -> Column:
+        def updated(old: Column, i: Column) -> Column:
+            merged, position = F.shiftright(best, _RANK_SHIFT), old.bitwiseAND(_POSITION_MASK)
+            return (
+                F.when(cells[i] == best, cell(merged, position, F.get(cells, i + 2)))
+                .when(cells[i + 1] == best, cell(old.bitwiseAND(_ID_MASK), position, merged))
+                .otherwise(old)
+            )
+
+        shorter = F.transform(F.array_remove(cells, best), updated)
+        return F.when(best < _NO_MERGE, shorter).otherwise(cells)
+
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<long>")
     start = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda b: byte_ids[F.ascii(b)])
-    whole = _literal(unreachable, "map<string,array<int>>")[F.hex(word)]
-    return F.coalesce(whole, F.aggregate(F.sequence(F.lit(2), F.length(word)), start, step))
+    folded = F.aggregate(
+        F.sequence(F.lit(2), F.length(word)),
+        let(start, first_cells),
+        lambda cells, _: let(F.array_min(cells), lambda best: merge(cells, best)),
+        lambda cells: F.transform(cells, lambda each: each.bitwiseAND(_ID_MASK).cast("int")),
+    )
+    return F.coalesce(_literal(unreachable, "map<string,array<int>>")[F.hex(word)], folded)
 
 
 def _merge_table(ranks: Ranks) -> tuple[list[dict[int, int]], dict[str, list[int]]]:
@@ -108,7 +144,7 @@ def _merge_table(ranks: Ranks) -> tuple[list[dict[int, int]], dict[str, list[int
     Spark searches a map entry by entry; the pairs are therefore spread over many small maps, in
     each of which the left id tells them apart.
     """
-    buckets, unreachable = [{} for _ in range(1 << max(ranks.values()).bit_length())], {}
+    buckets, unreachable = [{} for _ in range(_bucket_count(ranks))], {}
     for token, rank in ranks.items():
         match _merge_from_heap(token, ranks, fewest=2):
             case [left, right]:
@@ -118,8 +154,12 @@ def _merge_table(ranks: Ranks) -> tuple[list[dict[int, int]], dict[str, list[int
     return buckets, unreachable
 
 
+def _bucket_count(ranks: Ranks) -> int:
+    return 1 << max(ranks.values()).bit_length()
+
+
 def _literal(value: list | dict, kind: str) -> Column:
-    """A large constant in one call, where ``lit`` would make one for each element."""
+    """A constant in one call, where ``lit`` would make one for each element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 

@@ -99,11 +99,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded bytes."""
     ranks = default_ranks()
-    return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
+    return byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 import tiktoken
@@ -24,7 +25,7 @@ def assert_like_tiktoken(spark, texts, ranks, **options):
         "same ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     encoded = encode(documents(spark, texts), ranks, **options)
-    rows = sorted(encoded.withColumn("decoded", decode(F.col("ids"), ranks)).collect())
+    rows = sorted(decode(encoded, ranks).collect())
     assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
@@ -51,13 +52,14 @@ def test_ties_go_left_and_ranks_need_not_follow_the_merges(spark):
     assert_like_tiktoken(spark, texts, ranks)
 
 
-def test_the_texts_are_never_shuffled(spark):
-    plan = physical_plan(encode(documents(spark, ["a a b"]), BYTES))
+def test_the_texts_are_never_shuffled_and_no_row_carries_the_vocabulary(spark):
+    plan = physical_plan(decode(encode(documents(spark, ["a a b"]), BYTES), BYTES))
+    assert "Subquery" in plan and not re.search(r"Subquery \S+ \S+ AS ", plan)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_unknown_ids_and_incomplete_vocabularies(spark):
-    decoded = spark.range(1).select(decode(F.lit([65, 999, -1]), BYTES)).first()[0]
-    assert decoded.decode() == "A��"
+    ids = spark.range(1).select(F.lit([65, 999, -1]).alias("ids"))
+    assert decode(ids, BYTES).first().decoded.decode() == "A��"
     with pytest.raises(ValueError, match="256 bytes"):
         encode(documents(spark, []), {b"a": 0})
