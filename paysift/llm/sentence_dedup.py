@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.corpus import ROW_KEY, attach, flat_map, row_key, whole_text
+from paysift.llm.corpus import ROW_KEY, attach, flat_map, large_join_side, row_key, whole_text
 from paysift.llm.spans import SPANS, runs_by, without_spans
 
 # A sentence ends with its line, with a stop that white space follows, or with a full-width stop.
@@ -64,6 +64,9 @@ def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength())
     Runs are compared without regard to case and spacing. The first occurrence is the earliest in
     the document with the lowest id; null ids come last, and rows that share an id are not held
     against each other. Spans count code points of the text as it was. A null text stays null.
+
+    Texts of any length are read whole. An empty table gives no rows, and an input column with the
+    name of a result is replaced.
     """
 
     def hashed_runs(row_id: int, row_tag: int, text: str) -> Iterator[tuple]:
@@ -82,7 +85,7 @@ def remove_repeated_sentences(docs: DataFrame, length: RunLength = RunLength())
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    occurrences = runs.join(repeated.hint("shuffle_hash"), _RUN_KEY)
+    occurrences = runs.join(large_join_side(repeated.drop("occurrences")), _RUN_KEY)
     is_later = F.col("echo") | (F.col("row_id") > F.col("first_id"))
     spans = runs_by(occurrences.where(is_later), ROW_KEY)
     removed = F.coalesce("removed_spans", F.array().cast(SPANS))
