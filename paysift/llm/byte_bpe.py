@@ -14,15 +14,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.llm.batches import struct_array
 from paysift.llm.corpus import let, whole_text
+from paysift.llm.word_split import blocks_of, split_words
 from paysift.sources.scratch import checkpoint
 
-# How the public byte-level vocabularies split a text into words before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _LEFT_SHIFT = 7
 _MAX_SHARED_BYTES = 32
 _MAX_FOLDED_BYTES = 256
@@ -30,6 +30,9 @@ _MAX_FOLDED_BYTES = 256
 _ID_BITS, _RANK_SHIFT = 24, 32
 _ID_MASK, _POSITION_MASK, _NO_MERGE = 0x00FFFFFF, 0xFF000000, 1 << 62
 
+_IDS = pa.list_(pa.int32())
+_PARTS = "doc_id long, parts array<struct<ids: array<int>, word: binary>>"
+
 Ranks = Mapping[bytes, int]
 
 
@@ -39,40 +42,41 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, shared_words: int = 1 << 18
-) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, shared_words: int = 1 << 18) -> DataFrame:
     """One row of ``doc_id`` and ``ids`` for each input row; other columns are left out.
 
-    Null and empty texts have no ids, and special tokens are ordinary text. Rows with null or
-    repeated ids are encoded like all others. ``shared_words`` bounds the broadcast and has no
-    effect on the result. Letters and digits are those of the JVM's Unicode version.
+    Null and empty texts have no ids, special tokens are ordinary text, and bytes that are no UTF-8
+    are read as U+FFFD. Rows with null or repeated ids are encoded like all others. ``shared_words``
+    bounds the broadcast and has no effect on the result. Words are those of ``word_split``.
 
     Texts of any length are read whole. An empty table gives no rows; other columns are ignored.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    pieces = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), F.lit(0))
-    words = docs.select(
-        F.col("doc_id").cast("long"), F.posexplode_outer(pieces).alias("position", "word")
-    )
+    spark, text = docs.sparkSession, F.make_valid_utf8(whole_text()).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     rank_map, unreachable = _merge_table(ranks)
     rank_map = pa.array([rank_map], pa.list_(pa.map_(pa.int64(), pa.int64())))
-    constant = _constant(docs.sparkSession, rank_map, "array<map<long,long>>")
-    word = F.col("word").cast("binary")
-    folded = let(F.col("rank_map"), lambda pairs: _word_ids(word, pairs, ranks, unreachable))
-    shared = _commonest(words, shared_words).withColumn("rank_map", constant)
-    shared = F.broadcast(checkpoint(shared.select("word", folded.alias("ids"))))
-
-    is_short = F.octet_length("word") <= _MAX_FOLDED_BYTES
-    encoded = words.join(shared, "word", "left").withColumn("rank_map", constant)
-    encoded = encoded.select(
-        "doc_id",
-        F.coalesce("position", F.lit(0)).alias("position"),
-        F.coalesce("ids", F.when(is_short, folded), F.array()).alias("ids"),
-        F.when(~is_short, word).alias("long_word"),
-    )
-    return encoded.mapInArrow(lambda rows: _documents(rows, ranks), "doc_id long, ids array<int>")
+    constant = _constant(spark, rank_map, "array<map<long,long>>")
+
+    def of_word(pairs: Column) -> Column:
+        return _word_ids(F.col("word"), pairs, ranks, unreachable)
+
+    def of_parts(pairs: Column) -> Column:
+        return F.transform(
+            "parts", lambda p: F.coalesce(p["ids"], _word_ids(p["word"], pairs, ranks, unreachable))
+        )
+
+    words = texts.select("text").mapInArrow(_word_counts, "word binary, uses long")
+    common = _commonest(words, shared_words).withColumn("rank_map", constant)
+    common = common.select("word", let(F.col("rank_map"), of_word).alias("ids"))
+    shared = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parts(rows, shared.value, ranks) for batch in batches for rows in blocks_of(batch))
+
+    parts = texts.mapInArrow(look_up, _PARTS).withColumn("rank_map", constant)
+    return parts.select("doc_id", F.flatten(let(F.col("rank_map"), of_parts)).alias("ids"))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -83,7 +87,9 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     constant = _constant(encoded.sparkSession, pa.array([table]), "array<string>")
     pieces = F.transform("ids", lambda token: F.get("decoded", token))
     joined = F.array_join(pieces, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
-    return encoded.withColumn("decoded", constant).withColumn("decoded", joined)
+    # The optimizer would put the table beside a costly ``ids``, and so copy it into every row.
+    computed = encoded.withColumn("ids", F.explode(F.array("ids")))
+    return computed.withColumn("decoded", constant).withColumn("decoded", joined)
 
 
 def _constant(spark: SparkSession, value: pa.Array, kind: str) -> Column:
@@ -134,6 +140,8 @@ def _word_ids(word: Column, rank_map: Column, ranks: Ranks, unreachable: dict) -
         lambda cells, _: let(F.array_min(cells), lambda best: merge(cells, best)),
         lambda cells: F.transform(cells, lambda each: each.bitwiseAND(_ID_MASK).cast("int")),
     )
+    if not unreachable:
+        return folded
     return F.coalesce(_literal(unreachable, "map<string,array<int>>")[F.hex(word)], folded)
 
 
@@ -163,9 +171,16 @@ def _literal(value: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in blocks_of(batch):
+            words, _ = split_words(rows["text"])
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
+
+
 def _commonest(words: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct short words: all those above some number of occurrences."""
-    counts = words.where(F.octet_length("word") <= _MAX_SHARED_BYTES).groupBy("word").count()
+    """At most ``limit`` distinct short words: all those above some number of ``uses``."""
+    counts = words.where(F.length("word") <= _MAX_SHARED_BYTES).groupBy("word").sum("uses")
     counts = checkpoint(counts.toDF("word", "uses").where(F.col("uses") > 1))
     histogram = sorted(counts.groupBy("uses").count().collect(), reverse=True)
     totals = accumulate(n_words for _, n_words in histogram)
@@ -174,46 +189,32 @@ def _commonest(words: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("uses") > too_rare).select("word").repartition(cores)
 
 
-def _documents(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
-    """Join the ids of consecutive words into documents again.
+def _parts(rows: pa.RecordBatch, shared: pa.Table, ranks: Ranks) -> pa.RecordBatch:
+    """Each text as its ``parts``: the ``ids`` of a run of shared words, or a ``word`` to fold."""
+    words, firsts = split_words(rows["text"])
+    entries = pc.index_in(words, value_set=shared["word"])
+    known = shared["ids"].cast(_IDS).combine_chunks().take(entries)
+    rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+    cuts = np.unique(np.concatenate([firsts, rare, rare + 1]))
+    is_rare = entries.take(cuts[:-1]).is_null()
+    ids = pa.ListArray.from_arrays(known.offsets.take(cuts), known.values, mask=is_rare)
+    to_fold = pc.if_else(is_rare, words.take(cuts[:-1]), None)
+    parts = struct_array(ids=_with_long_words(ids, to_fold, ranks), word=to_fold)
+    offsets = np.searchsorted(cuts, firsts).astype(np.int32)
+    return rows.select(["doc_id"]).append_column("parts", pa.ListArray.from_arrays(offsets, parts))
 
-    No shuffle lies between the split and this step, so the words are still in their order.
-    """
-    doc_ids, parts, last_position = [], [], -1
-    for batch in batches:
-        positions = batch["position"].to_numpy()
-        if np.any((np.diff(positions, prepend=last_position) != 1) & (positions != 0)):
-            raise RuntimeError("the words of a document arrived out of order")
-        last_position = positions[-1]
-
-        ids, firsts = _with_long_words(batch, ranks), np.flatnonzero(positions == 0)
-        offsets = ids.offsets.to_numpy()
-        continued, *begun = np.split(ids.flatten().to_numpy(), offsets[firsts] - offsets[0])
-        if parts:
-            parts[-1].append(continued)
-        doc_ids += batch["doc_id"].take(firsts).to_pylist()
-        parts += [[part] for part in begun]
-        if len(parts) > 1:
-            yield _document_batch(doc_ids[:-1], parts[:-1])
-            doc_ids, parts = doc_ids[-1:], parts[-1:]
-    if parts:
-        yield _document_batch(doc_ids, parts)
-
-
-def _document_batch(doc_ids: list, parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-    ids = pa.array([np.concatenate(pieces) for pieces in parts], pa.list_(pa.int32()))
-    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
-
-
-def _with_long_words(batch: pa.RecordBatch, ranks: Ranks) -> pa.ListArray:
+
+def _with_long_words(ids: pa.ListArray, words: pa.Array, ranks: Ranks) -> pa.ListArray:
     """Fill in the words left out of the fold, whose work grows with the square of the length."""
-    if batch["long_word"].null_count == len(batch):
-        return batch["ids"]
-    filled = batch["ids"].to_pylist()
-    for row, word in enumerate(batch["long_word"].to_pylist()):
-        if word:
-            filled[row] = [ranks[word]] if word in ranks else _merge_from_heap(word, ranks)
-    return pa.array(filled, pa.list_(pa.int32()))
+    is_long = pc.binary_length(words).fill_null(0).to_numpy() > _MAX_FOLDED_BYTES
+    if not is_long.any():
+        return ids
+    merged = [
+        [ranks[word]] if word in ranks else _merge_from_heap(word, ranks)
+        for word in words.filter(is_long).to_pylist()
+    ]
+    origins = np.where(is_long, len(ids) + np.cumsum(is_long) - 1, np.arange(len(ids)))
+    return pa.concat_arrays([ids, pa.array(merged, _IDS)]).take(origins)
 
 
 def _merge_from_heap(word: bytes, ranks: Ranks, fewest: int = 1) -> list[int]:

@@ -3,13 +3,19 @@
 import os
 import random
 import re
+import unicodedata
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from paysift.llm.byte_bpe import SPLIT_PATTERN, decode, encode
+from paysift.llm.byte_bpe import decode, encode
 from paysift.llm.queries import default_ranks
+from paysift.llm.word_split import SPLIT_PATTERN, blocks_of, split_words
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import physical_plan
 
@@ -55,7 +61,7 @@ def test_ties_go_left_and_ranks_need_not_follow_the_merges(spark):
 def test_the_texts_are_never_shuffled_and_no_row_carries_the_vocabulary(spark):
     plan = physical_plan(decode(encode(documents(spark, ["a a b"]), BYTES), BYTES))
     assert "Subquery" in plan and not re.search(r"Subquery \S+ \S+ AS ", plan)
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert not re.search("Join|hashpartitioning", plan)
 
 
 def test_unknown_ids_and_incomplete_vocabularies(spark):
@@ -63,3 +69,31 @@ def test_unknown_ids_and_incomplete_vocabularies(spark):
     assert decode(ids, BYTES).first().decoded.decode() == "A��"
     with pytest.raises(ValueError, match="256 bytes"):
         encode(documents(spark, []), {b"a": 0})
+
+
+def assert_split_like_the_pattern(texts):
+    words, offsets = split_words(pa.array([text.encode() for text in texts], pa.binary()))
+    found = pa.ListArray.from_arrays(offsets, words.cast(pa.string())).to_pylist()
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("'strevmldS1² \n\x00\x1c\x85\xa0\u3000.é漢🙂\u0301", max_size=16)))
+def test_words_are_the_matches_of_the_pattern_and_never_cross_texts(texts):
+    assert_split_like_the_pattern([*texts, "we'", "ll 'll''s's", "I'l", "l ", "a"])
+
+
+def test_every_assigned_character_is_split_like_the_pattern():
+    assigned = (c for c in map(chr, range(0x32400)) if unicodedata.category(c) not in ("Cn", "Cs"))
+    assert_split_like_the_pattern(["".join(f"a{c}1{c}.{c}" for c in assigned)])
+
+
+def test_blocks_keep_every_row_whole_and_in_order():
+    batch = pa.record_batch({"text": [b"", b"a" * (20 << 20), b"b", b"", b"c" * (9 << 20), b""]})
+    assert [len(rows) for rows in blocks_of(batch)] == [2, 3, 1]
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert bytes(encode(docs, BYTES).first().ids).decode() == "a\N{REPLACEMENT CHARACTER}b"
