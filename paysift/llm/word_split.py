@@ -19,14 +19,17 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _LETTER, _NUMBER, _WHITE, _OTHER = range(4)
-_BLOCK_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 21
 
 
 def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Consecutive rows, cut after the one in which each few megabytes of ``text`` end."""
     starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // _BLOCK_BYTES, prepend=-1)).tolist()
-    return (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+    for start, end in pairwise([*cuts, len(batch)]):
+        yield batch[start:end]
+    # Workers outlive their tasks, and would hold on to the memory that the blocks needed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
