@@ -18,7 +18,7 @@ from paysift.llm.near_dedup import near_duplicates
 from paysift.llm.pii import pseudonymize
 from paysift.llm.quality_grades import fit_grades
 from paysift.llm.quality_rules import quality_verdicts
-from paysift.llm.secret_scan import BASE_RULES, find_secrets
+from paysift.llm.secret_scan import BASE_RULES, REPORT_RULES, find_secrets
 from paysift.llm.sentence_dedup import remove_repeated_sentences
 from paysift.llm.suffix_dedup import remove_repeats
 from paysift.llm.toxicity import fit_toxicity
@@ -77,7 +77,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

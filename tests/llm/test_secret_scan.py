@@ -74,9 +74,17 @@ def test_overlapping_secrets_get_one_mask(spark):
 
 def test_the_report_counts_code_points_and_drops_short_matches(spark, tmp_path):
     documents(spark, [*TEXTS[:2], None]).write.parquet(str(tmp_path / "documents.parquet"))
-    spans, nothing = "assign:12:44,hex:12:44,access:50:70", sha256().hexdigest()
+    spans, nothing = "assign:3:44,hex:12:44,access:50:70", sha256().hexdigest()
     assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (0, 1, 1, 1, sha256(spans.encode()).hexdigest(), spans),
         (1, 0, 0, 0, nothing, ""),
         (2, 0, 0, 0, nothing, ""),
     ]
+
+
+def test_the_report_spans_a_whole_assignment_but_measures_only_its_value(spark, tmp_path):
+    texts = ["my Api_Key': 'abcdef' password=abcde"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [
+        (0, 1, 0, 0, sha256(b"assign:3:20").hexdigest(), "assign:3:20")
+    ]
