@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.batches import chunks_of, rows_of, values_of
+from paysift.llm.batches import chunks_of, rows_of
 from paysift.llm.corpus import whole_text
-from paysift.llm.words import Words, counting_within, distinct, offsets_of, plain
+from paysift.llm.words import Words, counting_within, distinct, offsets_of, plain, run_starts
 from paysift.operators.frames import for_sketching
 from paysift.session import shuffle_partitions
 from paysift.sources.scratch import checkpoint
@@ -23,8 +24,11 @@ _COLUMNS = 1 << 14  # Terms are folded into the columns of the matrix.
 _NO_TERM = _TERMS
 _OVERSAMPLING = 16
 _PASSAGES_PER_DIRECTION = 3
-_PASSAGES_PER_TASK = 1 << 14
+_PASSAGES_PER_TASK = 1 << 19  # Enough to outweigh the matrix that each task sends on.
+_PASSAGES_AT_A_TIME = 1 << 14
+_ENTRIES_AT_A_TIME = 1 << 10
 _ROWS_AT_A_TIME = 64
+_ROW_BYTES = 4 * STRIDE
 _SLABS = 64
 _TASKS_PER_ADDER = 32
 
@@ -36,7 +40,7 @@ class Passages:
         words = Words(texts)
         self.hashes, self.word_offsets = words.hashes(), words.offsets
         n_rows = np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE), 2), 0)
-        first_rows = offsets_of(n_rows)
+        self.row_offsets = first_rows = offsets_of(n_rows)
         self.terms = np.full((first_rows[-1], STRIDE), _NO_TERM, np.int32)
         places = np.repeat(first_rows[:-1] * STRIDE, words.counts) + counting_within(words.counts)
         self.terms.ravel()[places] = terms_of(self.hashes)
@@ -78,29 +82,26 @@ def fit_latent_space(
     docs: DataFrame,
     queries: DataFrame,
     rank: int = 128,
-    max_passages: int = 1 << 16,
     power_steps: int = 2,
     seed: int = 42,
 ) -> LatentSpace:
     """The leading right singular vectors of the passages of ``docs`` and ``queries``.
 
     Document frequencies are counted over all documents. The matrix has all passages of the queries
-    and a sample of at most ``max_passages`` of the documents, with both parts weighing the same.
+    and all passages of the documents, with both parts weighing the same.
     Subspace iteration (Halko, Martinsson and Tropp, 2011) multiplies by it on the executors; only
     a matrix of fixed size comes back.
 
     Directions far stronger than any one query, such as a language's function words, say little
     about which query a passage resembles, and are scaled down.
     """
-    idf, n_passages = _corpus_statistics(docs)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    sample = _passage_rows(docs.where(draw < max_passages / max(n_passages, 1)))
-    sample = sample.orderBy(F.xxhash64("terms")).limit(max_passages)
-    asked = checkpoint(_passage_rows(queries))
-    n_sampled, n_asked = min(n_passages, max_passages), asked.count()
-    rows = sample.withColumn("mass", F.lit(1 / max(n_sampled, 1)))
-    rows = rows.union(asked.withColumn("mass", F.lit(1 / max(n_asked, 1))))
-    rows = checkpoint(rows.repartition(1 + (n_sampled + n_asked) // _PASSAGES_PER_TASK))
+    corpus, asked = checkpoint(_term_rows(docs)), checkpoint(_term_rows(queries))
+    idf, n_passages = _corpus_statistics(corpus)
+    n_asked = asked.agg(F.sum("passages")).first()[0] or 0
+    rows = corpus.select("terms", F.lit(1 / max(n_passages, 1)).alias("mass"))
+    rows = rows.union(asked.select("terms", F.lit(1 / max(n_asked, 1))))
+    tasks = 1 + (n_passages + n_asked) // _PASSAGES_PER_TASK
+    rows = rows.coalesce(min(tasks, for_sketching(rows).rdd.getNumPartitions()))
 
     shape = (_COLUMNS, rank + _OVERSAMPLING)
     product = np.random.default_rng(seed).standard_normal(shape, np.float32)
@@ -124,33 +125,45 @@ def _orthonormalize(columns: np.ndarray, out: np.ndarray) -> None:
         out[part] = columns[part] @ directions
 
 
-def _corpus_statistics(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's inverse document frequency, and roughly the number of passages."""
+def _term_rows(docs: DataFrame) -> DataFrame:
+    """Each text's rows of ``terms`` and number of ``passages``, so that it is split only once."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks_of(plain(text) for (text,) in rows_of(batches)):
+            passages = Passages(chunk)
+            terms = [passages.terms[a:b].tobytes() for a, b in pairwise(passages.row_offsets)]
+            counts = np.bincount(passages.owners, minlength=len(chunk))
+            yield pa.record_batch({"terms": pa.array(terms, pa.binary()), "passages": counts})
+
+    return docs.select(whole_text()).mapInArrow(cut, "terms binary, passages long")
+
+
+def _term_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some texts at a time: their rows of terms, each row's text, and each text's other column."""
+    limit = _PASSAGES_AT_A_TIME * _ROW_BYTES * 3 // 4
+    for chunk in chunks_of(rows_of(batches), limit, size=lambda row: len(row[0])):
+        texts, values = zip(*chunk)
+        terms = np.frombuffer(b"".join(texts), np.int32).reshape(-1, STRIDE)
+        owners = np.repeat(np.arange(len(texts)), [len(text) // _ROW_BYTES for text in texts])
+        yield terms, owners, np.array(values)
+
+
+def _corpus_statistics(corpus: DataFrame) -> tuple[np.ndarray, int]:
+    """Each term's inverse document frequency, and the number of passages."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(_TERMS + 2, np.int64)
-        for chunk in chunks_of(plain(text) for (text,) in rows_of(batches)):
-            words = Words(chunk)
-            present = distinct(words.owners() * _TERMS + terms_of(words.hashes()))
+        for terms, owners, n_passages in _term_chunks(batches):
+            present = distinct((owners[:, None] * _TERMS + terms)[terms != _NO_TERM])
             np.add.at(counts, present % _TERMS, 1)
-            counts[_TERMS:] += len(chunk), len(words.starts)
+            counts[_TERMS:] += len(n_passages), n_passages.sum()
         return counts
 
     totals = np.empty(_TERMS + 2, np.int64)
-    _sum_partitions(docs.select(whole_text()), count, out=totals)
-    n_docs, n_words = totals[_TERMS:].tolist()
+    _sum_partitions(for_sketching(corpus), count, out=totals)
+    n_docs, n_passages = totals[_TERMS:].tolist()
     idf = np.log((n_docs + 10) / (totals[:_TERMS] + 1))  # Positive even in a corpus of one.
-    return np.append(idf, 0).astype(np.float32), -(-n_words // STRIDE)
-
-
-def _passage_rows(docs: DataFrame) -> DataFrame:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(plain(text) for (text,) in rows_of(batches)):
-            passages = Passages(chunk)
-            rows = [passages.terms[row : row + 2].tobytes() for row in passages.rows]
-            yield pa.record_batch({"terms": pa.array(rows, pa.binary())})
-
-    return docs.select(whole_text()).mapInArrow(cut, "terms binary")
+    return np.append(idf, 0).astype(np.float32), n_passages
 
 
 def _times_gram_matrix(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, out: np.ndarray):
@@ -160,16 +173,12 @@ def _times_gram_matrix(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, out:
     def multiply(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         idf, basis = shared.value
         product = np.zeros_like(basis)
-        for batch in batches:
-            terms = np.frombuffer(b"".join(values_of(batch["terms"])), np.int32)
-            terms = terms.reshape(-1, PASSAGE_WORDS)
-            columns, weights = (terms % _COLUMNS).astype(int), idf[terms]
-            frequencies = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scales = np.sqrt(batch["mass"].to_numpy() / (frequencies * weights**2).sum(axis=1))
-            weights = weights * scales[:, None]
-            for k, loads in enumerate(_times(columns, weights.astype(np.float32), basis).T):
-                terms_loads = (weights * loads[:, None]).ravel()
-                product[:, k] += np.bincount(columns.ravel(), terms_loads, _COLUMNS)
+        for terms, owners, masses in _term_chunks(batches):
+            # Neighbouring rows of different texts are no passage, and weigh nothing.
+            masses = np.where(owners[:-1] == owners[1:], masses[owners[1:]], 0)
+            for start in range(0, len(masses), _PASSAGES_AT_A_TIME):
+                end = start + _PASSAGES_AT_A_TIME
+                _add_passages(terms[start : end + 1], masses[start:end], idf, basis, product)
         return product
 
     try:
@@ -178,15 +187,69 @@ def _times_gram_matrix(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, out:
         shared.destroy()
 
 
+def _add_passages(
+    terms: np.ndarray, masses: np.ndarray, idf: np.ndarray, basis: np.ndarray, out: np.ndarray
+) -> None:
+    """Add the part of ``A' A basis`` that each row of terms makes with the next.
+
+    A row belongs to two passages, and is multiplied once for both.
+    """
+    columns, weights = terms % _COLUMNS, idf[terms]
+    halves = _times(columns, weights, basis)
+    loads = halves[:-1] + halves[1:]
+    loads *= (masses / _passage_squares(terms, idf)).astype(np.float32)[:, None]
+    halves[0], halves[-1] = loads[0], loads[-1]
+    np.add(loads[:-1], loads[1:], out=halves[1:-1])
+    _add_transposed_times(columns, weights, halves, out)
+
+
+def _passage_squares(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each row of terms together with the next."""
+    ordered = np.sort(np.hstack([terms[:-1], terms[1:]])).ravel()
+    is_new = np.append(True, ordered[1:] != ordered[:-1])
+    is_new[::PASSAGE_WORDS] = True
+    starts = np.flatnonzero(is_new)
+    weights = np.zeros(len(ordered), np.float32)
+    weights[starts] = np.diff(starts, append=len(ordered))
+    weights *= idf.take(ordered)
+    return squared_lengths(weights.reshape(-1, PASSAGE_WORDS))[:, 0]
+
+
 def _times(columns: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """A sparse matrix with equally many entries in each row, times a dense one."""
     product = np.empty((len(columns), 1, dense.shape[1]), dense.dtype)
-    for start in range(0, len(columns), _ROWS_AT_A_TIME):
-        part = slice(start, start + _ROWS_AT_A_TIME)
+    step = max(_ENTRIES_AT_A_TIME // columns.shape[1], 1)
+    for start in range(0, len(columns), step):
+        part = slice(start, start + step)
         np.matmul(weights[part, None, :], dense.take(columns[part], axis=0), out=product[part])
     return product[:, 0]
 
 
+def _add_transposed_times(
+    columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, out: np.ndarray
+) -> None:
+    """Add the transpose of such a sparse matrix, times a dense one.
+
+    Each column's entries are padded to one of a few lengths, with one ``_times`` for each length.
+    """
+    order = np.argsort(columns.astype(np.uint16), axis=None, kind="stable")
+    rows, columns = order // columns.shape[1], columns.take(order)
+    cells = run_starts(columns.astype(np.int64) * len(dense) + rows)
+    rows, columns = rows[cells], columns[cells]
+    weights = np.add.reduceat(weights.take(order), cells)
+    starts = run_starts(columns)
+    sizes = np.diff(starts, append=len(columns))
+    classes = np.ceil(3 * np.log2(sizes))
+    for size_class in distinct(classes):
+        chosen = classes == size_class
+        steps, targets = np.arange(sizes[chosen].max()), columns[starts[chosen]]
+        is_entry = steps < sizes[chosen, None]
+        entries = starts[chosen, None] + steps * is_entry
+        sums = _times(rows.take(entries), weights.take(entries) * is_entry, dense)
+        for at in range(0, len(sums), _ROWS_AT_A_TIME):
+            out[targets[at : at + _ROWS_AT_A_TIME]] += sums[at : at + _ROWS_AT_A_TIME]
+
+
 def _sum_partitions(df: DataFrame, of_partition: Callable, out: np.ndarray) -> None:
     """Add up one array per partition. Executors do the adding, slab by slab."""
     kind, schema = out.dtype, "slab long, cells binary"
@@ -203,7 +266,7 @@ def _sum_partitions(df: DataFrame, of_partition: Callable, out: np.ndarray) -> N
         for number, cells in sums.items():
             yield pa.record_batch({"slab": [number], "cells": [cells.tobytes()]})
 
-    parts = for_sketching(df).mapInArrow(slabs, schema)
+    parts = df.mapInArrow(slabs, schema)
     sums = parts.repartitionById(adders, F.col("slab").cast("int")).mapInArrow(add, schema)
     out.fill(0)
     places = np.array_split(out.ravel(), _SLABS)

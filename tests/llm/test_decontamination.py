@@ -70,6 +70,29 @@ def test_the_randomised_basis_captures_what_the_exact_one_does(spark):
     assert np.sum((matrix @ directions) ** 2) > 0.9 * best
 
 
+def test_every_document_of_a_large_corpus_shapes_the_basis(spark):
+    rare = [f"rare{n}" for n in range(20)]
+    docs = documents(spark, ["a " * 160_000] * 20 + rare)
+    space = fit_latent_space(docs, items(spark, []), rank=21)
+    columns = Passages([*map(plain, rare)]).terms[::2, 0] % len(space.basis)
+    assert np.allclose(np.linalg.norm(space.basis[columns], axis=1), 1, atol=0.01)
+
+
+def test_overlapping_passages_give_the_exact_singular_vectors(spark, monkeypatch):
+    monkeypatch.setattr("paysift.llm.latent_space._PASSAGES_AT_A_TIME", 8)
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdefgh", k=n)) for n in (1, 0, 17, 33, 400, 5, 129)]
+    space = fit_latent_space(documents(spark, texts), items(spark, []), rank=4)
+    passages = Passages([*map(plain, texts)])
+    matrix = np.zeros((len(passages.rows), len(space.basis)))
+    for vector, row in zip(matrix, passages.rows):
+        terms = passages.terms[row : row + 2].ravel()
+        np.add.at(vector, terms % len(space.basis), space.idf[terms])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    exact = np.linalg.svd(matrix, full_matrices=False).Vh[:4]
+    assert np.allclose(abs(exact @ space.basis), np.eye(4), atol=1e-3)
+
+
 @given(st.text("abc", max_size=12), st.text("abcd", max_size=12))
 def test_the_subsequence_length_equals_the_recursion(left, right):
     @cache
