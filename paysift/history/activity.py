@@ -52,10 +52,11 @@ class RecentActivity(Measure):
         """
         horizons = [*self.counts.values(), *(seconds for _, seconds in self.distinct.values())]
         own_period = F.floor(F.col(SECOND) / (max(horizons) + 1))
+        tasks = max(shuffle_partitions(rows.sparkSession), slices.count)
         periods = (
             self._digest(slices.rows)
             .withColumn("_period", F.explode(F.array(own_period, own_period + 1)))
-            .repartition(shuffle_partitions(rows.sparkSession), "customer_id", "_period")
+            .repartition(tasks, "customer_id", "_period")
         )
         per_second = (
             self._count(periods, ["customer_id", "_period"], weight=F.col("_rows"))

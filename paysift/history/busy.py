@@ -18,10 +18,12 @@ class BusyCustomers:
 
     Customers are named by hash class, so that the list has a fixed upper size. An ordinary
     customer who shares a class with a busy one is sliced too, which changes no result.
+    ``other_rows`` is at least the number of rows that are not sliced.
     """
 
     hash_classes: tuple[int, ...] = ()
     slices: int = 0
+    other_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hash_classes)
@@ -54,9 +56,10 @@ def find_busy_customers(records: DataFrame) -> BusyCustomers:
         .first()
     )
     if not classes:
-        return BusyCustomers()
+        return BusyCustomers(other_rows=all_rows or 0)
     rows = busy_rows + (all_rows - busy_rows) * len(classes) // _HASH_CLASSES
     # The median counts amounts per slice and band of size. Slices of at least 4 * sqrt(rows) keep
     # that table of counts to a sixteenth of the rows.
     rows_per_slice = max(limit // 4, 4 * math.isqrt(rows))
-    return BusyCustomers(tuple(sorted(classes)), math.ceil(rows / rows_per_slice))
+    slices = math.ceil(rows / rows_per_slice)
+    return BusyCustomers(tuple(sorted(classes)), slices, all_rows - busy_rows)

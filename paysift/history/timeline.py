@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.history.busy import BusyCustomers, find_busy_customers
+from paysift.operators.frames import deal_by
 from paysift.operators.ordering import SLICE, slice_by_range
 from paysift.sources.scratch import checkpoint
 
@@ -53,25 +54,30 @@ def with_measures(
 
     List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that pass through Python.
     """
-    rows = transactions.withColumn(SECOND, F.unix_seconds("transaction_timestamp"))
+    rows = transactions
     if busy is None:
         busy = find_busy_customers(transactions)
     elif busy:
         rows = checkpoint(rows)
     if not busy:
-        return _measure_whole(rows, measures)
-    ordinary = _measure_whole(rows.where(~busy.own_row()), measures)
+        return _measure_whole(rows, measures, busy.other_rows)
+    ordinary = _measure_whole(rows.where(~busy.own_row()), measures, busy.other_rows)
     return ordinary.unionByName(_measure_sliced(rows.where(busy.own_row()), measures, busy.slices))
 
 
-def _measure_whole(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    rows = rows.repartition("customer_id")
+def _with_second(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SECOND, F.unix_seconds("transaction_timestamp"))
+
+
+def _measure_whole(rows: DataFrame, measures: Sequence[Measure], n_rows: int) -> DataFrame:
+    rows = _with_second(deal_by(rows, ["customer_id"], n_rows))
     for measure in measures:
         rows = measure.over_whole(rows)
     return rows.drop(SECOND)
 
 
 def _measure_sliced(rows: DataFrame, measures: Sequence[Measure], count: int) -> DataFrame:
+    rows = _with_second(rows)
     for order, measures_in_order in groupby(measures, lambda measure: measure.order):
         rows = slice_by_range(rows, ["customer_id", *order], count)
         slices = Slices(rows, count)

@@ -1,12 +1,13 @@
 """Small DataFrame idioms that several operators share."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.session import shuffle_partitions
+from paysift.session import shuffle_partitions, task_rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +38,19 @@ def aggregate_rows(
     return df.groupBy(*groups).agg(together.alias("_rows")).select(*groups, F.inline("_rows"))
 
 
+def deal_by(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition up to ``n_rows`` rows by ``keys``, over as many tasks as their number calls for.
+
+    Each sort of a stage holds its own copy of the task's rows. Adaptive execution sees only their
+    compressed size, and never makes more tasks than the session has shuffle partitions.
+    """
+    spark = df.sparkSession
+    cores, limit = spark.sparkContext.defaultParallelism, task_rows(spark)
+    if n_rows <= limit:
+        return df.repartition(*keys)
+    return df.repartition(cores * math.ceil(n_rows / limit / cores), *keys)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """Limit the number of partitions, without a shuffle, ahead of a quantile sketch.
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.paysift.hotKeyRows"
+TASK_ROWS = "spark.paysift.taskRows"
 BROADCAST_BYTES = "spark.paysift.broadcastBytes"
 PARTITION_PERIOD = "spark.paysift.partitionPeriod"
 
@@ -39,6 +40,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "250000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task gets where it sorts them several times over."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured join side that is broadcast; larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
