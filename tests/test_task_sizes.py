@@ -38,3 +38,7 @@ def largest_task(df):
 def test_a_larger_table_gets_more_tasks_for_its_histories(silver):
     variety = features.category_variety(silver, {"country": ("is_new", "countries")})
     assert largest_task(variety) < 1.5 * LIMIT
+
+
+def test_baselines_are_summed_up_in_the_same_small_tasks(silver):
+    assert largest_task(features.customer_baselines(silver)) < 1.5 * LIMIT
