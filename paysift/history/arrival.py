@@ -16,9 +16,9 @@ from paysift.functions.times import DAY, HOUR
 from paysift.history.activity import sum_until, trailing_sum
 from paysift.history.sequence import place_in_time
 from paysift.history.timeline import SECOND
+from paysift.operators.frames import deal_by
 from paysift.operators.joins import join_skewed
 from paysift.schema import ARRIVAL_COLUMNS, COUNT_FEATURES
-from paysift.session import shuffle_partitions
 from paysift.sources.scratch import checkpoint
 
 _BEFORE_ALL_LOADS = -(2**62)
@@ -37,15 +37,12 @@ def arrival_features(arrived: DataFrame, known: DataFrame) -> DataFrame:
     # A row bears on its own day and the next, and only days with new rows are of interest.
     in_reach = history.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
     days = checkpoint(new.select(*_CUSTOMER_DAY).distinct())
-    cells = (
-        join_skewed(in_reach, days, _CUSTOMER_DAY, "left_semi")
-        .groupBy(*_MOMENT, "country")
-        .count()
-        .repartition(shuffle_partitions(arrived.sparkSession), *_CUSTOMER_DAY)
-    )
+    wanted = join_skewed(in_reach, days, _CUSTOMER_DAY, "left_semi")
+    n_rows = history.count()
+    cells = deal_by(wanted.groupBy(*_MOMENT, "country").count(), _CUSTOMER_DAY, 2 * n_rows)
     return (
         join_skewed(new, checkpoint(_sum_known_steps(_steps(cells))), _MOMENT)
-        .join(_new_countries(history), "transaction_id", "left")
+        .join(_new_countries(history, n_rows), "transaction_id", "left")
         .fillna({"is_new_country": 0})
         .select(*ARRIVAL_COLUMNS, *COUNT_FEATURES)
     )
@@ -57,7 +54,7 @@ def _on_timeline(rows: DataFrame, load: Column) -> DataFrame:
     return rows.select(*ARRIVAL_COLUMNS).withColumns(places)
 
 
-def _new_countries(history: DataFrame) -> DataFrame:
+def _new_countries(history: DataFrame, n_rows: int) -> DataFrame:
     """The rows that, when ingested, were the earliest in their country but not of all."""
 
     def earliest_so_far(*group: str) -> Column:
@@ -66,6 +63,7 @@ def _new_countries(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("customer_id", "country", "_load")
         .agg(F.min(place_in_time()).alias("place"))
+        .transform(deal_by, ["customer_id", "country"], n_rows)
         .withColumn("first_in_country", earliest_so_far("customer_id", "country"))
         .where("place = first_in_country")
         .withColumn("first_of_all", earliest_so_far("customer_id"))

@@ -42,3 +42,9 @@ def test_a_larger_table_gets_more_tasks_for_its_histories(silver):
 
 def test_baselines_are_summed_up_in_the_same_small_tasks(silver):
     assert largest_task(features.customer_baselines(silver)) < 1.5 * LIMIT
+
+
+def test_a_larger_batch_gets_more_tasks_for_its_arrival_counts(silver):
+    with patch.object(arrival, "_steps", wraps=arrival._steps) as steps:
+        arrival.arrival_features(silver, silver.limit(0))
+    assert largest_task(steps.call_args.args[0]) < 1.5 * LIMIT
