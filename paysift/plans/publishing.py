@@ -51,5 +51,5 @@ def republish_with_revisions(
     latest = checkpoint(latest_revisions(revisions))
     rivals = warehouse.scores.matching(latest.select("transaction_id"))
     warehouse.scores.upsert(newer_scores(latest, rivals))
-    features, scores = warehouse.features.read(), warehouse.scores.read()
+    features, scores = warehouse.features.by_key(), warehouse.scores.read()
     return publish_scores(warehouse, features, scores, contamination)

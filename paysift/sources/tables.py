@@ -182,6 +182,13 @@ class BucketedTable(PartitionedTable):
     def schema(self) -> StructType:
         return StructType.fromDDL(schema_of(self.columns))
 
+    def by_key(self) -> DataFrame:
+        """The rows in their buckets, so that a join on the key does not shuffle them.
+
+        Use the result before the next write.
+        """
+        return self._catalog_table().select(self.columns) if self.exists() else self.read()
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all of its columns.
 

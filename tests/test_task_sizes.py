@@ -48,3 +48,12 @@ def test_a_larger_batch_gets_more_tasks_for_its_arrival_counts(silver):
     with patch.object(arrival, "_steps", wraps=arrival._steps) as steps:
         arrival.arrival_features(silver, silver.limit(0))
     assert largest_task(steps.call_args.args[0]) < 1.5 * LIMIT
+
+
+def test_republishing_joins_the_features_in_their_buckets(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = Inputs(spark, awkward_dir)
+    warehouse, revisions = inputs.warehouse_with_scores(), inputs.table("score_revisions")
+    with patch.object(publishing, "publish_alerts") as publish:
+        publishing.republish_with_revisions(warehouse, revisions)
+    assert physical_plan(publish.call_args.args[1]).count("Bucketed: true") == 1
