@@ -124,7 +124,7 @@ def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.bronze.replace(imported_records(Inputs(spark, data_dir).table("bronze_transactions")))
     before = refresh_silver(warehouse, warehouse.bronze.read()), refresh_features(warehouse)
     withdraw_deliveries(warehouse, FAULTY_DAY)
-    return rollback_outcomes(before, (warehouse.silver.read(), warehouse.features.read()))
+    return rollback_outcomes(before, (warehouse.silver.by_key(), warehouse.features.by_key()))
 
 
 _IS_KEPT_SQL = f"(ingested_at AT TIME ZONE 'UTC')::DATE != '{FAULTY_DAY}'"

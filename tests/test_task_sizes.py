@@ -57,3 +57,8 @@ def test_republishing_joins_the_features_in_their_buckets(spark, awkward_dir, co
     with patch.object(publishing, "publish_alerts") as publish:
         publishing.republish_with_revisions(warehouse, revisions)
     assert physical_plan(publish.call_args.args[1]).count("Bucketed: true") == 1
+
+
+def test_a_rollback_is_compared_in_the_buckets_of_both_tables(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert physical_plan(delivery_rollback(spark, awkward_dir)).count("Bucketed: true") == 2
