@@ -103,7 +103,7 @@ def features_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = inputs.warehouse_with_layers()
     before = warehouse.features.read()
     merge_into_features(warehouse, inputs.delivery())
-    return features.feature_changes(before, warehouse.features.read())
+    return features.feature_changes(before, warehouse.features.by_key())
 
 
 FEATURES_INCREMENTAL_UPSERT_SQL = f"""

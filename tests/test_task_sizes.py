@@ -62,3 +62,9 @@ def test_republishing_joins_the_features_in_their_buckets(spark, awkward_dir, co
 def test_a_rollback_is_compared_in_the_buckets_of_both_tables(spark, awkward_dir, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert physical_plan(delivery_rollback(spark, awkward_dir)).count("Bucketed: true") == 2
+
+
+def test_merged_features_are_compared_in_their_buckets(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    changes = features_incremental_upsert(spark, awkward_dir)
+    assert physical_plan(changes).count("Bucketed: true") == 1
