@@ -37,7 +37,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     warehouse, scores = inputs.warehouse_with_layers(), finite_scores(inputs.scores())
-    features = warehouse.features.read()
+    features = warehouse.features.by_key()
     publish_scores(warehouse, features, scores)
     return profiling.row_counts(
         {

@@ -68,3 +68,8 @@ def test_merged_features_are_compared_in_their_buckets(spark, awkward_dir, confi
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     changes = features_incremental_upsert(spark, awkward_dir)
     assert physical_plan(changes).count("Bucketed: true") == 1
+
+
+def test_scored_rows_are_counted_in_the_buckets_of_the_features(spark, awkward_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert physical_plan(layer_row_counts(spark, awkward_dir)).count("Bucketed: true") == 1
