@@ -24,6 +24,12 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def cut_out(whole: AnyStr, runs: Iterable[tuple[int, int]], filler: AnyStr) -> AnyStr:
+    """Put ``filler`` in place of each of the ``merged`` runs."""
+    edges = [0, *(edge for run in runs for edge in run), len(whole)]
+    return filler.join(whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def runs_by(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Gather rows of ``start`` and ``end`` into ``removed_spans``, merged, for each text's keys."""
 
@@ -42,13 +48,10 @@ def without_spans(content: Column, spans: Column, filler: AnyStr) -> Column:
     """
     kind = "string" if isinstance(filler, str) else "binary"
 
-    def cut_one(whole: AnyStr, spans: list[dict]) -> AnyStr:
-        edges = [0, *(edge for run in _runs(spans) for edge in run), len(whole)]
-        return filler.join(whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
     def cut(contents: pa.Array, lists: pa.Array) -> pa.Array:
         pairs = zip(values_of(contents), values_of(lists))
-        return pa.array([cut_one(whole, spans) if spans else None for whole, spans in pairs], kind)
+        left = [cut_out(whole, _runs(spans), filler) if spans else None for whole, spans in pairs]
+        return pa.array(left, kind)
 
     content = content.cast(kind)
     return F.coalesce(batch_function(cut, kind)(F.when(F.size(spans) > 0, content), spans), content)
