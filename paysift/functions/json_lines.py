@@ -1,4 +1,4 @@
-"""Strict reading of JSON lines with Spark's own parser."""
+"""Strict reading of JSON lines with Spark's own functions."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,21 @@ _UP_TO_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 )
 _STRING_MARK = "s"
+_PLAIN_TEXT = r"[\]-~#-\[ !]*+"
+_PLAIN_VALUE = rf'"{_PLAIN_TEXT}"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null'
+# Up to this length, no number or name can exceed a limit of Spark's parser.
+_FLAT_BYTES = 1000
+
+
+def _flat_object(member: str) -> str:
+    """A pattern for one short JSON object in ASCII, without escapes, nesting or padding."""
+    return rf'^(\{{)(?:(?:{member})(?:, ?+(?=")|(?=\}})))*+\}}\z'
+
+
+def has_only(line: Column | str, members: Sequence[str]) -> Column:
+    """Whether the line is a flat object without other members, whose names must be plain words."""
+    pattern = _flat_object(f'"(?:{"|".join(members)})": ?+(?:{_PLAIN_VALUE})')
+    return (F.octet_length(line) <= _FLAT_BYTES) & F.rlike(line, F.lit(pattern))
 
 
 def parse_object(line: Column | str, members: Sequence[str]) -> Column:
@@ -21,6 +36,31 @@ def parse_object(line: Column | str, members: Sequence[str]) -> Column:
 
     Strings are unescaped and other values keep their JSON text; the last of repeated members wins.
 
+    One pattern checks a flat object and picks out its values. All other lines go to the parser.
+    """
+    parsed = _parse_sealed(line, members)
+    if not all(name.isidentifier() for name in members):
+        return parsed
+    named = [f'"{name}": ?+({_PLAIN_VALUE})' for name in members]
+    flat = _flat_object("|".join([*named, f'"{_PLAIN_TEXT}": ?+(?:{_PLAIN_VALUE})']))
+    groups = "\t".join(f"${i + 1}" for i in range(len(members) + 1))
+    picked = F.split(F.regexp_replace(line, f"{flat}|(?s)^.*+", groups), "\t")
+
+    def value(text: Column) -> Column:
+        unquoted = F.btrim(text, F.lit('"'))
+        return F.when((text != "") & (text != "null"), unquoted)
+
+    def values(texts: Column) -> Column:
+        found = F.transform(F.slice(texts, 2, len(members)), value)
+        return F.when(F.get(texts, 0) == "{", found).otherwise(parsed)
+
+    is_short = F.octet_length(line) <= _FLAT_BYTES
+    return F.get(F.transform(F.array(F.when(is_short, picked)), values), 0)
+
+
+def _parse_sealed(line: Column | str, members: Sequence[str]) -> Column:
+    """``parse_object`` for any line.
+
     ``from_json`` stops at the end of the first value and would accept anything behind it, such as
     a second record glued on. So the line is parsed as the first element of an array whose second
     element holds the line's hash. That seal is reached only if nothing follows the object.

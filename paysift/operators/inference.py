@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from paysift.functions.json_lines import (
+    has_only,
     marked_children,
     marked_text,
     member_name,
@@ -131,7 +132,8 @@ def infer_new_fields(lines: DataFrame, so_far: Shape | None = None) -> Shape:
     """
     shape = Shape.from_json(so_far.to_json()) if so_far else Shape("struct")
     unknown = F.array_except(F.json_object_keys("raw_record"), F.lit(list(RECORD_FIELDS)))
-    values = _children(_intact_objects(lines.where(F.size(unknown) > 0)))
+    has_unknown = ~has_only("raw_record", RECORD_FIELDS) & (F.size(unknown) > 0)
+    values = _children(_intact_objects(lines.where(has_unknown)))
     values = values.where(~F.col("path")[0].isin(*RECORD_FIELDS))
     is_nested = F.col("kind").isin(*_NESTED_KINDS)
     nested_text = F.when(is_nested, F.col("text")).alias("text")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysift.functions.json_lines import parse_object, parse_typed
+from paysift.functions.json_lines import has_only, parse_object, parse_typed
 from paysift.operators.cleaning import cast_columns, reject_reason
 from paysift.operators.frames import with_columns_once
 from paysift.operators.inference import Shape
@@ -56,7 +56,8 @@ def with_new_fields(records: DataFrame, new_fields: Shape) -> DataFrame:
     """Give bronze records a typed column for each new field, read afresh from their lines."""
     if not new_fields.members:
         return records
-    intact = F.when(~F.col("is_broken"), F.col("raw_record"))
+    adds_nothing = F.col("is_broken") | has_only("raw_record", RECORD_FIELDS)
+    intact = F.when(~adds_nothing, F.col("raw_record"))
     typed = parse_typed(intact, new_fields.spark_type(as_delivered=True))
     added = F.inline(F.array(typed.cast(new_fields.spark_type(reserved=_OWN_COLUMNS))))
     widened = records.select(*(name for name in records.columns if name in _OWN_COLUMNS), added)

@@ -3,7 +3,12 @@
 import gzip
 import json
 import math
+import random
+from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
+from paysift.functions import json_lines
 from paysift.operators import records
 from paysift.operators.inference import field_profile, infer_new_fields
 from paysift.plans.layers import ingest
@@ -76,6 +81,33 @@ def test_numbers_keep_every_digit(spark):
     assert column(records.bronze_records(lines_frame(spark, lines)), "transaction_id") == texts
 
 
+def test_flat_lines_are_read_without_the_json_parser(spark):
+    line = '{"country": "x", "amount_eur":1.50, "currency": "", "country": null, "a": "currency"}'
+    with patch.object(json_lines, "_parse_sealed", return_value=F.lit(None)):
+        bronze = records.bronze_records(lines_frame(spark, [line]))
+    assert bronze.select("amount_eur", "currency", "country").collect() == [("1.50", "", None)]
+
+
+def test_flat_and_damaged_lines_are_read_as_the_parser_reads_them(spark):
+    draw = random.Random(5)
+    values = ['"a"', '""', '"null"', '" b: ,}"', '"#"', "null", "true", "-0", "12", "1.50", "-1E+2"]
+
+    def line():
+        members = [
+            f'"{draw.choice(["a", "b", "ab", "A", ""])}":{draw.choice(["", " "])}{value}'
+            for value in draw.choices(values, k=draw.randrange(5))
+        ]
+        text = "{" + draw.choice([",", ", "]).join(members) + "}"
+        at, damage = draw.randrange(len(text) + 1), draw.choice(["", *'",:{}[]\\ \t0.e-ä'])
+        return draw.choice([text, text[:at] + damage + text[at + draw.randrange(2) :]])
+
+    lines = lines_frame(spark, [line() for _ in range(5000)])
+    ways = json_lines.parse_object, json_lines._parse_sealed
+    read = lines.select("raw_record", *(way("raw_record", ["a", "b"]) for way in ways)).collect()
+    assert [text for text, quick, parsed in read if quick != parsed] == []
+    assert 2500 < sum(quick is not None for _, quick, _ in read) < 4000
+
+
 def test_a_byte_order_mark_belongs_to_a_file_but_stays_in_an_archived_line(spark, tmp_path):
     land(tmp_path, "sent.json", ["\ufeff{}"])
     archive = frame(spark, [("archived.json", 1, "\ufeff{}")], SCHEMAS["landing_lines"])
