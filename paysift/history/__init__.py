@@ -1,17 +1,19 @@
 """Measures that compare a transaction with the rest of its customer's history.
 
-Ordinary customers share one shuffle and are measured with window functions. The few whose history
+Ordinary customers share one shuffle and are measured within their task. The few whose history
 is too long for one task are cut into slices, which learn about each other through small aggregates.
 Both ways are exact and give the same values.
 """
 
 from paysift.history.activity import RecentActivity
+from paysift.history.behavior import Behavior
 from paysift.history.busy import BusyCustomers, find_busy_customers
 from paysift.history.median import EarlierMedian
 from paysift.history.sequence import Novelty, OutOfOrder, Position
 from paysift.history.timeline import Measure, with_measures
 
 __all__ = [
+    "Behavior",
     "BusyCustomers",
     "EarlierMedian",
     "Measure",

@@ -6,6 +6,7 @@ either side without changing any of its medians. Those middle amounts are found
 to the slice, and treated there as its first rows. The work stays linear in the history.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,12 +58,15 @@ class EarlierMedian(Measure):
             .drop("_left_out")
         )
 
-    def _run_through(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        schema = StructType(list(rows.schema)).add(self.count, "long").add(self.median, "double")
-        kernel = partial(
+    def kernel(self, keys: list[str]) -> Callable:
+        """What appends both columns to Arrow batches that hold each history in order."""
+        return partial(
             add_earlier_medians, keys=keys, value=self.value, count=self.count, median=self.median
         )
-        return rows.sortWithinPartitions(*keys, *TIME_ORDER).mapInArrow(kernel, schema)
+
+    def _run_through(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        schema = StructType(list(rows.schema)).add(self.count, "long").add(self.median, "double")
+        return rows.sortWithinPartitions(*keys, *TIME_ORDER).mapInArrow(self.kernel(keys), schema)
 
     def _banded_amounts(self, slices: Slices) -> DataFrame:
         """The amounts cut into equal *bands* by size, each with the slice that is its origin."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from paysift.functions.numbers import is_finite
 from paysift.functions.times import DAY, HOUR
 from paysift.history import (
+    Behavior,
     BusyCustomers,
     EarlierMedian,
     Novelty,
@@ -42,7 +43,7 @@ def with_features(
     silver: DataFrame, busy: BusyCustomers | None = None, min_history: int = MIN_HISTORY
 ) -> DataFrame:
     """Add the five model features and keep all columns. Ordinary customers cost one shuffle."""
-    measures = [NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT]
+    measures = [Behavior(NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT)]
     return (
         with_measures(silver, measures, busy)
         .withColumn("amount_deviation_ratio", _deviation_ratio(min_history))

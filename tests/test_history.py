@@ -17,7 +17,7 @@ from paysift.schema import COUNT_FEATURES, FEATURES
 from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests import brute_force
 from tests.extracts import awkward_payments
-from tests.support import assert_same_rows, by_id, column, payment, silver_frame
+from tests.support import assert_same_rows, by_id, column, payment, physical_plan, silver_frame
 
 PAYMENTS = awkward_payments(600, seed=11)
 
@@ -55,6 +55,14 @@ def test_features_follow_their_definitions(spark, either_way):
     assert_same_rows(features, [brute_force.features(row, PAYMENTS) for row in PAYMENTS])
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 250])
+def test_features_take_one_sort_and_ignore_batch_boundaries(spark, configure, batch_size):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
+    features = behavior_features(silver_frame(spark, PAYMENTS)).select("transaction_id", *FEATURES)
+    assert physical_plan(features).count("Sort [") == 1
+    assert_same_rows(features, [brute_force.features(row, PAYMENTS) for row in PAYMENTS])
+
+
 def test_positions_and_overtaking_follow_their_definitions(spark, either_way):
     def expected(row):
         own = [r for r in PAYMENTS if r["customer_id"] == row["customer_id"]]
