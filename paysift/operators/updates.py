@@ -1,7 +1,7 @@
 """What new records and new scores change in tables that already exist.
 
-Each function takes only the stored rows that the delivery concerns, so its shuffles follow the
-size of the delivery and not that of the table.
+Each function takes the stored rows in their buckets, or only those that the delivery concerns, so
+its shuffles follow the size of the delivery and not that of the table.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     copy, replaced = F.struct(*COPY_ORDER), F.col("replaced")
     rivals = stored.select("transaction_id", copy.alias("replaced"))
-    both = delivered.join(rivals, "transaction_id", "left")
+    both = delivered.join(rivals.hint("merge"), "transaction_id", "left")
     return both.where(replaced.isNull() | (copy < replaced))
 
 

@@ -84,15 +84,12 @@ def merge_into_silver(
     changes when it is repeated, and a finished one finds none.
     """
     silver = warehouse.silver
-    delivered = checkpoint(clean_transactions(bronze))
-    rivals = silver.matching(delivered.select("transaction_id"))
-    winners = winning_copies(delivered, rivals)
+    winners = checkpoint(winning_copies(clean_transactions(bronze), silver.by_key()))
     if use_features:
-        winners = checkpoint(winners)
         affected = checkpoint(affected_customers(winners, winners.select("replaced.*")))
         histories = silver.matching(affected.select("customer_id"))
         use_features(revised_features(histories, winners, affected))
-    silver.upsert(winners)
+    silver.upsert(winners, new_where=F.isnull("replaced"), checkpointed=True)
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:

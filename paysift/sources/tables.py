@@ -207,19 +207,28 @@ class BucketedTable(PartitionedTable):
         dated = rows.select(*self.columns, _period_of(self.time_column, period))
         self._stage(dated.repartition(buckets, *self.key), folder, buckets)
 
-    def upsert(self, rows: DataFrame, delete_where: Column | bool = False) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        delete_where: Column | bool = False,
+        new_where: Column | bool = False,
+        checkpointed: bool = False,
+    ) -> None:
         """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead.
 
-        Only the partitions that gain or lose a row are rewritten, bucket by bucket.
+        Only the partitions that gain or lose a row are rewritten, bucket by bucket. ``new_where``
+        marks rows whose key is known not to be stored, and is not looked for. Rows that are
+        ``checkpointed`` already are not set aside a second time.
         """
         if not self.exists():
             self.replace(rows.where(~F.lit(delete_where)))
             return
         (period, buckets), stored = self._layout(), self._catalog_table()
         marks = _period_of(self.time_column, period), F.lit(delete_where).alias("_deleted")
-        changes = checkpoint(rows.select(*self.columns, *marks))
-        keys = changes.select(self.key).hint("merge")
-        added = changes.where("NOT _deleted").drop("_deleted")
+        changes = rows.select(*self.columns, *marks, F.lit(new_where).alias("_new"))
+        changes = changes if checkpointed else checkpoint(changes)
+        keys = changes.where("_new IS NOT TRUE").select(self.key).hint("merge")
+        added = changes.where("NOT _deleted").drop("_deleted", "_new")
 
         losing = stored.join(keys, self.key, "left_semi").select(PARTITION)
         if touched := _partition_values(losing.union(added.select(PARTITION))):
