@@ -60,7 +60,7 @@ def score_delivery(warehouse: Warehouse, bronze: DataFrame, forest: Forest) -> N
 
     def store_and_score(revised: DataFrame) -> None:
         revised = checkpoint(revised)
-        warehouse.features.upsert(revised)
+        warehouse.features.upsert(revised, checkpointed=True)
         flagged = forest.flag(revised.where("is_inserted"))
         training_rows = F.lit(forest.training_rows).cast("bigint")
         warehouse.delivery_scores.upsert(flagged.withColumn("training_rows", training_rows))

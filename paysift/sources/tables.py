@@ -230,8 +230,11 @@ class BucketedTable(PartitionedTable):
         keys = changes.where("_new IS NOT TRUE").select(self.key).hint("merge")
         added = changes.where("NOT _deleted").drop("_deleted", "_new")
 
-        losing = stored.join(keys, self.key, "left_semi").select(PARTITION)
-        if touched := _partition_values(losing.union(added.select(PARTITION))):
+        touched = _partition_values(added)
+        if others := sorted(self._partitions().keys() - touched):
+            losing = stored.where(F.col(PARTITION).isin(others)).join(keys, self.key, "left_semi")
+            touched += _partition_values(losing)
+        if touched:
             kept = stored.where(F.col(PARTITION).isin(touched)).join(keys, self.key, "left_anti")
             merged = kept.unionByName(added.repartition(buckets, *self.key))
             self._stage(merged, self._folder_for_partitions(touched, self.schema), buckets)

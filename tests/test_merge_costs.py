@@ -5,7 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
+from paysift.model.fitting import fit_forest
+from paysift.model.forest import ForestSettings
 from paysift.plans import layers
+from paysift.plans.modelling import score_delivery
 from tests.support import as_record, bronze_frame, by_id, payment
 
 HISTORY = [payment(f"t{n:02d}", "hot" if n % 2 else f"c{n % 10}", 100 * n) for n in range(40)]
@@ -40,3 +43,11 @@ def test_a_delivery_is_set_aside_once_on_its_way_into_silver(warehouse, delivery
         layers.merge_into_features(warehouse, delivery)
     assert len(stored) == 1
     assert by_id(warehouse.silver.read()) == by_id(HISTORY + DELIVERY)
+
+
+def test_revised_features_are_set_aside_once_for_storing_and_scoring(warehouse, delivery):
+    forest = fit_forest(warehouse.features.read(), ForestSettings(n_trees=2))
+    with checkpoints_with(delivery, "is_new_country") as stored:
+        score_delivery(warehouse, delivery, forest)
+    assert sum("currency" in rows.columns for rows in stored) == 1
+    assert by_id(warehouse.delivery_scores.read()).keys() == by_id(DELIVERY).keys()
