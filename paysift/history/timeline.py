@@ -45,24 +45,29 @@ class Measure(ABC):
 
 
 def with_measures(
-    transactions: DataFrame, measures: Sequence[Measure], busy: BusyCustomers | None = None
+    transactions: DataFrame,
+    measures: Sequence[Measure],
+    busy: BusyCustomers | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add the columns of each measure to silver rows.
 
     Leave ``busy`` out if the rows are a stored table, which is then scanned a few times. If they
     are a costly plan, find ``busy`` in that plan's source, and they are computed only once.
+    With ``rescan`` they are computed twice instead, and only the busy customers' rows are stored.
 
     List an ``EarlierMedian`` last: Spark forgets the partitioning of rows that pass through Python.
     """
     rows = transactions
     if busy is None:
         busy = find_busy_customers(transactions)
-    elif busy:
+    elif busy and not rescan:
         rows = checkpoint(rows)
     if not busy:
         return _measure_whole(rows, measures, busy.other_rows)
     ordinary = _measure_whole(rows.where(~busy.own_row()), measures, busy.other_rows)
-    return ordinary.unionByName(_measure_sliced(rows.where(busy.own_row()), measures, busy.slices))
+    long = checkpoint(rows.where(busy.own_row())) if rescan else rows.where(busy.own_row())
+    return ordinary.unionByName(_measure_sliced(long, measures, busy.slices))
 
 
 def _with_second(rows: DataFrame) -> DataFrame:

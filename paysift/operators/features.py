@@ -40,12 +40,15 @@ def _deviation_ratio(min_history: int) -> Column:
 
 
 def with_features(
-    silver: DataFrame, busy: BusyCustomers | None = None, min_history: int = MIN_HISTORY
+    silver: DataFrame,
+    busy: BusyCustomers | None = None,
+    min_history: int = MIN_HISTORY,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add the five model features and keep all columns. Ordinary customers cost one shuffle."""
     measures = [Behavior(NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT)]
     return (
-        with_measures(silver, measures, busy)
+        with_measures(silver, measures, busy, rescan)
         .withColumn("amount_deviation_ratio", _deviation_ratio(min_history))
         .drop(USUAL_AMOUNT.count, USUAL_AMOUNT.median)
     )

@@ -65,8 +65,13 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = wanted.columns
     if is_small(wanted):
         return rows.join(F.broadcast(wanted), keys, "left_semi")
+    return join_skewed(rows_with_hashes(rows, wanted), wanted, keys, "left_semi")
+
+
+def rows_with_hashes(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All of ``rows_with_keys`` and a few more, found by the bitmap alone: no row is shuffled."""
+    keys = wanted.columns
     word, bit = F.pmod(F.xxhash64(*keys), _BITMAP_WORDS), F.pmod(F.hash(*keys), 64)
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(bits.alias("_bits")))
-    likely = rows.join(bitmap, [word == F.col("_word"), F.getbit("_bits", bit) == 1], "left_semi")
-    return join_skewed(likely, wanted, keys, "left_semi")
+    return rows.join(bitmap, [word == F.col("_word"), F.getbit("_bits", bit) == 1], "left_semi")

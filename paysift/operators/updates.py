@@ -47,8 +47,9 @@ def affected_customers(gained: DataFrame, lost: DataFrame) -> DataFrame:
 def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame) -> DataFrame:
     """Every feature row that the ``winners`` can change; ``is_inserted`` marks the new ones.
 
-    ``stored`` is the silver history of the ``affected`` customers. Features only look back, so
-    their rows before ``changed_since`` stay as they are and are left out.
+    ``stored`` holds the silver history of the ``affected`` customers; other rows are ignored.
+    Features only look back, so their rows before ``changed_since`` stay as they are and are left
+    out.
     """
     replaced_ids = winners.where("replaced IS NOT NULL").select("transaction_id")
     kept = stored.join(broadcast_if_small(replaced_ids), "transaction_id", "left_anti")
@@ -57,7 +58,7 @@ def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame)
     )
     busy = find_busy_customers(stored.select("customer_id").union(winners.select("customer_id")))
     return (
-        with_features(join_skewed(histories, affected, ["customer_id"]), busy)
+        with_features(join_skewed(histories, affected, ["customer_id"]), busy, rescan=True)
         .where(F.unix_seconds("transaction_timestamp") >= F.col("changed_since"))
         .select(*FEATURE_COLUMNS, "is_inserted")
     )

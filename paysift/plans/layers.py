@@ -11,7 +11,7 @@ from paysift.operators.cleaning import clean_transactions, rejected_records
 from paysift.operators.features import behavior_features
 from paysift.operators.frames import union_all
 from paysift.operators.inference import infer_new_fields
-from paysift.operators.joins import rows_with_keys
+from paysift.operators.joins import rows_with_hashes, rows_with_keys
 from paysift.operators.records import bronze_records, new_fields_of, with_new_fields
 from paysift.operators.updates import affected_customers, revised_features, winning_copies
 from paysift.sources.landing import stream_lines
@@ -87,7 +87,7 @@ def merge_into_silver(
     winners = checkpoint(winning_copies(clean_transactions(bronze), silver.by_key()))
     if use_features:
         affected = checkpoint(affected_customers(winners, winners.select("replaced.*")))
-        histories = silver.matching(affected.select("customer_id"))
+        histories = rows_with_hashes(silver.read(), affected.select("customer_id"))
         use_features(revised_features(histories, winners, affected))
     silver.upsert(winners, new_where=F.isnull("replaced"), checkpointed=True)
 

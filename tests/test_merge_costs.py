@@ -9,7 +9,10 @@ from paysift.model.fitting import fit_forest
 from paysift.model.forest import ForestSettings
 from paysift.plans import layers
 from paysift.plans.modelling import score_delivery
-from tests.support import as_record, bronze_frame, by_id, payment
+from paysift.schema import FEATURES
+from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from tests import brute_force
+from tests.support import as_record, assert_same_rows, bronze_frame, by_id, payment
 
 HISTORY = [payment(f"t{n:02d}", "hot" if n % 2 else f"c{n % 10}", 100 * n) for n in range(40)]
 DELIVERY = [payment(f"new {name}", name, 3850, load=1) for name in ("hot", "c0", "c2")]
@@ -51,3 +54,15 @@ def test_revised_features_are_set_aside_once_for_storing_and_scoring(warehouse,
         score_delivery(warehouse, delivery, forest)
     assert sum("currency" in rows.columns for rows in stored) == 1
     assert by_id(warehouse.delivery_scores.read()).keys() == by_id(DELIVERY).keys()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_only_busy_histories_are_set_aside(warehouse, delivery, configure, broadcast_bytes):
+    configure(HOT_KEY_ROWS, 10)
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    with checkpoints_with(delivery, "is_inserted") as stored:
+        layers.merge_into_features(warehouse, delivery)
+    assert {row.customer_id for rows in stored for row in rows.collect()} == {"hot"}
+    rows, features = HISTORY + DELIVERY, warehouse.features.read()
+    expected = [brute_force.features(row, rows) for row in rows]
+    assert_same_rows(features.select("transaction_id", *FEATURES), expected)
