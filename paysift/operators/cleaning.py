@@ -1,5 +1,6 @@
 """From bronze records, whose fields are delivered text, to one typed row per transaction."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,13 @@ from paysift.functions.numbers import is_finite
 from paysift.functions.parsing import parse_amount, parse_timestamp, standardize_code
 from paysift.operators.frames import with_columns_once
 from paysift.schema import CODE_FIELDS, COLUMN_TYPES, IDENTITY, LINEAGE, RECORD_FIELDS
+from paysift.session import shuffle_partitions, task_rows
 
 # Of several valid copies of a transaction, the least in this order is kept.
 COPY_ORDER = (*LINEAGE, "customer_id", "transaction_timestamp", "amount_eur", *CODE_FIELDS)
 
 _BRONZE_TYPES = dict.fromkeys(RECORD_FIELDS, "string") | {c: COLUMN_TYPES[c] for c in LINEAGE}
+_ID_CLASSES = 4096
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -81,6 +84,29 @@ def clean_transactions(bronze: DataFrame) -> DataFrame:
     return deduplicate(valid_records(bronze))
 
 
+def clean_table(bronze: DataFrame) -> DataFrame:
+    """``clean_transactions`` in tasks that stay small. The ids are read first, so give a table.
+
+    Dropping copies before the shuffle sorts a whole input split, so it is kept for the hash classes
+    that a much repeated id has crowded. The tasks are a multiple of the shuffle partitions, so
+    each holds the ids of one bucket.
+    """
+    n_rows, limit = bronze.count(), task_rows(bronze.sparkSession)
+    if n_rows <= limit:
+        return clean_transactions(bronze)
+    id_class = F.pmod(F.xxhash64("transaction_id"), _ID_CLASSES)
+    ids = require_not_null(cast_columns(bronze, _BRONZE_TYPES), ["transaction_id"])
+    is_crowded = F.col("count") > n_rows / _ID_CLASSES + limit / 4
+    crowded = [row[0] for row in ids.groupBy(id_class).count().where(is_crowded).collect()]
+    records = valid_records(bronze)
+    if crowded:
+        thinned = deduplicate(records.where(id_class.isin(crowded)))
+        records = records.where(~id_class.isin(crowded)).union(thinned)
+    width = shuffle_partitions(bronze.sparkSession)
+    tasks = width * math.ceil(n_rows / limit / width)
+    return deduplicate(records.repartition(tasks, "transaction_id"))
+
+
 def reject_reason() -> Column:
     """The first rule that a bronze record breaks, or null if it is valid."""
     amount = parse_amount("amount_eur")

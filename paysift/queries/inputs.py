@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from paysift.history import BusyCustomers, find_busy_customers
-from paysift.operators.cleaning import clean_transactions
+from paysift.operators.cleaning import clean_table
 from paysift.operators.features import behavior_features, sanitize_features
 from paysift.operators.queue import scored_features
 from paysift.operators.records import bronze_records
@@ -51,7 +51,7 @@ class Inputs(Dataset):
         return find_busy_customers(self.table("bronze_transactions"))
 
     def silver(self) -> DataFrame:
-        return clean_transactions(self.bronze())
+        return clean_table(self.bronze())
 
     def features(self) -> DataFrame:
         return behavior_features(self.silver(), self.busy())

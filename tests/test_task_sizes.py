@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.history import arrival
-from paysift.operators import features
+from paysift.operators import cleaning, features
 from paysift.plans import publishing
 from paysift.queries.features import delivery_rollback, features_incremental_upsert
 from paysift.queries.inputs import Inputs
@@ -30,6 +30,10 @@ def silver(spark, configure):
     )
 
 
+def as_bronze(silver):
+    return silver.withColumn("transaction_timestamp", F.lit("2026-07-01"))
+
+
 def largest_task(df):
     per_task = df.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
     return max(row[1] for row in per_task.groupBy("task").agg(F.count("content")).collect())
@@ -44,6 +48,20 @@ def test_baselines_are_summed_up_in_the_same_small_tasks(silver):
     assert largest_task(features.customer_baselines(silver)) < 1.5 * LIMIT
 
 
+def test_a_larger_table_gets_more_tasks_for_dropping_its_copies(spark, silver):
+    with patch.object(Inputs, "bronze", return_value=as_bronze(silver)):
+        assert largest_task(Inputs(spark, "").silver()) < 1.5 * LIMIT
+
+
+def test_a_much_repeated_id_is_thinned_out_before_it_is_dealt(silver):
+    copies = as_bronze(silver).withColumn("transaction_id", F.lit("7"))
+    bronze = as_bronze(silver).union(copies)
+    with patch.object(cleaning, "deduplicate", wraps=cleaning.deduplicate) as deduplicate:
+        cleaned = cleaning.clean_table(bronze)
+    assert largest_task(deduplicate.call_args.args[0]) < 1.5 * LIMIT
+    assert sorted(cleaned.collect()) == sorted(cleaning.clean_transactions(bronze).collect())
+
+
 def test_a_larger_batch_gets_more_tasks_for_its_arrival_counts(silver):
     with patch.object(arrival, "_steps", wraps=arrival._steps) as steps:
         arrival.arrival_features(silver, silver.limit(0))
