@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.times import utc_date
-from paysift.operators.cleaning import clean_transactions, rejected_records
+from paysift.operators.cleaning import clean_table, clean_transactions, rejected_records
 from paysift.operators.features import behavior_features
 from paysift.operators.frames import union_all
 from paysift.operators.inference import infer_new_fields
@@ -56,7 +56,7 @@ def ingest(
 
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Replace the silver table by the cleaned ``bronze`` and return its stored rows."""
-    warehouse.silver.replace(clean_transactions(bronze))
+    warehouse.silver.replace(clean_table(bronze), dealt=True)
     return warehouse.silver.read()
 
 

@@ -201,11 +201,12 @@ class BucketedTable(PartitionedTable):
         found = self._catalog_table().join(wanted.hint("merge"), self.key, "left_semi")
         return found.select(self.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, dealt: bool = False) -> None:
+        """Rows ``dealt`` by key over a multiple of the shuffle partitions stay in their tasks."""
         period, buckets = partition_period(self.spark), shuffle_partitions(self.spark)
         folder = self._new_folder(f"{period}-{buckets}-{_SNAPSHOT}", self.schema)
         dated = rows.select(*self.columns, _period_of(self.time_column, period))
-        self._stage(dated.repartition(buckets, *self.key), folder, buckets)
+        self._stage(dated if dealt else dated.repartition(buckets, *self.key), folder, buckets)
 
     def upsert(
         self,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysift.history import arrival
 from paysift.operators import cleaning, features
-from paysift.plans import publishing
+from paysift.plans import layers, publishing
 from paysift.queries.features import delivery_rollback, features_incremental_upsert
 from paysift.queries.inputs import Inputs
 from paysift.queries.profiling import layer_row_counts
@@ -62,6 +62,15 @@ def test_a_much_repeated_id_is_thinned_out_before_it_is_dealt(silver):
     assert sorted(cleaned.collect()) == sorted(cleaning.clean_transactions(bronze).collect())
 
 
+def test_a_large_refresh_shuffles_and_sorts_once_before_it_writes(warehouse, silver):
+    with patch.object(warehouse.silver, "_stage", wraps=warehouse.silver._stage) as stage:
+        layers.refresh_silver(warehouse, as_bronze(silver))
+    plan = physical_plan(stage.call_args.args[0])
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert largest_task(stage.call_args.args[0]) < 1.5 * LIMIT
+    assert warehouse.silver.matching(silver.select("transaction_id")).count() == silver.count()
+
+
 def test_a_larger_batch_gets_more_tasks_for_its_arrival_counts(silver):
     with patch.object(arrival, "_steps", wraps=arrival._steps) as steps:
         arrival.arrival_features(silver, silver.limit(0))
