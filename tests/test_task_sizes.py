@@ -10,7 +10,7 @@ from paysift.operators import cleaning, features
 from paysift.plans import layers, publishing
 from paysift.queries.features import delivery_rollback, features_incremental_upsert
 from paysift.queries.inputs import Inputs
-from paysift.queries.profiling import layer_row_counts
+from paysift.queries.profiling import layer_row_counts, missing_value_counts
 from paysift.session import TASK_ROWS
 from tests.support import physical_plan
 
@@ -71,6 +71,14 @@ def test_a_large_refresh_shuffles_and_sorts_once_before_it_writes(warehouse, sil
     assert warehouse.silver.matching(silver.select("transaction_id")).count() == silver.count()
 
 
+def test_missing_values_of_a_large_table_are_counted_after_two_sorts(spark, silver):
+    with patch.object(Inputs, "table", return_value=as_bronze(silver)):
+        counts = missing_value_counts(spark, "")
+    assert physical_plan(counts).count("Sort [") == 2
+    currency = counts.where("column_name = 'currency'").select("layer", "missing_rows")
+    assert dict(currency.collect()) == {"bronze": 20 * LIMIT, "features": 20 * LIMIT}
+
+
 def test_a_larger_batch_gets_more_tasks_for_its_arrival_counts(silver):
     with patch.object(arrival, "_steps", wraps=arrival._steps) as steps:
         arrival.arrival_features(silver, silver.limit(0))
