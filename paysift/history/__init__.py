@@ -8,6 +8,7 @@ Both ways are exact and give the same values.
 from paysift.history.activity import RecentActivity
 from paysift.history.behavior import Behavior
 from paysift.history.busy import BusyCustomers, find_busy_customers
+from paysift.history.facts import CustomerFacts
 from paysift.history.median import EarlierMedian
 from paysift.history.sequence import Novelty, OutOfOrder, Position
 from paysift.history.timeline import Measure, with_measures
@@ -15,6 +16,7 @@ from paysift.history.timeline import Measure, with_measures
 __all__ = [
     "Behavior",
     "BusyCustomers",
+    "CustomerFacts",
     "EarlierMedian",
     "Measure",
     "Novelty",

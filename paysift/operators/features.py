@@ -14,6 +14,7 @@ from paysift.history import (
     Behavior,
     BusyCustomers,
     EarlierMedian,
+    Measure,
     Novelty,
     Position,
     RecentActivity,
@@ -44,9 +45,13 @@ def with_features(
     busy: BusyCustomers | None = None,
     min_history: int = MIN_HISTORY,
     rescan: bool = False,
+    also: Sequence[Measure] = (),
 ) -> DataFrame:
-    """Add the five model features and keep all columns. Ordinary customers cost one shuffle."""
-    measures = [Behavior(NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT)]
+    """Add the five model features and keep all columns. Ordinary customers cost one shuffle.
+
+    The measures in ``also`` share that shuffle.
+    """
+    measures = [*also, Behavior(NEW_COUNTRY, RecentActivity(VELOCITY, DISPERSION), USUAL_AMOUNT)]
     return (
         with_measures(silver, measures, busy, rescan)
         .withColumn("amount_deviation_ratio", _deviation_ratio(min_history))

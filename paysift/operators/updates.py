@@ -7,7 +7,7 @@ its shuffles follow the size of the delivery and not that of the table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.history import find_busy_customers
+from paysift.history import CustomerFacts, find_busy_customers
 from paysift.operators.cleaning import COPY_ORDER
 from paysift.operators.features import with_features
 from paysift.operators.joins import broadcast_if_small, join_skewed
@@ -19,6 +19,7 @@ from paysift.schema import (
     RAW_SCORE,
     RECORD_FIELDS,
 )
+from paysift.sources.scratch import checkpoint
 
 
 def winning_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def revised_features(stored: DataFrame, winners: DataFrame, affected: DataFrame)
     Features only look back, so their rows before ``changed_since`` stay as they are and are left
     out.
     """
-    replaced_ids = winners.where("replaced IS NOT NULL").select("transaction_id")
+    replaced_ids = checkpoint(winners.where("replaced IS NOT NULL").select("transaction_id"))
     kept = stored.join(broadcast_if_small(replaced_ids), "transaction_id", "left_anti")
     histories = kept.select(*RECORD_FIELDS, F.lit(False).alias("is_inserted")).unionByName(
         winners.select(*RECORD_FIELDS, F.isnull("replaced").alias("is_inserted"))
     )
     busy = find_busy_customers(stored.select("customer_id").union(winners.select("customer_id")))
     return (
-        with_features(join_skewed(histories, affected, ["customer_id"]), busy, rescan=True)
+        with_features(histories, busy, rescan=True, also=[CustomerFacts(affected, busy)])
         .where(F.unix_seconds("transaction_timestamp") >= F.col("changed_since"))
         .select(*FEATURE_COLUMNS, "is_inserted")
     )

@@ -89,7 +89,7 @@ def merge_into_silver(
         affected = checkpoint(affected_customers(winners, winners.select("replaced.*")))
         histories = rows_with_hashes(silver.read(), affected.select("customer_id"))
         use_features(revised_features(histories, winners, affected))
-    silver.upsert(winners, new_where=F.isnull("replaced"), checkpointed=True)
+    silver.upsert(winners, new_where=F.isnull("replaced"), checkpointed=True, dealt=True)
 
 
 def merge_into_features(warehouse: Warehouse, bronze: DataFrame) -> None:

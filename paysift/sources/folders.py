@@ -21,6 +21,10 @@ class Folder:
     def make(self, child: str) -> None:
         self._files.mkdirs(self._child(child))
 
+    def move(self, child: str, new_name: str) -> None:
+        if not self._files.rename(self._child(child), self._child(new_name)):
+            raise OSError(f"could not move {child} to {new_name} in {self.path}")
+
     def delete(self, child: str) -> None:
         self._files.delete(self._child(child), True)
 

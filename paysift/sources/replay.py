@@ -3,13 +3,18 @@
 The generators deliver one wave at a time and yield its number once its files are in place.
 """
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.frames import for_sketching
 from paysift.operators.ordering import number_rows
+from paysift.session import task_rows
+from paysift.sources.folders import Folder
 from paysift.sources.landing import DELIVERY_FOLDER
 from paysift.sources.scratch import checkpoint
 
@@ -53,17 +58,41 @@ def land_files_in_waves(archive: DataFrame, folder: str, waves: int) -> Iterator
 
 
 def feed_in_waves(rows: DataFrame, time_column: str, folder: str, waves: int) -> Iterator[int]:
-    """Append rows to a Parquet folder in order of time. Rows of one instant stay together."""
-    second = F.unix_seconds(time_column)
+    """Append rows to a Parquet folder in order of time. Rows of one instant stay together.
+
+    A wave may lie in only a few splits of ``rows``. So that no core idles, all waves are written
+    side by side into a subfolder that readers skip, in files small enough to share out evenly.
+    """
+    spark = rows.sparkSession
     shares = [wave / waves for wave in range(1, waves)]
-    seconds = for_sketching(rows.select(second.alias("second")))
+    seconds = for_sketching(rows.select(F.unix_seconds(time_column).alias("second")))
     cuts = seconds.approxQuantile("second", shares, _WAVE_SIZE_ERROR)
-    wave_of_row = _wave_of(second, enumerate(cuts, 2))
-    for wave in range(1, waves + 1):
-        rows.where(wave_of_row == wave).write.mode("append").parquet(folder)
+    feed, waiting = Folder(spark, folder), f"_waiting-{uuid.uuid4().hex}"
+
+    def write(wave: int) -> None:
+        writer = rows.where(_in_wave(F.col(time_column), cuts, wave)).write
+        writer.option("maxRecordsPerFile", task_rows(spark)).parquet(f"{folder}/{waiting}/{wave}")
+
+    numbers = range(1, waves + 1)
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), wave) for wave in numbers]
+    for wave, written in zip(numbers, writes):
+        written.result()
+        for file in feed.find(f"{waiting}/{wave}/*.parquet"):
+            feed.move(file, file.rpartition("/")[2])
         yield wave
 
 
+def _in_wave(time: Column, cuts: Sequence[float], wave: int) -> Column:
+    """Whether a time lies between a wave's cuts, in a form by which a scan skips the other rows.
+
+    Rows without a time are in wave 1.
+    """
+    reached = [time.isNotNull() & (time >= F.timestamp_seconds(F.lit(int(cut)))) for cut in cuts]
+    begun, never = dict(enumerate([F.lit(True), *reached], 1)), F.lit(False)
+    return begun.get(wave, never) & ~begun.get(wave + 1, never)
+
+
 def _wave_of(key: Column, first_keys: Iterable[tuple[int, object]]) -> Column:
     """The last wave whose first key is not above ``key``, or wave 1."""
     wave = F.lit(1)

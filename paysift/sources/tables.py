@@ -214,15 +214,16 @@ class BucketedTable(PartitionedTable):
         delete_where: Column | bool = False,
         new_where: Column | bool = False,
         checkpointed: bool = False,
+        dealt: bool = False,
     ) -> None:
         """Add or replace ``rows``; those that meet ``delete_where`` remove their key instead.
 
         Only the partitions that gain or lose a row are rewritten, bucket by bucket. ``new_where``
         marks rows whose key is known not to be stored, and is not looked for. Rows that are
-        ``checkpointed`` already are not set aside a second time.
+        ``checkpointed`` already are not set aside a second time. ``dealt`` is as in ``replace``.
         """
         if not self.exists():
-            self.replace(rows.where(~F.lit(delete_where)))
+            self.replace(rows.where(~F.lit(delete_where)), dealt)
             return
         (period, buckets), stored = self._layout(), self._catalog_table()
         marks = _period_of(self.time_column, period), F.lit(delete_where).alias("_deleted")
@@ -237,7 +238,9 @@ class BucketedTable(PartitionedTable):
             touched += _partition_values(losing)
         if touched:
             kept = stored.where(F.col(PARTITION).isin(touched)).join(keys, self.key, "left_anti")
-            merged = kept.unionByName(added.repartition(buckets, *self.key))
+            in_buckets = dealt and buckets == shuffle_partitions(rows.sparkSession)
+            added = added if in_buckets else added.repartition(buckets, *self.key)
+            merged = kept.unionByName(added)
             self._stage(merged, self._folder_for_partitions(touched, self.schema), buckets)
 
     def _stage(self, rows: DataFrame, folder: str, buckets: int) -> None:

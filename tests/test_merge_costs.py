@@ -10,9 +10,9 @@ from paysift.model.forest import ForestSettings
 from paysift.plans import layers
 from paysift.plans.modelling import score_delivery
 from paysift.schema import FEATURES
-from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from paysift.session import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
 from tests import brute_force
-from tests.support import as_record, assert_same_rows, bronze_frame, by_id, payment
+from tests.support import as_record, assert_same_rows, bronze_frame, by_id, payment, physical_plan
 
 HISTORY = [payment(f"t{n:02d}", "hot" if n % 2 else f"c{n % 10}", 100 * n) for n in range(40)]
 DELIVERY = [payment(f"new {name}", name, 3850, load=1) for name in ("hot", "c0", "c2")]
@@ -66,3 +66,29 @@ def test_only_busy_histories_are_set_aside(warehouse, delivery, configure, broad
     rows, features = HISTORY + DELIVERY, warehouse.features.read()
     expected = [brute_force.features(row, rows) for row in rows]
     assert_same_rows(features.select("transaction_id", *FEATURES), expected)
+
+
+def test_histories_are_sorted_once_however_many_customers_change(warehouse, delivery, configure):
+    configure(BROADCAST_BYTES, 0)
+    plans = []
+    layers.merge_into_silver(warehouse, delivery, lambda rows: plans.append(physical_plan(rows)))
+    assert plans[0].count("Sort [") == 1
+
+
+def test_new_silver_rows_are_not_dealt_into_their_buckets_again(warehouse, delivery):
+    with patch.object(warehouse.silver, "_stage", wraps=warehouse.silver._stage) as stage:
+        layers.merge_into_silver(warehouse, delivery)
+    assert "REPARTITION" not in physical_plan(stage.call_args.args[0])
+    assert by_id(warehouse.silver.matching(delivery.select("transaction_id"))) == by_id(DELIVERY)
+
+
+@pytest.mark.parametrize("task_rows", [4, 20, 1000])
+def test_skew_handling_never_cuts_a_history(warehouse, delivery, configure, task_rows):
+    configure(TASK_ROWS, task_rows)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1)
+    layers.merge_into_features(warehouse, delivery)
+    rows, features = HISTORY + DELIVERY, warehouse.features.read()
+    expected = [brute_force.features(row, rows) for row in rows]
+    assert_same_rows(features.select("transaction_id", *FEATURES), expected)
