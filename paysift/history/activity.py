@@ -63,7 +63,7 @@ class RecentActivity(Measure):
             .where(F.col("_period") == own_period)
             .withColumn(SLICE, F.explode(F.sequence("_first_slice", "_last_slice")))
         )
-        keys = ["customer_id", SECOND, SLICE]
+        keys = [SECOND, "customer_id", SLICE]
         return rows.join(per_second.select(*keys, *self.counts, *self.distinct), keys)
 
     def _digest(self, rows: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paysift.history.activity import RecentActivity
-from paysift.history.behavior_kernel import add_activity
+from paysift.history.behavior_kernel import add_activity, ordered_histories
 from paysift.history.median import EarlierMedian
 from paysift.history.sequence import Novelty
 from paysift.history.timeline import SECOND, TIME_ORDER, Measure, Slices
 
+_GROUP = "_customer_hash"
+
 
 @dataclass(frozen=True)
 class Behavior(Measure):
@@ -46,9 +48,13 @@ class Behavior(Measure):
         schema = StructType(list(rows.schema))
         for name, kind in added.items():
             schema.add(name, kind)
-        # Spark sorts fastest when the first eight bytes decide, and ids tend to begin alike.
-        in_order = rows.sortWithinPartitions(F.xxhash64("customer_id"), "customer_id", *TIME_ORDER)
-        return in_order.mapInArrow(lambda batches: add_medians(add_counts(batches)), schema)
+        # By one number, Spark sorts without comparing rows. The order in time is cheaper in Arrow.
+        in_order = partial(ordered_histories, group=_GROUP, key="customer_id", by=TIME_ORDER)
+        return (
+            rows.withColumn(_GROUP, F.xxhash64("customer_id"))
+            .sortWithinPartitions(_GROUP)
+            .mapInArrow(lambda batches: add_medians(add_counts(in_order(batches))), schema)
+        )
 
     def over_slices(self, rows: DataFrame, slices: Slices) -> DataFrame:
         for measure in (self.novelty, self.activity, self.usual):

@@ -1,6 +1,6 @@
 """Novelty and recent activity inside one task, for rows that are sorted for the median anyway."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,19 @@ from paysift.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+def ordered_histories(
+    batches: Iterator[pa.RecordBatch], group: str, key: str, by: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Batches of whole histories, each in order, from rows that come ``group`` by group.
+
+    A group holds all rows of one ``key``, or of a few. Its column is dropped.
+    """
+    for batch in _whole_histories(batches, group):
+        places = batch.select(list(by)).add_column(0, key, pa.array(_codes(batch[key])))
+        order = pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
+        yield batch.drop_columns([group]).take(order)
+
+
 def add_activity(
     batches: Iterator[pa.RecordBatch],
     key: str,
@@ -19,9 +32,9 @@ def add_activity(
     counts: Mapping[str, int],
     distinct: Mapping[str, tuple[str, int]],
 ) -> Iterator[pa.RecordBatch]:
-    """Append the columns of ``Novelty`` and ``RecentActivity`` to histories in order of time."""
+    """Append the columns of ``Novelty`` and ``RecentActivity`` to ``ordered_histories``."""
     beyond = 1 + max([*counts.values(), *(span for _, span in distinct.values())], default=0)
-    for batch in _whole_histories(batches, key):
+    for batch in batches:
         owners = _codes(batch[key])
         is_first = np.diff(owners, prepend=-1) != 0
         # One clock runs through all histories, and jumps past every horizon between two of them.

@@ -66,7 +66,7 @@ def with_measures(
     if not busy:
         return _measure_whole(rows, measures, busy.other_rows)
     ordinary = _measure_whole(rows.where(~busy.own_row()), measures, busy.other_rows)
-    long = checkpoint(rows.where(busy.own_row())) if rescan else rows.where(busy.own_row())
+    long = checkpoint(rows.where(busy.own_row()))
     return ordinary.unionByName(_measure_sliced(long, measures, busy.slices))
 
 

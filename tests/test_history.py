@@ -1,6 +1,7 @@
 """Measures over customer histories, whole and sliced, against their definitions."""
 
 import random
+import re
 import statistics
 from itertools import batched
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from paysift.history import OutOfOrder, Position, find_busy_customers, with_measures
 from paysift.history.arrival import arrival_features
+from paysift.history.behavior_kernel import ordered_histories
 from paysift.history.median_kernel import add_earlier_medians
 from paysift.operators.features import amount_deviation, behavior_features, sanitize_features
 from paysift.schema import COUNT_FEATURES, FEATURES
@@ -63,6 +65,22 @@ def test_features_take_one_sort_and_ignore_batch_boundaries(spark, configure, ba
     assert_same_rows(features, [brute_force.features(row, PAYMENTS) for row in PAYMENTS])
 
 
+def test_histories_are_gathered_by_sorting_on_one_stored_number(spark):
+    plan = physical_plan(behavior_features(silver_frame(spark, PAYMENTS)))
+    (keys,) = re.findall(r"Sort \[(.*?)\]", plan)
+    assert re.fullmatch(r"\w+#\d+L ASC NULLS FIRST", keys)
+
+
+@pytest.mark.parametrize("batch_size", [1, 4, 50])
+def test_histories_that_share_a_group_come_apart_and_in_order(batch_size):
+    ids = ["", "Z", "a", "\uffff", "\U00010000"]
+    wanted = [{"key": key, "time": time, "id": i} for key in "ab" for time in (-1, 2) for i in ids]
+    rows = [row | {"group": 7} for row in random.Random(1).sample(wanted, len(wanted))]
+    batches = (pa.RecordBatch.from_pylist(list(part)) for part in batched(rows, batch_size))
+    (ordered,) = ordered_histories(batches, "group", "key", ["time", "id"])
+    assert ordered.to_pylist() in (wanted, wanted[10:] + wanted[:10])
+
+
 def test_positions_and_overtaking_follow_their_definitions(spark, either_way):
     def expected(row):
         own = [r for r in PAYMENTS if r["customer_id"] == row["customer_id"]]
