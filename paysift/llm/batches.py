@@ -1,7 +1,7 @@
 """Moves rows between Arrow batches and Python inside a task, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,24 @@ def chunks_of(items: Iterable, limit: int = 1 << 18, size: Callable = len) -> It
         yield chunk
 
 
+def byte_chunks(values: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Strings or binary values without nulls, in even runs of about ``limit`` bytes at most.
+
+    Each run is the number of its first value, its bytes (not copied), and the values' offsets.
+    """
+    if not len(values):
+        return
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    ends = offsets - offsets[0] + np.arange(len(offsets))  # Empty values count as well.
+    cuts = np.searchsorted(ends, np.linspace(0, ends[-1], 2 + ends[-1] // limit))
+    for first, last in pairwise(sorted(set(cuts.tolist()))):
+        bounds = offsets[first : last + 1]
+        yield first, data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack rows into batches of a few megabytes. Only the last column may hold long values."""
     last_is_long = pa.types.is_binary(schema.types[-1])

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.batches import chunks_of, values_of
+from paysift.llm.batches import byte_chunks, chunks_of
 from paysift.llm.corpus import ROW_KEY, attach, batch_function, row_key, whole_text
 from paysift.llm.latent_space import (
     PASSAGE_WORDS,
@@ -26,13 +26,18 @@ from paysift.llm.latent_space import (
     squared_lengths,
     terms_of,
 )
-from paysift.llm.words import Words, distinct, plain
+from paysift.llm.words import Words, distinct, offsets_of, plain, plain_texts
 from paysift.operators.frames import union_all
 from paysift.sources.scratch import checkpoint
 
 _LEAKS = "array<struct<item_id: long, lcs_share: double, answer_share: double>>"
 _LEAK_FIELDS = {"item_id": pa.int64(), "lcs_share": pa.float64(), "answer_share": pa.float64()}
+_BYTES_AT_A_TIME = 1 << 21
 _COSINES_AT_A_TIME = 1 << 20
+_PASSAGES_AT_A_TIME = 128  # Few enough that their vectors are of about one length.
+_WORDS_AT_A_TIME = 1 << 13
+_SLOTS = 1 << 12
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -94,30 +99,61 @@ class ItemBlock:
         self.space, self.rule = space, rule
         self.ids = [item_id for item_id, _, _ in items]
         self.passages = Passages([plain(text) for _, text, _ in items])
+        self.n_words = np.diff(self.passages.word_offsets).tolist()
         self.answers = [self._answer(number, item[2]) for number, item in enumerate(items)]
         # Scaled to make up for what the projection lost, and so that a product of 1 is the bound.
         vectors = space.embed(self.passages)
         bounds = rule.min_cosine * (self.passages.sizes[:, None] / PASSAGE_WORDS) ** 0.25
-        self.vectors = (vectors / (bounds * squared_lengths(vectors) + 1e-12)).astype(np.float32)
+        vectors = (vectors / (bounds * squared_lengths(vectors) + 1e-12)).astype(np.float32)
+        self.order, self.squares = _longest_first(vectors)
+        self.vectors = vectors[self.order]
 
     def leaks_in(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text, the best match of each item that it holds."""
         passages, best = Passages(texts), [{} for _ in texts]
-        for text, item, start in set(self._candidates(passages)):
+        for text, item, around in self._surroundings(passages):
             words = self.passages.words_of(item).tolist()
-            slack = PASSAGE_WORDS + len(words) // 4
-            around = passages.words_of(text)[max(start - slack, 0) : start + len(words) + slack]
             if shares := self._confirm(words, self.answers[item], around.tolist()):
                 best[text][item] = max(shares, best[text].get(item, shares))
         return [[(self.ids[item], *shares) for item, shares in each.items()] for each in best]
 
+    def _surroundings(self, passages: Passages) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Text, item and the words around each candidate that has enough of the item's words.
+
+        The count of shared words is never too low, so the others could not be confirmed.
+        """
+        least = min(self.rule.reworded, self.rule.verbatim)
+        theirs, ours = passages.word_offsets, self.passages.word_offsets
+        # Repeats change no result, so they are dropped only within runs of bounded size.
+        candidates = (each for run in chunks_of(self._candidates(passages)) for each in set(run))
+        for chunk in chunks_of(candidates, _WORDS_AT_A_TIME, lambda each: self.n_words[each[1]]):
+            texts, items, starts = np.array(chunk).T
+            sizes = ours[items + 1] - ours[items]
+            slack = PASSAGE_WORDS + sizes // 4
+            ends = theirs[texts] + np.array([starts - slack, starts + sizes + slack])
+            first, last = ends.clip(theirs[texts], theirs[texts + 1])
+            present = np.zeros(len(chunk) * _SLOTS, bool)
+            present[_slots(passages.hashes, first, last - first)] = True
+            hits = present.take(_slots(self.passages.hashes, ours[items], sizes))
+            shared = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
+            for kept in np.flatnonzero(shared / sizes >= least):
+                yield *chunk[kept][:2], passages.hashes[first[kept] : last[kept]]
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
-        """Text, item and the word at which the item would start, for each close pair."""
-        step = 1 + _COSINES_AT_A_TIME // (1 + len(self.vectors))
+        """Text, item and the word at which the item would start, for each close pair.
+
+        A product is at most that of the two lengths, so pairs too short to reach 1 are left out.
+        """
+        step = min(1 + _COSINES_AT_A_TIME // (1 + len(self.vectors)), _PASSAGES_AT_A_TIME)
         vectors = self.space.embed(passages)
+        order, squares = _longest_first(vectors)
         for first in range(0, len(vectors), step):
-            close = np.flatnonzero(vectors[first : first + step] @ self.vectors.T >= 1)
-            theirs, ours = np.divmod(close + first * len(self.vectors), len(self.vectors))
+            part = order[first : first + step]
+            in_reach = np.count_nonzero(self.squares * squares[first] >= 1 - _ROUNDING)
+            if not in_reach:
+                return
+            close = np.flatnonzero(vectors[part] @ self.vectors[:in_reach].T >= 1)
+            theirs, ours = part[close // in_reach], self.order[close % in_reach]
             starts = passages.starts[theirs] - self.passages.starts[ours]
             found = passages.owners[theirs], self.passages.owners[ours], starts
             yield from zip(*(values.tolist() for values in found))
@@ -139,6 +175,20 @@ class ItemBlock:
         return set(by_rarity[: max(len(words) // 3, 3)].tolist())
 
 
+def _slots(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of the words of some ranges, in a hash table with ``_SLOTS`` for each range."""
+    offsets = offsets_of(sizes)
+    words = hashes.take(np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1]))
+    return np.repeat(np.arange(len(sizes)) * _SLOTS, sizes) + (words.view(np.int64) & _SLOTS - 1)
+
+
+def _longest_first(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors' numbers by falling length, and their squared lengths in that order."""
+    squares = squared_lengths(vectors)[:, 0]
+    order = np.argsort(-squares)
+    return order, squares[order]
+
+
 def longest_common_subsequence(left: Sequence, right: Sequence) -> int:
     """Its length, with a row of the dynamic program in the bits of one integer (Hyyrö, 2004)."""
     places = defaultdict(int)
@@ -158,7 +208,7 @@ def _search(docs: DataFrame, block: ItemBlock) -> DataFrame:
 
     def leaks(texts: pa.Array) -> pa.Array:
         items = cloudpickle.loads(shared.value)
-        chunks = chunks_of(map(plain, values_of(texts)))
+        chunks = (plain_texts(*chunk) for _, *chunk in byte_chunks(texts, _BYTES_AT_A_TIME))
         found = [each for chunk in chunks for each in items.leaks_in(chunk)]
         return pa.array(found, pa.list_(pa.struct(_LEAK_FIELDS)))
 

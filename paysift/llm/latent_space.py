@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -9,9 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.batches import chunks_of, rows_of
+from paysift.llm.batches import byte_chunks, rows_of
 from paysift.llm.corpus import whole_text
-from paysift.llm.words import Words, counting_within, distinct, offsets_of, plain, run_starts
+from paysift.llm.sparse_products import (
+    STRIP_WIDTH,
+    SparseRows,
+    TransposedRows,
+    side_by_side,
+    to_strips,
+    zero_strips,
+)
+from paysift.llm.words import Words, counting_within, distinct, offsets_of, plain_texts
 from paysift.operators.frames import for_sketching
 from paysift.session import shuffle_partitions
 from paysift.sources.scratch import checkpoint
@@ -25,8 +34,8 @@ _NO_TERM = _TERMS
 _OVERSAMPLING = 16
 _PASSAGES_PER_DIRECTION = 3
 _PASSAGES_PER_TASK = 1 << 19  # Enough to outweigh the matrix that each task sends on.
-_PASSAGES_AT_A_TIME = 1 << 14
-_ENTRIES_AT_A_TIME = 1 << 10
+_PASSAGES_AT_A_TIME = 1 << 15
+_BYTES_AT_A_TIME = 1 << 18
 _ROWS_AT_A_TIME = 64
 _ROW_BYTES = 4 * STRIDE
 _SLABS = 64
@@ -42,7 +51,8 @@ class Passages:
         n_rows = np.where(words.counts > 0, np.maximum(-(-words.counts // STRIDE), 2), 0)
         self.row_offsets = first_rows = offsets_of(n_rows)
         self.terms = np.full((first_rows[-1], STRIDE), _NO_TERM, np.int32)
-        places = np.repeat(first_rows[:-1] * STRIDE, words.counts) + counting_within(words.counts)
+        places = np.repeat(first_rows[:-1] * STRIDE - words.offsets[:-1], words.counts)
+        places += np.arange(len(places))
         self.terms.ravel()[places] = terms_of(self.hashes)
 
         n_passages = np.maximum(n_rows - 1, 0)
@@ -60,13 +70,24 @@ class LatentSpace:
     idf: np.ndarray
     basis: np.ndarray
 
+    def __getstate__(self) -> dict:
+        return {"idf": self.idf, "basis": self.basis}
+
+    @cached_property
+    def _strips(self) -> np.ndarray:
+        """Cut anew in each process, as a copy would lose its alignment."""
+        return to_strips(self.basis)
+
     def embed(self, passages: Passages) -> np.ndarray:
         """Each passage's TF-IDF vector, brought to about unit length and then projected."""
-        weights, left, right = self.idf[passages.terms], passages.rows, passages.rows + 1
-        halves = _times(passages.terms % _COLUMNS, weights, self.basis)
-        vectors, squares = halves[left] + halves[right], squared_lengths(weights)
-        full_lengths = np.maximum(squares[left] + squares[right], squared_lengths(vectors))
-        return vectors / np.sqrt(full_lengths)
+        weights, left = self.idf.take(passages.terms), passages.rows
+        squares = squared_lengths(weights)
+        scales = 1 / np.sqrt(squares[left] + squares[left + 1])
+        vectors = _project(_columns_of(passages.terms), weights, self._strips, left, scales)
+        squares = squared_lengths(vectors)
+        too_long = np.flatnonzero(squares > 1)
+        vectors[too_long] /= np.sqrt(squares[too_long])
+        return vectors[:, : self.basis.shape[1]]
 
 
 def squared_lengths(rows: np.ndarray) -> np.ndarray:
@@ -90,7 +111,7 @@ def fit_latent_space(
     Document frequencies are counted over all documents. The matrix has all passages of the queries
     and all passages of the documents, with both parts weighing the same.
     Subspace iteration (Halko, Martinsson and Tropp, 2011) multiplies by it on the executors; only
-    a matrix of fixed size comes back.
+    a matrix of fixed size comes back. The last pass only projects the passages onto the subspace.
 
     Directions far stronger than any one query, such as a language's function words, say little
     about which query a passage resembles, and are scaled down.
@@ -106,10 +127,13 @@ def fit_latent_space(
     shape = (_COLUMNS, rank + _OVERSAMPLING)
     product = np.random.default_rng(seed).standard_normal(shape, np.float32)
     basis = np.empty_like(product)
-    for _ in range(power_steps + 1):
+    _orthonormalize(product, out=basis)
+    for _ in range(power_steps):
+        _sum_passages(rows, _gram_product, idf, basis, out=product)
         _orthonormalize(product, out=basis)
-        _times_gram_matrix(rows, idf, basis, out=product)
-    strengths, rotation = np.linalg.eigh(basis.T @ product)
+    projected = np.empty((shape[1], shape[1]), np.float32)
+    _sum_passages(rows, _projected_gram, idf, basis, out=projected)
+    strengths, rotation = np.linalg.eigh(projected)
     leading = np.argsort(-strengths)[:rank]
     damping = np.maximum(strengths[leading] * n_asked / _PASSAGES_PER_DIRECTION, 1)
     return LatentSpace(idf, basis @ (rotation[:, leading] / damping))
@@ -129,23 +153,23 @@ def _term_rows(docs: DataFrame) -> DataFrame:
     """Each text's rows of ``terms`` and number of ``passages``, so that it is split only once."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(plain(text) for (text,) in rows_of(batches)):
-            passages = Passages(chunk)
-            terms = [passages.terms[a:b].tobytes() for a, b in pairwise(passages.row_offsets)]
-            counts = np.bincount(passages.owners, minlength=len(chunk))
-            yield pa.record_batch({"terms": pa.array(terms, pa.binary()), "passages": counts})
+        for batch in batches:
+            for _, data, offsets in byte_chunks(batch.column(0), _BYTES_AT_A_TIME):
+                passages = Passages(plain_texts(data, offsets))
+                terms = [passages.terms[a:b].tobytes() for a, b in pairwise(passages.row_offsets)]
+                counts = np.bincount(passages.owners, minlength=len(terms))
+                yield pa.record_batch({"terms": pa.array(terms, pa.binary()), "passages": counts})
 
     return docs.select(whole_text()).mapInArrow(cut, "terms binary, passages long")
 
 
-def _term_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+def _term_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[tuple]:
     """Some texts at a time: their rows of terms, each row's text, and each text's other column."""
-    limit = _PASSAGES_AT_A_TIME * _ROW_BYTES * 3 // 4
-    for chunk in chunks_of(rows_of(batches), limit, size=lambda row: len(row[0])):
-        texts, values = zip(*chunk)
-        terms = np.frombuffer(b"".join(texts), np.int32).reshape(-1, STRIDE)
-        owners = np.repeat(np.arange(len(texts)), [len(text) // _ROW_BYTES for text in texts])
-        yield terms, owners, np.array(values)
+    for texts, values in (batch.columns for batch in batches):
+        for first, data, offsets in byte_chunks(texts, n_rows * _ROW_BYTES):
+            owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets) // _ROW_BYTES)
+            others = values.slice(first, len(offsets) - 1).to_numpy()
+            yield data.view(np.int32).reshape(-1, STRIDE), owners, others
 
 
 def _corpus_statistics(corpus: DataFrame) -> tuple[np.ndarray, int]:
@@ -153,9 +177,11 @@ def _corpus_statistics(corpus: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(_TERMS + 2, np.int64)
-        for terms, owners, n_passages in _term_chunks(batches):
-            present = distinct((owners[:, None] * _TERMS + terms)[terms != _NO_TERM])
-            np.add.at(counts, present % _TERMS, 1)
+        for terms, owners, n_passages in _term_chunks(batches, _BYTES_AT_A_TIME // _ROW_BYTES):
+            kind = np.int32 if len(n_passages) * _TERMS < 1 << 31 else np.int64  # Sorts faster.
+            keys = (owners * _TERMS).astype(kind)[:, None] + terms
+            present = distinct(keys[terms != _NO_TERM])
+            np.add.at(counts, present & (_TERMS - 1), 1)
             counts[_TERMS:] += len(n_passages), n_passages.sum()
         return counts
 
@@ -166,20 +192,15 @@ def _corpus_statistics(corpus: DataFrame) -> tuple[np.ndarray, int]:
     return np.append(idf, 0).astype(np.float32), n_passages
 
 
-def _times_gram_matrix(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, out: np.ndarray):
-    """Write ``A' A basis``, for the matrix ``A`` of the passages' normalised TF-IDF vectors."""
+def _sum_passages(
+    rows: DataFrame, product: Callable, idf: np.ndarray, basis: np.ndarray, out: np.ndarray
+) -> None:
+    """Write the sum of each partition's ``product`` of its passages and the basis."""
     shared = rows.sparkSession.sparkContext.broadcast((idf, basis))
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         idf, basis = shared.value
-        product = np.zeros_like(basis)
-        for terms, owners, masses in _term_chunks(batches):
-            # Neighbouring rows of different texts are no passage, and weigh nothing.
-            masses = np.where(owners[:-1] == owners[1:], masses[owners[1:]], 0)
-            for start in range(0, len(masses), _PASSAGES_AT_A_TIME):
-                end = start + _PASSAGES_AT_A_TIME
-                _add_passages(terms[start : end + 1], masses[start:end], idf, basis, product)
-        return product
+        return product(_matrix_parts(batches, idf), basis)
 
     try:
         _sum_partitions(rows, multiply, out)
@@ -187,67 +208,87 @@ def _times_gram_matrix(rows: DataFrame, idf: np.ndarray, basis: np.ndarray, out:
         shared.destroy()
 
 
-def _add_passages(
-    terms: np.ndarray, masses: np.ndarray, idf: np.ndarray, basis: np.ndarray, out: np.ndarray
-) -> None:
-    """Add the part of ``A' A basis`` that each row of terms makes with the next.
+def _matrix_parts(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple]:
+    """Some rows at a time: their columns and weights, and each passage's squared scale."""
+    for terms, owners, masses in _term_chunks(batches, _PASSAGES_AT_A_TIME * 3 // 4):
+        # Neighbouring rows of different texts are no passage, and weigh nothing.
+        masses = np.where(owners[:-1] == owners[1:], masses[owners[1:]], 0)
+        for start in range(0, len(masses), _PASSAGES_AT_A_TIME):
+            end = start + _PASSAGES_AT_A_TIME
+            part = terms[start : end + 1]
+            weights = idf.take(part)
+            scales = masses[start:end] / _passage_squares(part, weights, idf)
+            yield _columns_of(part), weights, scales.astype(np.float32)[:, None]
 
-    A row belongs to two passages, and is multiplied once for both.
-    """
-    columns, weights = terms % _COLUMNS, idf[terms]
-    halves = _times(columns, weights, basis)
-    loads = halves[:-1] + halves[1:]
-    loads *= (masses / _passage_squares(terms, idf)).astype(np.float32)[:, None]
-    halves[0], halves[-1] = loads[0], loads[-1]
-    np.add(loads[:-1], loads[1:], out=halves[1:-1])
-    _add_transposed_times(columns, weights, halves, out)
-
-
-def _passage_squares(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The squared length of the TF-IDF vector of each row of terms together with the next."""
-    ordered = np.sort(np.hstack([terms[:-1], terms[1:]])).ravel()
-    is_new = np.append(True, ordered[1:] != ordered[:-1])
-    is_new[::PASSAGE_WORDS] = True
-    starts = np.flatnonzero(is_new)
-    weights = np.zeros(len(ordered), np.float32)
-    weights[starts] = np.diff(starts, append=len(ordered))
-    weights *= idf.take(ordered)
-    return squared_lengths(weights.reshape(-1, PASSAGE_WORDS))[:, 0]
-
-
-def _times(columns: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """A sparse matrix with equally many entries in each row, times a dense one."""
-    product = np.empty((len(columns), 1, dense.shape[1]), dense.dtype)
-    step = max(_ENTRIES_AT_A_TIME // columns.shape[1], 1)
-    for start in range(0, len(columns), step):
-        part = slice(start, start + step)
-        np.matmul(weights[part, None, :], dense.take(columns[part], axis=0), out=product[part])
-    return product[:, 0]
-
-
-def _add_transposed_times(
-    columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, out: np.ndarray
-) -> None:
-    """Add the transpose of such a sparse matrix, times a dense one.
 
-    Each column's entries are padded to one of a few lengths, with one ``_times`` for each length.
+def _gram_product(parts: Iterable[tuple], basis: np.ndarray) -> np.ndarray:
+    """``A' A basis``, for the matrix ``A`` of the passages' normalised TF-IDF vectors.
+
+    A row of terms belongs to two passages, and is multiplied once for both.
+    """
+    strips = to_strips(basis)
+    product = zero_strips(len(strips), _COLUMNS)
+    for columns, weights, scales in parts:
+        rows, transposed = SparseRows(columns, weights), TransposedRows(columns, weights, _COLUMNS)
+        scales, loads = scales.repeat(STRIP_WIDTH, axis=1), zero_strips(len(scales))
+        for strip, sums in zip(strips, product):
+            halves = rows.times_strip(strip)
+            np.add(halves[:-1], halves[1:], out=loads)
+            loads *= scales
+            halves[0], halves[-1] = loads[0], loads[-1]
+            np.add(loads[:-1], loads[1:], out=halves[1:-1])
+            sums += transposed.times_strip(halves)
+    return side_by_side(product, _COLUMNS, len(strips))[:, : basis.shape[1]]
+
+
+def _projected_gram(parts: Iterable[tuple], basis: np.ndarray) -> np.ndarray:
+    """``(A basis)' (A basis)``, which is small and needs no product with ``A'``."""
+    strips, width = to_strips(basis), basis.shape[1]
+    gram = np.zeros((width, width))
+    for columns, weights, scales in parts:
+        left = np.flatnonzero(scales)
+        vectors = _project(columns, weights, strips, left, np.sqrt(scales[left]))[:, :width]
+        gram += vectors.T @ vectors
+    return gram.astype(np.float32)
+
+
+def _project(
+    columns: np.ndarray,
+    weights: np.ndarray,
+    strips: np.ndarray,
+    left: np.ndarray,
+    scales: np.ndarray,
+) -> np.ndarray:
+    """The scaled passages that start at the rows ``left``, times a basis in strips."""
+    rows, scales = SparseRows(columns, weights), scales.repeat(STRIP_WIDTH, axis=1)
+
+    def times(strip: np.ndarray) -> np.ndarray:
+        halves = rows.times_strip(strip)
+        vectors = (halves[:-1] + halves[1:]).take(left, axis=0)
+        return np.multiply(vectors, scales, out=vectors)
+
+    return side_by_side(map(times, strips), len(left), len(strips))
+
+
+def _passage_squares(terms: np.ndarray, weights: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each row of terms together with the next.
+
+    To the squares of the single weights, a term's nth repeat adds 2n times its squared weight.
     """
-    order = np.argsort(columns.astype(np.uint16), axis=None, kind="stable")
-    rows, columns = order // columns.shape[1], columns.take(order)
-    cells = run_starts(columns.astype(np.int64) * len(dense) + rows)
-    rows, columns = rows[cells], columns[cells]
-    weights = np.add.reduceat(weights.take(order), cells)
-    starts = run_starts(columns)
-    sizes = np.diff(starts, append=len(columns))
-    classes = np.ceil(3 * np.log2(sizes))
-    for size_class in distinct(classes):
-        chosen = classes == size_class
-        steps, targets = np.arange(sizes[chosen].max()), columns[starts[chosen]]
-        is_entry = steps < sizes[chosen, None]
-        entries = starts[chosen, None] + steps * is_entry
-        sums = _times(rows.take(entries), weights.take(entries) * is_entry, dense)
-        for at in range(0, len(sums), _ROWS_AT_A_TIME):
-            out[targets[at : at + _ROWS_AT_A_TIME]] += sums[at : at + _ROWS_AT_A_TIME]
+    ordered = np.hstack([terms[:-1], terms[1:]])
+    ordered.sort()
+    ordered = ordered.ravel()
+    is_repeat = np.append(False, ordered[1:] == ordered[:-1])
+    is_repeat[::PASSAGE_WORDS] = False
+    repeats = np.flatnonzero(is_repeat)
+    nth = repeats + 1 - np.maximum.accumulate(np.where(is_repeat[repeats - 1], 0, repeats))
+    extra = 2 * nth * idf.take(ordered.take(repeats)) ** 2
+    singles = squared_lengths(weights)[:, 0]
+    return singles[:-1] + singles[1:] + np.bincount(repeats // PASSAGE_WORDS, extra, len(terms) - 1)
+
+
+def _columns_of(terms: np.ndarray) -> np.ndarray:
+    return np.bitwise_and(terms, _COLUMNS - 1, dtype=np.intp)
 
 
 def _sum_partitions(df: DataFrame, of_partition: Callable, out: np.ndarray) -> None:

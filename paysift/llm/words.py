@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -21,6 +22,39 @@ def plain(text: str | None) -> bytes:
     return text.encode().translate(_WITHOUT_MARKS)
 
 
+def plain_texts(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """``plain`` for many texts that lie end to end as UTF-8, but for the number of spaces.
+
+    Each distinct character is converted once. Only a text in which one cannot be replaced where it
+    stands is decoded.
+    """
+    raw, starts = data.tobytes(), np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[starts] >= 0xE0) + (data[starts] >= 0xF0)
+    codes = eight_bytes(raw)[starts] & _LOW_BYTES[sizes]
+    kinds = distinct(codes)
+    forms = np.array([*map(_plain_code, kinds.tolist())], np.uint64)[np.searchsorted(kinds, codes)]
+    irregular = distinct(np.searchsorted(offsets, starts[forms == 0], side="right") - 1)
+
+    folded = np.frombuffer(bytearray(raw.translate(_WITHOUT_MARKS.lower())), np.uint8)
+    changed = np.flatnonzero(forms != codes)
+    for place in range(4):
+        changed = changed[sizes[changed] > place]
+        folded[starts[changed] + place] = (forms[changed] >> 8 * place).astype(np.uint8)
+    texts = [folded[start:end].tobytes() for start, end in pairwise(offsets.tolist())]
+    for number in irregular.tolist():
+        texts[number] = plain(raw[offsets[number] : offsets[number + 1]].decode())
+    return texts
+
+
+def _plain_code(code: int) -> int:
+    """The plain form of a character's bytes, or 0 if its size differs or depends on neighbours."""
+    encoded = code.to_bytes(4, "little").rstrip(b"\0")
+    form = plain(character := encoded.decode())
+    form = form * len(encoded) if form == b" " else form
+    fits = len(form) == len(encoded) and character != "\N{GREEK CAPITAL LETTER SIGMA}"
+    return int.from_bytes(form, "little") if fits else 0
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     mixed = values * _ODD
